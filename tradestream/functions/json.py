@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tradestream.functions.arrays import let
-from tradestream.functions.numbers import finite_or_null
 from tradestream.schemas import DOUBLE, TEXT
 
 _STRICT = {"allowSingleQuotes": "false"}
@@ -27,14 +26,18 @@ def _double_fields(schema: DataType) -> Iterator[str]:
             yield from [field.name] if field.dataType == DOUBLE else _double_fields(field.dataType)
 
 
-def blank_quoted_non_numbers(text: Column, schema: DataType) -> Column:
-    """Blank ``"NaN"`` and ``"Infinity"`` in the double fields, which would read as numbers."""
+def _rewrite_quoted_non_numbers(text: Column, schema: DataType, spelling: str) -> Column:
     names = "|".join(map(re.escape, _double_fields(schema)))
     if not names:
         return text
     suspect = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
-    pattern = rf'("(?:{names})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
-    return F.when(suspect, F.regexp_replace(text, pattern, '$1""')).otherwise(text)
+    pattern = rf'("(?:{names})"\s*:\s*)"([+-]?(?:NaN|INF|Infinity))"'
+    return F.when(suspect, F.regexp_replace(text, pattern, f"$1{spelling}")).otherwise(text)
+
+
+def blank_quoted_non_numbers(text: Column, schema: DataType) -> Column:
+    """Blank ``"NaN"`` and ``"Infinity"`` in the double fields, which would read as numbers."""
+    return _rewrite_quoted_non_numbers(text, schema, '""')
 
 
 def parse_whole(text: Column, schema: DataType) -> Column:
@@ -77,11 +80,6 @@ def json_type(variant_type: Column) -> Column:
 
 
 def encode(schema: StructType) -> Column:
-    """The columns named by ``schema`` as a standard JSON object: non-finite numbers are null."""
-    fields = [
-        finite_or_null(F.col(field.name)).alias(field.name)
-        if field.dataType == DOUBLE
-        else F.col(field.name)
-        for field in schema
-    ]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    """The columns named by ``schema`` as a JSON object. NaN stays bare, so that it reads back."""
+    text = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
+    return let(text, lambda written: _rewrite_quoted_non_numbers(written, schema, "$2"))

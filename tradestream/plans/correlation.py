@@ -13,7 +13,7 @@ from tradestream.models import news_models
 from tradestream.sinks.stores import Stores
 from tradestream.sources.streams import Source
 from tradestream.sources.tables import read_table, table_source
-from tradestream.storage import materialize, work_folder
+from tradestream.storage import materialize, new_folder, work_folder
 from tradestream.streaming import replay
 from tradestream.streaming.correlate import news_alert_job, news_reaction_job, sentiment_move_job
 

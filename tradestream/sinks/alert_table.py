@@ -1,4 +1,8 @@
-"""The alert table."""
+"""The table that holds alerts of every kind, as files or in a database.
+
+Each batch gets ids above all those stored before it, which is what lets a watcher keep a cursor.
+Jobs that write at the same time must share one instance, which lets them through one by one.
+"""
 
 import threading
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestream import schemas
+from tradestream.sinks.database import Database, DatabaseTable
 from tradestream.sinks.tables import AppendTable
 from tradestream.sources.streams import Starting
 from tradestream.storage import SharedPath
@@ -14,12 +19,16 @@ from tradestream.storage import SharedPath
 _ROW_BITS = 33
 
 
-class AlertTable:
-    """Alerts of every kind in one table. Each batch gets ids above all those stored before it.
+def _with_ids(alerts: DataFrame, above: int) -> DataFrame:
+    """Tasks interleave their numbers, which needs neither a shuffle nor a count."""
+    tasks = int(alerts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    alert_id = above + 1 + place * tasks + F.spark_partition_id()
+    return alerts.coalesce(tasks).withColumn("alert_id", alert_id)
+
 
-    Rising ids are what lets a watcher keep a cursor. The jobs that write to a table at the same
-    time must share one instance, which lets them through one by one.
-    """
+class AlertFiles:
+    """Alerts as files, which streams can follow."""
 
     rate_limited = False
 
@@ -35,20 +44,14 @@ class AlertTable:
     def stream(self, spark: SparkSession, starting: Starting, notes: str) -> DataFrame:
         return self._batches.stream(spark, starting, notes)
 
-    def restore(self, stored_alerts: DataFrame) -> int:
+    def restore(self, stored_alerts: DataFrame) -> None:
         """Load alerts that already have ids, once."""
         with self._turn:
-            return self._batches.write(stored_alerts, "restored")
+            self._batches.write(stored_alerts, "restored")
 
     def write(self, rows: DataFrame, batch: str) -> int:
-        spark = rows.sparkSession
-        # Tasks interleave their numbers, which needs neither a shuffle nor a count.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-        number = place * tasks + F.spark_partition_id() + 1
         with self._turn:
-            numbered = rows.coalesce(tasks).withColumn("alert_id", self._greatest_id(spark) + number)
-            return self._batches.write(numbered, batch)
+            return self._batches.write(_with_ids(rows, self._greatest_id(rows.sparkSession)), batch)
 
     def _greatest_id(self, spark: SparkSession) -> int:
         """Stored batches never change, so each has to be scanned only once."""
@@ -58,3 +61,24 @@ class AlertTable:
             self._last_id = max(self._last_id, stored.agg(F.max("alert_id")).first()[0])
             self._scanned |= folders
         return self._last_id
+
+
+class AlertDatabase:
+    """Alerts in a relational database, where a ``batch`` column tells replays from new rows."""
+
+    def __init__(self, database: Database, name: str):
+        schema = schemas.record(schemas.STORED_ALERTS, batch=schemas.TEXT)
+        self._table = DatabaseTable(database, name, schema, ["batch", "alert_id"], replace=False)
+        self._turn = threading.Lock()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._table.read(spark).drop("batch")
+
+    def write(self, rows: DataFrame, batch: str) -> int:
+        with self._turn:
+            stored = self._table.read(rows.sparkSession)
+            if not stored.where(F.col("batch") == batch).isEmpty():
+                return rows.count()
+            _, last_id = self._table.range_of(rows.sparkSession, "alert_id")
+            numbered = _with_ids(rows, int(last_id or 0))
+            return self._table.write(numbered.withColumn("batch", F.lit(batch)), batch)

@@ -50,6 +50,3 @@ class BarDatabase(DatabaseTable):
     def snapshot(self, spark: SparkSession, since: int | None = None) -> Iterator[DataFrame]:
         """Yield the bars. The database isolates readers, and filters are pushed down to it."""
         yield self.read(spark)
-
-
-BarTable = BarFiles | BarDatabase

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradestream import schemas
-from tradestream.sinks.alert_table import AlertTable
+from tradestream.sinks.alert_table import AlertFiles
 from tradestream.sinks.bar_table import BarFiles
 from tradestream.sinks.notifications import Cursor
 from tradestream.sinks.tables import AppendTable, KeyedTable, by_hash, by_hour
@@ -28,7 +28,7 @@ class Stores:
 
         self.bars = BarFiles(f"{root}/tables/bars")
         self.sentiment = self._appended("tables/sentiment", schemas.SCORED_MESSAGES)
-        self.alerts = AlertTable(f"{root}/tables/alerts")
+        self.alerts = AlertFiles(f"{root}/tables/alerts")
 
         self.pair_alerts = self._appended("tables/pair_alerts", schemas.PAIR_ALERTS)
         self.bar_alerts = self._appended("tables/bar_alerts", schemas.BAR_ALERTS)

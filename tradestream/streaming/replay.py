@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tradestream import schemas
 from tradestream.analytics.topics import TRADE_TOPIC, encode
+from tradestream.functions.numbers import finite_or_null
 from tradestream.sinks.tables import Sink
 from tradestream.sources.streams import Source, Starting
 from tradestream.streaming.inputs import follow_trades
@@ -12,10 +13,14 @@ from tradestream.streaming.jobs import Flow, Job
 
 
 def export_trades(trades: DataFrame, topic: Sink, set_aside: Sink, batch: str = "export") -> int:
-    """Publish archived trades as messages under their own ids. Those without a ticker have no key."""
+    """Publish archived trades under their own ids, as standard JSON: non-finite prices are null.
+
+    Trades without a ticker would have no key, and are set aside.
+    """
     set_aside.write(trades.where(F.col("ticker").isNull()), batch)
     keyed = trades.where(F.col("ticker").isNotNull())
-    return topic.write(encode(keyed, TRADE_TOPIC, "trade_id"), batch)
+    standard = keyed.withColumn("price", finite_or_null(F.col("price")))
+    return topic.write(encode(standard, TRADE_TOPIC, "trade_id"), batch)
 
 
 def trade_landing_job(
