@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from tradestream.analytics.trades import in_basket
 from tradestream.functions.clock import DAY, floor_to
 from tradestream.functions.numbers import correlation, varies
+from tradestream.operators.correlation_matrix import correlation_matrix
 from tradestream.operators.running import LATEST, SUM, as_of, running
 
-# A correlation matrix grows with the square of the basket; this size gives two million rows.
-MAX_CORRELATED_TICKERS = 2000
-
 
 def equal_weight_index(bars: DataFrame) -> DataFrame:
     """Per window, 100 times the mean of each ticker's latest close relative to its first.
@@ -49,26 +47,21 @@ def equal_weight_index(bars: DataFrame) -> DataFrame:
 
 def pairwise_correlation(bars: DataFrame, basket: DataFrame) -> DataFrame:
     """Correlate the moves of every two basket tickers, over the windows in which both traded."""
-    size = basket.select("ticker").distinct().count()
-    if size > MAX_CORRELATED_TICKERS:
-        raise ValueError(f"cannot correlate {size} tickers; the most is {MAX_CORRELATED_TICKERS}")
-    moves = in_basket(bars, basket).select("window_start", "ticker", "pct_move")
-    return (
-        moves.toDF("window_start", "ticker_a", "move_a")
-        .join(moves.toDF("window_start", "ticker_b", "move_b"), "window_start")
-        .where(F.col("ticker_a") < F.col("ticker_b"))
-        .groupBy("ticker_a", "ticker_b")
-        .agg(
-            F.count("*").alias("shared_bars"),
-            correlation(F.col("move_a"), F.col("move_b")).alias("correlation"),
-        )
+    moves = in_basket(bars, basket).select(
+        F.col("ticker").alias("member"),
+        F.unix_millis("window_start").alias("slot"),
+        F.col("pct_move").alias("value"),
     )
+    matrix = correlation_matrix(moves, basket.count(), floor_to(F.col("slot"), 7 * DAY))
+    return matrix.toDF("ticker_a", "ticker_b", "shared_bars", "correlation")
 
 
 def betas(bars: DataFrame, basket: DataFrame) -> DataFrame:
     """Regress each ticker's moves on the mean move of the basket in the same window."""
     own, market = F.col("pct_move"), F.col("market_move")
-    market_moves = in_basket(bars, basket).groupBy("window_start").agg(F.avg(own).alias("market_move"))
+    market_moves = (
+        in_basket(bars, basket).groupBy("window_start").agg(F.avg(own).alias("market_move"))
+    )
     beta = F.when(varies(market), F.covar_samp(own, market) / F.var_samp(market))
     return (
         bars.join(market_moves, "window_start")

@@ -6,6 +6,7 @@ for Sentiment Analysis of Social Media Text" (ICWSM 2014).
 
 import json
 import re
+import zlib
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -93,10 +94,14 @@ class Rules(NamedTuple):
 
 def entry_finder(entries: Mapping[str, Entry]) -> Callable[[Column], Column]:
     """Compile a small dictionary into an expression from a term to its entry, or to null."""
-    literal = json.dumps({term: entry._asdict() for term, entry in entries.items()})
-    table = F.from_json(F.lit(literal), "map<string, struct<kind: string, valence: double>>")
-    # Spark scans a map from the start but hashes an IN list, and most words are in neither.
-    return lambda term: F.when(term.isin(*entries), table[term])
+    # Spark scans a map from its start, so the terms are hashed into many maps of about one each.
+    buckets = [{} for _ in range(len(entries) + 1)]
+    for term, entry in entries.items():
+        buckets[zlib.crc32(term.encode()) % len(buckets)][term] = entry._asdict()
+    table = F.from_json(
+        F.lit(json.dumps(buckets)), "array<map<string, struct<kind: string, valence: double>>>"
+    )
+    return lambda term: table[(F.crc32(term.cast("binary")) % len(buckets)).cast("int")][term]
 
 
 def compound(total: Column) -> Column:
@@ -125,7 +130,8 @@ def _valence_in_context(document: Column, place: Column, loud_modifiers: bool) -
     boost, factor = capitals_boost(place), F.lit(1.0)
     for distance, weight in enumerate(DEGREE_BY_DISTANCE, start=1):
         kind = F.get(entries, place - distance)["kind"]
-        degree = weight * (DEGREE_BOOST + (capitals_boost(place - distance) if loud_modifiers else 0))
+        loudness = capitals_boost(place - distance) if loud_modifiers else 0
+        degree = weight * (DEGREE_BOOST + loudness)
         boost += F.when(kind == "booster", degree).when(kind == "dampener", -degree).otherwise(0)
         negations = ["negation", "near negation"] if distance == 1 else ["negation"]
         factor *= (

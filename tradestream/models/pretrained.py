@@ -5,6 +5,7 @@ classifier with its ``tokenizer.json``. No model comes with the library.
 """
 
 import os
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
@@ -12,13 +13,18 @@ import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from tradestream.analytics.sentiment import ModelScorer, Scorer
+from tradestream.analytics.sentiment import ModelScorer
+
+PIECES_PER_CALL = 32
+
+# The inputs that exported models ask for, and the attribute of an encoded text that holds each.
+_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
 
 def pretrained_scorer(
     spark: SparkSession,
-    model_path: str,
-    tokenizer_path: str,
+    model: str,
+    tokenizer: str,
     *,
     positive: int = 0,
     negative: int = 1,
@@ -26,43 +32,52 @@ def pretrained_scorer(
 ) -> ModelScorer:
     """A scorer that gives the probability of class ``positive`` less that of class ``negative``.
 
-    Spark ships both files to the executors. A text of more than ``max_tokens`` is scored in
-    pieces, weighted by their length, so all of it counts.
+    Spark ships the files ``model`` and ``tokenizer`` to the executors. A text of more than
+    ``max_tokens`` is scored in pieces, weighted by their length, so all of it counts.
     """
-    for path in (model_path, tokenizer_path):
+    for path in (model, tokenizer):
         spark.sparkContext.addFile(path)
-    files = os.path.basename(model_path), os.path.basename(tokenizer_path)
-    return ModelScorer(partial(_load, *files, positive, negative, max_tokens))
-
-
-def _load(model_file: str, tokenizer_file: str, positive: int, negative: int, max_tokens: int) -> Scorer:
-    import onnxruntime
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
-    tokenizer.no_padding()
-    tokenizer.enable_truncation(max_tokens)
-    options = onnxruntime.SessionOptions()
-    # Spark already runs one task on each core.
-    options.intra_op_num_threads = 1
-    model = onnxruntime.InferenceSession(SparkFiles.get(model_file), options)
-    attributes = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-    inputs = {given.name: attributes[given.name] for given in model.get_inputs()}
-
-    def score_piece(piece: object) -> float:
-        feed = {name: np.array([getattr(piece, source)], np.int64) for name, source in inputs.items()}
-        logits = model.run(None, feed)[0][0]
-        odds = np.exp(logits - logits.max())
-        return (odds[positive] - odds[negative]) / odds.sum()
-
-    def score_text(text: str) -> float:
-        encoding = tokenizer.encode(text)
-        pieces = [piece for piece in (encoding, *encoding.overflowing) if len(piece)]
-        if not pieces:
-            return 0.0
-        return np.average([score_piece(piece) for piece in pieces], weights=list(map(len, pieces)))
-
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(score_text)
-
-    return score
+    files = os.path.basename(model), os.path.basename(tokenizer)
+    return ModelScorer(partial(_Classifier, *files, positive, negative, max_tokens))
+
+
+class _Classifier:
+    """The model as one task holds it."""
+
+    def __init__(self, model: str, tokenizer: str, positive: int, negative: int, max_tokens: int):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        self._positive, self._negative = positive, negative
+        self._tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer))
+        self._tokenizer.no_padding()
+        self._tokenizer.enable_truncation(max_tokens)
+        options = onnxruntime.SessionOptions()
+        # Spark already runs one task on each core.
+        options.intra_op_num_threads = 1
+        self._model = onnxruntime.InferenceSession(SparkFiles.get(model), options)
+
+    def __call__(self, texts: pd.Series) -> np.ndarray:
+        # Pieces of equal length need no padding, so no score depends on the rest of its batch.
+        by_length = defaultdict(list)
+        for row, text in enumerate(texts):
+            encoding = self._tokenizer.encode(text)
+            for piece in filter(len, (encoding, *encoding.overflowing)):
+                by_length[len(piece)].append((row, piece))
+
+        weighted, tokens = np.zeros(len(texts)), np.zeros(len(texts))
+        for length, group in by_length.items():
+            for first in range(0, len(group), PIECES_PER_CALL):
+                rows, pieces = map(list, zip(*group[first : first + PIECES_PER_CALL]))
+                np.add.at(weighted, rows, length * self._score(pieces))
+                np.add.at(tokens, rows, length)
+        return weighted / np.maximum(tokens, 1)
+
+    def _score(self, pieces: list) -> np.ndarray:
+        feed = {
+            given.name: np.array([getattr(p, _INPUTS[given.name]) for p in pieces], np.int64)
+            for given in self._model.get_inputs()
+        }
+        logits = self._model.run(None, feed)[0]
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return (odds[:, self._positive] - odds[:, self._negative]) / odds.sum(axis=1)

@@ -1,12 +1,17 @@
 """Connected components of an undirected graph."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestream.storage import materialize
 
+# Once no more edges than this (16 MB) are left, one task finishes sooner than further passes.
+FINISH_LIMIT = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, finish_limit: int = FINISH_LIMIT) -> DataFrame:
     """Map each linked ``node`` of the edges ``(a, b)`` to a ``component``, one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
@@ -16,17 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges, remaining = materialize(_simple(edges), "edges")
-    while remaining:
+    while remaining > finish_limit:
         merge, _ = materialize(_pick_neighbours(edges, seed=len(merges)), "merges")
         merges.append(merge)
-        edges, remaining = materialize(_simple(_rename(_rename(edges, "a", merge), "b", merge)), "edges")
+        contracted = _rename(_rename(edges, "a", merge), "b", merge)
+        edges, remaining = materialize(_simple(contracted), "edges")
 
-    if not merges:
-        return edges.toDF("node", "component")
     # Composing from the last and smallest pass backwards joins the largest table only once.
-    labels = merges.pop()
-    while merges:
-        labels = _rename(merges.pop(), "component", labels)
+    labels = edges.groupBy().applyInPandas(_finish, "node bigint, component bigint")
+    for merge in reversed(merges):
+        labels = _rename(merge, "component", labels)
     return labels
 
 
@@ -54,3 +58,14 @@ def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
         .withColumn(column, F.coalesce("_label", column))
         .select(*rows.columns)
     )
+
+
+def _finish(edges: pd.DataFrame) -> pd.DataFrame:
+    """Hang the greater root of each edge below the lesser, until all edges lie within one tree."""
+    nodes, places = np.unique(edges[["a", "b"]].to_numpy().ravel(), return_inverse=True)
+    ends, root = places.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends := root[ends][root[ends[:, 0]] != root[ends[:, 1]]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestream.functions.clock import HOUR, floor_to
+from tradestream.session import shuffle_partitions
 
 
 class Fold(NamedTuple):
@@ -84,7 +85,7 @@ def running_by_id(rows: DataFrame, id_column: str, folds: Mapping[str, Fold]) ->
 
     One pass over the ids finds a few blocks of even size for each shuffle partition.
     """
-    blocks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 4 * shuffle_partitions(rows.sparkSession)
     shares = [place / blocks for place in range(1, blocks)]
     cuts = rows.approxQuantile(id_column, shares, 0.25 / blocks) or [0.0]
     ranges = Bucketizer(

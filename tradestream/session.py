@@ -13,7 +13,8 @@ def build_session(
     builder = SparkSession.builder.appName("tradestream")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    settings = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
+    return builder.config(map=settings).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -22,6 +23,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session within the block."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestream import schemas
+from tradestream.session import shuffle_partitions
 from tradestream.sinks.database import Database, DatabaseTable
 from tradestream.sinks.tables import AppendTable
 from tradestream.sources.streams import Starting
@@ -21,7 +22,7 @@ _ROW_BITS = 33
 
 def _with_ids(alerts: DataFrame, above: int) -> DataFrame:
     """Tasks interleave their numbers, which needs neither a shuffle nor a count."""
-    tasks = int(alerts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(alerts.sparkSession)
     place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
     alert_id = above + 1 + place * tasks + F.spark_partition_id()
     return alerts.coalesce(tasks).withColumn("alert_id", alert_id)

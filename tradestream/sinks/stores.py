@@ -1,6 +1,5 @@
 """The standard layout of all topics, tables and checkpoints below one folder."""
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,7 +8,6 @@ from tradestream.sinks.alert_table import AlertFiles
 from tradestream.sinks.bar_table import BarFiles
 from tradestream.sinks.notifications import Cursor
 from tradestream.sinks.tables import AppendTable, KeyedTable, by_hash, by_hour
-from tradestream.storage import work_folder
 
 _QUOTE_PARTITIONS = 4
 
@@ -32,6 +30,7 @@ class Stores:
 
         self.pair_alerts = self._appended("tables/pair_alerts", schemas.PAIR_ALERTS)
         self.bar_alerts = self._appended("tables/bar_alerts", schemas.BAR_ALERTS)
+        self.checked_bars = self._appended("tables/checked_bars", schemas.BAR_ALERTS)
         self.flagged_bars = self._appended("tables/flagged_bars", schemas.FLAGGED_BARS)
         self.price_alerts = self._appended("tables/price_alerts", schemas.PRICE_ALERTS)
         self.landed_trades = self._appended("tables/landed_trades", schemas.LANDED_TRADES)
@@ -39,9 +38,8 @@ class Stores:
         self.news_reactions = self._appended("tables/news_reactions", schemas.NEWS_REACTIONS)
         self.sentiment_moves = self._windowed("tables/sentiment_moves", schemas.SENTIMENT_MOVES)
         self.volatility = self._windowed("tables/volatility", schemas.SLIDING_VOLATILITY)
-        self.quotes = KeyedTable(
-            f"{root}/tables/quotes", schemas.QUOTES, by_hash("ticker", _QUOTE_PARTITIONS), ["ticker"]
-        )
+        by_ticker = by_hash("ticker", _QUOTE_PARTITIONS)
+        self.quotes = KeyedTable(f"{root}/tables/quotes", schemas.QUOTES, by_ticker, ["ticker"])
 
         self.outbox = self._appended("outgoing/messages", schemas.OUTBOX)
         self.deliveries = self._appended("outgoing/alerts", schemas.DELIVERIES)
@@ -54,11 +52,6 @@ class Stores:
         self.headlines_sent = self._appended("reports/headlines_sent", schemas.HEADLINES_SENT)
         self.throughput = self._windowed("reports/throughput", schemas.THROUGHPUT)
 
-    @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> "Stores":
-        """Empty stores in a new work folder."""
-        return cls(work_folder(spark, name))
-
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
 
@@ -71,4 +64,5 @@ class Stores:
     def _windowed(self, name: str, schema: StructType) -> KeyedTable:
         """A table keyed by its columns up to ``window_start``."""
         keys = schema.names[: schema.names.index("window_start") + 1]
-        return KeyedTable(f"{self.root}/{name}", schema, by_hour(F.unix_millis("window_start")), keys)
+        hour = by_hour(F.unix_millis("window_start"))
+        return KeyedTable(f"{self.root}/{name}", schema, hour, keys)

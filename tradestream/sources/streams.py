@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,10 @@ from tradestream.storage import SharedPath
 # Where a stream without a checkpoint begins: at either end, or after the row with this id.
 Starting = Literal["earliest", "latest"] | int
 
+# An input is dealt out if it has over this many bytes in all, but under that many for each core.
+_SPREAD_FROM = 400_000
+_SPREAD_BELOW = 16_000_000
+
 
 class Source(Protocol):
     """Anything that a job can follow."""
@@ -49,7 +53,24 @@ class FileSource:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         rows = reader.load(self._pattern(spark), recursiveFileLookup=True)
         after = self._last_skipped_id(spark, starting, notes)
-        return rows if after is None else rows.where(F.col(self.schema.names[0]) > after)
+        return self.spread(rows if after is None else rows.where(self._id > after))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal this source's rows out to all cores, if its files are too few and small to do so.
+
+        A task reads whole row groups, so a compact file would be parsed or scored by one core.
+        Large inputs split well by themselves, and are never shuffled.
+        """
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        files, size = SharedPath(spark, self.path).extent()
+        if files < cores and _SPREAD_FROM < size < cores * _SPREAD_BELOW:
+            return rows.repartition(cores, self._id)
+        return rows
+
+    @property
+    def _id(self) -> Column:
+        return F.col(self.schema.names[0])
 
     def _pattern(self, spark: SparkSession) -> str:
         """File streams take a folder or a glob, so spell a single file as a glob."""
@@ -64,8 +85,4 @@ class FileSource:
             return int(starting)
         # The end as of the first start: what arrives while the job is down must not be skipped.
         note = SharedPath(spark, f"{notes}/started-after")
-        if not note.exists():
-            end = self.read(spark).agg(F.max(self.schema.names[0])).first()[0]
-            note.write_text("" if end is None else str(end))
-        end = note.read_text()
-        return int(end) if end else None
+        return note.remember(lambda: self.read(spark).agg(F.max(self._id)).first()[0])

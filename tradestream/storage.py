@@ -1,9 +1,11 @@
 """Shared storage: work folders, materialised results and small file operations."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -50,6 +57,12 @@ class SharedPath:
         )
         context.rename(draft, self._path, options)
 
+    def remember(self, first_value: Callable[[], Any]) -> Any:
+        """The JSON value in this file, for choices that must outlast restarts."""
+        if not self.exists():
+            self.write_text(json.dumps(first_value()))
+        return json.loads(self.read_text())
+
     @contextmanager
     def staging(self, name: str) -> Iterator[str]:
         """Make a new folder below this one, and remove it if the block ends without an error."""

@@ -3,6 +3,8 @@
 Their watermark is the lesser of the two topics', so state is only released while both move on.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tradestream.functions.numbers import positive_or_null
 from tradestream.operators.interval_join import Salt, interval_join
 from tradestream.sinks.tables import Sink
 from tradestream.sources.streams import Source, Starting
+from tradestream.storage import SharedPath
 from tradestream.streaming.event_time import (
     NEWS_LATENESS,
     TRADE_LATENESS,
@@ -26,10 +29,7 @@ from tradestream.streaming.event_time import (
     with_end_marker,
 )
 from tradestream.streaming.inputs import follow_news, follow_trades, position_as, trade_order
-from tradestream.streaming.jobs import Flow, Job
-
-# Over how many tasks one ticker's current trades are spread. Each article is held that often.
-SALT_WAYS = 4
+from tradestream.streaming.jobs import Flow, Job, state_partitions
 
 
 def news_alert_job(
@@ -44,12 +44,19 @@ def news_alert_job(
     lateness: int = TRADE_LATENESS,
     news_lateness: int = NEWS_LATENESS,
     reach: int = NEWS_REACH,
-    salt_ways: int = SALT_WAYS,
+    salt_ways: int | None = None,
 ) -> Job:
     """Append an alert for each trade and each article on its ticker up to ``reach`` before it.
 
     News has its own starting position, as the first trades need the articles before them.
+
+    One ticker's current trades are spread over ``salt_ways`` tasks, and each article is held that
+    often. The default balances the two for the session's number of partitions. The state depends
+    on the choice, so a checkpoint keeps its first one.
     """
+    ways = SharedPath(spark, f"{checkpoint}/salt-ways").remember(
+        lambda: salt_ways or math.isqrt(2 * state_partitions(spark))
+    )
     traded = placed_trades(follow_trades(spark, trades, starting, checkpoint)).select(
         *position_as("trade"), "ticker", "price", "event_time"
     )
@@ -60,10 +67,12 @@ def news_alert_job(
         with_clock(traded, "event_time", lateness),
         with_clock(published, "news_time", news_lateness),
         reach,
-        Salt(salt_ways, ["trade_message_id", "trade_element_index"]),
+        Salt(ways, ["trade_message_id", "trade_element_index"]),
+    )
+    rows = pairs.withColumn("alert_type", F.lit(schemas.NEWS_ALERT)).select(
+        *schemas.PAIR_ALERTS.names
     )
-    rows = pairs.withColumn("alert_type", F.lit(schemas.NEWS_ALERT))
-    return Job(Flow("news-alerts", rows.select(*schemas.PAIR_ALERTS.names), alerts.write, checkpoint))
+    return Job(Flow("news-alerts", rows, alerts.write, checkpoint))
 
 
 def news_reaction_job(
@@ -105,7 +114,8 @@ def news_reaction_job(
     published = placed_news(follow_news(spark, news, news_starting, checkpoint)).select(
         *position_as("news"), "ticker", "news_time"
     )
-    articles = with_clock(with_end_marker(published, "news_time", checkpoint), "news_time", news_lateness)
+    published = with_end_marker(published, "news_time", checkpoint)
+    articles = with_clock(published, "news_time", news_lateness)
     # The clock of a second stands at its last microsecond.
     followed = (
         _after_news(seconds, articles, reach + SECOND)
@@ -146,15 +156,17 @@ def sentiment_move_job(
     traded = priced_trades(follow_trades(spark, trades, starting, checkpoint)).select(
         "ticker", "event_time", "price", trade_order().alias("order")
     )
-    reached = F.sequence(floor_to(published_millis(), MINUTE), published_millis() + reach, F.lit(MINUTE))
+    published = published_millis()
+    reached = F.sequence(floor_to(published, MINUTE), published + reach, F.lit(MINUTE))
     scored = (
         scorer.score(placed_news(follow_news(spark, news, news_starting, checkpoint)))
         .select("ticker", "sentiment_score", F.explode(reached).alias("event_time"))
         .withColumn("event_time", F.timestamp_millis("event_time"))
     )
+    scored = with_clock(scored, "event_time", news_lateness + reach)
     changed = (
         with_clock(traded, "event_time", lateness)
-        .unionByName(with_clock(scored, "event_time", news_lateness + reach), allowMissingColumns=True)
+        .unionByName(scored, allowMissingColumns=True)
         .groupBy("ticker", clock_window(MINUTE))
         .agg(
             F.min_by("price", "order").alias("open"),

@@ -1,7 +1,10 @@
 """Keeping the first row of each url across the batches of a stream.
 
-Spark's own de-duplication keeps an arbitrary row among the copies in a batch. So it is only asked
-which urls are new, which also keeps its state small, and the first row is picked per batch.
+Spark's own de-duplication keeps an arbitrary row among the copies in a batch, and sends all copies
+of a url to one task. Here the stream's state only counts urls, which collapses a popular one
+before the shuffle. A url is new if the current batch accounts for its whole count.
+
+Streams built from these functions run in update mode.
 """
 
 from collections.abc import Sequence
@@ -11,33 +14,36 @@ from pyspark.sql import functions as F
 
 from tradestream.functions.text import has_text
 from tradestream.operators.firsts import first_per_key
-from tradestream.streaming.event_time import with_clock
+from tradestream.streaming.event_time import clock_window, with_clock
 
 
-def announce_new_urls(rows: DataFrame, forget_after: int | None = None) -> DataFrame:
-    """Add to a stream one extra row for each url, in the batch in which it first occurs.
+def with_url_tallies(rows: DataFrame, memory: int | None = None) -> DataFrame:
+    """Add to each batch extra rows that tally how often its urls have occurred so far.
 
-    Urls are remembered for good, or else for at least ``forget_after`` of ``appended_at``.
+    Urls are remembered for good, or else for at least ``memory`` of ``appended_at``.
     """
     with_url = rows.where(has_text(F.col("url")))
-    if forget_after is None:
-        new = with_url.select("url").dropDuplicates()
+    if memory is None:
+        tallies = with_url.groupBy("url").agg(F.count("*").alias("_tally"))
     else:
-        clocked = with_clock(with_url.select("url", "appended_at"), "appended_at", forget_after)
-        new = clocked.dropDuplicatesWithinWatermark(["url"])
-    announcements = new.select("url", F.lit(True).alias("_announcement"))
-    return rows.withColumn("_announcement", F.lit(False)).unionByName(
-        announcements, allowMissingColumns=True
-    )
+        # A row counts half in each of two windows, the older of which reaches back far enough.
+        tallies = (
+            with_clock(with_url.select("url", "appended_at"), "appended_at", memory)
+            .groupBy("url", clock_window(2 * memory, memory))
+            .agg((F.count("*") / 2).alias("_tally"))
+            .drop("window")
+        )
+    return rows.unionByName(tallies, allowMissingColumns=True)
 
 
-def without_announcements(batch: DataFrame) -> DataFrame:
-    """The original rows of a batch of `announce_new_urls`."""
-    return batch.where(~F.col("_announcement")).drop("_announcement")
+def without_tallies(batch: DataFrame) -> DataFrame:
+    """The original rows of a batch of `with_url_tallies`."""
+    return batch.where(F.col("_tally").isNull()).drop("_tally")
 
 
 def first_of_new_urls(batch: DataFrame, order: Sequence[str]) -> DataFrame:
-    """From a batch of `announce_new_urls`, the first row of each announced url."""
-    is_new = F.bool_or("_announcement")
-    firsts = first_per_key(batch, ["url"], ["_announcement", *order], _is_new=is_new)
-    return firsts.where("_is_new").drop("_announcement", "_is_new")
+    """From a batch of `with_url_tallies`, the first row of each url that no earlier batch had."""
+    rows = batch.where(has_text(F.col("url"))).withColumn("_is_tally", F.isnotnull("_tally"))
+    earlier = F.sum(F.coalesce("_tally", F.lit(-1)))
+    firsts = first_per_key(rows, ["url"], ["_is_tally", *order], _earlier=earlier)
+    return firsts.where(F.col("_earlier") <= 0).drop("_tally", "_is_tally", "_earlier")

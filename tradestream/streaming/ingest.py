@@ -67,7 +67,7 @@ def news_ingest_job(
     def publish(rows: DataFrame, batch: str) -> int:
         new = dedup.first_of_new_urls(rows, ["poll_id", "element_index"])
         with cached(rows), cached(new):
-            listed = dedup.without_announcements(rows)
+            listed = dedup.without_tallies(rows)
             failures.write(listed.where(~F.col("succeeded")), batch)
             report.write(_headlines_per_polling_round(listed, new), batch)
             return topic.write(encode(new, NEWS_TOPIC, "poll_id"), batch)
@@ -75,8 +75,8 @@ def news_ingest_job(
     received = polls.stream(spark, starting, f"{checkpoint}/poll-source")
     if basket is not None:
         received = in_basket(received, basket)
-    rows = dedup.announce_new_urls(unpack_polls(received))
-    return Job(Flow("news-ingest", rows, publish, checkpoint))
+    rows = dedup.with_url_tallies(unpack_polls(received))
+    return Job(Flow("news-ingest", rows, publish, checkpoint, "update"))
 
 
 def _headlines_per_polling_round(listed: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,13 +9,35 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradestream.session import is_local, temporary_settings
+from tradestream.session import is_local, shuffle_partitions, temporary_settings
 
 log = logging.getLogger(__name__)
 
-_PLAIN_FILE_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# On a cluster, state can outgrow the executors' heaps, so it is kept on their disks.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk, the default way of writing checkpoint files starts several processes for each.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a new stream spreads its state.
+
+    Unless it is set, Spark's default would mean far more state files than one machine has cores.
+    """
+    if is_local(spark) and not spark.conf.get(_PARTITIONS, None):
+        return spark.sparkContext.defaultParallelism
+    return shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)
@@ -43,8 +65,9 @@ class Flow:
             if count is not None:
                 log.info("%s: batch %d has %d rows", self.name, number, count)
 
-        trigger = {"processingTime": f"{self.every} milliseconds"} if live else {"availableNow": True}
-        with temporary_settings(self.rows.sparkSession, self._single_machine_defaults()):
+        pace = f"{self.every} milliseconds"
+        trigger = {"processingTime": pace} if live else {"availableNow": True}
+        with temporary_settings(self.rows.sparkSession, self._defaults()):
             query = (
                 self.rows.writeStream.outputMode(self.mode)
                 .foreachBatch(write_batch)
@@ -54,14 +77,14 @@ class Flow:
         query_id.set_result(query.id)
         return query
 
-    def _single_machine_defaults(self) -> dict[str, str]:
-        """Spark's defaults suit a cluster; locally, each state partition costs many file calls."""
+    def _defaults(self) -> dict[str, str]:
+        """The settings that suit where this flow runs, as far as the session leaves them open."""
         spark = self.rows.sparkSession
+        defaults = {_PARTITIONS: str(state_partitions(spark))}
         if not is_local(spark):
-            return {}
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        if urlparse(self.checkpoint).scheme in ("", "file"):
-            defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_FILE_MANAGER
+            defaults |= CLUSTER_DEFAULTS
+        elif urlparse(self.checkpoint).scheme in ("", "file"):
+            defaults |= LOCAL_DISK_DEFAULTS
         return {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
 
 

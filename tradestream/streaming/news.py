@@ -39,17 +39,17 @@ def news_dedup_job(
     checkpoint: str,
     *,
     starting: Starting = "earliest",
-    forget_after: int = 48 * HOUR,
+    memory: int = 48 * HOUR,
 ) -> Job:
     """Append the first message of each url.
 
-    A url is remembered for at least ``forget_after``, by default the two days for which the
-    provider keeps listing an article, and is released after about twice that.
+    A url is remembered for one to two times ``memory`` after its last message. The default is
+    the two days for which the provider keeps listing an article.
     """
 
     def append(rows: DataFrame, batch: str) -> int:
         return clean.write(dedup.first_of_new_urls(rows, schemas.POSITION.names), batch)
 
     messages = follow_news(spark, news, starting, checkpoint)
-    rows = dedup.announce_new_urls(messages.select(*schemas.CLEAN_NEWS.names, "appended_at"), forget_after)
-    return Job(Flow("news-dedup", rows, append, checkpoint))
+    rows = dedup.with_url_tallies(messages.select(*schemas.CLEAN_NEWS.names, "appended_at"), memory)
+    return Job(Flow("news-dedup", rows, append, checkpoint, "update"))
