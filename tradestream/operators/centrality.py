@@ -5,43 +5,29 @@ number of groups they share. What a member receives from one group is the group'
 own part, so a step of PageRank is linear in the memberships even if one group holds everyone.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradestream.storage import materialize
 
-# Up to this many memberships (a few MB), iterating inside one task beats a job for each step.
-SINGLE_TASK_LIMIT = 250_000
-
 
 def shared_group_centrality(
-    memberships: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
+    memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
     """Each linked ``member`` with its ``neighbours``, ``total_weight`` and ``centrality``.
 
-    The centrality is weighted PageRank and sums to 1.
+    The centrality is weighted PageRank and sums to 1. ``tolerance`` bounds each relative error.
     """
     sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("others"))
-    shared, size = materialize(memberships.join(sizes.where("others > 0"), "group"), "memberships")
+    shared = memberships.join(sizes.where("others > 0"), "group")
     weights = shared.groupBy("member").agg(F.sum("others").alias("total_weight"))
     members, count = materialize(
         weights.withColumn("index", F.monotonically_increasing_id()), "members"
     )
-    links = shared.join(members, "member").select("group", "index", "total_weight")
-
-    steps = list(_step_weights(damping, tolerance))
-    if size <= single_task_limit:
-        ranks = _ranks_in_one_task(links, damping, steps)
-    else:
-        ranks = _ranks_by_joins(materialize(links, "links")[0], count, damping, steps)
+    links, _ = materialize(
+        shared.join(members, "member").select("group", "index", "total_weight"), "links"
+    )
+    ranks = _page_rank(members.select("index"), max(count, 1), links, damping, tolerance)
     return (
         members.join(_neighbour_counts(links), "index")
         .join(ranks, "index")
@@ -49,51 +35,59 @@ def shared_group_centrality(
     )
 
 
-def _step_weights(damping: float, tolerance: float) -> Iterator[float]:
-    """Chebyshev weights for extrapolating each step from the one before last.
+def _page_rank(
+    indexes: DataFrame, count: int, links: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """Solve ``centrality - damping * received = (1 - damping) / count`` by conjugate gradients.
 
-    The graph is undirected, so the iteration's eigenvalues are real and within ``damping`` of
-    zero. That fixes the number of steps in advance, at about a quarter of plain power iteration.
+    The graph is undirected, so the system is symmetric once products are divided by the members'
+    weights. That takes a fraction of the steps of power iteration, at one job for each.
     """
-    rate = damping / (1 + math.sqrt(1 - damping**2))
-    yield 1.0
-    weight = 2.0
-    for _ in range(math.ceil(math.log(tolerance / 2, rate))):
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+    residual, direction, image = map(F.col, ("residual", "direction", "image"))
 
+    def product(a: Column, b: Column, name: str) -> Column:
+        return F.sum(a * b / F.col("total_weight")).alias(name)
 
-def _ranks_by_joins(links: DataFrame, count: int, damping: float, steps: list[float]) -> DataFrame:
-    even = F.lit(1 / count)
-    ranks = links.select("index").distinct().withColumns({"centrality": even, "previous": even})
-    for weight in steps:
-        parts = links.join(ranks, "index").withColumn(
-            "part", F.col("centrality") / F.col("total_weight")
+    teleport = (1 - damping) / count
+    state = indexes.withColumns(
+        {"centrality": F.lit(0.0), "residual": F.lit(teleport), "direction": F.lit(teleport)}
+    )
+    while True:
+        totals = Observation()
+        measured = _with_image(state, links, damping).observe(
+            totals,
+            F.zeroifnull(F.max(F.abs(residual))).alias("worst"),
+            product(residual, residual, "squared"),
+            product(direction, image, "curvature"),
+            product(image, image, "stretch"),
         )
-        totals = parts.groupBy("group").agg(F.sum("part").alias("total"))
-        plain = (1 - damping) / count + damping * F.sum(F.col("total") - F.col("part"))
-        stepped = parts.join(totals, "group").groupBy("index").agg(
-            (weight * plain + (1 - weight) * F.max("previous")).alias("centrality"),
-            F.max("centrality").alias("previous"),
+        state, _ = materialize(measured, "ranks")
+        sums = totals.get
+        # The centralities arise from the teleport just as their errors do from the residuals.
+        if sums["worst"] <= tolerance * teleport:
+            return state.select("index", "centrality")
+        step = sums["squared"] / sums["curvature"]
+        momentum = step * sums["stretch"] / sums["curvature"] - 1
+        state = state.select(
+            "index",
+            (F.col("centrality") + step * direction).alias("centrality"),
+            (residual - step * image).alias("residual"),
+            (residual - step * image + momentum * direction).alias("direction"),
         )
-        ranks, _ = materialize(stepped, "ranks")
-    return ranks.select("index", "centrality")
-
 
-def _ranks_in_one_task(links: DataFrame, damping: float, steps: list[float]) -> DataFrame:
-    def iterate(rows: pd.DataFrame) -> pd.DataFrame:
-        member, indexes = pd.factorize(rows["index"])
-        group, _ = pd.factorize(rows["group"])
-        total_weight = rows["total_weight"].to_numpy()
-        ranks = previous = np.full(len(indexes), 1 / len(indexes))
-        for weight in steps:
-            parts = ranks[member] / total_weight
-            received = np.bincount(member, np.bincount(group, parts)[group] - parts)
-            plain = (1 - damping) / len(indexes) + damping * received
-            ranks, previous = weight * plain + (1 - weight) * previous, ranks
-        return pd.DataFrame({"index": indexes, "centrality": ranks})
 
-    return links.groupBy().applyInPandas(iterate, "index bigint, centrality double")
+def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Add each member's ``direction`` less the damped part of it that its neighbours pass on."""
+    parts = links.join(state, "index").withColumn(
+        "part", F.col("direction") / F.col("total_weight")
+    )
+    totals = parts.groupBy("group").agg(F.sum("part").alias("total"))
+    received = F.sum(F.col("total") - F.col("part"))
+    return (
+        parts.join(totals, "group")
+        .groupBy(*state.columns, "total_weight")
+        .agg((F.col("direction") - damping * received).alias("image"))
+    )
 
 
 def _neighbour_counts(links: DataFrame) -> DataFrame:

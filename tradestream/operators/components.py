@@ -1,34 +1,30 @@
 """Connected components of an undirected graph."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestream.storage import materialize
 
-# Once no more edges than this (16 MB) are left, one task finishes sooner than further passes.
-FINISH_LIMIT = 1_000_000
 
-
-def connected_components(edges: DataFrame, finish_limit: int = FINISH_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each linked ``node`` of the edges ``(a, b)`` to a ``component``, one of its nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour, itself included, with the least hash. Each pass shrinks the graph by a constant
-    factor on average, so even a long chain takes logarithmically many, ever cheaper passes. No
-    step lists the neighbours of a node, so a hub costs no more than its edges.
+    In each pass, every node merges into its lowest-ranking neighbour, itself included. Passes take
+    turns in how they rank. By id, a star around its least node collapses at once, whatever its
+    size. By hash, any graph shrinks by a constant factor on average (Bögeholz, Brand and Todor,
+    2020), so even a long chain takes logarithmically many, ever cheaper passes. No step lists the
+    neighbours of a node, so a hub costs no more than its edges.
     """
     merges = []
     edges, remaining = materialize(_simple(edges), "edges")
-    while remaining > finish_limit:
-        merge, _ = materialize(_pick_neighbours(edges, seed=len(merges)), "merges")
+    while remaining or not merges:
+        merge = _pick_neighbours(edges, turn=len(merges))
         merges.append(merge)
         contracted = _rename(_rename(edges, "a", merge), "b", merge)
         edges, remaining = materialize(_simple(contracted), "edges")
 
     # Composing from the last and smallest pass backwards joins the largest table only once.
-    labels = edges.groupBy().applyInPandas(_finish, "node bigint, component bigint")
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = _rename(merge, "component", labels)
     return labels
@@ -40,14 +36,15 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
+def _pick_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        return F.xxhash64(F.lit(turn), end) if turn % 2 else F.col(end)
+
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(hash_a, hash_b).alias("hash"),
+        F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b")).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
 
 
 def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -58,14 +55,3 @@ def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
         .withColumn(column, F.coalesce("_label", column))
         .select(*rows.columns)
     )
-
-
-def _finish(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hang the greater root of each edge below the lesser, until all edges lie within one tree."""
-    nodes, places = np.unique(edges[["a", "b"]].to_numpy().ravel(), return_inverse=True)
-    ends, root = places.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends := root[ends][root[ends[:, 0]] != root[ends[:, 1]]]):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
