@@ -4,10 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from tradestream.config import load_system
 from tradestream.plans import all_plans
 from tradestream.session import build_session
+from tradestream.streaming.system import STAGES
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -28,12 +30,12 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _system(args: argparse.Namespace) -> None:
-    system = load_system(build_session(args.master), args.config)
+    system = replace(load_system(build_session(args.master), args.config), stages=args.only)
     if args.once:
         system.run_once()
         return
-    with system.live() as streams:
-        streams.wait()
+    with system.live():
+        system.spark.streams.awaitAnyTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     system = commands.add_parser("system", help="run all stages from feeds to notifications")
     system.add_argument("config", help="YAML file that names the feeds, topics and stores")
     system.add_argument("--once", action="store_true", help="stop when the feeds are worked off")
+    system.add_argument("--only", nargs="+", choices=STAGES, default=STAGES, help="stages to run")
     system.set_defaults(command=_system)
     return parser
 

@@ -35,6 +35,8 @@ def ohlc(trades: DataFrame, width: int = MINUTE, id_column: str = "trade_id") ->
 
     Open and close follow ``(trade_timestamp, id)``, never the order of arrival.
     """
+    if not 0 < width < 1 << 31:
+        raise ValueError("bars from trades are at most 24 days wide; roll them up for longer ones")
     # Ordering by a struct would make Spark sort every trade, while a single long can be
     # aggregated in a hash table. So the time within the bar shares a long with the low bits of
     # the id, and a second, far smaller aggregation settles the high bits.
@@ -56,9 +58,12 @@ def ohlc(trades: DataFrame, width: int = MINUTE, id_column: str = "trade_id") ->
             F.max(offset).alias("_closed"),
         )
     )
+    opened, closed = (
+        F.shiftleft(edge, 64 - low_bits) + F.col("_high_bits") for edge in ("_opened", "_closed")
+    )
     return (
         pieces.groupBy("window_start", "ticker")
-        .agg(*merged_bar(F.struct("_opened", "_high_bits"), F.struct("_closed", "_high_bits")))
+        .agg(*merged_bar(opened, closed))
         .withColumn("window_end", shifted(F.col("window_start"), width))
         .select(*schemas.BARS.names)
     )

@@ -9,14 +9,16 @@ import yaml
 from pyspark.sql import SparkSession
 
 from tradestream import schemas
-from tradestream.analytics.sentiment import Lexicon
+from tradestream.analytics.sentiment import Lexicon, ModelScorer
 from tradestream.functions import tone
+from tradestream.models.pretrained import pretrained_scorer
 from tradestream.sinks.alert_table import AlertDatabase
 from tradestream.sinks.bar_table import BarDatabase
 from tradestream.sinks.database import Database, DatabaseTable
 from tradestream.sinks.stores import Stores
 from tradestream.sources.basket import read_basket
 from tradestream.sources.kafka import KafkaTopic
+from tradestream.sources.lexicon import read_lexicon
 from tradestream.sources.streams import FileSource
 from tradestream.storage import SharedPath
 from tradestream.streaming.system import MarketSystem
@@ -33,8 +35,7 @@ def _build(
     spark: SparkSession,
     *,
     root: str,
-    lexicon: str,
-    rules: str = "plain",
+    sentiment: Mapping[str, Any],
     frames: str | None = None,
     polls: str | None = None,
     basket: str | None = None,
@@ -52,7 +53,7 @@ def _build(
     return MarketSystem(
         spark,
         stores,
-        Lexicon(FileSource(lexicon, schemas.LEXICON).read(spark), _RULES[rules]),
+        _scorer(spark, sentiment),
         frames=FileSource(frames, schemas.FRAMES) if frames else None,
         polls=FileSource(polls, schemas.POLLS) if polls else None,
         basket=read_basket(spark, basket) if basket else None,
@@ -62,8 +63,21 @@ def _build(
     )
 
 
+def _scorer(spark: SparkSession, settings: Mapping[str, Any]) -> Lexicon | ModelScorer:
+    return (pretrained_scorer if "model" in settings else _lexicon_scorer)(spark, **settings)
+
+
+def _lexicon_scorer(spark: SparkSession, *, lexicon: str, rules: str = "full") -> Lexicon:
+    return Lexicon(read_lexicon(spark, lexicon), _RULES[rules])
+
+
 def _use_kafka(
-    stores: Stores, *, servers: str, trades: str, news: str, options: Mapping[str, str] | None = None
+    stores: Stores,
+    *,
+    servers: str,
+    trades: str,
+    news: str,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     stores.trade_topic = KafkaTopic(servers, trades, _from_environment(options))
     stores.news_topic = KafkaTopic(servers, news, _from_environment(options))

@@ -75,7 +75,7 @@ def time_of_day(millis: Column) -> Column:
 
 def wall_clock(millis: Column, zone: str = EXCHANGE_ZONE) -> Column:
     """Epoch milliseconds moved so that they read as the local time in ``zone``."""
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(millis), zone))
+    return F.unix_millis(F.from_utc_timestamp(to_instant(millis), zone))
 
 
 def is_weekday(millis: Column) -> Column:

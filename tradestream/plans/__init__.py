@@ -10,10 +10,21 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from tradestream.plans import alerts, anomalies, bars, correlation, ingest, news, sentiment, system, trades
+from tradestream.plans import (
+    alerts,
+    anomalies,
+    bars,
+    correlation,
+    ingest,
+    news,
+    sentiment,
+    system,
+    trades,
+)
 
 Plan = Callable[..., DataFrame]
 
+_MODULES = (ingest, bars, trades, anomalies, news, sentiment, correlation, alerts, system)
 _SQL = files(__name__) / "sql"
 
 
@@ -21,7 +32,7 @@ def all_plans() -> dict[str, Plan]:
     """Every plan by name."""
     return {
         name: plan
-        for module in (ingest, bars, trades, anomalies, news, sentiment, correlation, alerts, system)
+        for module in _MODULES
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
     }
@@ -30,10 +41,13 @@ def all_plans() -> dict[str, Plan]:
 def duckdb_sql(plan: Plan) -> str | None:
     """What a plan returns, stated independently as DuckDB SQL over the input tables.
 
-    None for plans whose result is an estimate or a model's.
+    None for plans whose result is an estimate, a model's or that of an iteration.
     """
     statement = _SQL / f"{plan.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_views(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """A DuckDB statement preceded by the views that the plans' statements build on."""
     shared = (_SQL / "shared_views.sql").read_text("utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"

@@ -42,10 +42,20 @@ def stream_news_sentiment(spark: SparkSession, data_dir: str, out_dir: str | Non
     return stores.sentiment.read(spark).drop("element_index")
 
 
-def sentiment_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the whole archive and rebuild its sentiment table, as after a change to the lexicon."""
+def sentiment_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scorer: Lexicon | ModelScorer | None = None,
+) -> DataFrame:
+    """Score the whole archive and rebuild its sentiment table, as after a change to the lexicon.
+
+    A ``scorer``, such as a pretrained model, takes the place of the data folder's lexicon.
+    """
     out_dir = out_dir or work_folder(spark, "sentiment-backfill")
-    scores = _scored_archive(spark, data_dir).select("news_id", *schemas.SCORED_NEWS.names)
+    scorer = scorer or _lexicon(spark, data_dir)
+    scored = scorer.score(read_texts(spark, data_dir, "news_articles"))
+    scores = scored.select("news_id", *schemas.SCORED_NEWS.names)
     return replace_snapshot(scores, f"{out_dir}/tables/archived_sentiment")
 
 

@@ -5,16 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    # Only for showing times: no result depends on the session's time zone.
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get a session that shows times in UTC. Results do not depend on the session's time zone."""
+    """Get a session with `DEFAULTS` and ``settings``. The library works with any other, too."""
     builder = SparkSession.builder.appName("tradestream")
     if master:
         builder = builder.master(master)
-    settings = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    return builder.config(map=settings).getOrCreate()
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

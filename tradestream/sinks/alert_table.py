@@ -80,6 +80,6 @@ class AlertDatabase:
             stored = self._table.read(rows.sparkSession)
             if not stored.where(F.col("batch") == batch).isEmpty():
                 return rows.count()
-            _, last_id = self._table.range_of(rows.sparkSession, "alert_id")
-            numbered = _with_ids(rows, int(last_id or 0))
+            last_id = self._table.range_of(rows.sparkSession, "alert_id").first().high
+            numbered = _with_ids(rows, last_id or 0)
             return self._table.write(numbered.withColumn("batch", F.lit(batch)), batch)

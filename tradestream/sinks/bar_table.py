@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestream import schemas
+from tradestream.analytics.bars import newest_start
 from tradestream.sinks.database import Database, DatabaseTable
 from tradestream.sinks.tables import KeyedTable, by_hour
 from tradestream.storage import SharedPath
@@ -33,11 +34,16 @@ class BarFiles(KeyedTable):
         with self._turn:
             return super().write(rows, batch)
 
+    def newest_start(self, spark: SparkSession) -> int:
+        """The start of the newest bar in epoch milliseconds, read from the last partition alone."""
+        with self._turn:
+            return newest_start(self.read(spark, F.lit(max(self.partitions(spark), default=""))))
+
     @contextmanager
-    def snapshot(self, spark: SparkSession, since: int | None = None) -> Iterator[DataFrame]:
+    def snapshot(self, spark: SparkSession, since: int) -> Iterator[DataFrame]:
         """Hold off this instance's writes, and yield at least the bars from ``since`` on."""
         with self._turn:
-            yield self.read(spark, None if since is None else by_hour(F.lit(since)))
+            yield self.read(spark, by_hour(F.lit(since)))
 
 
 class BarDatabase(DatabaseTable):
@@ -46,7 +52,12 @@ class BarDatabase(DatabaseTable):
     def __init__(self, database: Database, name: str):
         super().__init__(database, name, schemas.STORED_BARS, schemas.BAR_KEY)
 
+    def newest_start(self, spark: SparkSession) -> int:
+        """The start of the newest bar in epoch milliseconds, found by the database."""
+        ends = self.range_of(spark, "window_start")
+        return newest_start(ends.withColumnRenamed("high", "window_start"))
+
     @contextmanager
-    def snapshot(self, spark: SparkSession, since: int | None = None) -> Iterator[DataFrame]:
-        """Yield the bars. The database isolates readers, and filters are pushed down to it."""
-        yield self.read(spark)
+    def snapshot(self, spark: SparkSession, since: int) -> Iterator[DataFrame]:
+        """Yield the bars from ``since`` on. The database isolates readers, and filters them."""
+        yield self.read(spark).where(F.col("window_start") >= F.timestamp_millis(F.lit(since)))

@@ -99,6 +99,11 @@ class PartitionedTable:
             rows = rows.where(F.col("part") >= first_partition)
         return rows.drop("part")
 
+    def partitions(self, spark: SparkSession) -> list[str]:
+        """The names of the stored partitions."""
+        folders = SharedPath(spark, self.path).matching("part=*")
+        return [folder.rpartition("part=")[2] for folder in folders]
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others alone."""
         (

@@ -63,9 +63,10 @@ def poll_alerts(
     micros = F.unix_micros("event_time").alias("event_micros")
     position = cursor.load(spark)
     if position and only_new:
-        same_time = micros == position["event_micros"]
+        # Plain comparisons of the stored columns reach the scan, which then skips old alerts.
+        time, seen = F.col("event_time"), F.timestamp_micros(F.lit(position["event_micros"]))
         later_id = F.col("alert_id") > position["alert_id"]
-        alerts = alerts.where((micros > position["event_micros"]) | (same_time & later_id))
+        alerts = alerts.where((time > seen) | ((time == seen) & later_id))
 
     newest = alert_views.newest_messages(alerts, limit)
     rows = sorted(newest.select("send_order", "message", "alert_id", micros).collect())

@@ -55,9 +55,15 @@ def with_end_marker(events: DataFrame, instant: str, checkpoint: str) -> DataFra
     """
     spark, folder = events.sparkSession, _marker_folder(checkpoint)
     SharedPath(spark, folder).make_folder()
-    # A null ticker would be filtered out ahead of the watermark wherever tickers are joined.
+    # A null ticker would be filtered out ahead of the watermark wherever tickers are joined, and
+    # a null in a column that has none would change the schema of the saved state.
+    placeholders = [
+        F.lit(0).cast(field.dataType).alias(field.name)
+        for field in events.schema
+        if field.name == "ticker" or not field.nullable
+    ]
     marker = spark.readStream.text(folder).select(
-        F.lit("").alias("ticker"), F.timestamp_millis(F.col("value").cast("long")).alias(instant)
+        *placeholders, F.timestamp_millis(F.col("value").cast("long")).alias(instant)
     )
     return events.unionByName(marker, allowMissingColumns=True)
 

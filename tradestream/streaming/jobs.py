@@ -1,8 +1,10 @@
 """Starting and stopping streaming queries that write through idempotent sinks."""
 
 import logging
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -142,16 +144,27 @@ class Job:
         return running.queries
 
 
-def periodic(
+@contextmanager
+def periodically(
     spark: SparkSession, name: str, every: int, action: Callable[[], object], checkpoint: str
-) -> Job:
-    """A job that calls ``action`` at a fixed interval. A failed call is logged and not fatal."""
+) -> Iterator[Running]:
+    """Call ``action`` at a fixed interval during the block. A failed call is logged, not fatal."""
+    turn = threading.Lock()
 
     def tick(_rows: DataFrame, _batch: str) -> None:
+        if not turn.acquire(blocking=False):
+            return
         try:
             action()
         except Exception:
             log.exception("%s failed and will run again at its next turn", name)
+        finally:
+            turn.release()
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-    return Job(Flow(name, ticks, tick, checkpoint, every=every))
+    with Job(Flow(name, ticks, tick, checkpoint, every=every)).start() as running:
+        try:
+            yield running
+        finally:
+            # Keeping the turn lets a call in progress end, and no further one begin.
+            turn.acquire()

@@ -1,8 +1,8 @@
 """All stages behind one entry point: from the provider's feeds to notifications."""
 
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,20 @@ from tradestream.sources.streams import Source, Starting
 from tradestream.streaming.alerting import CHECK_PERIOD, POLL_PERIOD, check_anomalies, poll_alerts
 from tradestream.streaming.correlate import news_alert_job
 from tradestream.streaming.ingest import news_ingest_job, trade_ingest_job
-from tradestream.streaming.jobs import Job, Running, periodic
+from tradestream.streaming.jobs import Job, Running, periodically
 from tradestream.streaming.news import sentiment_job
 from tradestream.streaming.prices import bar_job
 
+STAGES = (
+    "trade-ingest",
+    "news-ingest",
+    "bars",
+    "sentiment",
+    "news-alerts",
+    "anomaly-check",
+    "alert-poll",
+)
+
 
 @dataclass
 class MarketSystem:
@@ -29,6 +39,9 @@ class MarketSystem:
     Leave out ``frames`` or ``polls`` where something else fills the topic. ``starting`` is where
     the consumers begin without a checkpoint. Anomalies are checked as of the newest bar, which
     suits recorded data, or as of the present if ``real_time`` is set.
+
+    The ``stages`` can be divided between applications, as long as the two that write alerts,
+    news-alerts and anomaly-check, stay together.
     """
 
     spark: SparkSession
@@ -43,95 +56,123 @@ class MarketSystem:
     rule: AnomalyRule = AnomalyRule()
     check_period: int = CHECK_PERIOD
     poll_period: int = POLL_PERIOD
+    stages: Collection[str] = STAGES
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.stages) - set(STAGES):
+            raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
 
     def run_once(self) -> None:
         """Take what the feeds hold now through every stage. A second run repeats nothing."""
-        self.poll()
+        self._poll()
         self._producers().drain()
         self._consumers().drain()
-        self.check()
-        self.poll()
+        self._check()
+        self._poll()
 
     @contextmanager
     def live(self) -> Iterator[Running]:
-        """Run all stages during the block, and yield the running streams.
+        """Run the stages during the block, and yield the streams that follow feeds and topics.
 
         On a regular exit, a last check and poll cover what arrived since the previous ones.
         """
-        self.poll()
-        clocks = self.stores.checkpoint("clocks")
-        checks = periodic(self.spark, "anomaly-check", self.check_period, self.check, clocks)
-        polls = periodic(self.spark, "alert-poll", self.poll_period, self.poll, clocks)
-        with (self._producers() + self._consumers()).start() as streams, (checks + polls).start():
+        recurring = {
+            "anomaly-check": (self.check_period, self._check),
+            "alert-poll": (self.poll_period, self._poll),
+        }
+        self._poll()
+        with (self._producers() + self._consumers()).start() as streams, ExitStack() as clocks:
+            for stage, (period, action) in recurring.items():
+                if stage in self.stages:
+                    folder = self.stores.checkpoint(stage)
+                    clocks.enter_context(periodically(self.spark, stage, period, action, folder))
             yield streams
-        self.check()
-        self.poll()
-
-    def check(self) -> None:
-        """Check the bar table for anomalies."""
-        as_of = int(time.time() * SECOND) if self.real_time else None
-        since = as_of - self.rule.lookback if self.real_time else None
-        with self.stores.bars.snapshot(self.spark, since) as bars:
-            check_anomalies(bars, self.stores.alerts, as_of, self.rule)
-
-    def poll(self) -> None:
-        """Hand the newest alerts that were not sent yet to the notifier."""
-        alerts = self.stores.alerts.read(self.spark)
-        poll_alerts(alerts, self.stores.cursor("watcher"), self.notifier, only_new=True)
+        self._check()
+        self._poll()
 
     def summary(self) -> DataFrame:
         """What the stores hold for each ticker."""
         tables = self.stores.bars, self.stores.sentiment, self.stores.alerts
         return store_summary(*(table.read(self.spark) for table in tables))
 
+    def _check(self) -> None:
+        if "anomaly-check" not in self.stages:
+            return
+        table = self.stores.bars
+        as_of = int(time.time() * SECOND) if self.real_time else table.newest_start(self.spark)
+        with table.snapshot(self.spark, as_of - self.rule.lookback) as bars:
+            check_anomalies(bars, self.stores.alerts, as_of, self.rule)
+
+    def _poll(self) -> None:
+        if "alert-poll" not in self.stages:
+            return
+        alerts = self.stores.alerts.read(self.spark)
+        poll_alerts(alerts, self.stores.cursor("watcher"), self.notifier, only_new=True)
+
     def _producers(self) -> Job:
-        stores, job = self.stores, Job()
-        if self.frames:
-            job += trade_ingest_job(
-                self.spark,
-                self.frames,
-                stores.trade_topic,
-                stores.checkpoint("trade-ingest"),
-                quarantine=stores.rejected_frames,
-                report=stores.trades_sent,
-                basket=self.basket,
-            )
-        if self.polls:
-            job += news_ingest_job(
-                self.spark,
-                self.polls,
-                stores.news_topic,
-                stores.checkpoint("news-ingest"),
-                failures=stores.failed_polls,
-                report=stores.headlines_sent,
-                basket=self.basket,
-            )
-        return job
+        return self._chosen({"trade-ingest": self._trade_ingest, "news-ingest": self._news_ingest})
 
     def _consumers(self) -> Job:
-        spark, stores = self.spark, self.stores
-        bars = bar_job(
-            spark,
-            stores.trade_topic,
-            stores.bars,
-            stores.checkpoint("bars"),
-            quarantine=stores.rejected_trades,
+        return self._chosen(
+            {"bars": self._bars, "sentiment": self._sentiment, "news-alerts": self._news_alerts}
+        )
+
+    def _chosen(self, builders: Mapping[str, Callable[[str], Job]]) -> Job:
+        chosen = [stage for stage in builders if stage in self.stages]
+        return sum((builders[stage](self.stores.checkpoint(stage)) for stage in chosen), Job())
+
+    def _trade_ingest(self, checkpoint: str) -> Job:
+        if not self.frames:
+            return Job()
+        return trade_ingest_job(
+            self.spark,
+            self.frames,
+            self.stores.trade_topic,
+            checkpoint,
+            quarantine=self.stores.rejected_frames,
+            report=self.stores.trades_sent,
+            basket=self.basket,
+        )
+
+    def _news_ingest(self, checkpoint: str) -> Job:
+        if not self.polls:
+            return Job()
+        return news_ingest_job(
+            self.spark,
+            self.polls,
+            self.stores.news_topic,
+            checkpoint,
+            failures=self.stores.failed_polls,
+            report=self.stores.headlines_sent,
+            basket=self.basket,
+        )
+
+    def _bars(self, checkpoint: str) -> Job:
+        return bar_job(
+            self.spark,
+            self.stores.trade_topic,
+            self.stores.bars,
+            checkpoint,
+            quarantine=self.stores.rejected_trades,
             starting=self.starting,
         )
-        sentiment = sentiment_job(
-            spark,
-            stores.news_topic,
-            stores.sentiment,
-            stores.checkpoint("sentiment"),
+
+    def _sentiment(self, checkpoint: str) -> Job:
+        return sentiment_job(
+            self.spark,
+            self.stores.news_topic,
+            self.stores.sentiment,
+            checkpoint,
             scorer=self.scorer,
             starting=self.starting,
         )
-        alerts = news_alert_job(
-            spark,
-            stores.trade_topic,
-            stores.news_topic,
-            stores.alerts,
-            stores.checkpoint("news-alerts"),
+
+    def _news_alerts(self, checkpoint: str) -> Job:
+        return news_alert_job(
+            self.spark,
+            self.stores.trade_topic,
+            self.stores.news_topic,
+            self.stores.alerts,
+            checkpoint,
             starting=self.starting,
         )
-        return bars + sentiment + alerts
