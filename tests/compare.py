@@ -4,9 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tradestream.plans import with_shared_views
 from tradestream.sources.tables import TABLES
 
 
@@ -14,12 +16,28 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
-def _plain(table: pa.Table) -> pa.Table:
+def view(name: str, data_dir: str) -> pd.DataFrame:
+    """An input table or one of the views that the statements share, worked out without Spark."""
+    return to_pandas(run_sql(with_shared_views(f"SELECT * FROM {name}"), data_dir))
+
+
+def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    return _plain(rows).to_pandas()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows in sorted order, or only some of their ``columns``."""
+    return _sorted_rows(_plain(rows.select(*columns or "*")))
+
+
+def _plain(rows: DataFrame | pa.Table) -> pa.Table:
     """Timestamps as microseconds, so that engines and time zones cannot disagree on them."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     kinds = [pa.int64() if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
@@ -38,9 +56,7 @@ def _same(a: object, b: object) -> bool:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
-    actual, expected = (
-        _plain(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected)
-    )
+    actual, expected = _plain(actual), _plain(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows for {expected.num_rows}"

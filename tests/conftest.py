@@ -3,16 +3,19 @@ import os
 import pytest
 
 from tests import awkward_data
+from tests.builders import Publisher
 from tradestream.session import build_session
+from tradestream.sinks.database import embedded_database
 from tradestream.sinks.stores import Stores
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and daylight saving exposes any reliance on local time.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -50,3 +53,24 @@ def data_dir(request):
 @pytest.fixture
 def stores(tmp_path):
     return Stores(str(tmp_path / "stores"))
+
+
+@pytest.fixture
+def send_trades(spark, stores):
+    return Publisher(spark, stores.trade_topic)
+
+
+@pytest.fixture
+def send_news(spark, stores):
+    return Publisher(spark, stores.news_topic)
+
+
+@pytest.fixture
+def checkpoint(stores):
+    return stores.checkpoint("job")
+
+
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield embedded
