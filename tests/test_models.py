@@ -65,7 +65,8 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
     bars = view("minute_bars", data_dir)
     days = bars.assign(size=bars.pct_move.abs()).groupby(["ticker", bars.start_ms // DAY])
     trades = days.trade_count.sum()
-    features = np.c_[np.log(trades), np.log1p(days.total_volume.sum() / trades), days["size"].mean()]
+    trade_size = days.total_volume.sum() / trades
+    features = np.c_[np.log(trades), np.log1p(trade_size), days["size"].mean()]
     features = features[days.size() >= 10]
 
     result = to_pandas(anomalies.ticker_behaviour_clusters(spark, data_dir))

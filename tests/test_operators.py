@@ -15,7 +15,7 @@ from tradestream.operators.correlation_matrix import correlation_matrix
 from tradestream.operators.firsts import first_per_key
 from tradestream.operators.interval_join import Salt, interval_join
 from tradestream.operators.quantiles import quantiles
-from tradestream.operators.running import LATEST, MAX, SUM, as_of, running_by_id
+from tradestream.operators.running import EARLIEST, LATEST, MAX, SUM, as_of, lagged, running_by_id
 from tradestream.operators.spacing import spaced_out
 from tradestream.operators.trailing import Trailing, trailing
 from tradestream.plans.anomalies import clipped_move_baseline
@@ -75,6 +75,19 @@ def test_as_of_reaches_back_over_empty_blocks(spark):
     assert tuples(found, "id", *folds) == expected
 
 
+def test_lagged_also_takes_rows_that_are_partitioned_by_their_key(spark):
+    instants = sorted({(key, at) for _, key, at, _ in events(60, 3)})
+    expected = []
+    for key, at in instants:
+        seen = [t for k, t in instants if k == key and t <= at - 5] or [None]
+        expected.append((key, at, seen[0], seen[-1]))
+
+    folds = {"earliest": EARLIEST, "latest": LATEST}
+    rows = spark.createDataFrame(instants, "key string, at long").repartition("key")
+    rows = rows.withColumns(dict.fromkeys(folds, F.col("at")))
+    assert tuples(lagged(rows, ["key"], F.col("at"), 5, folds, block=7)) == expected
+
+
 def test_running_by_id_orders_ids_that_doubles_cannot_tell_apart(spark):
     ids = sorted([-(2**63), *range(40), *range(2**62, 2**62 + 40)])
     rows = spark.createDataFrame([(id_, 1) for id_ in reversed(ids)], "id long, place long")
@@ -129,7 +142,8 @@ def test_sigma_clip_in_a_task_and_by_passes(spark, gather_limit):
     noise = np.random.default_rng(8).normal(size=200).tolist()
     groups = {"flat": [2.0] * 9, "one": [1.0], "wild": [*noise, 40.0, -1e3, 1e9]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    result = sigma_clip(spark.createDataFrame(rows, "k string, v double"), "k", "v", 3, gather_limit)
+    table = spark.createDataFrame(rows, "key string, value double")
+    result = sigma_clip(table, "key", "value", gather_limit=gather_limit)
     assert tuples(result) == [pytest.approx((k, *clipped(v))) for k, v in groups.items()]
 
 

@@ -4,17 +4,30 @@ import pytest
 
 from tests.compare import assert_same, run_sql
 from tradestream.plans import all_plans, duckdb_sql
+from tradestream.session import temporary_settings
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if duckdb_sql(plan)]
 # These have a row for each of their settings, whatever the data.
 FIXED_SIZES = {"lateness_audit": 12, "anomaly_threshold_backtest": 12}
+# These make Spark plan tiny tables as it would huge ones: no broadcasts, and split partitions.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(duckdb_sql(PLANS[name]), data_dir)
-    assert_same(PLANS[name](spark, data_dir), expected)
+def test_plan_matches_its_sql_on_the_sample(spark, sample_dir, name):
+    assert_same(PLANS[name](spark, sample_dir), run_sql(duckdb_sql(PLANS[name]), sample_dir))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_plan_matches_its_sql_on_awkward_tables(spark, awkward_dir, name):
+    with temporary_settings(spark, AS_IF_HUGE):
+        assert_same(PLANS[name](spark, awkward_dir), run_sql(duckdb_sql(PLANS[name]), awkward_dir))
 
 
 @pytest.mark.parametrize("name", PLANS)

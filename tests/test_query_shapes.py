@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import tuples
-from tradestream.analytics import volatility
+from tests.compare import assert_same, tuples
+from tradestream.analytics import alerts, correlate, quality, volatility
 from tradestream.analytics.topics import TRADE_TOPIC, decode
-from tradestream.analytics.trades import priced_trades
+from tradestream.analytics.trades import in_basket, priced_trades
+from tradestream.operators.combine import look_up
 from tradestream.plans import all_plans
 from tradestream.session import temporary_settings
+from tradestream.sources.basket import read_basket
 from tradestream.sources.tables import read_table
 
 PLANS = all_plans()
@@ -84,11 +86,71 @@ def test_the_anomaly_check_scans_only_recent_bars(explain):
     assert "GreaterThanOrEqual(window_start," in explain("latest_zscores")
 
 
-def test_trades_of_one_ticker_and_millisecond_still_spread_over_all_tasks(spark):
-    trades = spark.range(80_000).selectExpr(
-        "id AS trade_id", "'HOT' AS ticker", "0L AS trade_timestamp", "1D AS price", "1L AS volume"
+def test_a_configured_basket_filters_without_a_shuffle(spark, sample_dir, tmp_path, capsys):
+    (tmp_path / "basket.yaml").write_text("tickers: [A, B]")
+    basket = read_basket(spark, f"{tmp_path}/basket.yaml")
+    in_basket(read_table(spark, sample_dir, "trades"), basket).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_input_tables_may_be_partitioned(spark, sample_dir, tmp_path):
+    labels = read_table(spark, sample_dir, "news_labels")
+    by_year = labels.withColumn("year", F.lit(2026)).write.partitionBy("year", "label")
+    by_year.parquet(f"{tmp_path}/news_labels.parquet")
+    assert_same(read_table(spark, str(tmp_path), "news_labels"), labels)
+
+
+@pytest.fixture
+def burst(spark):
+    """Trades, usable as alerts too, of which half share one ticker and millisecond."""
+    return spark.range(80_000, numPartitions=8).selectExpr(
+        "id AS trade_id",
+        "'HOT' AS ticker",
+        "if(id % 2 = 0, 0, id * 1000) AS trade_timestamp",
+        "double(id % 7) AS price",
+        "1L AS volume",
+        "id AS alert_id",
+        "timestamp_millis(trade_timestamp) AS event_time",
+        "string(NULL) AS headline",
+        "string(NULL) AS alert_type",
     )
+
+
+def test_a_burst_is_ordered_by_all_tasks_together(spark, burst):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        runs = volatility.price_runs(trades).withColumn("task", F.spark_partition_id())
+        runs = volatility.price_runs(burst).withColumn("task", F.spark_partition_id())
         loads = dict(tuples(runs.groupBy("task").sum("trade_count"))).values()
     assert sum(loads) == 80_000 and max(loads) < 20_000
+
+
+def with_group_sizes(trades):
+    return look_up(trades, trades.groupBy("trade_timestamp").count(), ["trade_timestamp"])
+
+
+def with_hourly_news(trades):
+    news = trades.sparkSession.range(30).selectExpr(
+        "id AS news_id", "'HOT' AS ticker", "'text' AS headline", "id * 3600 AS published_at"
+    )
+    return correlate.trade_news_pairs(trades, news)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        with_group_sizes,
+        with_hourly_news,
+        quality.bad_prints,
+        correlate.price_changes,
+        alerts.episodes,
+    ],
+)
+def test_a_burst_is_split_where_it_is_joined(spark, burst, explain, query):
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with temporary_settings(spark, scaled_down):
+        result = query(burst)
+        result.toArrow()
+        assert "skew=true" in explain(result)

@@ -15,7 +15,6 @@ from tradestream.analytics.topics import NEWS_TOPIC, decode
 from tradestream.plans import bars, duckdb_sql
 from tradestream.session import temporary_settings
 from tradestream.sinks.tables import AppendTable
-from tradestream.sources.streams import FileSource
 from tradestream.sources.tables import read_table
 from tradestream.streaming import correlate, ingest, monitoring, news, prices, replay
 from tradestream.streaming.jobs import CLUSTER_DEFAULTS
@@ -113,7 +112,7 @@ def test_quotes_do_not_depend_on_the_order_of_batches_or_on_a_replay(
     thirds = in_thirds(read_table(spark, awkward_dir, "trade_messages"), "message_id")
     for place in (2, 0, 1):
         stores.trade_topic.write(thirds[place], str(place))
-    source = FileSource(stores.trade_topic.path, schemas.MESSAGES, files_per_batch=1)
+    source = AppendTable(stores.trade_topic.path, schemas.MESSAGES, files_per_batch=1)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         prices.quote_job(spark, source, CrashesAfterWriting(stores.quotes), checkpoint).drain()
     (query,) = prices.quote_job(spark, source, stores.quotes, checkpoint).drain()
@@ -173,13 +172,17 @@ def test_news_that_arrives_after_its_bar_still_joins_it(
     spark, stores, checkpoint, send_trades, send_news
 ):
     scorer = Lexicon(spark.createDataFrame(LEXICON, schemas.LEXICON))
-    topics, moves = (stores.trade_topic, stores.news_topic), stores.sentiment_moves
-    job = correlate.sentiment_move_job(spark, *topics, moves, checkpoint, scorer=scorer)
+    scores, moves = stores.sentiment, stores.sentiment_moves
+
+    def run():
+        news.sentiment_job(spark, stores.news_topic, scores, checkpoint, scorer=scorer).drain()
+        correlate.sentiment_move_job(spark, stores.trade_topic, scores, moves, checkpoint).drain()
+
     send_trades(trade(60, 100.0), trade(61, 150.0), trade(1000, 1.0, "B"))
     send_news(article(0, "meh"), article(1000, "meh", "C"))
-    job.drain()
+    run()
     send_news(article(119, "bad"), article(120, "good"))
-    job.drain()
+    run()
     assert tuples(moves.read(spark)) == [("A", micros(60), 50.0, 2, pytest.approx(-0.5423 / 2))]
 
 

@@ -39,7 +39,8 @@ def newest_messages(alerts: DataFrame, limit: int = 20) -> DataFrame:
 def after_cursor(alerts: DataFrame, cursor: int | None) -> DataFrame:
     """All alerts with an id above ``cursor``, numbered from 1 in ``send_order``."""
     unsent = alerts if cursor is None else alerts.where(F.col("alert_id") > cursor)
-    numbered = running_by_id(unsent.withColumn("send_order", F.lit(1)), "alert_id", {"send_order": SUM})
+    ones = unsent.withColumn("send_order", F.lit(1))
+    numbered = running_by_id(ones, "alert_id", {"send_order": SUM})
     return numbered.select("alert_id", "send_order", *schemas.ALERTS.names)
 
 
@@ -123,6 +124,8 @@ def throttle(alerts: DataFrame, cooldown: int = 15 * MINUTE) -> DataFrame:
     )
     return (
         held.groupBy(*_CHANNEL, F.timestamp_micros("sent_at").alias("event_time"))
-        .agg(F.min_by("alert_id", "at").alias("alert_id"), (F.sum("alerts") - 1).alias("suppressed"))
+        .agg(
+            F.min_by("alert_id", "at").alias("alert_id"), (F.sum("alerts") - 1).alias("suppressed")
+        )
         .select("alert_id", *_CHANNEL, "event_time", "suppressed")
     )

@@ -76,7 +76,8 @@ def score_latest(
     is part of its own baseline, unless ``exclude_self`` is set.
     """
     start = F.col("window_start")
-    seen = bars.where(start.between(*map(F.timestamp_millis, map(F.lit, (as_of - rule.lookback, as_of)))))
+    now = F.timestamp_millis(F.lit(as_of))
+    seen = bars.where(start.between(shifted(now, -rule.lookback), now))
     in_baseline = rule.in_baseline(as_of - F.unix_millis(start))
     if exclude_self:
         seen = trailing(seen, {"_later": Trailing(F.count("*"), -1, -rule.lookback)})
@@ -177,11 +178,11 @@ def backtest(
 def attribute_to_news(
     bars: DataFrame, articles: DataFrame, rule: AnomalyRule = AnomalyRule()
 ) -> DataFrame:
-    """The anomalous bars, with ``cause`` 'news' if an article came shortly before, else 'unknown'."""
+    """The anomalous bars. Their ``cause`` is 'news' after a recent article, else 'unknown'."""
     anomalies = score_history(bars, rule).where("is_anomaly")
-    explained = with_recent_news(anomalies.select(*schemas.BAR_KEY, "pct_move", "z_score"), articles)
+    anomalies = anomalies.select(*schemas.BAR_KEY, "pct_move", "z_score")
     cause = F.when(F.col("news_count") > 0, "news").otherwise("unknown")
-    return explained.withColumn("cause", cause)
+    return with_recent_news(anomalies, articles).withColumn("cause", cause)
 
 
 def multivariate_scores(

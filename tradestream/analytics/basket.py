@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradestream import schemas
 from tradestream.analytics.trades import in_basket
 from tradestream.functions.clock import DAY, floor_to
 from tradestream.functions.numbers import correlation, varies
 from tradestream.operators.correlation_matrix import correlation_matrix
-from tradestream.operators.running import LATEST, SUM, as_of, running
+from tradestream.operators.running import EARLIEST, LATEST, SUM, lagged, running
 
 
 def equal_weight_index(bars: DataFrame) -> DataFrame:
@@ -17,19 +18,17 @@ def equal_weight_index(bars: DataFrame) -> DataFrame:
     of those changes. So tickers need not be carried through the windows in which they are silent.
     """
     start = F.unix_millis("window_start")
-    bases = bars.groupBy("ticker").agg(F.min_by("close", start).alias("base"))
-    closes = bars.select("ticker", start.alias("_at"), F.col("close").alias("prior_close"))
-    probes = bars.select("ticker", "close", (start - 1).alias("_at"))
-    steps = as_of(probes, closes, ["ticker"], "_at", {"prior_close": LATEST}, block=DAY)
+    folds = {"base": EARLIEST, "prior_close": LATEST}
+    closes = bars.select(*schemas.BAR_KEY, "close", *(F.col("close").alias(name) for name in folds))
 
     # As decimals the changes cancel exactly, so a wild price leaves no trace once it has passed.
     now, before = (
-        F.zeroifnull(F.col(price) / F.col("base")).cast("decimal(36, 14)")
+        F.zeroifnull(F.col(price) / F.coalesce("base", "close")).cast("decimal(36, 14)")
         for price in ("close", "prior_close")
     )
     windows = (
-        steps.join(bases, "ticker")
-        .groupBy((F.col("_at") + 1).alias("start"))
+        lagged(closes, ["ticker"], start, 1, folds, block=DAY)
+        .groupBy(start.alias("start"))
         .agg(
             F.count_if(F.col("prior_close").isNull()).alias("members"),
             F.count("*").alias("traded"),
@@ -46,13 +45,13 @@ def equal_weight_index(bars: DataFrame) -> DataFrame:
 
 
 def pairwise_correlation(bars: DataFrame, basket: DataFrame) -> DataFrame:
-    """Correlate the moves of every two basket tickers, over the windows in which both traded."""
-    moves = in_basket(bars, basket).select(
+    """From the basket's bars, correlate every two tickers over the windows in which both traded."""
+    moves = bars.select(
         F.col("ticker").alias("member"),
         F.unix_millis("window_start").alias("slot"),
         F.col("pct_move").alias("value"),
     )
-    matrix = correlation_matrix(moves, basket.count(), floor_to(F.col("slot"), 7 * DAY))
+    matrix = correlation_matrix(moves, basket.count(), floor_to(F.col("slot"), DAY))
     return matrix.toDF("ticker_a", "ticker_b", "shared_bars", "correlation")
 
 

@@ -13,8 +13,9 @@ from tradestream.analytics.news import (
 from tradestream.analytics.trades import placed_trades, priced_trades
 from tradestream.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to, shifted, to_instant
 from tradestream.functions.numbers import correlation, exceeds, pct_change
+from tradestream.operators.combine import look_up
 from tradestream.operators.interval_join import interval_join
-from tradestream.operators.running import LATEST, SUM, as_of
+from tradestream.operators.running import LATEST, SUM, as_of, lagged
 
 
 def trade_news_pairs(trades: DataFrame, news: DataFrame, reach: int = NEWS_REACH) -> DataFrame:
@@ -100,16 +101,15 @@ def _news_periods(scored_articles: DataFrame, reach: int) -> DataFrame:
 def price_changes(trades: DataFrame, lag: int = 5 * MINUTE) -> DataFrame:
     """Compare each priced trade with its ticker's last one at or before ``lag`` earlier."""
     priced = priced_trades(trades)
-    instants = priced.groupBy("ticker", F.col("trade_timestamp").alias("_at")).agg(
+    moment = ["trade_timestamp", "ticker"]
+    instants = priced.groupBy(*moment).agg(
         F.max("trade_id").alias("prior_trade_id"),
         F.max_by("price", "trade_id").alias("prior_price"),
     )
-    probes = instants.select("ticker", (F.col("_at") - lag).alias("_at"))
     folds = {"prior_trade_id": LATEST, "prior_price": LATEST}
-    priors = as_of(probes, instants, ["ticker"], "_at", folds)
+    priors = lagged(instants, ["ticker"], F.col("trade_timestamp"), lag, folds, block=10 * MINUTE)
     return (
-        priced.withColumn("_at", F.col("trade_timestamp") - lag)
-        .join(priors, ["_at", "ticker"], "left")
+        priced.join(priors, moment, "left")
         .select(
             "trade_id",
             "ticker",
@@ -125,12 +125,9 @@ def news_driven_moves(
     bars: DataFrame, articles: DataFrame, lag: int = 5 * MINUTE, threshold_pct: float = 1.0
 ) -> DataFrame:
     """The bars that closed well away from the price ``lag`` earlier and have recent news."""
-    start = F.unix_millis("window_start")
-    closes = bars.select("ticker", start.alias("_at"), F.col("close").alias("prior_close"))
-    probes = bars.select(*schemas.BAR_KEY, "close", (start - lag).alias("_at"))
+    closes = bars.select(*schemas.BAR_KEY, "close", F.col("close").alias("prior_close"))
     moved = (
-        as_of(probes, closes, ["ticker"], "_at", {"prior_close": LATEST}, block=DAY)
-        .drop("_at")
+        lagged(closes, ["ticker"], F.unix_millis("window_start"), lag, {"prior_close": LATEST}, DAY)
         .withColumn("change_pct", pct_change(F.col("prior_close"), F.col("close")))
         .where(exceeds(F.col("change_pct"), threshold_pct))
     )
@@ -157,13 +154,15 @@ def price_impact(trades: DataFrame, articles: DataFrame, reach: int = NEWS_REACH
         )
     )
     edges = {"lead_in": -reach - 1, "before": -1, "after": reach}
+    moment = ["ticker", "published_at"]
     probes = (
-        articles.select("ticker", "published_at")
+        articles.select(*moment)
         .distinct()
         .withColumn("_edge", F.explode(F.lit(list(edges.values()))))
         .withColumn("_at", published_millis() + F.col("_edge"))
     )
-    readings = as_of(probes, slots, ["ticker"], "_at", {"price": LATEST, "trades": SUM, "volume": SUM})
+    folds = {"price": LATEST, "trades": SUM, "volume": SUM}
+    readings = as_of(probes, slots, ["ticker"], "_at", folds)
 
     def at(edge: str, column: str) -> Column:
         return F.max(F.when(F.col("_edge") == edges[edge], F.col(column)))
@@ -173,7 +172,7 @@ def price_impact(trades: DataFrame, articles: DataFrame, reach: int = NEWS_REACH
 
     trades_after = growth("before", "after", "trades")
     price_after = F.when(trades_after > 0, at("after", "price"))
-    impacts = readings.groupBy("ticker", "published_at").agg(
+    impacts = readings.groupBy(*moment).agg(
         at("before", "price").alias("price_before"),
         price_after.alias("price_after"),
         pct_change(at("before", "price"), price_after).alias("return_pct"),
@@ -181,8 +180,8 @@ def price_impact(trades: DataFrame, articles: DataFrame, reach: int = NEWS_REACH
         growth("lead_in", "before", "volume").alias("volume_before"),
         growth("before", "after", "volume").alias("volume_after"),
     )
-    measures = impacts.drop("ticker", "published_at").columns
-    return articles.join(impacts, ["ticker", "published_at"]).select(*articles.columns, *measures)
+    measures = impacts.drop(*moment).columns
+    return look_up(articles, impacts, moment).select(*articles.columns, *measures)
 
 
 def sentiment_return_correlation(trades: DataFrame, scored_articles: DataFrame) -> DataFrame:

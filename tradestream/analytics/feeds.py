@@ -27,16 +27,11 @@ def unpack_frames(frames: DataFrame) -> DataFrame:
         .when(trade["s"].isNull(), "no_ticker")
         .when(trade["t"].isNull(), "no_time")
     )
+    elements = F.posexplode_outer(F.when(frame["type"] == "trade", data))
     return (
         frames.withColumn("frame", json.parse_once(text, schemas.PROVIDER_FRAME))
-        .withColumns({"unreadable": frame.isNull(), "frame_text_kept": F.when(frame.isNull(), text)})
-        .select(
-            "frame_id",
-            "received_at",
-            "unreadable",
-            "frame_text_kept",
-            F.posexplode_outer(F.when(frame["type"] == "trade", data)).alias("element_index", "trade"),
-        )
+        .withColumns({"unreadable": frame.isNull(), "kept_text": F.when(frame.isNull(), text)})
+        .select("*", elements.alias("element_index", "trade"))
         .where(F.col("unreadable") | F.col("element_index").isNotNull())
         .select(
             "frame_id",
@@ -47,7 +42,7 @@ def unpack_frames(frames: DataFrame) -> DataFrame:
             trade["t"].alias("trade_timestamp"),
             "received_at",
             reason.alias("reason"),
-            F.col("frame_text_kept").alias("frame_text"),
+            F.col("kept_text").alias("frame_text"),
         )
     )
 
@@ -67,7 +62,7 @@ def unpack_polls(polls: DataFrame) -> DataFrame:
     return (
         polls.withColumn("articles", F.when(F.col("http_status") < 400, articles))
         .withColumn("succeeded", F.col("articles").isNotNull())
-        .select(*poll, "succeeded", F.posexplode_outer("articles").alias("element_index", "article"))
+        .select("*", F.posexplode_outer("articles").alias("element_index", "article"))
         .select(*poll, "succeeded", "element_index", "article.*")
         .withColumnRenamed("datetime", "published_at")
     )

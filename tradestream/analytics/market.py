@@ -12,7 +12,7 @@ from tradestream.operators.trailing import Trailing, trailing
 
 
 def daily_summary(trades: DataFrame) -> DataFrame:
-    """Each ticker's UTC day: prices, volume, weighted price, change and deepest fall from a peak."""
+    """Each ticker's UTC day: prices, volume, weighted price, change and deepest fall."""
     # The deepest fall lies inside one run, or goes from an earlier run's high to a run's low.
     peak = F.max("high").over(runs_of_the_day().rowsBetween(Window.unboundedPreceding, -1))
     order = F.struct("trade_timestamp", "trade_id")
@@ -109,7 +109,8 @@ def dashboard(bars: DataFrame, alerts: DataFrame, basket: DataFrame) -> DataFram
     return (
         watched.join(prices, "ticker", "full")
         .join(alerted, "ticker", "full")
-        .fillna({"in_basket": False, "volume_today": 0, "news_alerts_today": 0, "anomalies_today": 0})
+        .fillna(False, "in_basket")
+        .fillna(0, ["volume_today", "news_alerts_today", "anomalies_today"])
     )
 
 

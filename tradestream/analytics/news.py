@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradestream.functions.clock import DAY, MINUTE, SECOND, floor_to, is_instant, window_start
 from tradestream.functions.text import base_url, has_text, plain_title
 from tradestream.operators.centrality import shared_group_centrality
+from tradestream.operators.combine import look_up, stack
 from tradestream.operators.components import connected_components
 from tradestream.operators.firsts import first_per_key
 from tradestream.operators.trailing import Trailing, trailing
@@ -77,7 +78,7 @@ def with_recent_news(
         "_latest": Trailing(F.max("_last"), reach),
     }
     return (
-        trailing(bars.unionByName(minutes, allowMissingColumns=True), recent)
+        trailing(stack(bars, minutes), recent)
         .where(F.col("_records").isNull())
         .select(
             *bars.columns,
@@ -98,13 +99,13 @@ def stories(news: DataFrame) -> DataFrame:
     linked = news.select("news_id", F.explode_outer(links).alias("link")).dropna()
     # Tying each record to the first one with the same link connects them without listing pairs.
     firsts = linked.groupBy("link").agg(F.min("news_id").alias("b"))
-    edges = linked.join(firsts, "link").select(F.col("news_id").alias("a"), "b")
+    edges = look_up(linked, firsts, ["link"]).select(F.col("news_id").alias("a"), "b")
 
     members, _ = materialize(connected_components(edges), "stories")
     sizes = members.groupBy("component").agg(
         F.min("node").alias("story_id"), F.count("*").alias("story_size")
     )
-    grouped = members.join(sizes, "component").withColumnRenamed("node", "news_id")
+    grouped = look_up(members, sizes, ["component"]).withColumnRenamed("node", "news_id")
     return news.join(grouped, "news_id", "left").select(
         "news_id",
         F.coalesce("story_id", "news_id").alias("story_id"),

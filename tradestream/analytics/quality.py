@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradestream.analytics.trades import placed_trades
 from tradestream.functions.clock import DAY, MINUTE, SECOND, floor_to
 from tradestream.functions.numbers import exceeds, is_usable_price, pct_change
+from tradestream.operators.combine import look_up
 from tradestream.operators.quantiles import quantiles
 from tradestream.operators.running import MAX, SUM, as_of, running_by_id
 
@@ -102,7 +103,7 @@ def bad_prints(
         exceeds(pct_change(median, price), threshold_pct), "outlier"
     )
     return (
-        windowed.join(medians, keys, "left")
+        look_up(windowed, medians, keys, "left")
         .select("trade_id", "ticker", price, median, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

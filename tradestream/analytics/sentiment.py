@@ -56,8 +56,10 @@ class Lexicon:
     def _join_entries(self, rows: DataFrame, key: list[str]) -> DataFrame:
         if rows.isStreaming:
             raise ValueError("this lexicon exceeds inline_limit, so it can only score batches")
-        terms = rows.select(*key, F.posexplode_outer(lower_each(F.col("_tokens"))).alias("place", "term"))
-        found = F.when(F.col("place").isNotNull(), F.struct("place", F.struct("kind", "valence").alias("entry")))
+        places = F.posexplode_outer(lower_each(F.col("_tokens")))
+        terms = rows.select(*key, places.alias("place", "term"))
+        entry = F.struct("kind", "valence").alias("entry")
+        found = F.when(F.col("place").isNotNull(), F.struct("place", entry))
         entries = (
             terms.join(self._terms, "term", "left")
             .groupBy(*key)
@@ -154,7 +156,8 @@ def source_scorecard(scored: DataFrame, late_after_s: int = 1200) -> DataFrame:
         F.count_if(delay > late_after_s).alias("late_records"),
         F.avg("sentiment_score").alias("avg_score"),
     )
-    medians = quantiles(records, ["source"], "delay_s", {"median_delay_s": 0.5}, band=F.floor(delay / 60))
+    minute = F.floor(delay / 60)
+    medians = quantiles(records, ["source"], "delay_s", {"median_delay_s": 0.5}, band=minute)
     return totals.join(medians, "source", "left").select(
         "source", "records", "distinct_urls", "median_delay_s", "late_records", "avg_score"
     )

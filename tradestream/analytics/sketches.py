@@ -35,7 +35,7 @@ def latency_quantiles(trades: DataFrame) -> DataFrame:
 
 
 def daily_url_sketches(news: DataFrame) -> DataFrame:
-    """Per ticker, source and UTC day: the number of records and a mergeable sketch of their urls."""
+    """Per ticker, source and UTC day: the number of records and a mergeable sketch of the urls."""
     members = F.create_map(F.lit("ticker"), "ticker", F.lit("source"), "source")
     return (
         news.where(is_instant(F.col("published_at"), SECOND) & has_text(F.col("url")))
@@ -46,7 +46,9 @@ def daily_url_sketches(news: DataFrame) -> DataFrame:
         )
         .where(F.col("member").isNotNull())
         .groupBy("dimension", "member", "day")
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg("url", DISTINCT_PRECISION).alias("urls"))
+        .agg(
+            F.count("*").alias("records"), F.hll_sketch_agg("url", DISTINCT_PRECISION).alias("urls")
+        )
     )
 
 

@@ -21,18 +21,19 @@ class TopicKind(NamedTuple):
     time_field: str
     time_unit: int
     time_column: str
+    partitions: int
 
 
-TRADE_TOPIC = TopicKind("trades", schemas.TRADE, "trade_timestamp", 1, "event_time")
-NEWS_TOPIC = TopicKind("news", schemas.NEWS, "published_at", SECOND, "news_time")
+TRADE_TOPIC = TopicKind("trades", schemas.TRADE, "trade_timestamp", 1, "event_time", partitions=4)
+NEWS_TOPIC = TopicKind("news", schemas.NEWS, "published_at", SECOND, "news_time", partitions=2)
 
 
 def encode(rows: DataFrame, kind: TopicKind, id_column: str) -> DataFrame:
-    """Rows as JSON messages keyed by ticker. They keep their ``element_index``, if they have one."""
+    """Rows as JSON messages keyed by ticker. They keep any ``element_index`` that they have."""
     return rows.select(
         F.col(id_column).alias("message_id"),
         "element_index" if "element_index" in rows.columns else F.lit(0).alias("element_index"),
-        F.lit(0).alias("topic_partition"),
+        F.pmod(F.hash("ticker"), F.lit(kind.partitions)).alias("topic_partition"),
         F.col("ticker").alias("msg_key"),
         json.encode(kind.schema).alias("msg_value"),
         F.current_timestamp().alias("appended_at"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tradestream.functions import clock
 from tradestream.functions.numbers import is_usable_price, positive_or_null
+from tradestream.operators.combine import look_up
 
 
 def is_placed() -> Column:
@@ -25,7 +26,7 @@ def priced_trades(trades: DataFrame) -> DataFrame:
 
 def in_basket(rows: DataFrame, basket: DataFrame) -> DataFrame:
     """The rows whose ticker is on the watch list, however often it is listed there."""
-    return rows.join(basket, "ticker", "left_semi").select(*rows.columns)
+    return look_up(rows, basket.select("ticker").dropna(), ["ticker"], "left_semi")
 
 
 def in_market_hours(trades: DataFrame, zone: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from tradestream.functions import clock
 from tradestream.functions.clock import DAY, MINUTE, floor_to
 from tradestream.functions.numbers import EPSILON
 from tradestream.operators.clipping import sigma_clip
+from tradestream.operators.combine import look_up
 from tradestream.operators.trailing import Trailing, trailing
 from tradestream.schemas import DOUBLE, LONG, TEXT
 
@@ -92,10 +93,11 @@ def realized_volatility(trades: DataFrame) -> DataFrame:
     ``volatility_30min`` covers the minute and the 29 before it. No return spans two UTC days.
     """
     entry_return = 100 * F.log(F.col("open") / F.lag("close").over(runs_of_the_day()))
+    minute = clock.window_start(F.col("trade_timestamp"), MINUTE)
     minutes = (
         price_runs(trades)
         .withColumn("entry_return", entry_return)
-        .groupBy("ticker", clock.window_start(F.col("trade_timestamp"), MINUTE).alias("window_start"))
+        .groupBy("ticker", minute.alias("window_start"))
         .agg(
             (F.sum(F.col("trade_count") - 1) + F.count("entry_return")).alias("return_count"),
             F.sum(F.col("squared_returns") + F.zeroifnull("entry_return") ** 2).alias("squares"),
@@ -142,11 +144,14 @@ def ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
         lambda variance, day: day["fade"] * variance + day["own"],
     )
     starts = days.select(
-        "ticker", "day", inherited.alias("inherited"), F.first("opened").over(history).alias("debut")
+        "ticker",
+        "day",
+        inherited.alias("inherited"),
+        F.first("opened").over(history).alias("debut"),
     )
     before = F.sqrt(fade / decay * F.col("inherited") + F.col("own_before"))
     has_baseline = (F.col("window_start") > F.col("debut")) & (before > EPSILON)
-    return solved.join(starts, ["ticker", "day"]).select(
+    return look_up(solved, starts, ["ticker", "day"]).select(
         *schemas.BAR_KEY,
         "pct_move",
         F.sqrt(fade * F.col("inherited") + F.col("own")).alias("volatility"),

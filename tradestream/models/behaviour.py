@@ -44,5 +44,7 @@ def cluster(
     ]
     points = rows.withColumn("features", array_to_vector(F.array(*standardised)))
     # More seeding steps than the default, which can miss a centre when there are few points.
-    kmeans = KMeans(k=clusters, predictionCol="cluster_id", seed=seed, initSteps=5, maxIter=100, tol=2e-3)
+    kmeans = KMeans(
+        k=clusters, predictionCol="cluster_id", seed=seed, initSteps=5, maxIter=100, tol=2e-3
+    )
     return kmeans.fit(points).transform(points).drop("features")

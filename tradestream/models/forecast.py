@@ -59,7 +59,8 @@ def forecast_last_day(bars: DataFrame) -> DataFrame:
     last_day = rows.agg(floor_to(F.max(start), DAY)).first()[0] or 0
     model = fit(rows.where(start < last_day))
     forecast = model.predict() if model else F.lit(None).cast("double")
-    return rows.where(start >= last_day).select(*schemas.BAR_KEY, "actual", forecast.alias("forecast"))
+    test_day = rows.where(start >= last_day)
+    return test_day.select(*schemas.BAR_KEY, "actual", forecast.alias("forecast"))
 
 
 def mean_absolute_error(forecasts: DataFrame) -> float | None:

@@ -48,7 +48,8 @@ class TextClassifier:
         # probability even if the training rows lack it.
         prior = spark.range(classes, numPartitions=1).toDF("label")
         examples = news.select("headline", "summary", target.cast("long").alias("label"))
-        examples = examples.unionByName(prior, allowMissingColumns=True)
+        # Every iteration goes over the partitions, so it pays to give them an even, fitting size.
+        examples = examples.unionByName(prior, allowMissingColumns=True).hint("rebalance")
         learner = LogisticRegression(
             regParam=REGULARISATION, standardization=False, maxIter=ITERATIONS
         )

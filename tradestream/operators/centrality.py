@@ -5,7 +5,7 @@ number of groups they share. What a member receives from one group is the group'
 own part, so a step of PageRank is linear in the memberships even if one group holds everyone.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tradestream.storage import materialize
@@ -78,15 +78,12 @@ def _page_rank(
 
 def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Add each member's ``direction`` less the damped part of it that its neighbours pass on."""
-    parts = links.join(state, "index").withColumn(
-        "part", F.col("direction") / F.col("total_weight")
-    )
-    totals = parts.groupBy("group").agg(F.sum("part").alias("total"))
-    received = F.sum(F.col("total") - F.col("part"))
+    part = F.col("direction") / F.col("total_weight")
     return (
-        parts.join(totals, "group")
+        links.join(state, "index")
+        .withColumn("received", F.sum(part).over(Window.partitionBy("group")) - part)
         .groupBy(*state.columns, "total_weight")
-        .agg((F.col("direction") - damping * received).alias("image"))
+        .agg((F.col("direction") - damping * F.sum("received")).alias("image"))
     )
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestream.functions.numbers import EPSILON
+from tradestream.operators.combine import look_up
+from tradestream.schemas import DOUBLE, INT, LONG, record
 from tradestream.storage import materialize
 
 # The most values of one group that a task holds at once: 8 MB, or ten years of trading minutes.
 GATHER_LIMIT = 1_000_000
 
-_RESULT = {"size": "bigint", "kept": "bigint", "mean": "double", "deviation": "double", "passes": "int"}
+_RESULT = record(size=LONG, kept=LONG, mean=DOUBLE, deviation=DOUBLE, passes=INT)
 
 
 def sigma_clip(
@@ -30,7 +32,7 @@ def sigma_clip(
     large = values.groupBy(key).count().where(F.col("count") > gather_limit)
     if total <= gather_limit or large.isEmpty():
         return _clip_gathered(values, key, reach)
-    small = _clip_gathered(values.join(large, key, "left_anti"), key, reach)
+    small = _clip_gathered(look_up(values, large, [key], "left_anti"), key, reach)
     return small.unionByName(_clip_by_passes(values, large, key, reach))
 
 
@@ -46,9 +48,10 @@ def _clip(values: np.ndarray, reach: float) -> tuple:
 
 
 def _clip_gathered(values: DataFrame, key: str, reach: float) -> DataFrame:
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
+    @F.pandas_udf(_RESULT)
     def clip(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(np.sort(group), reach) for group in groups], columns=list(_RESULT))
+        clipped = [_clip(np.sort(group), reach) for group in groups]
+        return pd.DataFrame(clipped, columns=_RESULT.names)
 
     gathered = values.groupBy(key).agg(F.collect_list("_value").alias("_values"))
     return gathered.select(key, clip("_values").alias("_clipped")).select(key, "_clipped.*")
@@ -62,9 +65,10 @@ def _clip_by_passes(values: DataFrame, sizes: DataFrame, key: str, reach: float)
     )
     farthest = F.greatest(F.col("_greatest") - mean, mean - F.col("_least"))
     has_outliers = F.coalesce((deviation > EPSILON) & (farthest > reach * deviation), F.lit(False))
+    is_left = value.between(F.col("_floor"), F.col("_ceiling"))
     result = None
     while not active.isEmpty():
-        left = values.join(active, key).where(value.between(F.col("_floor"), F.col("_ceiling")))
+        left = look_up(values, active, [key]).where(is_left)
         statistics, _ = materialize(
             left.groupBy(*active.columns).agg(
                 F.count("*").alias("kept"),
@@ -75,7 +79,7 @@ def _clip_by_passes(values: DataFrame, sizes: DataFrame, key: str, reach: float)
             ),
             "clipping",
         )
-        settled = statistics.where(~has_outliers).select(key, *_RESULT)
+        settled = statistics.where(~has_outliers).select(key, *_RESULT.names)
         result = settled if result is None else result.unionByName(settled)
         active = statistics.where(has_outliers).select(
             key,

@@ -3,25 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradestream.operators.combine import look_up
 from tradestream.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each linked ``node`` of the edges ``(a, b)`` to a ``component``, one of its nodes.
 
-    In each pass, every node merges into its lowest-ranking neighbour, itself included. Passes take
-    turns in how they rank. By id, a star around its least node collapses at once, whatever its
-    size. By hash, any graph shrinks by a constant factor on average (Bögeholz, Brand and Todor,
-    2020), so even a long chain takes logarithmically many, ever cheaper passes. No step lists the
-    neighbours of a node, so a hub costs no more than its edges.
+    In each pass, every node merges into its lowest-ranking neighbour, itself included. Ranked by
+    id, a star around its least node collapses at once, whatever its size. Whenever that fails to
+    halve the graph, the next pass ranks by a hash, which shrinks any graph by a constant factor on
+    average (Bögeholz, Brand and Todor, 2020). So even a long chain takes logarithmically many, ever
+    cheaper passes. No step lists the neighbours of a node, so a hub costs no more than its edges.
     """
-    merges = []
+    merges, seed = [], None
     edges, remaining = materialize(_simple(edges), "edges")
     while remaining or not merges:
-        merge = _pick_neighbours(edges, turn=len(merges))
+        merge, _ = materialize(_pick_neighbours(edges, seed), "merges")
         merges.append(merge)
         contracted = _rename(_rename(edges, "a", merge), "b", merge)
-        edges, remaining = materialize(_simple(contracted), "edges")
+        edges, left = materialize(_simple(contracted), "edges")
+        seed = len(merges) if left > remaining / 2 else None
+        remaining = left
 
     # Composing from the last and smallest pass backwards joins the largest table only once.
     labels = merges.pop()
@@ -36,9 +39,9 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _pick_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+def _pick_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
     def rank(end: str) -> Column:
-        return F.xxhash64(F.lit(turn), end) if turn % 2 else F.col(end)
+        return F.col(end) if seed is None else F.xxhash64(F.lit(seed), end)
 
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
@@ -49,9 +52,9 @@ def _pick_neighbours(edges: DataFrame, turn: int) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where ``labels`` has one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     return (
-        rows.join(lookup, column, "left")
+        look_up(rows, labels, [column], "left")
         .withColumn(column, F.coalesce("_label", column))
         .select(*rows.columns)
     )

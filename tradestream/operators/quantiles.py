@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradestream.operators.combine import look_up
+
 
 def quantiles(
     rows: DataFrame,
@@ -69,6 +71,6 @@ def _accumulate_bands(
         .select(*keys, "_band", "total_weight", before.alias("_before"))
     )
     within = Window.partitionBy(*keys, "_band").orderBy(value)
-    return levels.join(wanted, [*keys, "_band"]).withColumn(
+    return look_up(levels, wanted, [*keys, "_band"]).withColumn(
         "_through", F.col("_before") + F.sum("_weight").over(within)
     )

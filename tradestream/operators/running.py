@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestream.functions.clock import HOUR, floor_to
+from tradestream.operators.combine import stack
 from tradestream.session import shuffle_partitions
 
 
@@ -26,6 +27,10 @@ class Fold(NamedTuple):
 
 SUM = Fold(lambda value, _: F.sum(value), F.sum)
 MAX = Fold(lambda value, _: F.max(value), F.max)
+EARLIEST = Fold(
+    lambda value, position: F.min_by(value, F.when(value.isNotNull(), position)),
+    lambda value: F.first(value, ignorenulls=True),
+)
 LATEST = Fold(
     lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
     lambda value: F.last(value, ignorenulls=True),
@@ -53,7 +58,7 @@ def running(
     # An inherited row has no position, and so comes first in its block.
     within = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(order))
     return (
-        rows.unionByName(inherited, allowMissingColumns=True)
+        stack(rows, inherited)
         .withColumns(along(within))
         .where(F.col(order).isNotNull())
         .drop("_block")
@@ -73,13 +78,34 @@ def as_of(
     ``at`` is an integer column of both sides. Reduce both to distinct instants first: a task then
     holds no more rows of one key than ``block`` has instants.
     """
-    merged = timeline.select(*keys, at, *folds).unionByName(
-        probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True
-    )
+    merged = stack(timeline.select(*keys, at, *folds), probes.withColumn("_probe", F.lit(True)))
     scanned = running(merged, keys, at, floor_to(F.col(at), block), folds)
     return scanned.where("_probe").select(*probes.columns, *folds)
 
 
+def lagged(
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    lag: int,
+    folds: Mapping[str, Fold],
+    block: int = HOUR,
+) -> DataFrame:
+    """Replace each column in ``folds`` by its fold over the key's rows at least ``lag`` older.
+
+    This is `as_of` for rows that are their own timeline, which it has to compute only once.
+    """
+    is_probe = F.col("_probe")
+    doubled = rows.withColumn("_probe", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "_at": F.when(is_probe, at - lag).otherwise(at),
+            **{name: F.when(~is_probe, F.col(name)) for name in folds},
+        }
+    )
+    scanned = running(doubled, keys, "_at", floor_to(F.col("_at"), block), folds)
+    return scanned.where(is_probe).select(*rows.columns)
+
+
 def running_by_id(rows: DataFrame, id_column: str, folds: Mapping[str, Fold]) -> DataFrame:
     """`running` over a whole table in the order of a unique id, however its values are spread.
 

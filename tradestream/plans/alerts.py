@@ -21,7 +21,9 @@ from tradestream.streaming.alerting import alert_feed_job, deliver_new_alerts, p
 log = logging.getLogger(__name__)
 
 
-def market_alerts_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def market_alerts_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild the alert table from the archives, with both kinds of alert in it."""
     out_dir = out_dir or work_folder(spark, "alert-backfill")
     trades = read_table(spark, data_dir, "trades")
@@ -69,7 +71,9 @@ def stream_alert_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stores.outbox.read(spark)
 
 
-def alert_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def alert_store_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write a repaired copy of the alert table, with types filled in and repeats removed."""
     out_dir = out_dir or work_folder(spark, "alert-compaction")
     stored = read_table(spark, data_dir, "stored_alerts")

@@ -32,7 +32,8 @@ def anomaly_check(
     stores = Stores(out_dir or work_folder(spark, "anomaly-check"))
     stores.alerts.restore(read_table(spark, data_dir, "stored_alerts"))
     found = check_anomalies(read_table(spark, data_dir, "stored_bars"), stores.alerts, as_of)
-    return found.select(*schemas.BAR_KEY, "price", "pct_move", "avg_move", "stddev_move", *_ALERT_COLUMNS)
+    measures = "price", "pct_move", "avg_move", "stddev_move"
+    return found.select(*schemas.BAR_KEY, *measures, *_ALERT_COLUMNS)
 
 
 def latest_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,9 @@ def latest_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.score_latest(with_move(bars), newest_start(bars))
 
 
-def anomaly_check_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def anomaly_check_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Catch up on the once-a-minute check over all stored bars, alerting once per bar."""
     stores = Stores(out_dir or work_folder(spark, "anomaly-replay"))
     catch_up_on_checks(read_table(spark, data_dir, "stored_bars"), stores.flagged_bars)
@@ -61,7 +64,7 @@ def zscore_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts each look-back and threshold would have raised, and how many followed news."""
+    """The alerts that each look-back and threshold would have raised, and how many follow news."""
     news = read_table(spark, data_dir, "news_articles")
     return anomalies.backtest(_archive_bars(spark, data_dir), news)
 
@@ -77,19 +80,25 @@ def multivariate_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.multivariate_scores(_archive_bars(spark, data_dir))
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_anomaly_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Raise z-score alerts straight from the trade topic, judging each finished bar once."""
     stores = Stores(out_dir or work_folder(spark, "anomalies"))
     trades = table_source(data_dir, "trade_messages")
     prices.anomaly_job(spark, trades, stores.bar_alerts, stores.checkpoint("anomalies")).finish()
-    return stores.bar_alerts.read(spark).select(*schemas.BAR_KEY, "price", "pct_move", *_ALERT_COLUMNS)
+    stored = stores.bar_alerts.read(spark)
+    return stored.select(*schemas.BAR_KEY, "price", "pct_move", *_ALERT_COLUMNS)
 
 
-def stream_price_change_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_price_change_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Alert from the trade topic when a price has moved more than 1% in five minutes."""
     stores = Stores(out_dir or work_folder(spark, "price-changes"))
     trades = table_source(data_dir, "trade_messages")
-    prices.price_change_job(spark, trades, stores.price_alerts, stores.checkpoint("price-changes")).finish()
+    checkpoint = stores.checkpoint("price-changes")
+    prices.price_change_job(spark, trades, stores.price_alerts, checkpoint).finish()
     return stores.price_alerts.read(spark)
 
 

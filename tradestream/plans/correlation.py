@@ -16,6 +16,7 @@ from tradestream.sources.tables import read_table, read_texts, table_source
 from tradestream.storage import materialize, new_folder, work_folder
 from tradestream.streaming import replay
 from tradestream.streaming.correlate import news_alert_job, news_reaction_job, sentiment_move_job
+from tradestream.streaming.news import sentiment_job
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,9 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return correlate.sentiment_return_correlation(*_trades_and_scored_articles(spark, data_dir))
 
 
-def news_direction_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def news_direction_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn from past price reactions whether an article will be followed by a rise."""
     out_dir = out_dir or work_folder(spark, "direction-model")
     outcomes, _ = materialize(news_models.with_outcomes(*_archives(spark, data_dir)), "outcomes")
@@ -88,12 +91,15 @@ def news_direction_model(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_news_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the two topics, and store an alert for each trade within 15 minutes after news."""
     stores = Stores(out_dir or work_folder(spark, "news-alerts"))
-    news_alert_job(spark, *_topics(data_dir), stores.pair_alerts, stores.checkpoint("pairs")).drain()
+    checkpoint = stores.checkpoint("pairs")
+    news_alert_job(spark, *_topics(data_dir), stores.pair_alerts, checkpoint).drain()
     return stores.pair_alerts.read(spark).drop(*_ELEMENT_INDEXES)
 
 
-def stream_news_alerts_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay both topics with a restart halfway: waiting rows still match, late ones are dropped."""
+def stream_news_alerts_restart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replay both topics with a restart halfway: waiting rows still match, late ones do not."""
     stores = Stores(out_dir or work_folder(spark, "news-alerts-restart"))
     trades = read_table(spark, data_dir, "trade_messages")
     halfway = replay.halfway(trades)
@@ -101,13 +107,14 @@ def stream_news_alerts_restart(spark: SparkSession, data_dir: str, out_dir: str
     for name, trade_delivery in replay.cut(trades, halfway).items():
         stores.trade_topic.write(trade_delivery, name)
         stores.news_topic.write(news_deliveries[name], name)
-        news_alert_job(
-            spark, stores.trade_topic, stores.news_topic, stores.pair_alerts, stores.checkpoint("pairs")
-        ).drain()
+        topics = stores.trade_topic, stores.news_topic
+        news_alert_job(spark, *topics, stores.pair_alerts, stores.checkpoint("pairs")).drain()
     return stores.pair_alerts.read(spark).drop(*_ELEMENT_INDEXES, "alert_type")
 
 
-def stream_news_reaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_news_reaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Report from the topics how much trading followed each article, even if none did."""
     stores = Stores(out_dir or work_folder(spark, "news-reactions"))
     checkpoint = stores.checkpoint("news-reactions")
@@ -115,14 +122,14 @@ def stream_news_reaction(spark: SparkSession, data_dir: str, out_dir: str | None
     return stores.news_reactions.read(spark).drop(*_ELEMENT_INDEXES)
 
 
-def stream_sentiment_moves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sentiment_moves(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Put each minute's move from the trade topic beside the tone of the news before it."""
     stores = Stores(out_dir or work_folder(spark, "sentiment-moves"))
-    sentiment_move_job(
-        spark,
-        *_topics(data_dir),
-        stores.sentiment_moves,
-        stores.checkpoint("sentiment-moves"),
-        scorer=Lexicon(read_table(spark, data_dir, "sentiment_lexicon")),
-    ).drain()
-    return stores.sentiment_moves.read(spark)
+    trades, news = _topics(data_dir)
+    lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
+    scores, moves = stores.sentiment, stores.sentiment_moves
+    sentiment_job(spark, news, scores, stores.checkpoint("sentiment"), scorer=lexicon).drain()
+    sentiment_move_job(spark, trades, scores, moves, stores.checkpoint("sentiment-moves")).drain()
+    return moves.read(spark)

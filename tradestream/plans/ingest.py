@@ -98,7 +98,9 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.unionByName(news)
 
 
-def trade_archive_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trade_archive_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export the trade archive as message files, and stream them back as if they were the topic."""
     stores = Stores(out_dir or work_folder(spark, "replay"))
     files = AppendTable(f"{stores.root}/topics/archived_trades", schemas.MESSAGES, "json")
@@ -110,7 +112,9 @@ def trade_archive_replay(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def stream_throughput_30s(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_throughput_30s(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count both topics' messages and bytes per partition and 30 seconds."""
     stores = Stores(out_dir or work_folder(spark, "throughput"))
     sources = {

@@ -41,14 +41,17 @@ def ticker_comention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.comention_rank(read_table(spark, data_dir, "news_articles"))
 
 
-def approx_distinct_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Different articles per ticker and publisher, by day and overall, from stored daily sketches."""
+def approx_distinct_articles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Different articles per ticker and publisher, by day and overall, from stored sketches."""
     out_dir = out_dir or work_folder(spark, "url-sketches")
     daily = sketches.daily_url_sketches(read_table(spark, data_dir, "news_articles"))
-    table = PartitionedTable(f"{out_dir}/tables/url_sketches", daily.schema, F.col("day").cast("string"))
+    day = F.col("day").cast("string")
+    table = PartitionedTable(f"{out_dir}/tables/url_sketches", daily.schema, day)
     table.replace_partitions(daily)
 
     stored = table.read(spark)
-    days = sketches.distinct_urls_per_day(stored).withColumn("day", F.col("day").cast("string"))
+    days = sketches.distinct_urls_per_day(stored).withColumn("day", day)
     overall = sketches.distinct_urls_between(stored).withColumn("day", F.lit("all"))
     return days.unionByName(overall).withColumnRenamed("day", "period_name")

@@ -29,7 +29,9 @@ def _scored_archive(spark: SparkSession, data_dir: str, rules: Rules = PLAIN_SUM
     return _lexicon(spark, data_dir, rules).score(read_texts(spark, data_dir, "news_articles"))
 
 
-def stream_news_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_news_sentiment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score every message of the news topic, and append it to the sentiment table."""
     stores = Stores(out_dir or work_folder(spark, "sentiment"))
     sentiment_job(
@@ -96,7 +98,9 @@ def news_source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.source_scorecard(_scored_archive(spark, data_dir))
 
 
-def learned_finance_lexicon(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learned_finance_lexicon(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn word weights from labelled news, to find the jargon that the lexicon lacks."""
     out_dir = out_dir or work_folder(spark, "learned-lexicon")
     weights = sentiment.learn_lexicon(
@@ -107,7 +111,9 @@ def learned_finance_lexicon(spark: SparkSession, data_dir: str, out_dir: str | N
     return replace_snapshot(weights, f"{out_dir}/tables/learned_lexicon")
 
 
-def finance_sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def finance_sentiment_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Train a classifier on labelled news, save it, and apply it to the whole archive."""
     out_dir = out_dir or work_folder(spark, "tone-model")
     labelled = news_models.with_labels(

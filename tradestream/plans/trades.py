@@ -15,7 +15,8 @@ from tradestream.storage import work_folder
 
 def basket_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of the configured basket."""
-    return in_basket(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "ticker_basket"))
+    trades = read_table(spark, data_dir, "trades")
+    return in_basket(trades, read_table(spark, data_dir, "ticker_basket"))
 
 
 def session_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which basket tickers move together, from five-minute bars."""
-    bars = move_bars(read_table(spark, data_dir, "trades"), 5 * MINUTE)
+    bars = move_bars(basket_trades(spark, data_dir), 5 * MINUTE)
     return basket.pairwise_correlation(bars, read_table(spark, data_dir, "ticker_basket"))
 
 

@@ -64,6 +64,8 @@ class AppendTable(FileSource):
     A batch appears at once or not at all, and is never rewritten, so followers see each row once.
     """
 
+    plain_folders = True
+
     def read(self, spark: SparkSession) -> DataFrame:
         SharedPath(spark, self.path).make_folder()
         return super().read(spark)

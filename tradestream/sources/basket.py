@@ -2,8 +2,8 @@
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradestream import schemas
 from tradestream.storage import SharedPath
 
 
@@ -11,4 +11,6 @@ def read_basket(spark: SparkSession, path: str) -> DataFrame:
     """Read the list under ``tickers`` in a YAML file as a basket table."""
     # The base loader keeps every scalar as text; others read the symbol ON as a boolean.
     config = yaml.load(SharedPath(spark, path).read_text(), yaml.BaseLoader)
-    return spark.createDataFrame([(ticker,) for ticker in config["tickers"]], schemas.BASKET)
+    # Spark knows a literal to be small, so filtering by it does not shuffle the feed.
+    tickers = F.lit(config["tickers"]).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(tickers).alias("ticker"))

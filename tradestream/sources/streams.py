@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from typing import Literal, Protocol
+from typing import ClassVar, Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,8 @@ class FileSource:
     schema: StructType
     file_format: str = "parquet"
     files_per_batch: int | None = None
+    # Whether sub-folders only organise the files, rather than hold the values of columns.
+    plain_folders: ClassVar[bool] = False
 
     @property
     def rate_limited(self) -> bool:
@@ -45,13 +47,15 @@ class FileSource:
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that are there now."""
         reader = spark.read.format(self.file_format).schema(self.schema)
-        return reader.load(self.path, recursiveFileLookup=True)
+        rows = reader.load(self.path, recursiveFileLookup=self.plain_folders)
+        return rows.select(*self.schema.names)
 
     def stream(self, spark: SparkSession, starting: Starting, notes: str) -> DataFrame:
         reader = spark.readStream.format(self.file_format).schema(self.schema)
         if self.rate_limited:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        rows = reader.load(self._pattern(spark), recursiveFileLookup=True)
+        rows = reader.load(self._pattern(spark), recursiveFileLookup=self.plain_folders)
+        rows = rows.select(*self.schema.names)
         after = self._last_skipped_id(spark, starting, notes)
         return self.spread(rows if after is None else rows.where(self._id > after))
 

@@ -13,6 +13,7 @@ from tradestream.functions.clock import SECOND
 from tradestream.sinks.notifications import Cursor, Notifier, notify
 from tradestream.sinks.tables import Sink, Table
 from tradestream.sources.streams import Source, Starting
+from tradestream.storage import materialize
 from tradestream.streaming.jobs import Flow, Job
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,7 @@ def check_anomalies(
     return found
 
 
-def catch_up_on_checks(
-    bars: DataFrame, flagged: Table, rule: AnomalyRule = AnomalyRule()
-) -> int:
+def catch_up_on_checks(bars: DataFrame, flagged: Table, rule: AnomalyRule = AnomalyRule()) -> int:
     """Run the checks of every minute of ``bars``, and store an alert for each newly flagged bar."""
     known = flagged.read(bars.sparkSession)
     new = replay_checks(with_move(bars), rule).join(known, ["ticker", "window_start"], "left_anti")
@@ -91,7 +90,8 @@ def deliver_new_alerts(alerts: DataFrame, cursor: Cursor, deliveries: Sink) -> D
     done, last = position.get("alert_id"), position.get("delivering")
     if last is None:
         last = alerts.agg(F.greatest(F.max("alert_id"), F.lit(done))).first()[0]
-    due = alert_views.after_cursor(alerts.where(F.col("alert_id") <= F.lit(last)), done)
+    stored = alerts.where(F.col("alert_id") <= F.lit(last))
+    due, _ = materialize(alert_views.after_cursor(stored, done), "due-alerts")
     if last != done:
         cursor.save(spark, alert_id=done, delivering=last)
         deliveries.write(due, f"after-{done}-through-{last}")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tradestream import schemas
 from tradestream.analytics.bars import with_move
 from tradestream.analytics.news import NEWS_REACH, placed_news, published_millis
-from tradestream.analytics.sentiment import Lexicon, ModelScorer
 from tradestream.analytics.trades import placed_trades, priced_trades
 from tradestream.functions.clock import MINUTE, SECOND, floor_to, interval
 from tradestream.functions.numbers import positive_or_null
@@ -138,11 +137,10 @@ def news_reaction_job(
 def sentiment_move_job(
     spark: SparkSession,
     trades: Source,
-    news: Source,
+    scores: Source,
     moves: Sink,
     checkpoint: str,
     *,
-    scorer: Lexicon | ModelScorer,
     starting: Starting = "earliest",
     news_starting: Starting = "earliest",
     lateness: int = TRADE_LATENESS,
@@ -151,7 +149,8 @@ def sentiment_move_job(
 ) -> Job:
     """Upsert each traded minute that has recent news, with its move and the news' mean score.
 
-    An article is listed under every minute it reaches, so one aggregation does without a join.
+    ``scores`` is the table that the sentiment job fills. An article is listed under every minute
+    it reaches, so one aggregation does without a join.
     """
     traded = priced_trades(follow_trades(spark, trades, starting, checkpoint)).select(
         "ticker", "event_time", "price", trade_order().alias("order")
@@ -159,7 +158,7 @@ def sentiment_move_job(
     published = published_millis()
     reached = F.sequence(floor_to(published, MINUTE), published + reach, F.lit(MINUTE))
     scored = (
-        scorer.score(placed_news(follow_news(spark, news, news_starting, checkpoint)))
+        placed_news(scores.stream(spark, news_starting, f"{checkpoint}/score-source"))
         .select("ticker", "sentiment_score", F.explode(reached).alias("event_time"))
         .withColumn("event_time", F.timestamp_millis("event_time"))
     )

@@ -8,12 +8,16 @@ from tradestream.analytics.topics import NEWS_TOPIC, TRADE_TOPIC, decode
 from tradestream.sources.streams import Source, Starting
 
 
-def follow_trades(spark: SparkSession, topic: Source, starting: Starting, checkpoint: str) -> DataFrame:
+def follow_trades(
+    spark: SparkSession, topic: Source, starting: Starting, checkpoint: str
+) -> DataFrame:
     """Every message of the trade topic, decoded by the declared schema."""
     return decode(topic.stream(spark, starting, f"{checkpoint}/trade-source"), TRADE_TOPIC)
 
 
-def follow_news(spark: SparkSession, topic: Source, starting: Starting, checkpoint: str) -> DataFrame:
+def follow_news(
+    spark: SparkSession, topic: Source, starting: Starting, checkpoint: str
+) -> DataFrame:
     """Every message of the news topic, decoded by the declared schema."""
     return decode(topic.stream(spark, starting, f"{checkpoint}/news-source"), NEWS_TOPIC)
 

@@ -178,9 +178,7 @@ def _look_back(bars: DataFrame, lookback: int, aggregates: Mapping[str, Column])
         for name in ("window_start", "close", "pct_move")
     ]
     return (
-        bars.select(
-            *schemas.BAR_KEY, "close", "pct_move", F.col("window.end").alias("end"), span.alias("span")
-        )
+        bars.select(*schemas.BAR_KEY, "close", "pct_move", "window.end", span.alias("span"))
         .withColumn("age", F.unix_millis("span.end") - F.unix_millis("end"))
         .groupBy("ticker", "span")
         .agg(*own, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
