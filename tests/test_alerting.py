@@ -42,6 +42,16 @@ def test_a_check_appends_its_alerts_once_under_greater_ids(spark, stores, bars):
     assert stored == ["JUMP", 103.0, headline, micros(2100), "statistical_anomaly"]
 
 
+def test_a_bar_that_stays_the_latest_raises_one_alert_if_bars_are_noted(spark, stores):
+    calm = [bar(60 * minute, 100.0 + minute % 2) for minute in range(20)]
+    stale = table(spark, schemas.STORED_BARS, [*calm, bar(1200, 150.0)])
+    for second in (1200, 1200, 1260, 1320):
+        alerting.check_anomalies(stale, stores.bar_alerts, millis(second))
+        alerting.check_anomalies(stale, stores.alerts, millis(second), alerted=stores.alerted_bars)
+    assert stores.bar_alerts.read(spark).count() == 3
+    assert tuples(stores.alerts.read(spark), "event_time") == [(micros(1200),)]
+
+
 @pytest.mark.parametrize("exclude_self, mean", [(False, 2.0), (True, 0.0)])
 def test_a_stale_bar_is_part_of_its_baseline_unless_excluded(bars, exclude_self, mean):
     scored = score_latest(with_move(bars), millis(2100), exclude_self=exclude_self)

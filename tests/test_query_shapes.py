@@ -74,7 +74,8 @@ def test_bars_are_built_without_sorting_from_a_filtered_narrow_scan(explain):
 
 def test_filters_on_decoded_fields_do_not_parse_again(spark, sample_dir, explain):
     decoded = decode(read_table(spark, sample_dir, "trade_messages"), TRADE_TOPIC)
-    assert explain(priced_trades(decoded)).count("from_json(") == 1
+    parsing = [step for step in explain(priced_trades(decoded)).splitlines() if "from_json" in step]
+    assert len(parsing) == 1 and "Generate" in parsing[0]
 
 
 @pytest.mark.parametrize("name", ["sentiment_rule_scores", "sentiment_full_rules"])
@@ -107,7 +108,7 @@ def burst(spark):
         "id AS trade_id",
         "'HOT' AS ticker",
         "if(id % 2 = 0, 0, id * 1000) AS trade_timestamp",
-        "double(id % 7) AS price",
+        "double(1 + id % 7) AS price",
         "1L AS volume",
         "id AS alert_id",
         "timestamp_millis(trade_timestamp) AS event_time",

@@ -17,6 +17,7 @@ from tradestream.sinks.stores import Stores
     [
         ingest.trade_archive_replay,
         bars.stream_ohlc_bars,
+        bars.bars_repair,
         anomalies.anomaly_check_replay,
         anomalies.stream_anomaly_alerts,
         sentiment.sentiment_backfill,

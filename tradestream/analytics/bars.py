@@ -10,6 +10,7 @@ from tradestream.analytics.topics import TRADE_TOPIC, decode
 from tradestream.analytics.trades import placed_trades, priced_trades
 from tradestream.functions.clock import DAY, MINUTE, floor_to, shifted, window_start
 from tradestream.functions.numbers import finite_or_null, pct_change
+from tradestream.operators.combine import look_up
 
 
 def trade_as_bar() -> dict[str, Column]:
@@ -159,3 +160,15 @@ def reconcile(bars: DataFrame, trade_messages: DataFrame) -> DataFrame:
         "stored_volume",
         "topic_volume",
     )
+
+
+def corrections(bars: DataFrame, trade_messages: DataFrame) -> DataFrame:
+    """The topic's minute bars that are missing from the stored ones or differ in any value.
+
+    Minutes that began before the topic's first message are left out, as it may hold only the
+    late part of their trades.
+    """
+    first = trade_messages.agg(F.min("appended_at")).scalar()
+    rebuilt = ohlc(decode(trade_messages, TRADE_TOPIC), id_column="message_id")
+    rebuilt, stored = (side.where(F.col("window_start") >= first) for side in (rebuilt, bars))
+    return look_up(rebuilt, stored, schemas.BARS.names, "left_anti")

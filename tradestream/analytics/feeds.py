@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from tradestream import schemas
 from tradestream.functions import json
+from tradestream.functions.clock import SECOND, floor_to, to_instant
 from tradestream.functions.text import has_text
 
 _TEXTS = ArrayType(schemas.TEXT)
@@ -47,6 +48,14 @@ def unpack_frames(frames: DataFrame) -> DataFrame:
     )
 
 
+def trade_rates(unpacked: DataFrame, period: int = 30 * SECOND) -> DataFrame:
+    """Of the unpacked frames of each ``period`` of arrival: the messages and the rejected rows."""
+    start = to_instant(floor_to(F.col("received_at"), period)).alias("window_start")
+    return unpacked.groupBy(start).agg(
+        F.count_if(F.isnull("reason")).alias("messages"), F.count("reason").alias("rejected")
+    )
+
+
 def unpack_polls(polls: DataFrame) -> DataFrame:
     """One row per article that a poll lists, in the news schema, with whether it ``succeeded``.
 
@@ -68,7 +77,7 @@ def unpack_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def poll_tallies() -> list[Column]:
+def _poll_tallies() -> list[Column]:
     """Aggregates over unpacked polls: the calls made and failed, and the articles they listed."""
     listed = F.col("element_index").isNotNull()
     return [
@@ -84,7 +93,7 @@ def poll_counts(polls: DataFrame) -> DataFrame:
     per_url = (
         unpack_polls(polls)
         .groupBy("round_started_at", "url")
-        .agg(*poll_tallies(), F.min("poll_id").alias("first_poll"))
+        .agg(*_poll_tallies(), F.min("poll_id").alias("first_poll"))
     )
     # However popular a url is, it now has at most one row per polling round.
     is_first = F.col("first_poll") == F.min("first_poll").over(Window.partitionBy("url"))

@@ -7,12 +7,15 @@ quoted spellings of NaN and anything after the first value.
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tradestream.functions.arrays import let
+from tradestream.functions.numbers import is_finite
 from tradestream.schemas import DOUBLE, TEXT
 
 _STRICT = {"allowSingleQuotes": "false"}
@@ -26,13 +29,21 @@ def _double_fields(schema: DataType) -> Iterator[str]:
             yield from [field.name] if field.dataType == DOUBLE else _double_fields(field.dataType)
 
 
+def _holds_non_number(value: Column, schema: DataType) -> Column:
+    """Whether any double within a value is NaN or infinite."""
+    if schema == DOUBLE:
+        return ~is_finite(value)
+    if not any(_double_fields(schema)):
+        return F.lit(False)
+    if isinstance(schema, ArrayType):
+        return F.exists(value, lambda element: _holds_non_number(element, schema.elementType))
+    return reduce(or_, (_holds_non_number(value[field.name], field.dataType) for field in schema))
+
+
 def _rewrite_quoted_non_numbers(text: Column, schema: DataType, spelling: str) -> Column:
     names = "|".join(map(re.escape, _double_fields(schema)))
-    if not names:
-        return text
-    suspect = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
     pattern = rf'("(?:{names})"\s*:\s*)"([+-]?(?:NaN|INF|Infinity))"'
-    return F.when(suspect, F.regexp_replace(text, pattern, f"$1{spelling}")).otherwise(text)
+    return F.regexp_replace(text, pattern, f"$1{spelling}")
 
 
 def blank_quoted_non_numbers(text: Column, schema: DataType) -> Column:
@@ -42,10 +53,22 @@ def blank_quoted_non_numbers(text: Column, schema: DataType) -> Column:
 
 def parse_whole(text: Column, schema: DataType) -> Column:
     """Read ``text`` as exactly one JSON value of ``schema``; null if it is anything else."""
-    # As the first of two array elements, the value has to end exactly where the text does.
-    wrapped = F.concat(F.lit("["), blank_quoted_non_numbers(text, schema), F.lit(",null]"))
-    parsed = F.from_json(wrapped, ArrayType(schema), _STRICT)
-    return let(parsed, lambda values: F.when(F.size(values) == 2, values[0]))
+    blanked = blank_quoted_non_numbers(text, schema)
+
+    def parse(source: Column) -> Column:
+        # As the first of two array elements, the value has to end exactly where the text does.
+        wrapped = F.concat(F.lit("["), source, F.lit(",null]"))
+        return F.from_json(wrapped, ArrayType(schema), _STRICT)
+
+    def checked(values: Column) -> Column:
+        # Only the rare texts that gave a non-number are read again, to see if it was quoted.
+        return (
+            F.when(F.size(values) != 2, None)
+            .when(_holds_non_number(values[0], schema), parse(blanked)[0])
+            .otherwise(values[0])
+        )
+
+    return let(parse(text), checked)
 
 
 def parse_once(text: Column, schema: DataType) -> Column:
@@ -81,5 +104,7 @@ def json_type(variant_type: Column) -> Column:
 
 def encode(schema: StructType) -> Column:
     """The columns named by ``schema`` as a JSON object. NaN stays bare, so that it reads back."""
-    text = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
-    return let(text, lambda written: _rewrite_quoted_non_numbers(written, schema, "$2"))
+    record = F.struct(*schema.names)
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    bare = _rewrite_quoted_non_numbers(text, schema, "$2")
+    return F.when(_holds_non_number(record, schema), bare).otherwise(text)

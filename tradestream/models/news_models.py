@@ -8,6 +8,10 @@ from tradestream.analytics.news import distinct_articles
 from tradestream.analytics.sentiment import LABELS, agreed_labels
 from tradestream.models.text_classifier import TextClassifier, split_name
 
+# Price moves are far noisier than readers' labels, so their model is held back more.
+TONE_PENALTY = 0.003
+DIRECTION_PENALTY = 0.1
+
 
 def with_labels(news: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the agreed ``label``, and a ``split_name`` of 'train', 'test' or 'unlabelled'."""
@@ -22,7 +26,7 @@ def _training(rows: DataFrame) -> DataFrame:
 def fit_tone(labelled: DataFrame, path: str) -> TextClassifier:
     """Learn the labels from the text of the 'train' rows, and save the model at ``path``."""
     target = F.array_position(F.lit(list(LABELS)), F.col("label")) - 1
-    return TextClassifier.fit(_training(labelled), target, len(LABELS), path)
+    return TextClassifier.fit(_training(labelled), target, len(LABELS), TONE_PENALTY, path)
 
 
 def predict_tone(model: TextClassifier, news: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def with_outcomes(trades: DataFrame, news: DataFrame) -> DataFrame:
 
 def fit_direction(outcomes: DataFrame, path: str) -> TextClassifier:
     """Learn ``went_up`` from the text of the 'train' rows, and save the model at ``path``."""
-    return TextClassifier.fit(_training(outcomes), F.col("went_up"), 2, path)
+    return TextClassifier.fit(_training(outcomes), F.col("went_up"), 2, DIRECTION_PENALTY, path)
 
 
 def predict_direction(model: TextClassifier, news: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from tradestream.functions.text import article_text, lower_each, words
 
 # Hashing fixes the model's size, however large the vocabulary is.
 FEATURES = 1 << 15
-REGULARISATION = 0.003
-ITERATIONS = 20
+# Each iteration is a pass over the examples. They end early once the loss hardly falls.
+MAX_ITERATIONS = 20
+TOLERANCE = 1e-3
 
 
 def split_name() -> Column:
@@ -38,8 +39,10 @@ class TextClassifier:
     model: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, news: DataFrame, target: Column, classes: int, path: str) -> "TextClassifier":
-        """Train a classifier, save it in the new folder ``path`` and return it as saved.
+    def fit(
+        cls, news: DataFrame, target: Column, classes: int, penalty: float, path: str
+    ) -> "TextClassifier":
+        """Train with an L2 ``penalty``, save in the new folder ``path`` and return what was saved.
 
         Unlike the fresh model, the saved one does not drag its training data into every task.
         """
@@ -51,7 +54,7 @@ class TextClassifier:
         # Every iteration goes over the partitions, so it pays to give them an even, fitting size.
         examples = examples.unionByName(prior, allowMissingColumns=True).hint("rebalance")
         learner = LogisticRegression(
-            regParam=REGULARISATION, standardization=False, maxIter=ITERATIONS
+            regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
         learner.fit(_with_features(examples, FEATURES)).save(path)
         return cls.load(spark, path)

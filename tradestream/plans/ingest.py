@@ -52,6 +52,11 @@ def news_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def trade_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the provider's frames bring every 30 seconds, and how much is unusable."""
+    return feeds.trade_rates(feeds.unpack_frames(read_texts(spark, data_dir, "trade_frames")))
+
+
 def news_poll_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, failures and new headlines of every polling round."""
     return feeds.poll_counts(read_texts(spark, data_dir, "news_polls"))

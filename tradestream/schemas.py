@@ -144,7 +144,7 @@ REJECTED_MESSAGES = record(MESSAGES, reason=TEXT)
 FAILED_POLLS = record(
     poll_id=LONG, round_started_at=INSTANT, ticker=TEXT, received_at=LONG, http_status=INT
 )
-TRADES_SENT = record(window_start=INSTANT, messages=LONG)
+TRADES_SENT = record(window_start=INSTANT, messages=LONG, rejected=LONG)
 HEADLINES_SENT = record(round_started_at=INSTANT, new_headlines=LONG)
 THROUGHPUT = record(
     topic=TEXT, topic_partition=INT, window_start=INSTANT, messages=LONG, value_bytes=LONG

@@ -14,14 +14,16 @@ from tradestream.session import shuffle_partitions
 from tradestream.sinks.database import Database, DatabaseTable
 from tradestream.sinks.tables import AppendTable
 from tradestream.sources.streams import Starting
-from tradestream.storage import SharedPath
 
 # monotonically_increasing_id keeps a row's place within its task in this many low bits.
 _ROW_BITS = 33
 
 
 def _with_ids(alerts: DataFrame, above: int) -> DataFrame:
-    """Tasks interleave their numbers, which needs neither a shuffle nor a count."""
+    """Tasks interleave their numbers, which needs neither a shuffle nor a count.
+
+    The ids span at most as many numbers for each alert as there are shuffle partitions.
+    """
     tasks = shuffle_partitions(alerts.sparkSession)
     place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
     alert_id = above + 1 + place * tasks + F.spark_partition_id()
@@ -36,8 +38,7 @@ class AlertFiles:
     def __init__(self, path: str):
         self._batches = AppendTable(path, schemas.STORED_ALERTS)
         self._turn = threading.Lock()
-        self._scanned: set[str] = set()
-        self._last_id = 0
+        self._id_bound: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._batches.read(spark)
@@ -48,20 +49,19 @@ class AlertFiles:
     def restore(self, stored_alerts: DataFrame) -> None:
         """Load alerts that already have ids, once."""
         with self._turn:
+            self._id_bound = None
             self._batches.write(stored_alerts, "restored")
 
     def write(self, rows: DataFrame, batch: str) -> int:
+        spark = rows.sparkSession
         with self._turn:
-            return self._batches.write(_with_ids(rows, self._greatest_id(rows.sparkSession)), batch)
-
-    def _greatest_id(self, spark: SparkSession) -> int:
-        """Stored batches never change, so each has to be scanned only once."""
-        folders = set(SharedPath(spark, self._batches.path).matching("batch=*")) - self._scanned
-        if folders:
-            stored = spark.read.schema(schemas.STORED_ALERTS).parquet(*folders)
-            self._last_id = max(self._last_id, stored.agg(F.max("alert_id")).first()[0])
-            self._scanned |= folders
-        return self._last_id
+            # The stored ids are scanned before the first write, and again only after a failed one.
+            bound, self._id_bound = self._id_bound, None
+            if bound is None:
+                bound = self.read(spark).agg(F.max("alert_id")).first()[0] or 0
+            count = self._batches.write(_with_ids(rows, bound), batch)
+            self._id_bound = bound + count * shuffle_partitions(spark)
+        return count
 
 
 class AlertDatabase:

@@ -30,7 +30,7 @@ class Stores:
 
         self.pair_alerts = self._appended("tables/pair_alerts", schemas.PAIR_ALERTS)
         self.bar_alerts = self._appended("tables/bar_alerts", schemas.BAR_ALERTS)
-        self.checked_bars = self._appended("tables/checked_bars", schemas.BAR_ALERTS)
+        self.alerted_bars = self._appended("tables/alerted_bars", schemas.BAR_ALERTS)
         self.flagged_bars = self._appended("tables/flagged_bars", schemas.FLAGGED_BARS)
         self.price_alerts = self._appended("tables/price_alerts", schemas.PRICE_ALERTS)
         self.landed_trades = self._appended("tables/landed_trades", schemas.LANDED_TRADES)

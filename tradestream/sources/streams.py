@@ -16,6 +16,7 @@ Starting = Literal["earliest", "latest"] | int
 # An input is dealt out if it has over this many bytes in all, but under that many for each core.
 _SPREAD_FROM = 400_000
 _SPREAD_BELOW = 16_000_000
+_LEAST_TASK_BYTES = 50_000
 
 
 class Source(Protocol):
@@ -69,7 +70,7 @@ class FileSource:
         cores = spark.sparkContext.defaultParallelism
         files, size = SharedPath(spark, self.path).extent()
         if files < cores and _SPREAD_FROM < size < cores * _SPREAD_BELOW:
-            return rows.repartition(cores, self._id)
+            return rows.repartition(min(cores, size // _LEAST_TASK_BYTES), self._id)
         return rows
 
     @property

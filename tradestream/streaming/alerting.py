@@ -1,4 +1,7 @@
-"""The recurring work on the stores: checking bars for anomalies and passing alerts on."""
+"""The recurring work on the stores: checking bars for anomalies and passing alerts on.
+
+Each call is one turn. `jobs.periodically` repeats it, as the system does at the periods below.
+"""
 
 import logging
 import uuid
@@ -6,10 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradestream import schemas
 from tradestream.analytics import alerts as alert_views
 from tradestream.analytics.anomalies import AnomalyRule, as_alerts, replay_checks, score_latest
 from tradestream.analytics.bars import newest_start, with_move
-from tradestream.functions.clock import SECOND
+from tradestream.functions.clock import SECOND, shifted
 from tradestream.sinks.notifications import Cursor, Notifier, notify
 from tradestream.sinks.tables import Sink, Table
 from tradestream.sources.streams import Source, Starting
@@ -23,25 +27,39 @@ POLL_PERIOD = 30 * SECOND
 
 
 def check_anomalies(
-    bars: DataFrame, alerts: Sink, as_of: int | None = None, rule: AnomalyRule = AnomalyRule()
+    bars: DataFrame,
+    alerts: Sink,
+    as_of: int | None = None,
+    rule: AnomalyRule = AnomalyRule(),
+    alerted: Table | None = None,
 ) -> DataFrame:
     """Store and return an alert for each ticker whose latest bar is an anomaly.
 
     ``as_of`` is in epoch milliseconds, by default the start of the newest bar. It names the
     batch, so the same check adds nothing a second time.
+
+    A ticker that stops trading shows the same bar to one check after another. Bars are noted in
+    the table ``alerted``, if one is given, and then raise only one alert each.
     """
     if as_of is None:
         as_of = newest_start(bars)
-    anomalies = score_latest(with_move(bars), as_of, rule).where(rule.is_anomaly())
-    found = as_alerts(anomalies, F.timestamp_millis(F.lit(as_of)))
-    log.info("the check as of %d found %d anomalies", as_of, alerts.write(found, f"check-{as_of}"))
+    now, batch = F.timestamp_millis(F.lit(as_of)), f"check-{as_of}"
+    found = as_alerts(score_latest(with_move(bars), as_of, rule).where(rule.is_anomaly()), now)
+    if alerted:
+        is_earlier = F.col("event_time").between(shifted(now, -rule.lookback), shifted(now, -1))
+        known = alerted.read(bars.sparkSession).where(is_earlier)
+        found = found.join(known, list(schemas.BAR_KEY), "left_anti")
+    count = alerts.write(found, batch)
+    if alerted and count:
+        alerted.write(found, batch)
+    log.info("the check as of %d found %d anomalies", as_of, count)
     return found
 
 
 def catch_up_on_checks(bars: DataFrame, flagged: Table, rule: AnomalyRule = AnomalyRule()) -> int:
     """Run the checks of every minute of ``bars``, and store an alert for each newly flagged bar."""
     known = flagged.read(bars.sparkSession)
-    new = replay_checks(with_move(bars), rule).join(known, ["ticker", "window_start"], "left_anti")
+    new = replay_checks(with_move(bars), rule).join(known, list(schemas.BAR_KEY), "left_anti")
     return flagged.write(as_alerts(new, F.col("first_flagged_at")), f"catch-up-{uuid.uuid4().hex}")
 
 

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestream.analytics.feeds import unpack_frames, unpack_polls
+from tradestream.analytics.feeds import trade_rates, unpack_frames, unpack_polls
 from tradestream.analytics.topics import NEWS_TOPIC, TRADE_TOPIC, encode
 from tradestream.analytics.trades import in_basket
-from tradestream.functions.clock import SECOND, floor_to, to_instant
 from tradestream.sinks.tables import Sink
 from tradestream.sources.streams import Source, Starting
 from tradestream.storage import cached
 from tradestream.streaming import dedup
 from tradestream.streaming.jobs import Flow, Job
 
-REPORT_PERIOD = 30 * SECOND
-
 
 def trade_ingest_job(
     spark: SparkSession,
@@ -30,7 +27,7 @@ def trade_ingest_job(
     """Publish each trade of the provider's frames as a message keyed by its ticker.
 
     Unreadable frames and trades without ticker or time go to ``quarantine``. Each batch adds to
-    ``report`` the messages it sent per 30 seconds of arrival. A ``basket`` limits the tickers.
+    ``report`` what it sent and rejected per 30 seconds of arrival. A ``basket`` limits the tickers.
     """
 
     def publish(rows: DataFrame, batch: str) -> int:
@@ -38,9 +35,9 @@ def trade_ingest_job(
             trades = rows.where(F.col("reason").isNull())
             if basket is not None:
                 trades = in_basket(trades, basket)
-            period = to_instant(floor_to(F.col("received_at"), REPORT_PERIOD)).alias("window_start")
-            quarantine.write(rows.where(F.col("reason").isNotNull()), batch)
-            report.write(trades.groupBy(period).agg(F.count("*").alias("messages")), batch)
+            rejected = rows.where(F.col("reason").isNotNull())
+            quarantine.write(rejected, batch)
+            report.write(trade_rates(trades.unionByName(rejected)), batch)
             return topic.write(encode(trades, TRADE_TOPIC, "frame_id"), batch)
 
     received = frames.stream(spark, starting, f"{checkpoint}/frame-source")

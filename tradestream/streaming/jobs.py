@@ -15,7 +15,6 @@ from tradestream.session import is_local, shuffle_partitions, temporary_settings
 
 log = logging.getLogger(__name__)
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 # On a cluster, state can outgrow the executors' heaps, so it is kept on their disks.
 CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,22 +22,24 @@ CLUSTER_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a local disk, the default way of writing checkpoint files starts several processes for each.
+# On a local disk, the default way of writing checkpoint files starts several processes for each,
+# and adds a checksum to the one that the file system keeps anyway.
 LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
 def state_partitions(spark: SparkSession) -> int:
     """Over how many partitions a new stream spreads its state.
 
-    Unless it is set, Spark's default would mean far more state files than one machine has cores.
+    Each writes files in every batch, so one machine gets no more of them than it has cores.
     """
-    if is_local(spark) and not spark.conf.get(_PARTITIONS, None):
-        return spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return shuffle_partitions(spark)
 
 
@@ -69,7 +70,7 @@ class Flow:
 
         pace = f"{self.every} milliseconds"
         trigger = {"processingTime": pace} if live else {"availableNow": True}
-        with temporary_settings(self.rows.sparkSession, self._defaults()):
+        with temporary_settings(self.rows.sparkSession, self._settings()):
             query = (
                 self.rows.writeStream.outputMode(self.mode)
                 .foreachBatch(write_batch)
@@ -79,15 +80,15 @@ class Flow:
         query_id.set_result(query.id)
         return query
 
-    def _defaults(self) -> dict[str, str]:
-        """The settings that suit where this flow runs, as far as the session leaves them open."""
+    def _settings(self) -> dict[str, str]:
+        """The settings that suit where this flow runs. The session's own outrank the defaults."""
         spark = self.rows.sparkSession
-        defaults = {_PARTITIONS: str(state_partitions(spark))}
-        if not is_local(spark):
-            defaults |= CLUSTER_DEFAULTS
-        elif urlparse(self.checkpoint).scheme in ("", "file"):
-            defaults |= LOCAL_DISK_DEFAULTS
-        return {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
+        defaults = CLUSTER_DEFAULTS
+        if is_local(spark):
+            on_disk = urlparse(self.checkpoint).scheme in ("", "file")
+            defaults = LOCAL_DISK_DEFAULTS if on_disk else {}
+        unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
+        return {**unset, "spark.sql.shuffle.partitions": str(state_partitions(spark))}
 
 
 class Running:

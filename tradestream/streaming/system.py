@@ -101,7 +101,7 @@ class MarketSystem:
         table = self.stores.bars
         as_of = int(time.time() * SECOND) if self.real_time else table.newest_start(self.spark)
         with table.snapshot(self.spark, as_of - self.rule.lookback) as bars:
-            check_anomalies(bars, self.stores.alerts, as_of, self.rule)
+            check_anomalies(bars, self.stores.alerts, as_of, self.rule, self.stores.alerted_bars)
 
     def _poll(self) -> None:
         if "alert-poll" not in self.stages:
