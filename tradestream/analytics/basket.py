@@ -1,6 +1,6 @@
 """The watch list as a whole, and tickers measured against it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestream import schemas
@@ -21,9 +21,8 @@ def equal_weight_index(bars: DataFrame) -> DataFrame:
     folds = {"base": EARLIEST, "prior_close": LATEST}
     closes = bars.select(*schemas.BAR_KEY, "close", *(F.col("close").alias(name) for name in folds))
 
-    # As decimals the changes cancel exactly, so a wild price leaves no trace once it has passed.
     now, before = (
-        F.zeroifnull(F.col(price) / F.coalesce("base", "close")).cast("decimal(36, 14)")
+        _summands(F.zeroifnull(F.col(price) / F.coalesce("base", "close")))
         for price in ("close", "prior_close")
     )
     windows = (
@@ -32,18 +31,32 @@ def equal_weight_index(bars: DataFrame) -> DataFrame:
         .agg(
             F.count_if(F.col("prior_close").isNull()).alias("members"),
             F.count("*").alias("traded"),
-            F.sum(now - before).alias("total"),
+            *(F.sum(now[part] - before[part]).alias(part) for part in now),
         )
     )
-    day = floor_to(F.col("start"), DAY)
-    return running(windows, [], "start", day, {"members": SUM, "total": SUM}).select(
+    sums = dict.fromkeys(["members", *now], SUM)
+    huge = F.when(F.col("huge_count") > 0, F.col("huge")).otherwise(0)
+    return running(windows, [], "start", floor_to(F.col("start"), DAY), sums).select(
         F.timestamp_millis("start").alias("window_start"),
         "members",
         "traded",
-        (100 * F.col("total").cast("double") / F.col("members")).alias("index_level"),
+        (100 * (F.col("exact").cast("double") + huge) / F.col("members")).alias("index_level"),
     )
 
 
+def _summands(value: Column) -> dict[str, Column]:
+    """A value in a form that leaves no trace in a running sum once it is taken out again.
+
+    Decimals cancel exactly. What is too large for them is summed apart, and counted.
+    """
+    is_huge = value >= 1e16
+    return {
+        "exact": F.when(is_huge, 0).otherwise(value).cast("decimal(36, 14)"),
+        "huge": F.when(is_huge, value).otherwise(0),
+        "huge_count": is_huge.cast("int"),
+    }
+
+
 def pairwise_correlation(bars: DataFrame, basket: DataFrame) -> DataFrame:
     """From the basket's bars, correlate every two tickers over the windows in which both traded."""
     moves = bars.select(

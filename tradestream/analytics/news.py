@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestream.functions.clock import DAY, MINUTE, SECOND, floor_to, is_instant, window_start
+from tradestream.functions.clock import DAY, MINUTE, SECOND, is_instant, window_start
 from tradestream.functions.text import base_url, has_text, plain_title
 from tradestream.operators.centrality import shared_group_centrality
 from tradestream.operators.combine import look_up, stack
@@ -91,7 +91,7 @@ def with_recent_news(
 def stories(news: DataFrame) -> DataFrame:
     """Group the records linked by chains of equal base urls, or equal titles on one UTC day."""
     url, title = base_url(F.col("url")), plain_title(F.col("headline"))
-    day = floor_to(F.col("published_at"), DAY // SECOND)
+    day = F.floor(F.col("published_at") / (DAY // SECOND))
     links = F.array(
         F.concat(F.lit("url "), F.nullif(url, F.lit(""))),
         F.concat(F.lit("title "), day.cast("string"), F.lit(" "), F.nullif(title, F.lit(""))),
