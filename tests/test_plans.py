@@ -1,5 +1,7 @@
 """Every plan that SQL can state gives what DuckDB gives, and every plan copes with no input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same, run_sql
@@ -19,17 +21,45 @@ AS_IF_HUGE = {
 }
 
 
+def run_side_by_side(request, spark, data_dir, settings):
+    """Run the plans of the selected tests together, as one tiny job leaves most cores idle."""
+
+    def run(name):
+        session = spark.newSession()
+        with temporary_settings(session, settings):
+            return PLANS[name](session, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_side_by_side(request, spark, sample_dir, {})
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    return run_side_by_side(request, spark, awkward_dir, AS_IF_HUGE)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir, {})
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_the_sample(spark, sample_dir, name):
-    assert_same(PLANS[name](spark, sample_dir), run_sql(duckdb_sql(PLANS[name]), sample_dir))
+def test_plan_matches_its_sql_on_the_sample(on_sample, sample_dir, name):
+    assert_same(on_sample[name].result(), run_sql(duckdb_sql(PLANS[name]), sample_dir))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql_on_awkward_tables(spark, awkward_dir, name):
-    with temporary_settings(spark, AS_IF_HUGE):
-        assert_same(PLANS[name](spark, awkward_dir), run_sql(duckdb_sql(PLANS[name]), awkward_dir))
+def test_plan_matches_its_sql_on_awkward_tables(on_awkward, awkward_dir, name):
+    assert_same(on_awkward[name].result(), run_sql(duckdb_sql(PLANS[name]), awkward_dir))
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_takes_empty_tables(spark, empty_dir, name):
-    assert len(PLANS[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_plan_takes_empty_tables(on_empty, name):
+    assert on_empty[name].result().num_rows == FIXED_SIZES.get(name, 0)
