@@ -24,6 +24,7 @@ from tradestream.llm.latent_space import (
     inverse_frequencies,
     latent_basis,
     project,
+    terms_of,
 )
 from tradestream.llm.texts import Ragged, plain_words, ranges
 
@@ -38,9 +39,10 @@ class LeakRule:
 
     Passages begin every ``stride`` words and are twice as long. The *overlap* is the share of an
     item's words that appear in order near a candidate. An overlap of ``sure_overlap`` is a leak. So
-    is one of ``min_overlap`` that comes with the answer or has ``long_match`` words. Items with
-    fewer than ``min_words`` words occur by chance, and match nothing. The benchmark is searched in
-    blocks of about ``block_bytes``, which bounds what is sent to the tasks.
+    is one of ``min_overlap`` that comes with the answer or has ``long_match`` words. Either way,
+    words with ``min_overlap`` of the item's idf must be there, as common ones line up by chance.
+    Items with fewer than ``min_words`` words match nothing. The benchmark is searched in blocks of
+    about ``block_bytes``, which bounds what is sent to the tasks.
     """
 
     stride: int = 8
@@ -175,6 +177,9 @@ class _ItemIndex:
         overlap = common / len(wanted)
         if overlap < rule.min_overlap:
             return None
+        weights = self._vocabulary.idf[terms_of(wanted)]
+        if weights[np.isin(wanted, near)].sum() < rule.min_overlap * weights.sum():
+            return None
         answer = answer if len(answer) else wanted[-max(3, len(wanted) // 4) :]
         answered = answer.tobytes() in near.tobytes()
         leaked = overlap >= rule.sure_overlap or answered or common >= rule.long_match

@@ -27,16 +27,23 @@ def row_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def unsorted(facts: DataFrame) -> DataFrame:
+    """``facts`` that grow with the corpus, to be joined by hash so that no texts are sorted."""
+    return facts.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``, which has at most one row per `ROW_KEY`, to ``docs``.
 
     They replace columns of the same names, and are null for documents without facts.
     """
     added = [name for name in facts.columns if name not in ROW_KEY]
-    same_id = F.col("doc.doc_id").eqNullSafe(F.col("fact.doc_id"))
-    same_text = F.xxhash64("doc.text") == F.col("fact.text_hash")
-    joined = docs.drop(*added).alias("doc").join(facts.alias("fact"), same_id & same_text, "left")
-    return joined.select("doc.*", *(f"fact.{name}" for name in added))
+    # Hashing before the join keeps the texts out of the shuffle if the caller has no use for them.
+    own = [f"_own_{name}" for name in ROW_KEY]
+    keyed = docs.drop(*added).withColumns(dict(zip(own, row_key()))).alias("doc")
+    same = [F.col(mine).eqNullSafe(F.col(f"fact.{name}")) for mine, name in zip(own, ROW_KEY)]
+    joined = keyed.join(facts.alias("fact"), same, "left")
+    return joined.select("doc.*", *(f"fact.{name}" for name in added)).drop(*own)
 
 
 def without_marked(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], flag: str) -> DataFrame:

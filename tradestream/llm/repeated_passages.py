@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 40_000
     unmirrored = spans[1].withColumn("start", -F.col("start") - F.col("size"))
     found = spans[0].unionByName(unmirrored).unionByName(_equal_windows(stretches, length))
 
-    marked = attach(docs, _merge_spans(found))
+    marked = attach(docs.drop("kept"), _merge_spans(found))
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept", _without(_utf8(), F.col("removed")))
 

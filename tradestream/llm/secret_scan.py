@@ -53,7 +53,7 @@ CLASSES = (
 
 # Runs that look random but are no secrets.
 ALLOWED = (
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[+/_-]\d*+)++\d*$",  # words, names and paths
+    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|\d*+[+/_-]\d*+)++\d*$",  # words, names and paths
     r"^[\d+/_-]+$",  # numbers
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"(?i)example|placeholder|changeme|redacted",  # stand-ins

@@ -126,8 +126,8 @@ def spaced_words(column: pa.Array, lower_ascii: bool) -> Ragged:
     return _hash_words(np.frombuffer(texts.values.tobytes().translate(table), np.uint8), texts)
 
 
-def plain_words(column: pa.Array) -> Ragged:
-    """Hashes of the runs of letters and digits, without regard to case."""
+def plain_words(column: pa.Array, stem_bytes: int | None = None) -> Ragged:
+    """Hashes of the runs of letters and digits, or of their stems, without regard to case."""
     texts = _between_spaces(pc.utf8_lower(column))
     data = bytearray(texts.values).translate(_MARKS_TO_SPACES)
     data = np.frombuffer(data, np.uint8)
@@ -141,7 +141,7 @@ def plain_words(column: pa.Array) -> Ragged:
         ((pairs == 0xE280) | (pairs == 0xE380), b"   "),
     ):
         data[leads[found, None] + np.arange(len(replacement))] = list(replacement)
-    return _hash_words(data, texts)
+    return _hash_words(data, texts, stem_bytes)
 
 
 def _between_spaces(column: pa.Array) -> Ragged:
@@ -150,8 +150,9 @@ def _between_spaces(column: pa.Array) -> Ragged:
     return Ragged.of_texts(pc.binary_join_element_wise(nothing, column, nothing, space))
 
 
-def _hash_words(data: np.ndarray, texts: Ragged) -> Ragged:
+def _hash_words(data: np.ndarray, texts: Ragged, stem_bytes: int | None = None) -> Ragged:
     inside = data != SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2].copy(), edges[1::2]
-    return Ragged(hash_slices(data, starts, ends - starts), np.searchsorted(starts, texts.offsets))
+    hashes = hash_slices(data, starts, np.clip(ends - starts, None, stem_bytes))
+    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
