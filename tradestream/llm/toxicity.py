@@ -1,6 +1,6 @@
 """Grading the toxicity of texts by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text has one score, the weighted sum of its sparse word features. The chance that its grade is
+A text has one score, the weighted sum of its words and word stems. The chance that its grade is
 above the k-th is the logistic function of that score less the k-th of a rising row of thresholds.
 So all grades share the weights, and the chances can never contradict each other.
 """
@@ -16,34 +16,38 @@ from pyspark.sql import functions as F
 from tradestream.llm.frames import labelled_sample, save_step, with_text_columns
 from tradestream.llm.texts import Ragged, distinct_in_rows, plain_words
 
+_STEM_BYTES = 5
+_TYPICAL_WORDS = 300
+_IS_STEM = np.uint64(1)
+
 
 @dataclass(frozen=True)
 class SeverityTraining:
     """A model is fitted on at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
-    Its features are the at most ``max_words`` words whose documents are graded ``min_evidence``
-    standard errors above the mean. ``sparsity`` is the L1 penalty, in the log-loss of one document.
+    Its features are the at most ``max_terms`` terms whose documents are harmful more often, or
+    worse, by ``min_evidence`` standard errors. ``sparsity`` is the L1 penalty on summed log-loss.
     """
 
     max_rows: int = 40_000
-    max_words: int = 4096
+    max_terms: int = 4096
     min_evidence: float = 3.0
-    sparsity: float = 0.5
+    sparsity: float = 0.25
     steps: int = 600
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """``weights`` of word hashes, and a threshold between each two of the ascending ``grades``."""
+    """``weights`` of term hashes, and a threshold between each two of the ascending ``grades``."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """For each text, the chances that its grade is above each grade but the last."""
-        rows, columns, values = _features(plain_words(texts), self.words)
+        rows, columns, values = _features(texts, self.terms)
         scores = np.bincount(rows, values * self.weights[columns], len(texts))
         return _logistic(scores[:, None] - self.thresholds)
 
@@ -55,14 +59,14 @@ def fit_severity(
 
     Null ids and grades are ignored, and an id with several grades has the worst. With one grade in
     the sample the model always predicts it, and with none it predicts 0. Weights are never
-    negative, so padding cannot hide an insult.
+    negative, so no harmless word makes up for an insult.
     """
     sample = labelled_sample(docs, labels, grade, training.max_rows)
     sample, _ = save_step(sample, "graded")
-    words = _telling_words(sample, training)
+    terms = _telling_terms(sample, training)
 
     def featurise(texts: pa.Array):
-        rows, columns, values = _features(plain_words(texts), words)
+        rows, columns, values = _features(texts, terms)
         sizes = np.bincount(rows, minlength=len(texts))
         return (Ragged.of_sizes(each, sizes).to_lists() for each in (columns, values))
 
@@ -70,10 +74,10 @@ def fit_severity(
     table = table.drop("text").toArrow().sort_by("doc_id")
     grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return SeverityModel(words[:0], np.zeros(0), np.append(grades, 0)[:1], np.zeros(0))
+        return SeverityModel(terms[:0], np.zeros(0), np.append(grades, 0)[:1], np.zeros(0))
     columns, values = Ragged.of_lists(table["columns"]), Ragged.of_lists(table["values"]).values
-    weights, thresholds = _fit_cumulative_link(columns, values, len(words), levels, training)
-    return SeverityModel(words[weights > 0], weights[weights > 0], grades, thresholds)
+    weights, thresholds = _fit_cumulative_link(columns, values, len(terms), levels, training)
+    return SeverityModel(terms[weights > 0], weights[weights > 0], grades, thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -95,34 +99,49 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _features(texts: Ragged, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of a sparse matrix of damped counts of ``words``."""
-    columns = pc.index_in(texts.values, pa.array(words)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(columns >= 0)
-    rows = np.searchsorted(texts.offsets, found, "right") - 1
-    cells, counts = np.unique(rows << 32 | columns[found], return_counts=True)
-    return cells >> 32, cells.astype(np.int32), (1 + np.log(counts)).astype(np.float32)
+def _terms(texts: pa.Array) -> Ragged:
+    """A hash of each word and one of its stem, told apart by the lowest bit."""
+    words, stems = plain_words(texts), plain_words(texts, _STEM_BYTES)
+    pairs = np.stack([words.values & ~_IS_STEM, stems.values | _IS_STEM], axis=1)
+    return Ragged(pairs.ravel(), 2 * words.offsets)
 
 
-def _telling_words(sample: DataFrame, training: SeverityTraining) -> np.ndarray:
-    def words_of(texts: pa.Array):
-        words = distinct_in_rows(plain_words(texts))
-        return [Ragged(words.values.view(np.int64), words.offsets).to_lists()]
+def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and values of a sparse matrix of damped counts of ``terms``.
 
-    mean, variance = sample.agg(F.avg("label"), F.var_pop("label")).first()
-    if not variance:
-        return np.zeros(0, np.uint64)
-    evidence = (F.avg("label") - mean) * F.sqrt(F.count("*") / variance)
+    Harmless words share stems with harmful ones, so a stem says less the longer the text is.
+    """
+    present = _terms(texts)
+    columns = pc.index_in(present.values, pa.array(terms)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(columns >= 0)
+    rows = np.searchsorted(present.offsets, found, "right") - 1
+    cells, counts = np.unique(rows << 32 | columns[found], return_counts=True)
+    rows, columns = cells >> 32, cells.astype(np.int32)
+    dilution = (terms[columns] & _IS_STEM) * present.sizes[rows] / (2 * _TYPICAL_WORDS)
+    return rows, columns, ((1 + np.log(counts)) / np.sqrt(1 + dilution)).astype(np.float32)
+
+
+def _telling_terms(sample: DataFrame, training: SeverityTraining) -> np.ndarray:
+    def distinct_terms(texts: pa.Array):
+        terms = distinct_in_rows(_terms(texts))
+        return [Ragged(terms.values.view(np.int64), terms.offsets).to_lists()]
+
+    measures = F.col("label"), F.signum("label")
+    overall = sample.agg(*(F.struct(F.avg(each), F.var_pop(each)) for each in measures)).first()
+    evidence = [
+        (F.avg(measure) - mean) * F.sqrt(F.count("*") / variance) if variance else F.lit(0.0)
+        for measure, (mean, variance) in zip(measures, overall)
+    ]
     chosen = (
-        with_text_columns(sample, words_of, "words array<long>")
-        .select("label", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(evidence.alias("evidence"))
+        with_text_columns(sample, distinct_terms, "terms array<long>")
+        .select("label", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.greatest(*evidence).alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(training.max_words)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(training.max_terms)
     )
-    return np.array([row.word for row in chosen.collect()], np.int64).view(np.uint64)
+    return np.array([row.term for row in chosen.collect()], np.int64).view(np.uint64)
 
 
 def _fit_cumulative_link(
