@@ -115,15 +115,14 @@ def test_quantiles_give_the_exact_median(spark, band_width):
     assert tuples(medians) == list(times.agg(["count", "median"]).itertuples(name=None))
 
 
-@pytest.mark.parametrize("walk_limit", [1000, 60])
-def test_spaced_out_by_walking_and_by_joins(spark, walk_limit):
+def test_spaced_out_matches_a_walk(spark):
     instants = sorted({(key, at) for _, key, at, _ in events(250, 7)})
     expected = []
     for key, at in instants:
         if not expected or (key, at - 25) >= expected[-1]:
             expected.append((key, at))
     rows = spark.createDataFrame(instants, "key string, at long")
-    assert tuples(spaced_out(rows, ["key"], "at", 25, walk_limit)) == expected
+    assert tuples(spaced_out(rows, ["key"], "at", 25)) == expected
 
 
 def clipped(values):
@@ -137,13 +136,12 @@ def clipped(values):
         kept, passes = left, passes + 1
 
 
-@pytest.mark.parametrize("gather_limit", [1000, 5])
-def test_sigma_clip_in_a_task_and_by_passes(spark, gather_limit):
+def test_sigma_clip_matches_a_loop(spark):
     noise = np.random.default_rng(8).normal(size=200).tolist()
     groups = {"flat": [2.0] * 9, "one": [1.0], "wild": [*noise, 40.0, -1e3, 1e9]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     table = spark.createDataFrame(rows, "key string, value double")
-    result = sigma_clip(table, "key", "value", gather_limit=gather_limit)
+    result = sigma_clip(table, "key", "value")
     assert tuples(result) == [pytest.approx((k, *clipped(v))) for k, v in groups.items()]
 
 

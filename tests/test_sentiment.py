@@ -13,7 +13,7 @@ from tests.builders import table
 from tests.compare import assert_same, to_pandas, tuples
 from tradestream import schemas
 from tradestream.analytics.sentiment import Lexicon, ModelScorer
-from tradestream.functions.tone import CORE_RULES, FULL_RULES, PLAIN_SUM
+from tradestream.functions.tone import CORE_RULES, FULL_RULES
 from tradestream.plans import sentiment
 from tradestream.sources.lexicon import read_lexicon
 from tradestream.sources.tables import read_table
@@ -88,12 +88,14 @@ def test_word_lists_may_have_extra_fields_repeats_and_junk(spark, tmp_path):
     assert tuples(lexicon) == [(":(", "valence", -2.0), ("fine", "valence", 1.5)]
 
 
-@pytest.mark.parametrize("rules", [PLAIN_SUM, FULL_RULES], ids=["plain", "full"])
-def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, awkward_dir, rules):
+def test_a_large_lexicon_scores_alike_and_one_beyond_its_bound_is_refused(spark, awkward_dir):
     terms = read_table(spark, awkward_dir, "sentiment_lexicon")
+    unused = spark.range(25_000).selectExpr("'unused' || id")
+    large = terms.union(unused.selectExpr("*", "'valence'", "1D"))
     news = read_table(spark, awkward_dir, "news_articles")
-    joined = Lexicon(terms, rules, inline_limit=3)
-    assert_same(joined.score(news), Lexicon(terms, rules).score(news))
+    assert_same(Lexicon(large).score(news), Lexicon(terms).score(news))
+    with pytest.raises(ValueError, match="max_terms"):
+        Lexicon(terms, max_terms=len(LEXICON) - 1)
 
 
 def test_the_end_of_a_long_text_counts(spark):

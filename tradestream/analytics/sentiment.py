@@ -1,6 +1,6 @@
 """Scoring the tone of news, by lexicon or by a model of the caller's, and reports on the scores."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,8 @@ from tradestream.operators.trailing import Trailing, trailing
 LABELS = ("negative", "neutral", "positive")
 # Scores strictly within this distance of zero agree with a neutral label.
 NEUTRAL_BAND = 0.3
-# The most terms that are compiled into the query plan, about 1 MB.
-INLINE_TERMS = 20_000
+# The most terms that are compiled into the query plan, about 5 MB.
+MAX_TERMS = 100_000
 
 # Takes a batch of texts and returns one number for each.
 Scorer = Callable[[pd.Series], ArrayLike]
@@ -28,45 +28,25 @@ Scorer = Callable[[pd.Series], ArrayLike]
 class Lexicon:
     """A table of ``term``, ``kind`` and ``valence``, and the rules to apply it by.
 
-    Up to ``inline_limit`` terms, scoring is one expression: it needs no shuffle and works on
-    streams. A larger lexicon is joined to the words instead, which takes a batch.
+    The terms are compiled into one expression, which needs no shuffle and serves batches and
+    streams alike. As that goes to every task, a table of over ``max_terms`` terms is refused.
     """
 
-    def __init__(
-        self, terms: DataFrame, rules: tone.Rules = tone.PLAIN_SUM, inline_limit: int = INLINE_TERMS
-    ):
-        self._terms = terms
+    def __init__(self, terms: DataFrame, rules: tone.Rules = tone.PLAIN_SUM, max_terms: int = MAX_TERMS):
+        rows = terms.take(max_terms + 1)
+        if len(rows) > max_terms:
+            raise ValueError(f"the lexicon has more than max_terms={max_terms} terms")
         self._rules = rules
-        rows = terms.take(inline_limit + 1)
-        self._find = None
-        if len(rows) <= inline_limit:
-            self._find = tone.entry_finder({r.term: tone.Entry(r.kind, r.valence) for r in rows})
+        self._find = tone.entry_finder({r.term: tone.Entry(r.kind, r.valence) for r in rows})
 
-    def score(self, news: DataFrame, key: Sequence[str] = ("news_id",)) -> DataFrame:
-        """Add the ``sentiment_score`` of ``headline`` and ``summary``. ``key`` identifies a row."""
+    def score(self, news: DataFrame) -> DataFrame:
+        """Add the ``sentiment_score`` of ``headline`` and ``summary``."""
         tokens = F.col("_tokens")
         rows = news.withColumn("_tokens", self._rules.tokenize(article_text()))
-        if self._find:
-            rows = rows.withColumn("_entries", F.transform(lower_each(tokens), self._find))
-        else:
-            rows = self._join_entries(rows, list(key))
+        rows = rows.withColumn("_entries", F.transform(lower_each(tokens), self._find))
         total = self._rules.total(article_text(), tokens, F.col("_entries"))
         return rows.select(*news.columns, tone.compound(total).alias("sentiment_score"))
 
-    def _join_entries(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("this lexicon exceeds inline_limit, so it can only score batches")
-        places = F.posexplode_outer(lower_each(F.col("_tokens")))
-        terms = rows.select(*key, places.alias("place", "term"))
-        entry = F.struct("kind", "valence").alias("entry")
-        found = F.when(F.col("place").isNotNull(), F.struct("place", entry))
-        entries = (
-            terms.join(self._terms, "term", "left")
-            .groupBy(*key)
-            .agg(F.sort_array(F.collect_list(found))["entry"].alias("_entries"))
-        )
-        return rows.join(entries, key)
-
 
 class ModelScorer:
     """Scores news with the caller's code. ``load`` sets the scorer up, and runs once per task."""
@@ -74,7 +54,7 @@ class ModelScorer:
     def __init__(self, load: Callable[[], Scorer]):
         self._load = load
 
-    def score(self, news: DataFrame, key: Sequence[str] = ("news_id",)) -> DataFrame:
+    def score(self, news: DataFrame) -> DataFrame:
         """Add the ``sentiment_score`` of ``headline`` and ``summary``, as a `Lexicon` does."""
         load = self._load
 

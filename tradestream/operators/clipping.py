@@ -1,91 +1,52 @@
 """Sigma clipping: the mean and deviation of a group once its outliers are gone."""
 
 import math
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradestream.functions.numbers import EPSILON
 from tradestream.operators.combine import look_up
-from tradestream.schemas import DOUBLE, INT, LONG, record
 from tradestream.storage import materialize
 
-# The most values of one group that a task holds at once: 8 MB, or ten years of trading minutes.
-GATHER_LIMIT = 1_000_000
+_RESULT = ("size", "kept", "mean", "deviation", "passes")
 
-_RESULT = record(size=LONG, kept=LONG, mean=DOUBLE, deviation=DOUBLE, passes=INT)
 
-
-def sigma_clip(
-    rows: DataFrame, key: str, value: str, sigmas: float = 3.0, gather_limit: int = GATHER_LIMIT
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, key: str, column: str, sigmas: float = 3.0) -> DataFrame:
     """Repeatedly remove the values more than ``sigmas`` sample deviations from their group's mean.
 
     Returns each group's ``size``, the number ``kept``, their ``mean`` and ``deviation``, and the
-    ``passes`` that removed something. Groups of at most ``gather_limit`` values finish inside one
-    task; larger ones take one aggregation per pass.
+    ``passes`` that removed something. What is left of a group is always a range of values, so a
+    pass is one aggregation that narrows two bounds, and no task ever holds a group.
     """
-    values, total = materialize(rows.select(key, F.col(value).alias("_value")).dropna(), "values")
+    values, _ = materialize(rows.select(key, F.col(column).alias("_value")).dropna(), "values")
     reach = sigmas + EPSILON
-    large = values.groupBy(key).count().where(F.col("count") > gather_limit)
-    if total <= gather_limit or large.isEmpty():
-        return _clip_gathered(values, key, reach)
-    small = _clip_gathered(look_up(values, large, [key], "left_anti"), key, reach)
-    return small.unionByName(_clip_by_passes(values, large, key, reach))
-
-
-def _clip(values: np.ndarray, reach: float) -> tuple:
-    size, passes = len(values), 0
-    while True:
-        mean = values.mean()
-        deviation = values.std(ddof=1) if len(values) > 1 else math.nan
-        outliers = np.abs(values - mean) > reach * deviation
-        if not (deviation > EPSILON and outliers.any()):
-            return size, len(values), mean, deviation, passes
-        values, passes = values[~outliers], passes + 1
-
-
-def _clip_gathered(values: DataFrame, key: str, reach: float) -> DataFrame:
-    @F.pandas_udf(_RESULT)
-    def clip(groups: pd.Series) -> pd.DataFrame:
-        clipped = [_clip(np.sort(group), reach) for group in groups]
-        return pd.DataFrame(clipped, columns=_RESULT.names)
-
-    gathered = values.groupBy(key).agg(F.collect_list("_value").alias("_values"))
-    return gathered.select(key, clip("_values").alias("_clipped")).select(key, "_clipped.*")
-
-
-def _clip_by_passes(values: DataFrame, sizes: DataFrame, key: str, reach: float) -> DataFrame:
-    """What is left of a group is always a range of values, so a pass only narrows two bounds."""
     value, mean, deviation = F.col("_value"), F.col("mean"), F.col("deviation")
-    active = sizes.withColumnRenamed("count", "size").withColumns(
-        {"_floor": F.lit(-math.inf), "_ceiling": F.lit(math.inf), "passes": F.lit(0)}
-    )
+    everything = {"_floor": F.lit(-math.inf), "_ceiling": F.lit(math.inf), "passes": F.lit(0)}
+    left = values.withColumns({"size": F.lit(None).cast("long"), **everything})
     farthest = F.greatest(F.col("_greatest") - mean, mean - F.col("_least"))
     has_outliers = F.coalesce((deviation > EPSILON) & (farthest > reach * deviation), F.lit(False))
-    is_left = value.between(F.col("_floor"), F.col("_ceiling"))
-    result = None
-    while not active.isEmpty():
-        left = look_up(values, active, [key]).where(is_left)
-        statistics, _ = materialize(
-            left.groupBy(*active.columns).agg(
-                F.count("*").alias("kept"),
-                F.avg(value).alias("mean"),
-                F.stddev_samp(value).alias("deviation"),
-                F.min(value).alias("_least"),
-                F.max(value).alias("_greatest"),
-            ),
-            "clipping",
+    settled = []
+    while True:
+        statistics = left.groupBy(key, "size", *everything).agg(
+            F.count("*").alias("kept"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("deviation"),
+            F.min(value).alias("_least"),
+            F.max(value).alias("_greatest"),
         )
-        settled = statistics.where(~has_outliers).select(key, *_RESULT.names)
-        result = settled if result is None else result.unionByName(settled)
-        active = statistics.where(has_outliers).select(
+        unsettled = Observation()
+        statistics = statistics.observe(unsettled, F.count_if(has_outliers).alias("groups"))
+        statistics, _ = materialize(statistics.withColumn("size", F.nvl("size", "kept")), "clipping")
+        settled.append(statistics.where(~has_outliers).select(key, *_RESULT))
+        if not unsettled.get["groups"]:
+            return reduce(DataFrame.unionByName, settled)
+        bounds = statistics.where(has_outliers).select(
             key,
             "size",
             F.greatest("_floor", mean - reach * deviation).alias("_floor"),
             F.least("_ceiling", mean + reach * deviation).alias("_ceiling"),
             (F.col("passes") + 1).alias("passes"),
         )
-    return result
+        left = look_up(values, bounds, [key]).where(value.between(F.col("_floor"), F.col("_ceiling")))

@@ -2,57 +2,21 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestream.operators.running import LATEST, as_of
 from tradestream.storage import materialize
 
-# The most instants of one key that a task holds at once: 8 MB.
-WALK_LIMIT = 1_000_000
 
-
-def spaced_out(
-    instants: DataFrame, keys: Sequence[str], at: str, gap: int, walk_limit: int = WALK_LIMIT
-) -> DataFrame:
+def spaced_out(instants: DataFrame, keys: Sequence[str], at: str, gap: int) -> DataFrame:
     """Keep each key's first instant, then always the first at least ``gap`` after the last kept.
 
     ``instants`` has distinct, non-null ``keys`` and integers ``at``; the result has those columns.
-    Every choice depends on the one before. Keys with at most ``walk_limit`` instants are therefore
-    walked in one step, and larger ones are resolved by joins that spread over the cluster.
+    Every choice depends on the one before, so each instant is linked to its successor, and the
+    links are followed by pointer doubling: a pass doubles their stride and the instants kept.
     """
-    instants = instants.select(*keys, at)
-    sizes = instants.groupBy(*keys).count()
-    large = sizes.where(F.col("count") > walk_limit).select(*keys)
-    if large.isEmpty():
-        return _walk(instants, keys, at, gap)
-    large, _ = materialize(large, "large-keys")
-    walked = _walk(instants.join(large, list(keys), "left_anti"), keys, at, gap)
-    return walked.unionByName(_jump(instants.join(large, list(keys), "left_semi"), keys, at, gap))
-
-
-def _kept(times: np.ndarray, gap: int) -> list[int]:
-    times = np.sort(times)
-    kept, place = [], 0
-    while place < len(times):
-        kept.append(times[place])
-        place = np.searchsorted(times, times[place] + gap)
-    return kept
-
-
-def _walk(instants: DataFrame, keys: Sequence[str], at: str, gap: int) -> DataFrame:
-    @F.pandas_udf("array<bigint>")
-    def thin(series: pd.Series) -> pd.Series:
-        return series.map(lambda times: _kept(times, gap))
-
-    series = instants.groupBy(*keys).agg(F.collect_list(at).alias(at))
-    return series.select(*keys, F.explode(thin(at)).alias(at))
-
-
-def _jump(instants: DataFrame, keys: Sequence[str], at: str, gap: int) -> DataFrame:
-    """Pointer doubling: each pass doubles both the stride of the links and the instants kept."""
+    instants, _ = materialize(instants.select(*keys, at), "instants")
     # On a reversed clock, "the first at or after" is an ordinary as-of lookup.
     timeline = instants.select(*keys, (-F.col(at)).alias("_reversed"), F.col(at).alias("_next"))
     probes = instants.withColumn("_reversed", -(F.col(at) + gap))

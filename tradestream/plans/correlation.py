@@ -12,7 +12,7 @@ from tradestream.analytics.sentiment import Lexicon
 from tradestream.models import news_models
 from tradestream.sinks.stores import Stores
 from tradestream.sources.streams import Source
-from tradestream.sources.tables import read_table, read_texts, table_source
+from tradestream.sources.tables import read_table, table_source
 from tradestream.storage import materialize, new_folder, work_folder
 from tradestream.streaming import replay
 from tradestream.streaming.correlate import news_alert_job, news_reaction_job, sentiment_move_job
@@ -30,7 +30,7 @@ def _archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def _trades_and_scored_articles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
     # Scoring the copies too is cheaper than shuffling their texts.
-    scored = lexicon.score(read_texts(spark, data_dir, "news_articles"))
+    scored = lexicon.score(read_table(spark, data_dir, "news_articles"))
     return read_table(spark, data_dir, "trades"), distinct_articles(scored, "sentiment_score")
 
 

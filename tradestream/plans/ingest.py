@@ -10,7 +10,7 @@ from tradestream.analytics import feeds, topics
 from tradestream.analytics.topics import NEWS_TOPIC, TRADE_TOPIC, TopicKind
 from tradestream.sinks.stores import Stores
 from tradestream.sinks.tables import AppendTable, replace_snapshot
-from tradestream.sources.tables import read_texts, table_source
+from tradestream.sources.tables import read_table, table_source
 from tradestream.storage import work_folder
 from tradestream.streaming.ingest import news_ingest_job, trade_ingest_job
 from tradestream.streaming.monitoring import throughput_job
@@ -54,22 +54,22 @@ def news_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def trade_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the provider's frames bring every 30 seconds, and how much is unusable."""
-    return feeds.trade_rates(feeds.unpack_frames(read_texts(spark, data_dir, "trade_frames")))
+    return feeds.trade_rates(feeds.unpack_frames(read_table(spark, data_dir, "trade_frames")))
 
 
 def news_poll_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, failures and new headlines of every polling round."""
-    return feeds.poll_counts(read_texts(spark, data_dir, "news_polls"))
+    return feeds.poll_counts(read_table(spark, data_dir, "news_polls"))
 
 
 def trades_decoded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the trade topic as a table of typed rows with an event time."""
-    return _land(read_texts(spark, data_dir, "trade_messages"), TRADE_TOPIC, out_dir)
+    return _land(read_table(spark, data_dir, "trade_messages"), TRADE_TOPIC, out_dir)
 
 
 def news_decoded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the news topic as a table of typed rows with a publish time."""
-    return _land(read_texts(spark, data_dir, "news_messages"), NEWS_TOPIC, out_dir)
+    return _land(read_table(spark, data_dir, "news_messages"), NEWS_TOPIC, out_dir)
 
 
 def _land(messages: DataFrame, kind: TopicKind, out_dir: str | None) -> DataFrame:
@@ -81,8 +81,8 @@ def _land(messages: DataFrame, kind: TopicKind, out_dir: str | None) -> DataFram
 def message_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the messages of both topics that break their schema, each with a reason."""
     out_dir = out_dir or work_folder(spark, "rejects")
-    trades = topics.validate(read_texts(spark, data_dir, "trade_messages"), TRADE_TOPIC)
-    news = topics.validate(read_texts(spark, data_dir, "news_messages"), NEWS_TOPIC)
+    trades = topics.validate(read_table(spark, data_dir, "trade_messages"), TRADE_TOPIC)
+    news = topics.validate(read_table(spark, data_dir, "news_messages"), NEWS_TOPIC)
     failed = F.col("reason").isNotNull()
     tallies = [
         F.count_if((F.col("topic") == kind.name) & test).alias(f"{kind.name}_{outcome}")
@@ -98,8 +98,8 @@ def message_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each topic really carries, against its declared schema."""
-    trades = topics.field_types(read_texts(spark, data_dir, "trade_messages"), TRADE_TOPIC)
-    news = topics.field_types(read_texts(spark, data_dir, "news_messages"), NEWS_TOPIC)
+    trades = topics.field_types(read_table(spark, data_dir, "trade_messages"), TRADE_TOPIC)
+    news = topics.field_types(read_table(spark, data_dir, "news_messages"), NEWS_TOPIC)
     return trades.unionByName(news)
 
 
@@ -110,7 +110,7 @@ def trade_archive_replay(
     stores = Stores(out_dir or work_folder(spark, "replay"))
     files = AppendTable(f"{stores.root}/topics/archived_trades", schemas.MESSAGES, "json")
     set_aside = AppendTable(f"{stores.root}/quarantine/keyless_trades", schemas.TRADES)
-    export_trades(read_texts(spark, data_dir, "trades"), files, set_aside)
+    export_trades(read_table(spark, data_dir, "trades"), files, set_aside)
     trade_landing_job(spark, files, stores.landed_trades, stores.checkpoint("replay")).drain()
     return stores.landed_trades.read(spark).select(
         F.col("message_id").alias("trade_id"), "msg_key", *schemas.TRADE.names

@@ -14,7 +14,7 @@ from tradestream.functions.tone import CORE_RULES, FULL_RULES, PLAIN_SUM, Rules
 from tradestream.models import news_models
 from tradestream.sinks.stores import Stores
 from tradestream.sinks.tables import replace_snapshot
-from tradestream.sources.tables import read_table, read_texts, table_source
+from tradestream.sources.tables import read_table, table_source
 from tradestream.storage import new_folder, work_folder
 from tradestream.streaming.news import sentiment_job
 
@@ -26,7 +26,7 @@ def _lexicon(spark: SparkSession, data_dir: str, rules: Rules = PLAIN_SUM) -> Le
 
 
 def _scored_archive(spark: SparkSession, data_dir: str, rules: Rules = PLAIN_SUM) -> DataFrame:
-    return _lexicon(spark, data_dir, rules).score(read_texts(spark, data_dir, "news_articles"))
+    return _lexicon(spark, data_dir, rules).score(read_table(spark, data_dir, "news_articles"))
 
 
 def stream_news_sentiment(
@@ -56,7 +56,7 @@ def sentiment_backfill(
     """
     out_dir = out_dir or work_folder(spark, "sentiment-backfill")
     scorer = scorer or _lexicon(spark, data_dir)
-    scored = scorer.score(read_texts(spark, data_dir, "news_articles"))
+    scored = scorer.score(read_table(spark, data_dir, "news_articles"))
     scores = scored.select("news_id", *schemas.SCORED_NEWS.names)
     return replace_snapshot(scores, f"{out_dir}/tables/archived_sentiment")
 
@@ -77,7 +77,7 @@ def sentiment_custom_scorer(
     load_scorer: Callable[[], Scorer] = lambda: sentiment.punctuation_balance,
 ) -> DataFrame:
     """Scores by any text model that the caller plugs in."""
-    scored = ModelScorer(load_scorer).score(read_texts(spark, data_dir, "news_articles"))
+    scored = ModelScorer(load_scorer).score(read_table(spark, data_dir, "news_articles"))
     return scored.select("news_id", article_text().alias("scored_text"), "sentiment_score")
 
 
@@ -104,7 +104,7 @@ def learned_finance_lexicon(
     """Learn word weights from labelled news, to find the jargon that the lexicon lacks."""
     out_dir = out_dir or work_folder(spark, "learned-lexicon")
     weights = sentiment.learn_lexicon(
-        read_texts(spark, data_dir, "news_articles"),
+        read_table(spark, data_dir, "news_articles"),
         read_table(spark, data_dir, "news_labels"),
         read_table(spark, data_dir, "sentiment_lexicon"),
     )
@@ -117,7 +117,7 @@ def finance_sentiment_model(
     """Train a classifier on labelled news, save it, and apply it to the whole archive."""
     out_dir = out_dir or work_folder(spark, "tone-model")
     labelled = news_models.with_labels(
-        read_texts(spark, data_dir, "news_articles"), read_table(spark, data_dir, "news_labels")
+        read_table(spark, data_dir, "news_articles"), read_table(spark, data_dir, "news_labels")
     )
     model_path = new_folder(f"{out_dir}/models", "tone")
     model = news_models.fit_tone(labelled, model_path)

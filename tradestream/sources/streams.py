@@ -13,11 +13,6 @@ from tradestream.storage import SharedPath
 # Where a stream without a checkpoint begins: at either end, or after the row with this id.
 Starting = Literal["earliest", "latest"] | int
 
-# An input is dealt out if it has over this many bytes in all, but under that many for each core.
-_SPREAD_FROM = 400_000
-_SPREAD_BELOW = 16_000_000
-_LEAST_TASK_BYTES = 50_000
-
 
 class Source(Protocol):
     """Anything that a job can follow."""
@@ -58,20 +53,7 @@ class FileSource:
         rows = reader.load(self._pattern(spark), recursiveFileLookup=self.plain_folders)
         rows = rows.select(*self.schema.names)
         after = self._last_skipped_id(spark, starting, notes)
-        return self.spread(rows if after is None else rows.where(self._id > after))
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal this source's rows out to all cores, if its files are too few and small to do so.
-
-        A task reads whole row groups, so a compact file would be parsed or scored by one core.
-        Large inputs split well by themselves, and are never shuffled.
-        """
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        files, size = SharedPath(spark, self.path).extent()
-        if files < cores and _SPREAD_FROM < size < cores * _SPREAD_BELOW:
-            return rows.repartition(min(cores, size // _LEAST_TASK_BYTES), self._id)
-        return rows
+        return rows if after is None else rows.where(self._id > after)
 
     @property
     def _id(self) -> Column:

@@ -28,9 +28,3 @@ def table_source(data_dir: str, name: str) -> FileSource:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
     return table_source(data_dir, name).read(spark)
-
-
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for work that parses or scores every row, and so should use all cores."""
-    source = table_source(data_dir, name)
-    return source.spread(source.read(spark))

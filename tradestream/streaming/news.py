@@ -22,14 +22,10 @@ def sentiment_job(
     starting: Starting = "earliest",
 ) -> Job:
     """Append every message with its score, also repeated, late and unreadable ones."""
-
-    def append(rows: DataFrame, batch: str) -> int:
-        return scores.write(scorer.score(rows, schemas.POSITION.names), batch)
-
     messages = follow_news(spark, news, starting, checkpoint).select(
         *schemas.POSITION.names, "ticker", "headline", "summary", "published_at"
     )
-    return Job(Flow("sentiment", messages, append, checkpoint))
+    return Job(Flow("sentiment", scorer.score(messages), scores.write, checkpoint))
 
 
 def news_dedup_job(
