@@ -10,7 +10,7 @@ from tests.awkward_data import FRIDAY
 from tests.builders import micros, table, trade
 from tests.compare import assert_same, tuples
 from tradestream import schemas
-from tradestream.analytics import topics
+from tradestream.analytics import feeds, topics
 from tradestream.analytics.bars import ohlc
 from tradestream.analytics.news import deduplicate
 from tradestream.analytics.trades import in_market_hours
@@ -32,6 +32,9 @@ DECODED = {
     '{"ticker": "A", "price": 2.5': NOTHING,
     '{"ticker": "A"} trailing': NOTHING,
     '{"ticker": "A"}, {"ticker": "B"}': NOTHING,
+    '{"ticker": "A"},{"ticker": "B"}]': NOTHING,
+    '{"ticker": "A"},null]x': NOTHING,
+    '{"ticker": "A"},null],[1': NOTHING,
     '[{"ticker": "A"}]': NOTHING,
     "{'ticker': 'A'}": NOTHING,
     "": NOTHING,
@@ -57,6 +60,40 @@ def test_a_bad_field_spoils_no_other_and_bad_text_spoils_all(spark):
         assert tuple(fields) == pytest.approx(DECODED[text], nan_ok=True), text
 
 
+def test_field_types_count_every_readable_message(spark):
+    texts = (
+        '{"ticker": "A", "price": 1, "x": {"k": 1, "k": 2}, "volume": "{\\"", "received_at": []}',
+        '{"ticker": null, "price": 1, "price": 1e2, "x": true, "volume": "7", "received_at": NaN}',
+        '{"ticker": "A"},{}]',
+    )
+    messages = table(spark, schemas.MESSAGES, [{"msg_value": text} for text in texts])
+    counts = topics.field_types(messages, topics.TRADE_TOPIC)
+    assert tuples(counts, "field_name", "json_type", "messages") == [
+        ("price", "integer", 1),
+        ("price", "number", 1),
+        ("received_at", "array", 1),
+        ("received_at", "number", 1),
+        ("ticker", "null", 1),
+        ("ticker", "string", 1),
+        ("trade_timestamp", "missing", 2),
+        ("volume", "string", 2),
+        ("x", "boolean", 1),
+        ("x", "object", 1),
+    ]
+    reasons = tuples(topics.validate(messages, topics.TRADE_TOPIC), "reason")
+    assert reasons == [("no_ticker",), ("no_time",), ("unreadable",)]
+
+
+def test_a_string_that_spells_an_object_is_no_trade_and_no_article(spark):
+    elements = r'["{\"s\":\"X\",\"t\":1,\"url\":\"x\"}", {"s": "A", "t": 2, "url": "a"}, 7]'
+    frame = {"frame_text": f'{{"type": "trade", "data": {elements}}}'}
+    trades = feeds.unpack_frames(table(spark, schemas.FRAMES, [frame]))
+    assert tuples(trades, "element_index", "ticker") == [(0, None), (1, "A"), (2, None)]
+    poll = {"http_status": 200, "body_text": elements}
+    articles = feeds.unpack_polls(table(spark, schemas.POLLS, [poll]))
+    assert tuples(articles, "element_index", "url") == [(0, None), (1, "a"), (2, None)]
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(TRADES, min_size=10, max_size=30))
 def test_any_trade_survives_encoding_and_decoding(spark, records):

@@ -12,6 +12,14 @@ from tradestream.functions.text import has_text
 _TEXTS = ArrayType(schemas.TEXT)
 
 
+def _frame_elements(text: Column) -> Column:
+    return F.from_json(text, schemas.record(data=_TEXTS))["data"]
+
+
+def _poll_elements(text: Column) -> Column:
+    return json.parse_whole(text, _TEXTS)
+
+
 def unpack_frames(frames: DataFrame) -> DataFrame:
     """One row per element of a trade frame, and one per unreadable frame.
 
@@ -21,8 +29,8 @@ def unpack_frames(frames: DataFrame) -> DataFrame:
     text, frame, trade = F.col("frame_text"), F.col("frame"), F.col("trade")
     # One element that is no object voids the whole typed array; such frames take a slower way.
     strict_text = json.blank_quoted_non_numbers(text, schemas.PROVIDER_TRADE)
-    texts = F.from_json(strict_text, schemas.record(data=_TEXTS))["data"]
-    data = F.coalesce(frame["data"], json.parse_each(texts, schemas.PROVIDER_TRADE))
+    one_by_one = json.parse_each(strict_text, _frame_elements, schemas.PROVIDER_TRADE)
+    data = F.coalesce(frame["data"], one_by_one)
     reason = (
         F.when(F.col("unreadable"), "unreadable")
         .when(trade["s"].isNull(), "no_ticker")
@@ -65,7 +73,7 @@ def unpack_polls(polls: DataFrame) -> DataFrame:
     # One element that is no object voids the whole typed array; such answers take a slower way.
     articles = F.coalesce(
         json.parse_whole(body, ArrayType(schemas.PROVIDER_ARTICLE)),
-        json.parse_each(json.parse_whole(body, _TEXTS), schemas.PROVIDER_ARTICLE),
+        json.parse_each(body, _poll_elements, schemas.PROVIDER_ARTICLE),
     )
     poll = [name for name in polls.columns if name != "body_text"]
     return (

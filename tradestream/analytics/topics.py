@@ -81,13 +81,11 @@ def validate(messages: DataFrame, kind: TopicKind) -> DataFrame:
 
 def field_types(messages: DataFrame, kind: TopicKind) -> DataFrame:
     """Count the readable messages by top-level field and JSON type, or 'missing' if declared."""
-    value = json.parse_untyped(F.col("msg_value"))
-    types = F.transform(F.map_values("value"), lambda variant: F.schema_of_variant(variant))
     # Nearly all messages share a few shapes, so count the shapes and unfold only those.
     shapes = (
-        messages.select("appended_at", value.alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(F.map_keys("value").alias("names"), types.alias("types"))
+        messages.select("appended_at", json.field_types(F.col("msg_value")).alias("shape"))
+        .where(F.col("shape").isNotNull())
+        .groupBy("shape.names", "shape.types")
         .agg(
             F.count("*").alias("messages"),
             F.min("appended_at").alias("first_seen"),

@@ -6,19 +6,22 @@ quoted spellings of NaN and anything after the first value.
 """
 
 import re
-from collections.abc import Iterator
+import secrets
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tradestream.functions.arrays import let
 from tradestream.functions.numbers import is_finite
 from tradestream.schemas import DOUBLE, TEXT
 
 _STRICT = {"allowSingleQuotes": "false"}
+# Drawn anew in each process, so that no text can hold it.
+_END = secrets.token_hex(8)
 
 
 def _double_fields(schema: DataType) -> Iterator[str]:
@@ -51,19 +54,38 @@ def blank_quoted_non_numbers(text: Column, schema: DataType) -> Column:
     return _rewrite_quoted_non_numbers(text, schema, '""')
 
 
+def _end_marker(schema: DataType) -> tuple[str, list[str | int]]:
+    """A JSON value of ``schema`` that holds `_END`, and the way to it."""
+    if isinstance(schema, ArrayType):
+        element, path = _end_marker(schema.elementType)
+        return f"[{element}]", [0, *path]
+    if schema == TEXT:
+        return f'"{_END}"', []
+    names = ["end"] if isinstance(schema, MapType) else [f.name for f in schema if f.dataType == TEXT]
+    return f'{{"{names[0]}":"{_END}"}}', names[:1]
+
+
+def _member(value: Column, step: str | int) -> Column:
+    return F.get(value, step) if isinstance(step, int) else value[step]
+
+
 def parse_whole(text: Column, schema: DataType) -> Column:
-    """Read ``text`` as exactly one JSON value of ``schema``; null if it is anything else."""
+    """Read ``text`` as exactly one JSON value of ``schema``; null if it is anything else.
+
+    The schema must have text somewhere in its outermost object.
+    """
     blanked = blank_quoted_non_numbers(text, schema)
+    marker, path = _end_marker(schema)
 
     def parse(source: Column) -> Column:
-        # As the first of two array elements, the value has to end exactly where the text does.
-        wrapped = F.concat(F.lit("["), source, F.lit(",null]"))
+        # The marker is the second and last element only if one value ends where the text does.
+        wrapped = F.concat(F.lit("["), source, F.lit(f",{marker}]"))
         return F.from_json(wrapped, ArrayType(schema), _STRICT)
 
     def checked(values: Column) -> Column:
         # Only the rare texts that gave a non-number are read again, to see if it was quoted.
         return (
-            F.when(F.size(values) != 2, None)
+            F.when(~reduce(_member, [1, *path], values).eqNullSafe(_END), None)
             .when(_holds_non_number(values[0], schema), parse(blanked)[0])
             .otherwise(values[0])
         )
@@ -79,25 +101,44 @@ def parse_once(text: Column, schema: DataType) -> Column:
     return F.explode_outer(F.array(parse_whole(text, schema)))
 
 
-def parse_each(elements: Column, schema: StructType) -> Column:
-    """Read an array of JSON texts one by one, so that a stray element spoils no other."""
-    return F.transform(elements, lambda element: F.from_json(element, schema, _STRICT))
+def _with_marked_strings(text: Column) -> Column:
+    """An ``s`` at the start of every string, which tells it from other values read as text."""
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+
+
+def parse_each(text: Column, elements: Callable[[Column], Column], schema: StructType) -> Column:
+    """Read the ``elements`` of a text one by one. One that is no object is null, and only that."""
+
+    def parse(element: Column, marked: Column) -> Column:
+        return F.when(marked.startswith("{"), F.from_json(element, schema, _STRICT))
+
+    marked_values = F.regexp_replace(_with_marked_strings(text), r'"s(\w+"\s*:)', '"$1')
+    return F.zip_with(elements(text), elements(marked_values), parse)
+
+
+def field_types(text: Column) -> Column:
+    """A generator of one row: the ``names`` and JSON ``types`` of an object's fields, or null.
+
+    A repeated name keeps all its entries.
+    """
 
+    def describe(fields: Column) -> Column:
+        names = F.transform(F.map_keys(fields), lambda name: F.substr(name, F.lit(2)))
+        types = F.transform(F.map_values(fields), _json_type)
+        return F.when(fields.isNotNull(), F.struct(names.alias("names"), types.alias("types")))
 
-def parse_untyped(text: Column) -> Column:
-    """`parse_once` to a map of variants, in which a repeated name keeps all its entries."""
-    return parse_once(text, MapType(TEXT, VariantType()))
+    fields = parse_whole(_with_marked_strings(text), MapType(TEXT, TEXT))
+    return F.explode_outer(F.transform(F.array(fields), describe))
 
 
-def json_type(variant_type: Column) -> Column:
-    """The JSON name for a type as ``schema_of_variant`` spells it."""
+def _json_type(marked: Column) -> Column:
     return (
-        F.when(variant_type == "STRING", "string")
-        .when(variant_type == "BIGINT", "integer")
-        .when(variant_type == "BOOLEAN", "boolean")
-        .when(variant_type.isNull() | (variant_type == "VOID"), "null")
-        .when(variant_type.startswith("ARRAY"), "array")
-        .when(variant_type.startswith("OBJECT"), "object")
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith("s"), "string")
+        .when(marked.startswith("["), "array")
+        .when(marked.startswith("{"), "object")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.rlike(r"^-?\d+$"), "integer")
         .otherwise("number")
     )
 
