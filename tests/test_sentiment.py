@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import LEXICON
-from tests.builders import table
+from tests.builders import article, table
 from tests.compare import assert_same, to_pandas, tuples
 from tradestream import schemas
 from tradestream.analytics.sentiment import Lexicon, ModelScorer
@@ -17,6 +17,7 @@ from tradestream.functions.tone import CORE_RULES, FULL_RULES
 from tradestream.plans import sentiment
 from tradestream.sources.lexicon import read_lexicon
 from tradestream.sources.tables import read_table
+from tradestream.streaming.news import sentiment_job
 
 STARTER_LIST = str(Path(__file__).parent.parent / "config" / "lexicon.tsv")
 
@@ -54,6 +55,36 @@ FULL_TOTALS = {
     "never so good": GOOD * 1.25,
     "without doubt good": GOOD,
     "without good": GOOD * -0.74,
+    "isnt good": GOOD * -0.74,
+    "wasnt good": GOOD * -0.74,
+    "fabulously good": GOOD + 0.293,
+    "sort-of bad": BAD + 0.293,
+    "results :-D": 2.3,
+    "results!=)": 2.0 + 0.292,
+    "a kind offer, good": GOOD,
+}
+SLANG = [
+    ("\\o/", "valence", 3.0),
+    (":)", "valence", 1.0),
+    ("on a roll", "valence", 1.5),
+    ("on a roll downhill", "valence", -2.0),
+    ("top-notch", "valence", 2.25),
+    ("bad bank", "valence", 0.0),
+    ("anything but", "negation", None),
+    ("a bit", "dampener", None),
+]
+SLANG_TOTALS = {
+    "results \\o/": 3.0,
+    "results :)": 1.0,
+    "results:)": 0,
+    "(on\u00a0a\troll)": 1.5,
+    "on a roll downhill": -2.0,
+    "on a, roll": 0,
+    "on a roller": 0,
+    "a TOP-NOTCH chip": 2.25 + 0.733,
+    "a bad bank": 0,
+    "bad and anything but good": BAD + GOOD * -0.74,
+    "a bit good": GOOD - 0.293,
 }
 
 
@@ -64,23 +95,45 @@ def scores(spark, scorer, headlines):
 
 
 @pytest.mark.parametrize(
-    "rules, totals", [(CORE_RULES, CORE_TOTALS), (FULL_RULES, FULL_TOTALS)], ids=["core", "full"]
+    "rules, extra, totals",
+    [
+        (CORE_RULES, [], CORE_TOTALS),
+        (FULL_RULES, [], FULL_TOTALS),
+        (FULL_RULES, SLANG, SLANG_TOTALS),
+    ],
+    ids=["core", "full", "slang"],
 )
-def test_each_rule(spark, rules, totals):
-    lexicon = Lexicon(spark.createDataFrame(LEXICON, schemas.LEXICON), rules)
+def test_each_rule(spark, rules, extra, totals):
+    lexicon = Lexicon(spark.createDataFrame(LEXICON + extra, schemas.LEXICON), rules)
     expected = {text: round(x / math.sqrt(x * x + 15), 4) for text, x in totals.items()}
     assert scores(spark, lexicon, totals) == expected
 
 
-def test_the_starter_list_tells_good_news_from_bad_and_neutral(spark):
+def test_the_starter_list_tells_good_news_from_bad_and_neutral(
+    spark, stores, checkpoint, send_news
+):
     good, bad, neutral = headlines = (
         "Chip maker beats forecasts and analysts love it",
         "Holders furious as retailer books terrible losses",
         "Firm publishes its quarterly filing",
     )
-    found = scores(spark, Lexicon(read_lexicon(spark, STARTER_LIST), FULL_RULES), headlines)
+    lexicon = Lexicon(read_lexicon(spark, STARTER_LIST), FULL_RULES)
+    found = scores(spark, lexicon, headlines)
     assert found[good] > 0.3 and found[bad] < -0.3 and found[neutral] == 0
 
+    send_news(*(article(0, headline) for headline in headlines))
+    sentiment_job(spark, stores.news_topic, stores.sentiment, checkpoint, scorer=lexicon).drain()
+    assert dict(tuples(stores.sentiment.read(spark), "headline", "sentiment_score")) == found
+
+
+def test_briefs_need_their_own_lexicon(spark, sample_dir):
+    briefs = read_table(spark, sample_dir, "news_briefs")
+    plain = to_pandas(Lexicon(read_table(spark, sample_dir, "sentiment_lexicon")).score(briefs))
+    scored = to_pandas(sentiment.brief_sentiment_scores(spark, sample_dir))
+    assert sorted(scored.news_id) == sorted(plain.news_id)
+    assert scored.sentiment_score.between(-1, 1).all()
+    assert (scored.sentiment_score == 0).sum() < (plain.sentiment_score == 0).sum()
+
 
 def test_word_lists_may_have_extra_fields_repeats_and_junk(spark, tmp_path):
     (tmp_path / "words.txt").write_text("Fine\t1\t0.4\t[1, 1]\nfine\t2\n\njunk\nodd\tx\n:(\t-2\n")

@@ -32,18 +32,20 @@ class Lexicon:
     streams alike. As that goes to every task, a table of over ``max_terms`` terms is refused.
     """
 
-    def __init__(self, terms: DataFrame, rules: tone.Rules = tone.PLAIN_SUM, max_terms: int = MAX_TERMS):
+    def __init__(
+        self, terms: DataFrame, rules: tone.Rules = tone.PLAIN_SUM, max_terms: int = MAX_TERMS
+    ):
         rows = terms.take(max_terms + 1)
         if len(rows) > max_terms:
             raise ValueError(f"the lexicon has more than max_terms={max_terms} terms")
-        self._rules = rules
-        self._find = tone.entry_finder({r.term: tone.Entry(r.kind, r.valence) for r in rows})
+        listed = {row.term: tone.Entry(row.kind, row.valence) for row in rows}
+        self._rules, self._entries = rules, {**rules.vocabulary, **listed}
 
     def score(self, news: DataFrame) -> DataFrame:
         """Add the ``sentiment_score`` of ``headline`` and ``summary``."""
-        tokens = F.col("_tokens")
-        rows = news.withColumn("_tokens", self._rules.tokenize(article_text()))
-        rows = rows.withColumn("_entries", F.transform(lower_each(tokens), self._find))
+        tokens, find = F.col("_tokens"), tone.entry_finder(self._entries)
+        rows = news.withColumn("_tokens", self._rules.tokenize(article_text(), self._entries))
+        rows = rows.withColumn("_entries", F.transform(lower_each(tokens), find))
         total = self._rules.total(article_text(), tokens, F.col("_entries"))
         return rows.select(*news.columns, tone.compound(total).alias("sentiment_score"))
 

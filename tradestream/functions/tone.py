@@ -7,8 +7,9 @@ for Sentiment Analysis of Social Media Text" (ICWSM 2014).
 import json
 import re
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -30,42 +31,65 @@ EXCLAMATION_BOOST, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_BOOST, MANY_QUESTIONS_BOOST = 0.18, 0.96
 
 # Vocabulary that the full rules know without a lexicon. A lexicon's own entries take precedence.
+# An emoticon is any eyes, perhaps a nose, and a mouth that sets its valence; some differ from that.
+EYES, NOSES = ":;=", ("", "-", "^")
+MOUTHS = {")": 2.0, "]": 2.0, "d": 2.3, "p": 1.0, "|": -0.4, "/": -1.4, "[": -1.9, "(": -1.9}
 EMOTICONS = {
-    ":)": 2.0,
+    **{eyes + nose + mouth: MOUTHS[mouth] for eyes, nose, mouth in product(EYES, NOSES, MOUTHS)},
     ":-)": 1.3,
-    ":d": 2.3,
     ";)": 0.9,
+    "(:": 2.0,
+    "^_^": 2.0,
     "<3": 1.9,
-    ":(": -1.9,
     ":-(": -1.5,
     ":'(": -2.2,
-    ":/": -1.4,
+    "):": -1.9,
+    ">:(": -2.7,
+    "</3": -3.0,
 }
 IDIOMS = {
+    "back handed": -2.0,
     "bad ass": 1.5,
+    "badass": 1.5,
     "beating heart": 3.1,
+    "blow smoke": -2.0,
+    "blowing smoke": -2.0,
+    "break a leg": 2.0,
     "broken heart": -2.9,
+    "bus stop": 0.0,
+    "cooking with gas": 2.0,
     "cut the mustard": 2.0,
     "hand to mouth": -2.0,
+    "in the black": 2.0,
+    "in the red": -2.0,
     "kiss of death": -1.5,
+    "on the ball": 2.0,
     "the bomb": 3.0,
     "to die for": 3.0,
+    "under the weather": -2.0,
+    "upper hand": 1.0,
     "yeah right": -2.0,
 }
 MODIFIERS = {
     "booster": (
-        "absolutely, amazingly, completely, considerably, decidedly, deeply, enormously, entirely, "
-        "especially, exceptionally, extremely, fully, greatly, highly, hugely, incredibly, "
-        "intensely, more, most, particularly, purely, quite, really, remarkably, so, "
-        "substantially, thoroughly, totally, tremendously, unbelievably, unusually, utterly, very"
+        "absolutely, amazingly, awfully, completely, considerable, considerably, decidedly, "
+        "deeply, effing, enormous, enormously, entirely, especially, exceptional, exceptionally, "
+        "extreme, extremely, fabulously, flipping, fricking, frigging, fully, greatly, hella, "
+        "highly, hugely, incredible, incredibly, intensely, major, majorly, more, most, "
+        "particularly, purely, quite, really, remarkably, so, substantially, thoroughly, total, "
+        "totally, tremendous, tremendously, uber, unbelievably, unusually, utter, utterly, very"
     ),
     "dampener": (
-        "almost, barely, hardly, just enough, kind of, kinda, less, little, marginally, "
-        "occasionally, partly, scarcely, slightly, somewhat, sort of, sorta"
+        "almost, barely, hardly, just enough, kind of, kind-of, kinda, kindof, less, little, "
+        "marginal, marginally, occasional, occasionally, partly, scarce, scarcely, slight, "
+        "slightly, somewhat, sort of, sort-of, sorta, sortof"
     ),
+    # Besides these, any word that ends in "n't".
     "negation": (
         "cannot, despite, neither, never, no, none, nope, nor, not, nothing, nowhere, rarely, "
-        "seldom, without"
+        "seldom, uh-uh, uhuh, without, aint, arent, cant, couldnt, darent, didnt, doesnt, dont, "
+        "hadnt, hasnt, havent, isnt, mightnt, mustnt, neednt, oughtnt, shant, shouldnt, wasnt, "
+        "werent, wont, wouldnt"
     ),
     # Negates the next word only.
     "near negation": "least",
@@ -85,11 +109,13 @@ class Entry(NamedTuple):
 class Rules(NamedTuple):
     """How to cut a text into tokens, and how to total ``(text, tokens, entries)``.
 
+    ``tokenize`` also gets all known terms: the lexicon's, and the rules' own ``vocabulary``.
     ``entries`` has an `Entry` or a null for each token.
     """
 
-    tokenize: Callable[[Column], Column]
+    tokenize: Callable[[Column, Collection[str]], Column]
     total: Callable[[Column, Column, Column], Column]
+    vocabulary: Mapping[str, Entry] = {}
 
 
 def entry_finder(entries: Mapping[str, Entry]) -> Callable[[Column], Column]:
@@ -124,7 +150,7 @@ def _valence_in_context(document: Column, place: Column, loud_modifiers: bool) -
     valence = entries[place]["valence"]
 
     def capitals_boost(at: Column) -> Column:
-        is_loud = document["has_lower_case"] & document["tokens"][at].rlike("^[A-Z' ]+$")
+        is_loud = document["has_lower_case"] & document["tokens"][at].rlike("^[A-Z][A-Z' -]*$")
         return F.when(is_loud, CAPITALS_BOOST).otherwise(0)
 
     boost, factor = capitals_boost(place), F.lit(1.0)
@@ -170,28 +196,45 @@ def _built_in_entries() -> dict[str, Entry]:
     }
 
 
-def _words_and_phrases(text: Column) -> Column:
-    """Words, with each emoticon and each known phrase as a single token."""
-    emoticons = "|".join(map(re.escape, EMOTICONS))
-    phrases = "|".join(term for term in _built_in_entries() if " " in term)
-    pattern = rf"(?i)(?<!\S)(?:{emoticons})(?=[\s.,!?]|$)|\b(?:{phrases})\b|[a-z]+(?:'[a-z]+)*"
-    evened = F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), r"\s+", " ")
+def _only_words(text: Column, _terms: Collection[str]) -> Column:
+    return words(text)
+
+
+def _words_and_phrases(text: Column, terms: Collection[str]) -> Column:
+    """Words, with each known phrase and emoticon as a single token: the leftmost, then the longest.
+
+    A phrase has words joined by spaces or hyphens. Any other term that is no word counts as an
+    emoticon, and must stand apart from words.
+    """
+    word = "[a-z]++(?:'[a-z]++)*+"
+    special = sorted((t for t in terms if t and not re.fullmatch(word, t)), key=len, reverse=True)
+    phrases, emoticons = [], []
+    for term in special:
+        is_phrase = re.fullmatch(f"{word}(?:[ -]{word})+", term)
+        (phrases if is_phrase else emoticons).append(re.escape(term))
+    pattern = (
+        rf"(?i)(?<![^ .!?])(?:{'|'.join(emoticons)})(?![^ .,!?])"
+        rf"|(?=[a-z]++[ '-])(?:{'|'.join(phrases)})(?!'?[a-z])|{word}"
+    )
+    evened = F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), r"[\s\h]+", " ")
     return F.regexp_extract_all(evened, F.lit(pattern), 0)
 
 
 def _full_total(text: Column, tokens: Column, entries: Column) -> Column:
-    built_in = entry_finder(_built_in_entries())
+    negation = F.struct(
+        F.lit("negation").alias("kind"), F.lit(None).cast("double").alias("valence")
+    )
 
     def completed(term: Column, entry: Column) -> Column:
-        return F.coalesce(entry, built_in(F.when(term.endswith("n't"), "not").otherwise(term)))
+        return F.coalesce(entry, F.when(term.endswith("n't"), negation))
 
     entries = F.zip_with(lower_each(tokens), entries, completed)
     return _total_in_context(text, tokens, entries, loud_modifiers=True)
 
 
 # The sum of the words' valences.
-PLAIN_SUM = Rules(words, lambda _text, _tokens, entries: array_sum(entries["valence"]))
+PLAIN_SUM = Rules(_only_words, lambda _text, _tokens, entries: array_sum(entries["valence"]))
 # Adds capitals, boosters and dampeners, negation, contrast by "but", and punctuation.
-CORE_RULES = Rules(words, _total_in_context)
+CORE_RULES = Rules(_only_words, _total_in_context)
 # Adds idioms, emoticons, contractions, special negation phrases and modifiers in capitals.
-FULL_RULES = Rules(_words_and_phrases, _full_total)
+FULL_RULES = Rules(_words_and_phrases, _full_total, _built_in_entries())

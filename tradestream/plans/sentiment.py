@@ -71,6 +71,13 @@ def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_archive(spark, data_dir, FULL_RULES).select("news_id", "sentiment_score")
 
 
+def brief_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Informal market comments, scored by the complete rules and a lexicon with slang."""
+    lexicon = Lexicon(read_table(spark, data_dir, "sentiment_full_lexicon"), FULL_RULES)
+    scored = lexicon.score(read_table(spark, data_dir, "news_briefs"))
+    return scored.select("news_id", *schemas.SCORED_NEWS.names)
+
+
 def sentiment_custom_scorer(
     spark: SparkSession,
     data_dir: str,

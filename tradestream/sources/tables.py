@@ -8,6 +8,7 @@ from tradestream.sources.streams import FileSource
 TABLES = {
     "trades": schemas.TRADES,
     "news_articles": schemas.ARTICLES,
+    "news_briefs": schemas.ARTICLES,
     "news_labels": schemas.LABELS,
     "trade_frames": schemas.FRAMES,
     "news_polls": schemas.POLLS,
@@ -17,6 +18,7 @@ TABLES = {
     "stored_alerts": schemas.STORED_ALERTS,
     "ticker_basket": schemas.BASKET,
     "sentiment_lexicon": schemas.LEXICON,
+    "sentiment_full_lexicon": schemas.LEXICON,
 }
 
 
