@@ -11,6 +11,7 @@ from tests.compare import to_pandas, tuples, view
 from tradestream.operators.centrality import shared_group_centrality
 from tradestream.operators.components import connected_components
 from tradestream.plans import news
+from tradestream.storage import materialize
 
 
 def links_of(record):
@@ -74,3 +75,19 @@ def test_centrality_with_a_huge_group_a_tail_and_an_island(spark):
     rows += [(149, "tail"), (150, "tail"), (200, "island"), (201, "island"), (300, "alone")]
     result = shared_group_centrality(spark.createDataFrame(rows, "member long, group string"))
     assert_is_page_rank(result, pd.DataFrame(rows))
+
+
+def test_groups_with_the_same_members_are_merged_before_iterating(spark, monkeypatch):
+    sets = [(1, 2)] * 300 + [(2, 3, 4)] * 200 + [(1, 4)]
+    rows = [(member, group) for group, members in enumerate(sets) for member in members]
+    sizes = []
+
+    def measured(rows, name):
+        stored, count = materialize(rows, name)
+        sizes.append(count)
+        return stored, count
+
+    monkeypatch.setattr("tradestream.operators.centrality.materialize", measured)
+    result = shared_group_centrality(spark.createDataFrame(rows, "member long, group long"))
+    assert_is_page_rank(result, pd.DataFrame(rows))
+    assert max(sizes) == 7

@@ -3,6 +3,7 @@
 The input is distinct ``(member, group)`` rows. Two members are linked with a weight equal to the
 number of groups they share. What a member receives from one group is the group's total less its
 own part, so a step of PageRank is linear in the memberships even if one group holds everyone.
+Groups with the same members are merged first, so a step costs no more than the distinct sets.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -18,14 +19,14 @@ def shared_group_centrality(
 
     The centrality is weighted PageRank and sums to 1. ``tolerance`` bounds each relative error.
     """
-    sizes = memberships.groupBy("group").agg((F.count("*") - 1).alias("others"))
-    shared = memberships.join(sizes.where("others > 0"), "group")
-    weights = shared.groupBy("member").agg(F.sum("others").alias("total_weight"))
+    shared, _ = materialize(_distinct_groups(memberships), "groups")
+    weight = F.sum(F.col("copies") * F.col("others")).alias("total_weight")
     members, count = materialize(
-        weights.withColumn("index", F.monotonically_increasing_id()), "members"
+        shared.groupBy("member").agg(weight).withColumn("index", F.monotonically_increasing_id()),
+        "members",
     )
     links, _ = materialize(
-        shared.join(members, "member").select("group", "index", "total_weight"), "links"
+        shared.join(members, "member").select("group", "copies", "index", "total_weight"), "links"
     )
     ranks = _page_rank(members.select("index"), max(count, 1), links, damping, tolerance)
     return (
@@ -35,6 +36,22 @@ def shared_group_centrality(
     )
 
 
+def _distinct_groups(memberships: DataFrame) -> DataFrame:
+    """The memberships of one group for each set of several members, with its ``copies``.
+
+    Sets are told apart by their size and a 128-bit digest, so none has to be listed.
+    """
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low")]
+    groups = (
+        memberships.groupBy("group")
+        .agg((F.count("*") - 1).alias("others"), *digest)
+        .where("others > 0")
+        .groupBy("others", "high", "low")
+        .agg(F.min("group").alias("group"), F.count("*").alias("copies"))
+    )
+    return memberships.join(groups, "group").select("member", "group", "others", "copies")
+
+
 def _page_rank(
     indexes: DataFrame, count: int, links: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
@@ -78,10 +95,10 @@ def _page_rank(
 
 def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Add each member's ``direction`` less the damped part of it that its neighbours pass on."""
-    part = F.col("direction") / F.col("total_weight")
+    part, same_group = F.col("direction") / F.col("total_weight"), Window.partitionBy("group")
     return (
         links.join(state, "index")
-        .withColumn("received", F.sum(part).over(Window.partitionBy("group")) - part)
+        .withColumn("received", F.col("copies") * (F.sum(part).over(same_group) - part))
         .groupBy(*state.columns, "total_weight")
         .agg((F.col("direction") - damping * F.sum("received")).alias("image"))
     )
