@@ -5,12 +5,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestream import schemas
 from tradestream.analytics.trades import priced_trades
 from tradestream.functions import clock
+from tradestream.functions.arrays import array_scan
 from tradestream.functions.clock import DAY, MINUTE, floor_to
 from tradestream.functions.numbers import EPSILON
 from tradestream.operators.clipping import sigma_clip
@@ -134,21 +135,21 @@ def ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
         F.min_by(square, "window_start").alias("first_square"),
         F.min("window_start").alias("opened"),
     )
-    history = Window.partitionBy("ticker").orderBy("day")
-    earlier_days = F.collect_list(F.struct("fade", "own")).over(
-        history.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inherited = F.aggregate(
-        earlier_days,
-        F.first("first_square").over(history),
-        lambda variance, day: day["fade"] * variance + day["own"],
-    )
-    starts = days.select(
-        "ticker",
-        "day",
-        inherited.alias("inherited"),
-        F.first("opened").over(history).alias("debut"),
-    )
+
+    def chained(earlier: Column, later: Column) -> Column:
+        own = later["fade"] * earlier["own"] + later["own"]
+        return later.withField("fade", later["fade"] * earlier["fade"]).withField("own", own)
+
+    def start_of(day: Column, place: Column) -> Column:
+        first, past = F.col("chain")[0], F.get("chain", place - 1)
+        seed = first["first_square"]
+        inherited = F.coalesce(past["fade"] * seed + past["own"], seed).alias("inherited")
+        return F.struct(day["day"].alias("day"), inherited, first["opened"].alias("debut"))
+
+    history = F.sort_array(F.collect_list(F.struct("day", "fade", "own", "first_square", "opened")))
+    chains = days.groupBy("ticker").agg(history.alias("chain"))
+    chains = chains.withColumn("chain", array_scan(F.col("chain"), chained))
+    starts = chains.select("ticker", F.inline(F.transform("chain", start_of)))
     before = F.sqrt(fade / decay * F.col("inherited") + F.col("own_before"))
     has_baseline = (F.col("window_start") > F.col("debut")) & (before > EPSILON)
     return look_up(solved, starts, ["ticker", "day"]).select(

@@ -14,3 +14,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def array_sum(values: Column) -> Column:
     """The sum of an array's non-null doubles, 0 if there are none."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0)))
+
+
+def array_scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Fold each prefix of an array with the associative ``combine(earlier, later)``.
+
+    The prefixes double in each pass. Appending to a result instead would take quadratic time.
+    """
+
+    def double(totals: Column, level: Column) -> Column:
+        def with_earlier(total: Column, index: Column) -> Column:
+            earlier = index - F.pow(2, level).cast("int")
+            return F.when(earlier < 0, total).otherwise(combine(totals[earlier], total))
+
+        return F.transform(totals, with_earlier)
+
+    def scan(values: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)
+        return F.aggregate(levels, values, double)
+
+    return let(values, scan)

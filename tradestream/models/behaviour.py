@@ -1,5 +1,6 @@
 """Grouping ticker-days that trade alike."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,8 @@ from tradestream.functions.clock import day_of
 from tradestream.functions.numbers import EPSILON
 from tradestream.storage import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("log_trades", "log_size", "avg_abs_move")
 
 
@@ -31,7 +34,11 @@ def ticker_days(bars: DataFrame, min_bars: int = 10) -> DataFrame:
 
 
 def cluster(
-    rows: DataFrame, features: Sequence[str] = FEATURES, clusters: int = 4, seed: int = 1
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    clusters: int = 4,
+    seed: int = 1,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Add a ``cluster_id``, by k-means on the standardised features."""
     rows, count = materialize(rows, "cluster-points")
@@ -44,7 +51,8 @@ def cluster(
     ]
     points = rows.withColumn("features", array_to_vector(F.array(*standardised)))
     # More seeding steps than the default, which can miss a centre when there are few points.
-    kmeans = KMeans(
-        k=clusters, predictionCol="cluster_id", seed=seed, initSteps=5, maxIter=100, tol=2e-3
-    )
-    return kmeans.fit(points).transform(points).drop("features")
+    kmeans = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=max_iterations, tol=2e-3)
+    model = kmeans.setPredictionCol("cluster_id").fit(points)
+    if model.summary.numIter >= max_iterations:
+        log.warning("the clusters were still moving after %d iterations", max_iterations)
+    return model.transform(points).drop("features")

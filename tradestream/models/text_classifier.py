@@ -1,5 +1,6 @@
 """A linear classifier on the words of an article."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tradestream.functions.text import article_text, lower_each, words
 
+log = logging.getLogger(__name__)
+
 # Hashing fixes the model's size, however large the vocabulary is.
 FEATURES = 1 << 15
 # Each iteration is a pass over the examples. They end early once the loss hardly falls.
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 
 
@@ -40,7 +43,13 @@ class TextClassifier:
 
     @classmethod
     def fit(
-        cls, news: DataFrame, target: Column, classes: int, penalty: float, path: str
+        cls,
+        news: DataFrame,
+        target: Column,
+        classes: int,
+        penalty: float,
+        path: str,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> "TextClassifier":
         """Train with an L2 ``penalty``, save in the new folder ``path`` and return what was saved.
 
@@ -54,9 +63,12 @@ class TextClassifier:
         # Every iteration goes over the partitions, so it pays to give them an even, fitting size.
         examples = examples.unionByName(prior, allowMissingColumns=True).hint("rebalance")
         learner = LogisticRegression(
-            regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+            regParam=penalty, standardization=False, maxIter=max_iterations, tol=TOLERANCE
         )
-        learner.fit(_with_features(examples, FEATURES)).save(path)
+        model = learner.fit(_with_features(examples, FEATURES))
+        if model.summary.totalIterations >= max_iterations:
+            log.warning("the classifier was still improving after %d iterations", max_iterations)
+        model.save(path)
         return cls.load(spark, path)
 
     @classmethod
