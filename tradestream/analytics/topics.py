@@ -94,7 +94,7 @@ def field_types(messages: DataFrame, kind: TopicKind) -> DataFrame:
     )
     declared = kind.schema.names
     from_end = F.array_position(F.reverse("names"), F.col("field_name")).cast("int")
-    json_type = F.when(from_end > 0, json.json_type(F.element_at("types", -from_end)))
+    json_type = F.when(from_end > 0, F.element_at("types", -from_end))
     return (
         shapes.withColumn("field_name", F.explode(F.array_union("names", F.lit(declared))))
         .groupBy(

@@ -61,8 +61,9 @@ def _end_marker(schema: DataType) -> tuple[str, list[str | int]]:
         return f"[{element}]", [0, *path]
     if schema == TEXT:
         return f'"{_END}"', []
-    names = ["end"] if isinstance(schema, MapType) else [f.name for f in schema if f.dataType == TEXT]
-    return f'{{"{names[0]}":"{_END}"}}', names[:1]
+    fields = schema.fields if isinstance(schema, StructType) else []
+    name = next((field.name for field in fields if field.dataType == TEXT), "end")
+    return f'{{"{name}":"{_END}"}}', [name]
 
 
 def _member(value: Column, step: str | int) -> Column:

@@ -27,6 +27,7 @@ def sigma_clip(rows: DataFrame, key: str, column: str, sigmas: float = 3.0) -> D
     left = values.withColumns({"size": F.lit(None).cast("long"), **everything})
     farthest = F.greatest(F.col("_greatest") - mean, mean - F.col("_least"))
     has_outliers = F.coalesce((deviation > EPSILON) & (farthest > reach * deviation), F.lit(False))
+    is_left = value.between(F.col("_floor"), F.col("_ceiling"))
     settled = []
     while True:
         statistics = left.groupBy(key, "size", *everything).agg(
@@ -37,8 +38,9 @@ def sigma_clip(rows: DataFrame, key: str, column: str, sigmas: float = 3.0) -> D
             F.max(value).alias("_greatest"),
         )
         unsettled = Observation()
+        statistics = statistics.withColumn("size", F.coalesce("size", "kept"))
         statistics = statistics.observe(unsettled, F.count_if(has_outliers).alias("groups"))
-        statistics, _ = materialize(statistics.withColumn("size", F.nvl("size", "kept")), "clipping")
+        statistics, _ = materialize(statistics, "clipping")
         settled.append(statistics.where(~has_outliers).select(key, *_RESULT))
         if not unsettled.get["groups"]:
             return reduce(DataFrame.unionByName, settled)
@@ -49,4 +51,4 @@ def sigma_clip(rows: DataFrame, key: str, column: str, sigmas: float = 3.0) -> D
             F.least("_ceiling", mean + reach * deviation).alias("_ceiling"),
             (F.col("passes") + 1).alias("passes"),
         )
-        left = look_up(values, bounds, [key]).where(value.between(F.col("_floor"), F.col("_ceiling")))
+        left = look_up(values, bounds, [key]).where(is_left)
