@@ -4,6 +4,7 @@ Times are given in seconds after `OPENING`.
 """
 
 import json
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,19 @@ def alert(alert_id: int, second: float) -> dict:
     }
 
 
+def messages_of(records: Iterable[dict], first_id: int = 1, appended: float = 0) -> list[dict]:
+    return [
+        {
+            "message_id": message_id,
+            "topic_partition": 0,
+            "msg_key": record.get("ticker"),
+            "msg_value": json.dumps(record),
+            "appended_at": micros(appended),
+        }
+        for message_id, record in enumerate(records, first_id)
+    ]
+
+
 class Publisher:
     """Appends each call's records to a topic as one file of messages with rising ids."""
 
@@ -69,16 +83,7 @@ class Publisher:
         self._spark, self._topic, self._sent = spark, topic, 0
 
     def __call__(self, *records: dict, appended: float = 0) -> None:
-        messages = [
-            {
-                "message_id": message_id,
-                "topic_partition": 0,
-                "msg_key": record.get("ticker"),
-                "msg_value": json.dumps(record),
-                "appended_at": micros(appended),
-            }
-            for message_id, record in enumerate(records, self._sent + 1)
-        ]
+        messages = messages_of(records, self._sent + 1, appended)
         rows = table(self._spark, schemas.MESSAGES, messages).coalesce(1)
         self._sent += self._topic.write(rows, f"after-{self._sent}")
 

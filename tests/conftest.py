@@ -5,6 +5,7 @@ import pytest
 from tests import awkward_data
 from tests.builders import Publisher
 from tradestream.session import build_session
+from tradestream.sinks.alert_table import AlertDatabase
 from tradestream.sinks.database import embedded_database
 from tradestream.sinks.stores import Stores
 
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -76,3 +79,10 @@ def checkpoint(stores):
 def database(spark):
     with embedded_database(spark) as embedded:
         yield embedded
+
+
+@pytest.fixture(params=["files", "database"])
+def alert_table(request, stores):
+    if request.param == "files":
+        return stores.alerts
+    return AlertDatabase(request.getfixturevalue("database"), "alerts")

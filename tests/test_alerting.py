@@ -1,6 +1,7 @@
 """The anomaly check, the watcher and deliveries by cursor."""
 
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.compare import tuples
 from tradestream import schemas
 from tradestream.analytics.anomalies import score_latest
 from tradestream.analytics.bars import with_move
+from tradestream.sinks.tables import AppendTable
 from tradestream.streaming import alerting
 from tradestream.streaming.jobs import periodically
 
@@ -35,7 +37,7 @@ def bars(spark):
 def test_a_check_appends_its_alerts_once_under_greater_ids(spark, stores, bars):
     stores.alerts.restore(alerts(spark, alert(500, 0)))
     for _ in range(2):
-        alerting.check_anomalies(bars, stores.alerts)
+        alerting.check_anomalies(bars, stores.alerts, stores.alerted_checks)
     (old, *_), (new, *stored) = tuples(stores.alerts.read(spark))
     headline = "Statistical anomaly: 3.00% move (z-score 3.00)"
     assert new > old == 500
@@ -46,12 +48,77 @@ def test_a_bar_that_stays_the_latest_raises_one_alert_if_bars_are_noted(spark, s
     calm = [bar(60 * minute, 100.0 + minute % 2) for minute in range(20)]
     stale = table(spark, schemas.STORED_BARS, [*calm, bar(1200, 150.0)])
     for second in (1200, 1200, 1260, 1320):
-        alerting.check_anomalies(stale, stores.bar_alerts, millis(second))
-        alerting.check_anomalies(stale, stores.alerts, millis(second), alerted=stores.alerted_bars)
+        alerting.check_anomalies(stale, stores.bar_alerts, stores.alerted_checks, millis(second))
+        alerting.check_anomalies(stale, stores.alerts, stores.alerted_bars, millis(second))
     assert stores.bar_alerts.read(spark).count() == 3
     assert tuples(stores.alerts.read(spark), "event_time") == [(micros(1200),)]
 
 
+def jump(ticker, start=0):
+    closes = {0: 101.0, 60: 99.0, 120: 100.0, 600: 110.0}
+    return [bar(start + at, close, ticker) for at, close in closes.items()]
+
+
+def test_a_second_check_of_one_minute_stores_only_what_became_an_anomaly(spark, stores):
+    for tickers in "A", "AB", "AB":
+        grown = table(spark, schemas.STORED_BARS, [row for t in tickers for row in jump(t)])
+        found = alerting.check_anomalies(grown, stores.alerts, stores.alerted_bars)
+        assert tuples(found, "ticker") == list(zip(tickers))
+        assert tuples(stores.alerts.read(spark), "ticker") == list(zip(tickers))
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_a_check_makes_up_for_one_that_crashed(spark, stores, written):
+    crashing = CrashesAfterWriting(stores.alerts if written else stores.bar_alerts)
+    first, second = (
+        table(spark, schemas.STORED_BARS, jump("A") + more) for more in ([], jump("B"))
+    )
+    with pytest.raises(OSError):
+        alerting.check_anomalies(first, crashing, stores.alerted_bars)
+    alerting.check_anomalies(second, stores.alerts, stores.alerted_bars, millis(660))
+    assert tuples(stores.alerts.read(spark), "ticker") == [("A",), ("B",)]
+
+
+def test_every_alert_reaches_the_notifier_once_however_many_or_old(spark, stores, alert_table):
+    sent = []
+
+    def poll(batch, *rows):
+        alert_table.write(table(spark, schemas.ALERTS, list(rows)).coalesce(1), batch)
+        sent.clear()
+        alerting.notify_new_alerts(spark, alert_table, stores.cursor("all"), sent.append, 20)
+        return sorted(int(message.split('"')[1].split()[1]) for message in sent)
+
+    assert poll("before the start", alert(99, 0)) == []
+    assert poll("storm", *(alert(number, 1000) for number in range(50))) == list(range(50))
+    assert poll("late", alert(50, -5000)) == [50]
+    assert poll("nothing") == []
+
+
+def test_a_poll_and_a_check_open_only_recent_partitions(spark, stores):
+    history = AppendTable(f"{stores.root}/tables/alerts", schemas.STORED_ALERTS)
+    ledger = AppendTable(f"{stores.root}/tables/alerted_bars", schemas.BAR_ALERTS)
+    past = [-3600 * hours for hours in range(8, 1, -1)]
+    for number, second in enumerate([*past, 0]):
+        for target in history, ledger:
+            rows = table(spark, target.schema, [alert(number, second)])
+            target.write(rows, f"batch-{number}", now=millis(second))
+    jumps = [row for second in [*past, 0] for row in jump("A", second)]
+    stores.bars.write(table(spark, schemas.STORED_BARS, jumps), "all")
+    sent, cursor = [], stores.cursor("all")
+    alerting.notify_new_alerts(spark, stores.alerts, cursor, sent.append)
+
+    # Spoiling the old files makes any look at them fail.
+    old = [file for file in Path(stores.root).rglob("*.parquet") if "T14" not in str(file)]
+    assert len(old) == 3 * len(past)
+    for file in old:
+        file.write_text("spoiled for the test")
+    as_of = stores.bars.newest_start(spark)
+    with stores.bars.snapshot(spark, millis(600 - 2100)) as recent:
+        alerting.check_anomalies(recent, stores.alerts, stores.alerted_bars, as_of)
+    alerting.notify_new_alerts(spark, stores.alerts, cursor, sent.append)
+    assert len(sent) == 1 and "10.00% move (z-score 10.00)" in sent[0]
+
+
 @pytest.mark.parametrize("exclude_self, mean", [(False, 2.0), (True, 0.0)])
 def test_a_stale_bar_is_part_of_its_baseline_unless_excluded(bars, exclude_self, mean):
     scored = score_latest(with_move(bars), millis(2100), exclude_self=exclude_self)

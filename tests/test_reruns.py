@@ -4,12 +4,27 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
-from tests.builders import trade
-from tests.compare import assert_same, tuples, view
-from tradestream.plans import alerts, anomalies, bars, ingest, sentiment, system
+from tests.builders import millis, trade
+from tests.compare import assert_same, run_sql, tuples, view
+from tradestream.analytics.bars import ohlc
+from tradestream.analytics.topics import TRADE_TOPIC, decode
+from tradestream.functions.clock import LAST_INSTANT
+from tradestream.plans import (
+    alerts,
+    anomalies,
+    bars,
+    duckdb_sql,
+    ingest,
+    rebuild,
+    sentiment,
+    system,
+)
+from tradestream.sinks.bar_history import BarHistory
 from tradestream.sinks.stores import Stores
+from tradestream.sources.tables import read_table
 
 
 @pytest.mark.parametrize(
@@ -22,6 +37,7 @@ from tradestream.sinks.stores import Stores
         anomalies.stream_anomaly_alerts,
         sentiment.sentiment_backfill,
         alerts.market_alerts_backfill,
+        rebuild.market_rebuild_clean,
     ],
 )
 def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, plan):
@@ -56,6 +72,31 @@ def test_backfilling_a_day_again_replaces_only_that_day(spark, tmp_path):
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/unplaced_trades")
     assert tuples(quarantine, "price") == [(3.0,)]
 
+    assert backfill([trade(0, 9.0)], date(2026, 3, 7)) == [("A", 1.5)]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/unplaced_trades").isEmpty()
+    assert backfill([trade(86_400, 4.0)]) == [("A", 4.0)]
+
+
+def test_a_bar_history_grows_by_commits_and_shows_any_earlier_state(spark, awkward_dir, tmp_path):
+    trades = decode(read_table(spark, awkward_dir, "trade_messages"), TRADE_TOPIC)
+    history, cut = BarHistory(str(tmp_path)), millis(-1800)
+    early = ohlc(trades.where(F.unix_millis("appended_at") < cut), id_column="message_id")
+    for through in cut, LAST_INSTANT, LAST_INSTANT:
+        history.commit(trades, through)
+        assert_same(history.as_of(spark, cut), early)
+    assert_same(history.read(spark), run_sql(duckdb_sql(bars.bar_version_history), awkward_dir))
+
+
+def test_a_rebuild_accounts_for_every_trade(spark, awkward_dir, tmp_path):
+    rebuild.market_rebuild_clean(spark, awkward_dir, str(tmp_path))
+    clean = spark.read.parquet(f"{tmp_path}/tables/clean_trades")
+    removed = spark.read.parquet(f"{tmp_path}/quarantine/removed_trades")
+    ids = sorted(tuples(clean, "trade_id") + tuples(removed, "trade_id"))
+    assert ids == tuples(read_table(spark, awkward_dir, "trades"), "trade_id")
+    assert set(tuples(removed, "reason")) == set(
+        zip(["unplaced", "repeated", "unusable", "outlier"])
+    )
+
 
 def test_a_repaired_alert_table_needs_no_more_repair(spark, awkward_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tradestream")

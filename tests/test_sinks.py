@@ -2,8 +2,10 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,9 +14,8 @@ from pyspark.sql import functions as F
 from tests.builders import alert, bar, micros, millis, table
 from tests.compare import tuples
 from tradestream import schemas, storage
-from tradestream.sinks.alert_table import AlertDatabase
 from tradestream.sinks.bar_table import BarDatabase
-from tradestream.sinks.database import DatabaseTable
+from tradestream.sinks.database import Database, DatabaseTable
 from tradestream.sources import kafka
 
 
@@ -25,13 +26,6 @@ def bar_table(request, stores):
     return BarDatabase(request.getfixturevalue("database"), "bars")
 
 
-@pytest.fixture(params=["files", "database"])
-def alert_table(request, stores):
-    if request.param == "files":
-        return stores.alerts
-    return AlertDatabase(request.getfixturevalue("database"), "alerts")
-
-
 def bars(spark, *rows):
     return table(spark, schemas.STORED_BARS, list(rows))
 
@@ -63,19 +57,36 @@ def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, stores):
     assert tuples(stores.bars.read(spark), "close") == [(1.0,), (3.0,)]
 
 
-def test_a_replay_completes_an_upsert_that_lost_a_partition(spark, stores, monkeypatch):
-    stores.bars.write(bars(spark, bar(0, 1.0), bar(0, 2.0, "B")), "first")
+def test_an_upsert_writes_only_the_minutes_that_it_changes(spark, stores):
+    def sizes():
+        files = Path(stores.bars.path).rglob("*.parquet")
+        return {file.stat().st_ino: pq.read_metadata(file).num_rows for file in files}
+
+    hour = [bar(60 * minute, 1.0, ticker) for minute in range(60) for ticker in "ABC"]
+    stores.bars.write(bars(spark, *hour), "hour")
+    for close in 2.0, 3.0:
+        before = sizes()
+        stores.bars.write(bars(spark, bar(600, close)), f"close-{close}")
+        assert [rows for file, rows in sizes().items() if file not in before] == [3]
+        assert tuples(stores.bars.read(spark).groupBy("close").count()) == [(close, 1), (1.0, 179)]
+
+
+def test_a_replay_completes_an_upsert_that_crashed_between_partitions(spark, stores, monkeypatch):
+    for batch in "hour", "minutes":
+        stores.bars.write(bars(spark, bar(0, 1.0), bar(60, 1.0), bar(60, 2.0, "B")), batch)
+    replace_with = storage.SharedPath.replace_with
 
-    def crash_midway(_rows):
-        for file in Path(stores.bars.path).glob("part=*/*.parquet"):
-            file.unlink()
+    def crash_midway(target, file):
+        replace_with(target, file)
         raise OSError("made-up crash")
 
+    changes = bars(spark, bar(0, 9.0), bar(60, 9.0))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stores.bars, "replace_partitions", crash_midway)
-        stores.bars.write(bars(spark, bar(0, 9.0)), "second")
-    stores.bars.write(bars(spark, bar(0, 9.0)), "second")
-    assert tuples(stores.bars.read(spark), "ticker", "close") == [("A", 9.0), ("B", 2.0)]
+        patch.setattr(storage.SharedPath, "replace_with", crash_midway)
+        stores.bars.write(changes, "changes")
+    assert tuples(stores.bars.read(spark), "close") == [(1.0,), (2.0,), (9.0,)]
+    stores.bars.write(changes, "changes")
+    assert tuples(stores.bars.read(spark), "close") == [(2.0,), (9.0,), (9.0,)]
 
 
 def test_restoring_again_does_not_undo_upserts(spark, stores):
@@ -93,6 +104,47 @@ def test_a_failed_merge_changes_nothing_in_the_database(spark, database):
     assert tuples(target.read(spark), "ticker", "close") == [("A", 1.0), ("B", None)]
 
 
+@pytest.fixture
+def machine_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_bars_of_a_repeated_clock_hour_keep_their_keys(spark, machine_in_new_york, database):
+    starts = [datetime(2026, 11, 1, hour, 30, tzinfo=UTC) for hour in (5, 6)]
+    both = bars(spark, *(bar(0, 1.0) | {"window_start": start} for start in starts))
+    target = BarDatabase(database, "bars")
+    for batch in "first", "again":
+        target.write(both, batch)
+    assert tuples(target.read(spark)) == tuples(both)
+
+
+def test_the_statements_for_postgresql():
+    schema = schemas.record(ticker=schemas.TEXT, at=schemas.INSTANT, close=schemas.DOUBLE)
+    database, keys = Database("jdbc:postgresql://nowhere/market"), ["ticker", "at"]
+    staged = "(SELECT DISTINCT * FROM gold.bars_staging) s"
+    assert DatabaseTable(database, "gold.bars", schema, keys).statements(exists=False) == [
+        "CREATE TABLE gold.bars AS SELECT * FROM gold.bars_staging WITH NO DATA",
+        f"INSERT INTO gold.bars SELECT * FROM {staged}",
+        'CREATE UNIQUE INDEX bars_key ON gold.bars ("ticker", "at")',
+    ]
+    clauses = [
+        f"MERGE INTO gold.bars t USING {staged}",
+        'ON t."ticker" = s."ticker" AND t."at" = s."at"',
+        'WHEN MATCHED THEN UPDATE SET "close" = s."close"',
+        'WHEN NOT MATCHED THEN INSERT ("ticker", "at", "close")',
+        'VALUES (s."ticker", s."at", s."close")',
+    ]
+    for replace in True, False:
+        (merge,) = DatabaseTable(
+            database, "gold.bars", schema, keys, replace
+        ).statements(exists=True)
+        assert merge.splitlines() == [line for line in clauses if replace or "UPDATE" not in line]
+
+
 def test_a_database_append_ignores_known_keys(spark, database):
     target = DatabaseTable(database, "log", schemas.STORED_ALERTS, ["alert_id"], replace=False)
     target.write(table(spark, schemas.STORED_ALERTS, [alert(1, 0)]), "first")
@@ -106,7 +158,7 @@ def test_an_appended_batch_appears_once_or_not_at_all(spark, stores):
     with pytest.raises((PySparkException, Py4JJavaError)):
         stores.outbox.write(failing, "batch")
     assert stores.outbox.write(rows.limit(0), "empty") == 0
-    assert not list(Path(stores.outbox.path).glob("batch=*"))
+    assert not list(Path(stores.outbox.path).rglob("batch=*"))
     for _ in range(2):
         stores.outbox.write(rows, "batch")
     assert tuples(stores.outbox.read(spark), "alert_id") == [(1,), (2,)]
@@ -125,6 +177,20 @@ def test_each_batch_of_alerts_gets_ids_above_all_before(spark, alert_table):
     assert "".join(batches) in ("a" * 20 + "b" * 20 + "c" * 20, "a" * 20 + "c" * 20 + "b" * 20)
 
 
+def test_kafka_options_name_the_topic_and_yield_to_the_callers():
+    plain, servers = kafka.KafkaTopic("a:1", "trades"), {"kafka.bootstrap.servers": "a:1"}
+    assert plain.read_options("latest") == servers | {
+        "subscribe": "trades", "startingOffsets": "latest"
+    }
+    assert plain.write_options() == servers | {"topic": "trades"} and not plain.rate_limited
+    own = {"startingoffsets": '{"trades": {"0": 7}}', "maxOffsetsPerTrigger": "10"}
+    tuned = kafka.KafkaTopic("a:1", "trades", own)
+    assert tuned.read_options("latest") == servers | own | {"subscribe": "trades"}
+    assert tuned.rate_limited
+    with pytest.raises(ValueError, match="per partition"):
+        plain.read_options(7)
+
+
 def test_kafka_records_become_messages_with_distinct_ids_and_back(spark):
     records = spark.range(6).selectExpr(
         "binary('Ä') AS key",

@@ -79,6 +79,25 @@ def test_unusable_trades_are_quarantined_and_only_changed_bars_are_stamped(
     assert rejected == [(3, "no_ticker"), (4, "no_time"), (6, "no_time")]
 
 
+def test_the_bar_job_reads_its_topic_once_sorts_nothing_and_releases_rejects(
+    spark, stores, checkpoint, send_trades, capsys
+):
+    job = prices.bar_job(
+        spark, stores.trade_topic, stores.bars, checkpoint, quarantine=stores.rejected_trades
+    )
+    send_trades(trade(0, 1.0), trade(1, 2.0), trade(99 * HOURS, 1.0, None))
+    (query,) = job.drain()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+    send_trades(trade(2, 3.0), trade(25 * HOURS, 4.0))
+    assert state_rows(job.drain()) == 1
+    assert tuples(stores.bars.read(spark), "close") == [(3.0,), (4.0,)]
+    assert tuples(stores.rejected_trades.read(spark), "message_id") == [(3,)]
+
+
 def test_waiting_rows_meet_later_partners_once_and_are_then_released(
     spark, stores, checkpoint, send_trades, send_news, each_state_store
 ):

@@ -1,14 +1,16 @@
 """All stages together: live, from a settings file and from the command line."""
 
 import queue
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 import yaml
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tests.awkward_data import LEXICON
-from tests.builders import article, trade
+from tests.awkward_data import LEXICON, write_tables
+from tests.builders import alert, article, bar, messages_of, table, trade
 from tests.compare import assert_same, run_sql, to_pandas, tuples, view
 from tradestream import schemas
 from tradestream.__main__ import main
@@ -17,6 +19,7 @@ from tradestream.config import load_system
 from tradestream.plans import all_plans, duckdb_sql, system, trades
 from tradestream.session import temporary_settings
 from tradestream.sources.basket import read_basket
+from tradestream.streaming.jobs import Job
 from tradestream.streaming.system import MarketSystem
 
 PROJECT = Path(__file__).parent.parent
@@ -55,6 +58,7 @@ def test_live_trades_reach_the_notifier_as_both_kinds_of_alert(
         Lexicon(spark.createDataFrame(LEXICON, schemas.LEXICON)),
         notifier=messages.put,
         starting="latest",
+        batch_period=100,
         check_period=1000,
         poll_period=500,
     )
@@ -89,6 +93,52 @@ def test_joining_a_recording_halfway_adds_its_second_half_to_the_stores(spark, a
         assert row.news_alerts == (pairs.ticker == ticker).sum() + (stored.ticker == ticker).sum()
 
 
+def test_a_live_run_stores_and_sends_each_anomaly_once(spark, tmp_path):
+    calm = [bar(60 * at, close, t) for at, close in enumerate([101.0, 99.0, 100.0]) for t in "ABC"]
+    closes = {"A": 110.0, "B": 90.0, "C": 102.0}
+    late = [trade(600, price, t) for t, close in closes.items() for price in (100.0, close)]
+    tables = {
+        "stored_bars": calm,
+        "stored_alerts": [alert(1, 0) | {"alert_type": schemas.ANOMALY_ALERT}],
+        "trade_messages": messages_of([trade(0, 1.0)]) + messages_of(late, 2, appended=600),
+    }
+    sent = []
+    summary = system.market_run_live(spark, write_tables(tmp_path, tables), notifier=sent.append)
+    assert tuples(summary, "ticker", "anomaly_alerts") == [("A", 2), ("B", 1), ("C", 0)]
+    assert sorted(message.split()[1] for message in sent) == ["A", "B"]
+
+
+def test_one_run_from_the_latest_position_skips_only_what_was_there(
+    spark, data_root, settings_file
+):
+    sent = []
+    market = replace(load_system(spark, settings_file(starting="latest")), notifier=sent.append)
+    earlier = messages_of([trade(0, 1.0, "SKIPPED")], first_id=-1)
+    market.stores.trade_topic.write(table(spark, schemas.MESSAGES, earlier), "earlier")
+    market.run_once()
+    expected = run_sql(duckdb_sql(system.market_run_end_to_end), f"{data_root}/sf0.001")
+    assert_same(market.summary(), expected)
+    assert len(sent) == market.stores.alerts.read(spark).count() > 20
+
+
+def test_from_kafka_only_the_join_reads_earlier_news(spark, settings_file, monkeypatch):
+    asked, load = [], DataStreamReader.load
+
+    def without_a_broker(reader, **options):
+        asked.append((options["format"], options["subscribe"], options["startingOffsets"]))
+        return load(reader, format="rate").selectExpr(
+            "'' AS key", "'' AS value", "0 AS partition", "value AS offset", "timestamp"
+        )
+
+    monkeypatch.setattr(DataStreamReader, "load", without_a_broker)
+    monkeypatch.setattr(Job, "drain", lambda job: [])
+    kafka = {"servers": "none", "trades": "t", "news": "n"}
+    path = settings_file(kafka=kafka, starting="latest", frames=None, polls=None)
+    load_system(spark, path).run_once()
+    starts = [("t", "latest"), ("n", "latest"), ("t", "latest"), ("n", "earliest")]
+    assert asked == [("kafka", *start) for start in starts]
+
+
 def test_the_stores_can_be_a_database(spark, data_root, settings_file, database):
     tables = {"bars": "bars", "sentiment": "scores", "alerts": "alerts"}
     market = load_system(spark, settings_file(database={"url": database.url, **tables}))

@@ -1,10 +1,13 @@
-"""Reading, repairing and thinning the alert table."""
+"""Rebuilding, reading, repairing and thinning the alert table."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestream import schemas
-from tradestream.functions.clock import MINUTE, floor_to
+from tradestream.analytics import anomalies, correlate
+from tradestream.analytics.bars import move_bars
+from tradestream.analytics.trades import priced_trades
+from tradestream.functions.clock import MINUTE, floor_to, shifted
 from tradestream.functions.messages import notification
 from tradestream.operators.firsts import first_per_key
 from tradestream.operators.interval_join import interval_join
@@ -19,6 +22,14 @@ def _micros() -> Column:
     return F.unix_micros("event_time")
 
 
+def from_archives(trades: DataFrame, articles: DataFrame) -> DataFrame:
+    """The alerts of both kinds that archived trades and distinct articles give."""
+    after_news = correlate.news_alerts(priced_trades(trades), articles)
+    flagged = anomalies.score_history(move_bars(trades)).where("is_anomaly")
+    unusual = anomalies.as_alerts(flagged, shifted(F.col("window_start"), MINUTE))
+    return after_news.unionByName(unusual.select(*schemas.ALERTS.names))
+
+
 def with_default_type(alerts: DataFrame) -> DataFrame:
     """Alerts that were stored without a type are news alerts."""
     return alerts.fillna({"alert_type": schemas.NEWS_ALERT})
@@ -36,10 +47,14 @@ def newest_messages(alerts: DataFrame, limit: int = 20) -> DataFrame:
     return as_messages(newest).select(send_order.alias("send_order"), "*")
 
 
+def after_id(alerts: DataFrame, alert_id: int | None) -> DataFrame:
+    """The alerts stored after the one with ``alert_id``, or all if that is None."""
+    return alerts if alert_id is None else alerts.where(F.col("alert_id") > alert_id)
+
+
 def after_cursor(alerts: DataFrame, cursor: int | None) -> DataFrame:
     """All alerts with an id above ``cursor``, numbered from 1 in ``send_order``."""
-    unsent = alerts if cursor is None else alerts.where(F.col("alert_id") > cursor)
-    ones = unsent.withColumn("send_order", F.lit(1))
+    ones = after_id(alerts, cursor).withColumn("send_order", F.lit(1))
     numbered = running_by_id(ones, "alert_id", {"send_order": SUM})
     return numbered.select("alert_id", "send_order", *schemas.ALERTS.names)
 

@@ -1,6 +1,7 @@
 """OHLC bars: building, rolling up, filling and auditing them."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,16 +20,35 @@ def trade_as_bar() -> dict[str, Column]:
     return {**prices, "total_volume": F.col("volume"), "trade_count": F.lit(1)}
 
 
-def merged_bar(opened: Column, closed: Column) -> list[Column]:
+def bar_aggregates(opened: Column, closed: Column) -> dict[str, Column]:
     """Aggregates that merge bars into one, given the order in which they opened and closed."""
-    return [
-        F.min_by("open", opened).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", closed).alias("close"),
-        F.sum("total_volume").alias("total_volume"),
-        F.sum("trade_count").alias("trade_count"),
-    ]
+    return {
+        "open": F.min_by("open", opened),
+        "high": F.max("high"),
+        "low": F.min("low"),
+        "close": F.max_by("close", closed),
+        "total_volume": F.sum("total_volume"),
+        "trade_count": F.sum("trade_count"),
+    }
+
+
+def merged_bar(opened: Column, closed: Column) -> list[Column]:
+    """The `bar_aggregates` under their names."""
+    return [aggregate.alias(name) for name, aggregate in bar_aggregates(opened, closed).items()]
+
+
+def order_in_bar(width: int = MINUTE) -> Column:
+    """Orders the messages of a bar by trade time, and then by their place in the topic.
+
+    It is one 126-bit number, as ordering by a struct would make Spark sort every trade.
+    """
+    if not 0 < width < 1 << 31:
+        raise ValueError("bars from trades are at most 24 days wide; roll them up for longer ones")
+    offset, message_id, element_index = (
+        part.cast("decimal(38, 0)")
+        for part in (F.pmod("trade_timestamp", F.lit(width)), *map(F.col, schemas.POSITION.names))
+    )
+    return offset * Decimal(1 << 95) + message_id * Decimal(1 << 31) + element_index
 
 
 def ohlc(trades: DataFrame, width: int = MINUTE, id_column: str = "trade_id") -> DataFrame:

@@ -37,7 +37,8 @@ def deduplicate(news: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
 def distinct_articles(news: DataFrame, *columns: str) -> DataFrame:
     """Each placed article once per ticker: its id, ticker, publish time and further ``columns``."""
     wanted = ["news_id", "ticker", "published_at", *columns]
-    return deduplicate(placed_news(news).select("url", *wanted), ["url", "ticker"]).select(*wanted)
+    records = placed_news(news).select(*dict.fromkeys(["url", *wanted]))
+    return deduplicate(records, ["url", "ticker"]).select(*wanted)
 
 
 def deduplicate_per_ticker(news: DataFrame) -> DataFrame:

@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestream.analytics.trades import placed_trades
+from tradestream.analytics.trades import is_placed, placed_trades
 from tradestream.functions.clock import DAY, MINUTE, SECOND, floor_to
 from tradestream.functions.numbers import exceeds, is_usable_price, pct_change
 from tradestream.operators.combine import look_up
 from tradestream.operators.quantiles import quantiles
 from tradestream.operators.running import MAX, SUM, as_of, running_by_id
+from tradestream.storage import materialize
 
 ALLOWANCES_S = (0, 30, 120, 300, 1200, 3600)
 
+_CONTENT = ("ticker", "price", "volume", "trade_timestamp")
+
 
 def lateness(
     rows: DataFrame, id_column: str, millis: Column, allowances_s: Sequence[int] = ALLOWANCES_S
@@ -74,10 +77,9 @@ def feed_gaps(trades: DataFrame, longer_than: int = 5 * MINUTE) -> DataFrame:
 
 def duplicate_trades(trades: DataFrame) -> DataFrame:
     """The trades that were delivered more than once, and the volume that their copies add."""
-    content = ["ticker", "price", "volume", "trade_timestamp"]
     return (
         placed_trades(trades)
-        .groupBy(*content)
+        .groupBy(*_CONTENT)
         .agg(
             F.min("trade_id").alias("first_trade_id"),
             F.count("*").alias("copies"),
@@ -85,7 +87,7 @@ def duplicate_trades(trades: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
         .withColumn("extra_volume", F.try_multiply("volume", F.col("copies") - 1))
-        .select("first_trade_id", *content, "copies", "extra_volume", "spread_ms")
+        .select("first_trade_id", *_CONTENT, "copies", "extra_volume", "spread_ms")
     )
 
 
@@ -107,3 +109,18 @@ def bad_prints(
         .select("trade_id", "ticker", price, median, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def removals(trades: DataFrame) -> DataFrame:
+    """The ``trade_id`` and ``reason`` of each trade that cleaning removes.
+
+    First go the 'unplaced', then those 'repeated', then the `bad_prints` among the rest. Both
+    findings are stored, as they are few beside the trades and are read several times.
+    """
+    firsts = duplicate_trades(trades).select(*_CONTENT, "first_trade_id")
+    is_repeat = F.col("trade_id") > F.col("first_trade_id")
+    reason = F.when(~is_placed(), "unplaced").when(is_repeat, "repeated").alias("reason")
+    surplus = look_up(trades, firsts, _CONTENT, "left").select("trade_id", reason).dropna()
+    surplus, _ = materialize(surplus, "surplus-trades")
+    bad = bad_prints(trades.join(surplus, "trade_id", "left_anti")).select("trade_id", "reason")
+    return surplus.unionByName(materialize(bad, "bad-prints")[0])

@@ -17,6 +17,7 @@ from tradestream.plans import (
     correlation,
     ingest,
     news,
+    rebuild,
     sentiment,
     system,
     trades,
@@ -24,7 +25,7 @@ from tradestream.plans import (
 
 Plan = Callable[..., DataFrame]
 
-_MODULES = (ingest, bars, trades, anomalies, news, sentiment, correlation, alerts, system)
+_MODULES = (ingest, bars, trades, anomalies, news, sentiment, correlation, alerts, rebuild, system)
 _SQL = files(__name__) / "sql"
 
 

@@ -5,12 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestream import schemas
-from tradestream.analytics import alerts, anomalies, correlate, market
-from tradestream.analytics.bars import move_bars
+from tradestream.analytics import alerts, market
 from tradestream.analytics.news import distinct_articles
-from tradestream.analytics.trades import priced_trades
-from tradestream.functions.clock import HOUR, MINUTE, shifted
+from tradestream.functions.clock import HOUR, shifted
 from tradestream.sinks.notifications import Notifier
 from tradestream.sinks.stores import Stores
 from tradestream.sinks.tables import replace_snapshot
@@ -28,10 +25,7 @@ def market_alerts_backfill(
     out_dir = out_dir or work_folder(spark, "alert-backfill")
     trades = read_table(spark, data_dir, "trades")
     articles = distinct_articles(read_table(spark, data_dir, "news_articles"), "headline")
-    after_news = correlate.news_alerts(priced_trades(trades), articles)
-    flagged = anomalies.score_history(move_bars(trades)).where("is_anomaly")
-    unusual = anomalies.as_alerts(flagged, shifted(F.col("window_start"), MINUTE))
-    both = after_news.unionByName(unusual.select(*schemas.ALERTS.names))
+    both = alerts.from_archives(trades, articles)
     return replace_snapshot(both, f"{out_dir}/tables/archived_alerts")
 
 

@@ -31,7 +31,8 @@ def anomaly_check(
     """Check each ticker's latest stored bar, and add the alerts to a copy of the stored alerts."""
     stores = Stores(out_dir or work_folder(spark, "anomaly-check"))
     stores.alerts.restore(read_table(spark, data_dir, "stored_alerts"))
-    found = check_anomalies(read_table(spark, data_dir, "stored_bars"), stores.alerts, as_of)
+    bars = read_table(spark, data_dir, "stored_bars")
+    found = check_anomalies(bars, stores.alerts, stores.alerted_checks, as_of)
     measures = "price", "pct_move", "avg_move", "stddev_move"
     return found.select(*schemas.BAR_KEY, *measures, *_ALERT_COLUMNS)
 

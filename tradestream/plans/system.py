@@ -3,27 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradestream.analytics.sentiment import Lexicon
+from tradestream.functions.clock import SECOND
 from tradestream.sinks.notifications import Notifier
 from tradestream.sinks.stores import Stores
 from tradestream.sources.tables import read_table, table_source
 from tradestream.storage import work_folder
 from tradestream.streaming import replay
-from tradestream.streaming.system import MarketSystem
+from tradestream.streaming.alerting import poll_alerts
+from tradestream.streaming.system import STAGES, MarketSystem
 
 
 def market_run_end_to_end(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, notifier: Notifier | None = None
 ) -> DataFrame:
-    """Take the provider's feeds through every stage, and summarise the stores per ticker."""
+    """Take the provider's feeds through every stage, and summarise the stores per ticker.
+
+    The feeds are a recording, so the notifier gets only the 20 newest of the new alerts.
+    """
+    stores = Stores(out_dir or work_folder(spark, "market"))
     system = MarketSystem(
         spark,
-        Stores(out_dir or work_folder(spark, "market")),
+        stores,
         Lexicon(read_table(spark, data_dir, "sentiment_lexicon")),
         frames=table_source(data_dir, "trade_frames"),
         polls=table_source(data_dir, "news_polls"),
-        notifier=notifier,
+        stages=set(STAGES) - {"alert-poll"},
     )
+    cursor = stores.cursor("watcher")
+    if cursor.load(spark) is None:
+        cursor.save(spark)
     system.run_once()
+    poll_alerts(stores.alerts.read(spark), cursor, notifier, only_new=True)
     return system.summary()
 
 
@@ -48,7 +58,9 @@ def market_run_live(
         stores.trade_topic.write(trades[name], name)
 
     lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
-    system = MarketSystem(spark, stores, lexicon, notifier=notifier, starting="latest")
+    system = MarketSystem(
+        spark, stores, lexicon, notifier=notifier, starting="latest", batch_period=SECOND // 4
+    )
     deliver("early")
     with system.live() as streams:
         deliver("late")

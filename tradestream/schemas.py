@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -80,6 +81,13 @@ BARS = record(
 )
 BAR_KEY = ("ticker", "window_start")
 STORED_BARS = record(BARS, updated_at=INSTANT)
+# opened and closed place a version's first and last trade, so that later ones can be merged in.
+BAR_VERSIONS = record(
+    record(ticker=TEXT, window_start=INSTANT, version=INT, valid_from=INSTANT, valid_to=INSTANT),
+    BARS[3:],
+    opened=DecimalType(38),
+    closed=DecimalType(38),
+)
 SCORED_NEWS = record(ticker=TEXT, headline=TEXT, sentiment_score=DOUBLE, published_at=LONG)
 ALERTS = record(ticker=TEXT, price=DOUBLE, headline=TEXT, event_time=INSTANT, alert_type=TEXT)
 STORED_ALERTS = record(record(alert_id=LONG), ALERTS)

@@ -5,6 +5,8 @@ Jobs that write at the same time must share one instance, which lets them throug
 """
 
 import threading
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 from tradestream import schemas
 from tradestream.session import shuffle_partitions
 from tradestream.sinks.database import Database, DatabaseTable
-from tradestream.sinks.tables import AppendTable
+from tradestream.sinks.tables import AppendTable, Sink, hour_of
 from tradestream.sources.streams import Starting
+from tradestream.storage import SharedPath
 
 # monotonically_increasing_id keeps a row's place within its task in this many low bits.
 _ROW_BITS = 33
@@ -43,11 +46,16 @@ class AlertFiles:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._batches.read(spark)
 
+    def read_recent(self, spark: SparkSession, bookmark: str) -> tuple[DataFrame, str]:
+        """At least the alerts stored since a call gave ``bookmark``, and the next bookmark."""
+        last_hour = self._last_hour(spark)
+        return self._batches.read_since(spark, bookmark), last_hour
+
     def stream(self, spark: SparkSession, starting: Starting, notes: str) -> DataFrame:
         return self._batches.stream(spark, starting, notes)
 
     def restore(self, stored_alerts: DataFrame) -> None:
-        """Load alerts that already have ids, once."""
+        """Load alerts that already have ids, once and before any others."""
         with self._turn:
             self._id_bound = None
             self._batches.write(stored_alerts, "restored")
@@ -55,14 +63,18 @@ class AlertFiles:
     def write(self, rows: DataFrame, batch: str) -> int:
         spark = rows.sparkSession
         with self._turn:
-            # The stored ids are scanned before the first write, and again only after a failed one.
+            # The last hour's ids are scanned before the first write, and again after a failed one.
             bound, self._id_bound = self._id_bound, None
             if bound is None:
-                bound = self.read(spark).agg(F.max("alert_id")).first()[0] or 0
+                latest = self._batches.read_since(spark, self._last_hour(spark))
+                bound = latest.agg(F.max("alert_id")).first()[0] or 0
             count = self._batches.write(_with_ids(rows, bound), batch)
             self._id_bound = bound + count * shuffle_partitions(spark)
         return count
 
+    def _last_hour(self, spark: SparkSession) -> str:
+        return max(self._batches.hours(spark), default="")
+
 
 class AlertDatabase:
     """Alerts in a relational database, where a ``batch`` column tells replays from new rows."""
@@ -75,6 +87,10 @@ class AlertDatabase:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark).drop("batch")
 
+    def read_recent(self, spark: SparkSession, bookmark: str) -> tuple[DataFrame, str]:
+        """All alerts: the database itself applies a reader's bound on the ids."""
+        return self.read(spark), bookmark
+
     def write(self, rows: DataFrame, batch: str) -> int:
         with self._turn:
             stored = self._table.read(rows.sparkSession)
@@ -83,3 +99,32 @@ class AlertDatabase:
             last_id = self._table.range_of(rows.sparkSession, "alert_id").first().high
             numbered = _with_ids(rows, last_id or 0)
             return self._table.write(numbered.withColumn("batch", F.lit(batch)), batch)
+
+
+class AlertLedger:
+    """Lets each alert on a bar through to an alert table once, by its ``keys``.
+
+    Alerts are entered here first and copied from here under a batch name of their own. A crash
+    between the two is made up for by the next call, so none is lost and none repeated.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str] = schemas.BAR_KEY):
+        self._entries = AppendTable(path, schemas.BAR_ALERTS)
+        self._keys = list(keys)
+
+    def pass_on(self, found: DataFrame, alerts: Sink, as_of: int, memory: int) -> int:
+        """Store what no call of the ``memory`` before ``as_of``, or since, has stored; count it."""
+        spark, batch = found.sparkSession, f"check-{uuid.uuid4().hex}"
+        unfinished = SharedPath(spark, f"{self._entries.path}/_unfinished")
+        if unfinished.exists():
+            self._copy(spark, unfinished.read_text(), alerts)
+        known = self._entries.read_since(spark, hour_of(as_of - memory))
+        unfinished.write_text(batch)
+        count = self._entries.write(found.join(known, self._keys, "left_anti"), batch, now=as_of)
+        self._copy(spark, batch, alerts)
+        unfinished.write_text("none")
+        return count
+
+    def _copy(self, spark: SparkSession, batch: str, alerts: Sink) -> None:
+        if (entered := self._entries.read_batch(spark, batch)) is not None:
+            alerts.write(entered, batch)

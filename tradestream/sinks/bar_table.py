@@ -1,25 +1,40 @@
 """The table of live minute bars, as files or in a database."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestream import schemas
 from tradestream.analytics.bars import newest_start
+from tradestream.functions.clock import HOUR, MINUTE
 from tradestream.sinks.database import Database, DatabaseTable
-from tradestream.sinks.tables import KeyedTable, by_hour
+from tradestream.sinks.tables import KeyedTable, by_hour, hour_of
 from tradestream.storage import SharedPath
 
 
+def _hour() -> Column:
+    return by_hour(F.unix_millis("window_start"))
+
+
+def _hour_part(name: str) -> str:
+    return name.partition("m")[0]
+
+
 class BarFiles(KeyedTable):
-    """Bars by hour. A batch touches the last few minutes, and so one or two partitions."""
+    """Bars by hour, with later changes by minute.
+
+    The first bars of an hour are stored together, so a backfill makes few files. From then on, a
+    batch writes only the minutes that it changes, and a minute's file overrides its hour's.
+    """
 
     def __init__(self, path: str):
-        hour = by_hour(F.unix_millis("window_start"))
-        super().__init__(path, schemas.STORED_BARS, hour, schemas.BAR_KEY)
+        minute = F.floor(F.pmod(F.unix_millis("window_start"), F.lit(HOUR)) / MINUTE)
+        partition = F.format_string("%sm%02d", _hour(), minute)
+        super().__init__(path, schemas.STORED_BARS, partition, schemas.BAR_KEY)
         self._turn = threading.Lock()
 
     def restore(self, stored_bars: DataFrame) -> None:
@@ -27,7 +42,7 @@ class BarFiles(KeyedTable):
         done = SharedPath(stored_bars.sparkSession, f"{self.path}/_restored")
         with self._turn:
             if not done.exists():
-                self.replace_partitions(stored_bars)
+                super().write(stored_bars, "restored")
                 done.make_folder()
 
     def write(self, rows: DataFrame, batch: str) -> int:
@@ -35,15 +50,42 @@ class BarFiles(KeyedTable):
             return super().write(rows, batch)
 
     def newest_start(self, spark: SparkSession) -> int:
-        """The start of the newest bar in epoch milliseconds, read from the last partition alone."""
+        """The start of the newest bar in epoch milliseconds, read from the last hour alone."""
         with self._turn:
-            return newest_start(self.read(spark, F.lit(max(self.partitions(spark), default=""))))
+            last_hour = _hour_part(max(self.partitions(spark), default=""))
+            return newest_start(self._read_since(spark, last_hour))
 
     @contextmanager
     def snapshot(self, spark: SparkSession, since: int) -> Iterator[DataFrame]:
         """Hold off this instance's writes, and yield at least the bars from ``since`` on."""
         with self._turn:
-            yield self.read(spark, by_hour(F.lit(since)))
+            yield self._read_since(spark, hour_of(since))
+
+    def read_partitions(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
+        stored = set(self.partitions(spark))
+        minutes = [name for name in names if _hour_part(name) in stored]
+        holders = {name if name in stored else _hour_part(name) for name in minutes}
+        return self._read(spark, holders).where(self._is_in(minutes))
+
+    def _read_since(self, spark: SparkSession, hour: str) -> DataFrame:
+        return self._read(spark, [name for name in self.partitions(spark) if name >= hour])
+
+    def _read(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
+        minutes = {name for name in names if name != _hour_part(name)}
+        unchanged = super()._read(spark, set(names) - minutes).where(~self._is_in(minutes))
+        return unchanged.unionByName(super()._read(spark, minutes))
+
+    def _destination(self, spark: SparkSession) -> Column:
+        hours = set(map(_hour_part, self.partitions(spark)))
+        return F.when(_hour().isin(hours), self.partition).otherwise(_hour())
+
+    @staticmethod
+    def _is_in(minutes: Collection[str]) -> Column:
+        """One SQL text, as building thousands of literals one by one takes seconds."""
+        starts = (datetime.fromisoformat(f"{name.replace('m', ':')}Z") for name in minutes)
+        seconds = ", ".join(f"{start.timestamp():.0f}L" for start in starts)
+        minute = "unix_seconds(window_start) - pmod(unix_seconds(window_start), 60)"
+        return F.expr(f"{minute} IN ({seconds})") if minutes else F.lit(False)
 
 
 class BarDatabase(DatabaseTable):
@@ -60,4 +102,5 @@ class BarDatabase(DatabaseTable):
     @contextmanager
     def snapshot(self, spark: SparkSession, since: int) -> Iterator[DataFrame]:
         """Yield the bars from ``since`` on. The database isolates readers, and filters them."""
-        yield self.read(spark).where(F.col("window_start") >= F.timestamp_millis(F.lit(since)))
+        first = self.as_stored(F.timestamp_millis(F.lit(since)))
+        yield self.read(spark, where=F.col("window_start") >= first)

@@ -32,10 +32,10 @@ class Cursor:
 
     path: str
 
-    def load(self, spark: SparkSession) -> dict[str, int | None] | None:
+    def load(self, spark: SparkSession) -> dict[str, int | str | None] | None:
         """The saved position, or None if the watcher has never run."""
         file = SharedPath(spark, self.path)
         return json.loads(file.read_text()) if file.exists() else None
 
-    def save(self, spark: SparkSession, **position: int | None) -> None:
+    def save(self, spark: SparkSession, **position: int | str | None) -> None:
         SharedPath(spark, self.path).write_text(json.dumps(position))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradestream import schemas
-from tradestream.sinks.alert_table import AlertFiles
+from tradestream.sinks.alert_table import AlertFiles, AlertLedger
 from tradestream.sinks.bar_table import BarFiles
 from tradestream.sinks.notifications import Cursor
 from tradestream.sinks.tables import AppendTable, KeyedTable, by_hash, by_hour
@@ -30,7 +30,9 @@ class Stores:
 
         self.pair_alerts = self._appended("tables/pair_alerts", schemas.PAIR_ALERTS)
         self.bar_alerts = self._appended("tables/bar_alerts", schemas.BAR_ALERTS)
-        self.alerted_bars = self._appended("tables/alerted_bars", schemas.BAR_ALERTS)
+        self.alerted_bars = AlertLedger(f"{root}/tables/alerted_bars")
+        once_per_check = [*schemas.BAR_KEY, "event_time"]
+        self.alerted_checks = AlertLedger(f"{root}/tables/alerted_checks", once_per_check)
         self.flagged_bars = self._appended("tables/flagged_bars", schemas.FLAGGED_BARS)
         self.price_alerts = self._appended("tables/price_alerts", schemas.PRICE_ALERTS)
         self.landed_trades = self._appended("tables/landed_trades", schemas.LANDED_TRADES)

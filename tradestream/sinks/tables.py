@@ -4,15 +4,25 @@ Data lives in ``name=value`` folders below the table's path, and only those are
 Like streaming checkpoints, the tables need a file system that renames atomically.
 """
 
-from collections.abc import Sequence
+import time
+import zlib
+from collections.abc import Collection, Sequence
+from datetime import datetime, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradestream.functions.clock import HOUR, day_of, is_instant, time_of_day
-from tradestream.schemas import TEXT, record
+from tradestream.functions.clock import (
+    FIRST_INSTANT,
+    HOUR,
+    SECOND,
+    day_of,
+    is_instant,
+    time_of_day,
+)
+from tradestream.session import shuffle_partitions
 from tradestream.sources.streams import FileSource, Starting
 from tradestream.storage import SharedPath, cached, write_counted
 
@@ -41,6 +51,12 @@ def by_hour(millis: Column) -> Column:
     return F.format_string("%sT%02d", by_day(millis), F.floor(time_of_day(millis) / HOUR))
 
 
+def hour_of(millis: int) -> str:
+    """The name that `by_hour` gives to a time."""
+    moment = datetime(1970, 1, 1) + timedelta(milliseconds=max(millis, FIRST_INSTANT))
+    return moment.isoformat(timespec="hours")
+
+
 def by_hash(key: str, partitions: int) -> Column:
     """A fixed number of partitions, for tables without a time in their key."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("string")
@@ -51,6 +67,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows below some folders, without a look at any others."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.load(list(folders), file_format, schema, recursiveFileLookup=True)
+
+
 def replace_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of a table, and return the table as stored."""
     folder = f"{path}/snapshot=current"
@@ -62,6 +87,7 @@ class AppendTable(FileSource):
     """A table that grows by named batches, and that streams can follow.
 
     A batch appears at once or not at all, and is never rewritten, so followers see each row once.
+    Batches are filed by the hour of writing, which lets a reader skip all that it has seen.
     """
 
     plain_folders = True
@@ -70,57 +96,99 @@ class AppendTable(FileSource):
         SharedPath(spark, self.path).make_folder()
         return super().read(spark)
 
+    def read_since(self, spark: SparkSession, first_hour: str) -> DataFrame:
+        """The batches filed under ``first_hour`` or later."""
+        folders = [f"{self.path}/hour={hour}" for hour in self.hours(spark) if hour >= first_hour]
+        return read_folders(spark, folders, self.schema, self.file_format)
+
+    def read_batch(self, spark: SparkSession, batch: str) -> DataFrame | None:
+        """The rows of one batch, or None if it has stored none."""
+        folder = self._folder(spark, batch)
+        return folder and read_folders(spark, [folder], self.schema, self.file_format)
+
+    def hours(self, spark: SparkSession) -> list[str]:
+        """The hours with batches, in order. No later batch is filed before the last of them."""
+        return SharedPath(spark, self.path).partitions("hour")
+
     def stream(self, spark: SparkSession, starting: Starting, notes: str) -> DataFrame:
         SharedPath(spark, self.path).make_folder()
         return super().stream(spark, starting, notes)
 
-    def write(self, rows: DataFrame, batch: str) -> int:
+    def write(self, rows: DataFrame, batch: str, now: int | None = None) -> int:
+        """Store a batch unless its name is known. ``now`` sets the clock, in epoch millis."""
         spark = rows.sparkSession
-        target = f"{self.path}/batch={batch}"
         # A replay is computed too: a stateful stream only saves its state when its rows are read.
         with SharedPath(spark, self.path).staging("_staging") as staging:
             count = write_counted(conform(rows, self.schema), f"{staging}/rows", self.file_format)
-            if count and not SharedPath(spark, target).exists():
-                SharedPath(spark, f"{staging}/rows").move_to(target)
+            if count and not self._folder(spark, batch):
+                now = int(time.time() * SECOND) if now is None else now
+                hour = max([hour_of(now), *self.hours(spark)])
+                self._entry(spark, batch).write_text(hour)
+                folder = f"{self.path}/hour={hour}"
+                SharedPath(spark, folder).make_folder()
+                SharedPath(spark, f"{staging}/rows").move_to(f"{folder}/batch={batch}")
         return count
 
+    def _entry(self, spark: SparkSession, batch: str) -> SharedPath:
+        """The index file that names a batch's hour, so that finding a replay takes no search."""
+        return SharedPath(spark, f"{self.path}/_index/{zlib.crc32(batch.encode()) % 1024}/{batch}")
+
+    def _folder(self, spark: SparkSession, batch: str) -> str | None:
+        entry = self._entry(spark, batch)
+        if not entry.exists():
+            return None
+        folder = f"{self.path}/hour={entry.read_text()}/batch={batch}"
+        return folder if SharedPath(spark, folder).exists() else None
 
-class PartitionedTable:
-    """A table that is replaced partition by partition. ``partition`` names a row's folder."""
+
+class _Partitioned:
+    """A table in folders. ``partition`` names a row's folder."""
 
     def __init__(self, path: str, schema: StructType, partition: Column):
         self.path = path
         self.schema = schema
         self.partition = partition
 
-    def read(self, spark: SparkSession, first_partition: Column | None = None) -> DataFrame:
-        """The whole table, or only the partitions whose names sort from ``first_partition`` on."""
-        SharedPath(spark, self.path).make_folder()
-        rows = spark.read.schema(record(self.schema, part=TEXT)).parquet(self.path)
-        if first_partition is not None:
-            rows = rows.where(F.col("part") >= first_partition)
-        return rows.drop("part")
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, self.partitions(spark))
 
     def partitions(self, spark: SparkSession) -> list[str]:
-        """The names of the stored partitions."""
-        folders = SharedPath(spark, self.path).matching("part=*")
-        return [folder.rpartition("part=")[2] for folder in folders]
+        """The names of the stored partitions, in order."""
+        return SharedPath(spark, self.path).partitions("part")
+
+    def _read(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
+        return read_folders(spark, [f"{self.path}/part={name}" for name in names], self.schema)
+
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave the others alone."""
+class PartitionedTable(_Partitioned):
+    """A table that is replaced partition by partition."""
+
+    def replace_partition(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of one partition, even if there are none."""
+        rows = conform(rows, self.schema).hint("rebalance")
+        rows.write.parquet(f"{self.path}/part={name}", mode="overwrite")
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content. Partitions that get none of them are left empty."""
+        before, filled = self.partitions(rows.sparkSession), Observation()
         (
             conform(rows, self.schema)
             .withColumn("part", self.partition)
             .hint("rebalance", "part")
+            .observe(filled, F.collect_set("part").alias("names"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy="part")
         )
+        for name in set(before) - set(filled.get["names"]):
+            self.replace_partition(name, rows.limit(0))
 
 
-class KeyedTable(PartitionedTable):
+class KeyedTable(_Partitioned):
     """A table with one row per key and a single writer.
 
-    ``partition`` must depend on the keys alone. An upsert rewrites only the partitions it touches.
+    ``partition`` must depend on the keys alone. Each partition is one file, which an upsert writes
+    once and then moves into place atomically. So a crash leaves every partition old or new, and a
+    replay finishes the rest.
     """
 
     def __init__(self, path: str, schema: StructType, partition: Column, keys: Sequence[str]):
@@ -129,29 +197,32 @@ class KeyedTable(PartitionedTable):
 
     def write(self, rows: DataFrame, batch: str) -> int:
         """Upsert ``rows``, which have distinct, non-null keys."""
-        spark = rows.sparkSession
-        # Partitions are swapped one by one. Their new content is therefore stored beforehand, so
-        # that a replay can complete a swap that a crash interrupted.
-        root, pending = SharedPath(spark, self.path), f"_pending-{batch}"
-        for marker in root.matching(f"{pending}.*/rows/_SUCCESS"):
-            self._swap_in(spark, marker.removesuffix("/rows/_SUCCESS"))
-
         with cached(conform(rows, self.schema)) as changes:
             sizes = dict(changes.groupBy(self.partition).count().collect())
-            folders = [f"{self.path}/part={name}" for name in sizes]
-            existing = [folder for folder in folders if SharedPath(spark, folder).exists()]
-            if existing:
-                stored = spark.read.schema(self.schema).parquet(*existing)
-                merged = stored.join(changes, self.keys, "left_anti").unionByName(changes)
-                with root.staging(pending) as staging:
-                    merged.write.parquet(f"{staging}/rows")
-                    self._swap_in(spark, staging)
-            elif sizes:
-                self.replace_partitions(changes)
+            if sizes:
+                stored = self.read_partitions(rows.sparkSession, sizes)
+                self._put(stored.join(changes, self.keys, "left_anti").unionByName(changes))
         return sum(sizes.values())
 
-    def _swap_in(self, spark: SparkSession, staging: str) -> None:
-        applied = SharedPath(spark, f"{staging}/applied")
-        if not applied.exists():
-            self.replace_partitions(spark.read.schema(self.schema).parquet(f"{staging}/rows"))
-            applied.make_folder()
+    def read_partitions(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
+        """The stored rows whose ``partition`` is one of ``names``."""
+        return self._read(spark, [name for name in self.partitions(spark) if name in names])
+
+    def _destination(self, spark: SparkSession) -> Column:
+        return self.partition
+
+    def _put(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        rows = conform(rows, self.schema).withColumn("part", self._destination(spark))
+        writer = rows.repartition(shuffle_partitions(spark), "part").write.partitionBy("part")
+        with SharedPath(spark, self.path).staging("_staging") as staging:
+            writer.option("maxRecordsPerFile", 0).parquet(f"{staging}/rows")
+            stored = set(self.partitions(spark))
+            for name in SharedPath(spark, f"{staging}/rows").partitions("part"):
+                staged = SharedPath(spark, f"{staging}/rows/part={name}")
+                target = f"{self.path}/part={name}"
+                if name in stored:
+                    (file,) = SharedPath(spark, target).matching("*.parquet")
+                    SharedPath(spark, file).replace_with(*staged.matching("*.parquet"))
+                else:
+                    staged.move_to(target)

@@ -43,17 +43,26 @@ class KafkaTopic:
     def rate_limited(self) -> bool:
         return "maxoffsetspertrigger" in map(str.lower, self.options)
 
-    def stream(self, spark: SparkSession, starting: Starting, notes: str) -> DataFrame:
+    def read_options(self, starting: Starting) -> dict[str, str]:
+        """What the connector is told to follow the topic. The caller's ``options`` prevail."""
         if starting not in ("earliest", "latest"):
             raise ValueError("give Kafka offsets per partition, in the startingOffsets option")
-        reader = spark.readStream.format("kafka").option("startingOffsets", starting)
-        return from_records(reader.load(subscribe=self.topic, **self._connection()))
+        return self._options(subscribe=self.topic, startingOffsets=starting)
+
+    def write_options(self) -> dict[str, str]:
+        """What the connector is told to publish to the topic."""
+        return self._options(topic=self.topic)
+
+    def stream(self, spark: SparkSession, starting: Starting, notes: str) -> DataFrame:
+        return from_records(spark.readStream.load(format="kafka", **self.read_options(starting)))
 
     def write(self, rows: DataFrame, batch: str) -> int:
         sent = Observation()
         records = to_records(rows).observe(sent, F.count("*").alias("rows"))
-        records.write.format("kafka").save(mode="append", topic=self.topic, **self._connection())
+        records.write.save(format="kafka", mode="append", **self.write_options())
         return sent.get["rows"]
 
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+    def _options(self, **defaults: str) -> dict[str, str]:
+        defaults["kafka.bootstrap.servers"] = self.servers
+        given = set(map(str.lower, self.options))
+        return {k: v for k, v in defaults.items() if k.lower() not in given} | dict(self.options)

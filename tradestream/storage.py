@@ -28,11 +28,6 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files at or below this path, and their bytes."""
-        summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -49,13 +44,17 @@ class SharedPath:
         draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft)) as stream:
             stream.write(text.encode())
+        self.replace_with(draft.toString())
+
+    def replace_with(self, file: str) -> None:
+        """Move ``file`` here atomically, whether or not there is one already."""
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(
             self._files.getUri(), self._files.getConf()
         )
-        context.rename(draft, self._path, options)
+        context.rename(self._hadoop.Path(file), self._path, options)
 
     def remember(self, first_value: Callable[[], Any]) -> Any:
         """The JSON value in this file, for choices that must outlast restarts."""
@@ -76,6 +75,10 @@ class SharedPath:
         found = self._files.globStatus(self._hadoop.Path(self._path, pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def partitions(self, column: str) -> list[str]:
+        """The values of the ``column=value`` folders directly below this one, in order."""
+        return sorted(folder.rpartition("=")[2] for folder in self.matching(f"{column}=*"))
+
 
 def new_folder(parent: str, name: str) -> str:
     """Name a folder below ``parent`` that no other run uses."""

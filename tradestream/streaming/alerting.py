@@ -13,7 +13,8 @@ from tradestream import schemas
 from tradestream.analytics import alerts as alert_views
 from tradestream.analytics.anomalies import AnomalyRule, as_alerts, replay_checks, score_latest
 from tradestream.analytics.bars import newest_start, with_move
-from tradestream.functions.clock import SECOND, shifted
+from tradestream.functions.clock import SECOND
+from tradestream.sinks.alert_table import AlertDatabase, AlertFiles, AlertLedger
 from tradestream.sinks.notifications import Cursor, Notifier, notify
 from tradestream.sinks.tables import Sink, Table
 from tradestream.sources.streams import Source, Starting
@@ -29,30 +30,22 @@ POLL_PERIOD = 30 * SECOND
 def check_anomalies(
     bars: DataFrame,
     alerts: Sink,
+    ledger: AlertLedger,
     as_of: int | None = None,
     rule: AnomalyRule = AnomalyRule(),
-    alerted: Table | None = None,
 ) -> DataFrame:
-    """Store and return an alert for each ticker whose latest bar is an anomaly.
+    """Return an alert for each ticker whose latest bar is an anomaly, and store the new ones.
 
-    ``as_of`` is in epoch milliseconds, by default the start of the newest bar. It names the
-    batch, so the same check adds nothing a second time.
-
-    A ticker that stops trading shows the same bar to one check after another. Bars are noted in
-    the table ``alerted``, if one is given, and then raise only one alert each.
+    ``as_of`` is in epoch milliseconds, by default the start of the newest bar. The ``ledger`` knows
+    which alerts are stored. So a check may be repeated while its bars still change, and a ticker
+    that stops trading need not raise an alert in one check after another.
     """
     if as_of is None:
         as_of = newest_start(bars)
-    now, batch = F.timestamp_millis(F.lit(as_of)), f"check-{as_of}"
-    found = as_alerts(score_latest(with_move(bars), as_of, rule).where(rule.is_anomaly()), now)
-    if alerted:
-        is_earlier = F.col("event_time").between(shifted(now, -rule.lookback), shifted(now, -1))
-        known = alerted.read(bars.sparkSession).where(is_earlier)
-        found = found.join(known, list(schemas.BAR_KEY), "left_anti")
-    count = alerts.write(found, batch)
-    if alerted and count:
-        alerted.write(found, batch)
-    log.info("the check as of %d found %d anomalies", as_of, count)
+    anomalies = score_latest(with_move(bars), as_of, rule).where(rule.is_anomaly())
+    found = as_alerts(anomalies, F.timestamp_millis(F.lit(as_of)))
+    count = ledger.pass_on(found, alerts, as_of, rule.lookback)
+    log.info("the check as of %d found %d new anomalies", as_of, count)
     return found
 
 
@@ -74,7 +67,8 @@ def poll_alerts(
     """Send the newest alerts, oldest first, and save the newest as the cursor. Returns those sent.
 
     A watcher's very first poll only notes the cursor, so that it does not start with old news.
-    With ``only_new``, later polls leave out what is not newer than the cursor.
+    With ``only_new``, later polls leave out what is not newer than the cursor. This is a digest of
+    ``limit`` alerts; `notify_new_alerts` sends them all.
     """
     spark = alerts.sparkSession
     micros = F.unix_micros("event_time").alias("event_micros")
@@ -97,6 +91,31 @@ def poll_alerts(
     return newest.limit(0) if is_start_up else newest
 
 
+def notify_new_alerts(
+    spark: SparkSession,
+    table: AlertFiles | AlertDatabase,
+    cursor: Cursor,
+    notifier: Notifier | None = None,
+    page_size: int = 5000,
+) -> None:
+    """Send every alert stored since the last call, in the order of storing, a page at a time.
+
+    The cursor is the alert id, so an alert with an old event time is sent like any other. It is
+    saved after each page; a crash repeats that page at most. The first call only sets the cursor.
+    """
+    position = cursor.load(spark)
+    alerts, bookmark = table.read_recent(spark, (position or {}).get("bookmark", ""))
+    if position is None:
+        position = {"alert_id": alerts.agg(F.max("alert_id")).first()[0]}
+    else:
+        messages = alert_views.as_messages(alerts).select("alert_id", "message").orderBy("alert_id")
+        while page := alert_views.after_id(messages, position["alert_id"]).take(page_size):
+            notify((row.message for row in page), notifier)
+            position["alert_id"] = page[-1].alert_id
+            cursor.save(spark, **position)
+    cursor.save(spark, **position | {"bookmark": bookmark})
+
+
 def deliver_new_alerts(alerts: DataFrame, cursor: Cursor, deliveries: Sink) -> DataFrame:
     """Write all alerts stored after the cursor to ``deliveries``, then advance it. Returns them.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestream import schemas
-from tradestream.analytics.bars import with_move
+from tradestream.analytics.bars import order_in_bar, with_move
 from tradestream.analytics.news import NEWS_REACH, placed_news, published_millis
 from tradestream.analytics.trades import placed_trades, priced_trades
 from tradestream.functions.clock import MINUTE, SECOND, floor_to, interval
@@ -27,7 +27,7 @@ from tradestream.streaming.event_time import (
     with_clock,
     with_end_marker,
 )
-from tradestream.streaming.inputs import follow_news, follow_trades, position_as, trade_order
+from tradestream.streaming.inputs import follow_news, follow_trades, position_as
 from tradestream.streaming.jobs import Flow, Job, state_partitions
 
 
@@ -153,7 +153,7 @@ def sentiment_move_job(
     it reaches, so one aggregation does without a join.
     """
     traded = priced_trades(follow_trades(spark, trades, starting, checkpoint)).select(
-        "ticker", "event_time", "price", trade_order().alias("order")
+        "ticker", "event_time", "price", order_in_bar().alias("order")
     )
     published = published_millis()
     reached = F.sequence(floor_to(published, MINUTE), published + reach, F.lit(MINUTE))

@@ -31,10 +31,19 @@ def from_clock(clock: Column) -> Column:
     return shifted(clock, -_CLOCK_LEAD)
 
 
-def with_clock(events: DataFrame, instant: str, lateness: int) -> DataFrame:
-    """Add the watermarked ``clock`` for the timestamp column ``instant``."""
+def with_clock(
+    events: DataFrame, instant: str, lateness: int, untimed: Column | None = None
+) -> DataFrame:
+    """Add the watermarked ``clock`` for the timestamp column ``instant``.
+
+    Where that is null, the clock shows the instant ``untimed``, which never moves the watermark.
+    """
     clocked = events.withColumn("clock", to_clock(F.col(instant)))
-    return clocked.withWatermark("clock", f"{lateness} milliseconds")
+    clocked = clocked.withWatermark("clock", f"{lateness} milliseconds")
+    if untimed is None:
+        return clocked
+    filled = clocked.withColumn("clock", F.coalesce("clock", to_clock(untimed)))
+    return filled.withMetadata("clock", clocked.schema["clock"].metadata)
 
 
 def clock_window(width: int, slide: int | None = None, over: str = "clock") -> Column:

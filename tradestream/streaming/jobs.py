@@ -5,16 +5,20 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tradestream.functions.clock import SECOND
 from tradestream.session import is_local, shuffle_partitions, temporary_settings
 
 log = logging.getLogger(__name__)
 
+# Every batch leaves files, so live flows do not run them back to back.
+BATCH_PERIOD = 10 * SECOND
+
 # On a cluster, state can outgrow the executors' heaps, so it is kept on their disks.
 CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,7 +60,7 @@ class Flow:
     write: Callable[[DataFrame, str], int | None]
     checkpoint: str
     mode: str = "append"
-    every: int = 0
+    every: int = BATCH_PERIOD
 
     def start(self, live: bool) -> StreamingQuery:
         query_id: Future[str] = Future()
@@ -134,9 +138,9 @@ class Job:
     def __add__(self, other: "Job") -> "Job":
         return Job(*self.flows, *other.flows)
 
-    def start(self) -> Running:
-        """Follow the sources until stopped."""
-        return Running(self.flows, live=True)
+    def start(self, every: int | None = None) -> Running:
+        """Follow the sources until stopped, at each flow's own pace unless ``every`` is given."""
+        return Running([replace(flow, every=every or flow.every) for flow in self.flows], live=True)
 
     def drain(self) -> list[StreamingQuery]:
         """Process what the sources hold now, then stop. Returns the ended queries."""

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tradestream import schemas
 from tradestream.analytics.anomalies import AnomalyRule, as_alerts, move_statistics, with_z_score
-from tradestream.analytics.bars import merged_bar, trade_as_bar, with_move
+from tradestream.analytics.bars import merged_bar, order_in_bar, trade_as_bar, with_move
 from tradestream.analytics.topics import TRADE_TOPIC, unusable_reason
-from tradestream.analytics.trades import is_placed, placed_trades, priced_trades
-from tradestream.functions.clock import MINUTE, shifted
+from tradestream.analytics.trades import is_placed, priced_trades
+from tradestream.functions.clock import DAY, MINUTE, shifted
 from tradestream.functions.numbers import exceeds, pct_change
 from tradestream.sinks.tables import Sink
 from tradestream.sources.streams import Source, Starting
+from tradestream.storage import cached
 from tradestream.streaming.event_time import (
     TRADE_LATENESS,
     WaitingJob,
@@ -36,23 +37,35 @@ def bar_job(
     starting: Starting = "earliest",
     lateness: int = TRADE_LATENESS,
     width: int = MINUTE,
+    reject_lateness: int = DAY,
 ) -> Job:
     """Upsert the bars that each batch changes, stamped with ``updated_at``.
 
-    Messages without ticker or time go to ``quarantine``. Trades are dropped once the watermark,
-    ``lateness`` behind the newest trade, has passed the end of their bar.
+    Trades are dropped once the watermark, ``lateness`` behind the newest trade, has passed the end
+    of their bar. Messages without ticker or time go to ``quarantine``. Each passes through the
+    aggregation as a group of its own, so that the topic is read and parsed once. It counts as late,
+    and its state is released, when the watermark is ``reject_lateness`` past its arrival.
     """
-    messages = follow_trades(spark, trades, starting, checkpoint)
+
+    def store(rows: DataFrame, batch: str) -> int:
+        with cached(rows):
+            if quarantine:
+                quarantine.write(rows.where(F.isnotnull("reject")).select("reject.*"), batch)
+            return bars.write(rows.where(F.isnull("reject")).drop("reject"), batch)
+
+    reject = F.struct(*schemas.MESSAGES.names, unusable_reason(TRADE_TOPIC).alias("reason"))
+    messages = (
+        follow_trades(spark, trades, starting, checkpoint)
+        .withColumn("reject", F.when(~is_placed(), reject))
+        .withColumn("event_time", F.when(is_placed(), F.col("event_time")))
+    )
+    held_until = shifted(F.coalesce("appended_at", F.current_timestamp()), reject_lateness)
     changed = (
-        _bars(placed_trades(messages), lateness, width)
-        .select(*schemas.BARS.names)
+        _bars(with_clock(messages, "event_time", lateness, held_until), width, "reject")
+        .select(*schemas.BARS.names, "reject")
         .withColumn("updated_at", F.current_timestamp())
     )
-    job = Job(Flow("bars", changed, bars.write, checkpoint, "update"))
-    if quarantine:
-        rejected = messages.where(~is_placed()).withColumn("reason", unusable_reason(TRADE_TOPIC))
-        job += Job(Flow("rejected-trades", rejected, quarantine.write, checkpoint))
-    return job
+    return Job(Flow("bars", changed, store, checkpoint, "update"))
 
 
 def quote_job(
@@ -150,12 +163,10 @@ def price_change_job(
     return WaitingJob(Flow("price-changes", moved, alerts.write, checkpoint), [trades])
 
 
-def _bars(trades: DataFrame, lateness: int, width: int = MINUTE) -> DataFrame:
-    pieces = trades.select("ticker", "event_time", "price", "volume", trade_order().alias("order"))
+def _bars(clocked: DataFrame, width: int, *keys: str) -> DataFrame:
     return (
-        with_clock(pieces, "event_time", lateness)
-        .withColumns(trade_as_bar())
-        .groupBy("ticker", clock_window(width))
+        clocked.withColumns({**trade_as_bar(), "order": order_in_bar(width)})
+        .groupBy("ticker", clock_window(width), *keys)
         .agg(*merged_bar(F.col("order"), F.col("order")))
         .withColumns(window_bounds())
     )
@@ -163,7 +174,7 @@ def _bars(trades: DataFrame, lateness: int, width: int = MINUTE) -> DataFrame:
 
 def _finished_bars(messages: DataFrame, lateness: int, checkpoint: str) -> DataFrame:
     trades = with_end_marker(priced_trades(messages), "event_time", checkpoint)
-    return with_move(_bars(trades, lateness))
+    return with_move(_bars(with_clock(trades, "event_time", lateness), MINUTE))
 
 
 def _look_back(bars: DataFrame, lookback: int, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -14,10 +14,15 @@ from tradestream.functions.clock import SECOND
 from tradestream.sinks.notifications import Notifier
 from tradestream.sinks.stores import Stores
 from tradestream.sources.streams import Source, Starting
-from tradestream.streaming.alerting import CHECK_PERIOD, POLL_PERIOD, check_anomalies, poll_alerts
+from tradestream.streaming.alerting import (
+    CHECK_PERIOD,
+    POLL_PERIOD,
+    check_anomalies,
+    notify_new_alerts,
+)
 from tradestream.streaming.correlate import news_alert_job
 from tradestream.streaming.ingest import news_ingest_job, trade_ingest_job
-from tradestream.streaming.jobs import Job, Running, periodically
+from tradestream.streaming.jobs import BATCH_PERIOD, Job, Running, periodically
 from tradestream.streaming.news import sentiment_job
 from tradestream.streaming.prices import bar_job
 
@@ -54,6 +59,7 @@ class MarketSystem:
     starting: Starting = "earliest"
     real_time: bool = False
     rule: AnomalyRule = AnomalyRule()
+    batch_period: int = BATCH_PERIOD
     check_period: int = CHECK_PERIOD
     poll_period: int = POLL_PERIOD
     stages: Collection[str] = STAGES
@@ -64,9 +70,9 @@ class MarketSystem:
 
     def run_once(self) -> None:
         """Take what the feeds hold now through every stage. A second run repeats nothing."""
-        self._poll()
-        self._producers().drain()
-        self._consumers().drain()
+        producers, consumers = self._take_positions()
+        producers.drain()
+        consumers.drain()
         self._check()
         self._poll()
 
@@ -80,8 +86,8 @@ class MarketSystem:
             "anomaly-check": (self.check_period, self._check),
             "alert-poll": (self.poll_period, self._poll),
         }
-        self._poll()
-        with (self._producers() + self._consumers()).start() as streams, ExitStack() as clocks:
+        producers, consumers = self._take_positions()
+        with (producers + consumers).start(self.batch_period) as streams, ExitStack() as clocks:
             for stage, (period, action) in recurring.items():
                 if stage in self.stages:
                     folder = self.stores.checkpoint(stage)
@@ -95,19 +101,30 @@ class MarketSystem:
         tables = self.stores.bars, self.stores.sentiment, self.stores.alerts
         return store_summary(*(table.read(self.spark) for table in tables))
 
+    def _take_positions(self) -> tuple[Job, Job]:
+        """The producers and the consumers, once all readers have noted where they begin.
+
+        A consumer that looked for the end of a topic after the producers ran would skip their work.
+        """
+        self._poll()
+        producers, consumers = self._producers(), self._consumers()
+        if producers.flows and self.starting == "latest":
+            consumers.drain()
+        return producers, consumers
+
     def _check(self) -> None:
         if "anomaly-check" not in self.stages:
             return
         table = self.stores.bars
         as_of = int(time.time() * SECOND) if self.real_time else table.newest_start(self.spark)
         with table.snapshot(self.spark, as_of - self.rule.lookback) as bars:
-            check_anomalies(bars, self.stores.alerts, as_of, self.rule, self.stores.alerted_bars)
+            check_anomalies(bars, self.stores.alerts, self.stores.alerted_bars, as_of, self.rule)
 
     def _poll(self) -> None:
         if "alert-poll" not in self.stages:
             return
-        alerts = self.stores.alerts.read(self.spark)
-        poll_alerts(alerts, self.stores.cursor("watcher"), self.notifier, only_new=True)
+        cursor = self.stores.cursor("notifier")
+        notify_new_alerts(self.spark, self.stores.alerts, cursor, self.notifier)
 
     def _producers(self) -> Job:
         return self._chosen({"trade-ingest": self._trade_ingest, "news-ingest": self._news_ingest})
