@@ -32,9 +32,9 @@ class DoubleArrayTrie:
                 waiting.append((child, depth + 1, group))
 
         size = max(base.values(), default=0) + 256
-        self.base, self.check, self.value = (
-            _as_array(cells, size, missing) for cells, missing in ((base, 0), (check, -1), (value, -1))
-        )
+        self.base = _as_array(base, size, missing=0)
+        self.check = _as_array(check, size, missing=-1)
+        self.value = _as_array(value, size, missing=-1)
 
     def step(self, nodes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``nodes`` have a child by their byte of ``data``, and those children."""

@@ -26,7 +26,7 @@ class Feistel:
             raise ValueError("the key must not be empty")
 
     def permute(self, digits: Column, radices: Column, tweak: Column) -> Column:
-        """Permute an array of ``digits`` below their ``radices``, differently for each ``tweak``."""
+        """Permute ``digits`` below their ``radices``, differently for each ``tweak``."""
         first, last, sign = (self.rounds - 1, 0, -1) if self.inverse else (0, self.rounds - 1, 1)
 
         def one_round(state: Column, number: Column) -> Column:

@@ -207,7 +207,8 @@ FORMATS = (
     ),
     Iban(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z]{4})?(?: (?![A-Z]{4})[A-Z\d]{4}){2,7}(?: \d{1,3})?)",
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}"
+        r"|(?: [A-Z]{4})?(?: (?![A-Z]{4})[A-Z\d]{4}){2,7}(?: \d{1,3})?)",
         symbol="(?<=.{4})[A-Z0-9]",
     ),
     Card(

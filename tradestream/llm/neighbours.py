@@ -55,7 +55,8 @@ def nearest_neighbours(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return schema.empty_table()
-        index = ProjectedIndex(*_without_surplus_copies(*_by_id(shard), k + 1), settings.projections)
+        ids, vectors = _without_surplus_copies(*_by_id(shard), needed=k + 1)
+        index = ProjectedIndex(ids, vectors, settings.projections)
         return pa.table(list(index.search(*_by_id(block), k, stretch)), schema=schema)
 
     tile = "block", "shard", "length"

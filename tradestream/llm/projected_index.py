@@ -86,9 +86,11 @@ class ProjectedIndex:
                 return ids[best[0]], self._ids[best[1]], best[2]
             found = [best]
             for leaf, visitors in zip(self._tree.leaves, map(np.flatnonzero, due.T)):
-                drawn = _squared_distances(points[visitors], self._points[leaf]) <= reach[visitors, None]
+                projected = _squared_distances(points[visitors], self._points[leaf])
+                drawn = projected <= reach[visitors, None]
+                drawn &= ids[visitors, None] != self._ids[leaf]
                 better = units[visitors] @ self._scaled[leaf].T >= bars[visitors, None] - _ROUNDING
-                queries, rows = np.nonzero(drawn & better & (ids[visitors, None] != self._ids[leaf]))
+                queries, rows = np.nonzero(drawn & better)
                 queries, rows = visitors[queries], leaf[rows]
                 found.append((queries, rows, self._inner_products(vectors, queries, rows)))
 
@@ -104,7 +106,8 @@ class ProjectedIndex:
         scores = np.empty(len(rows))
         for at in range(0, len(rows), _PAIRS_AT_ONCE):
             some = slice(at, at + _PAIRS_AT_ONCE)
-            scores[some] = (vectors[queries[some]] * self._vectors[rows[some]]).cumsum(axis=1)[:, -1]
+            products = vectors[queries[some]] * self._vectors[rows[some]]
+            scores[some] = products.cumsum(axis=1)[:, -1]
         return scores
 
 

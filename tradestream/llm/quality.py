@@ -110,8 +110,8 @@ def fit_quality(
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         rows = cells >> 32
         shares = (counts / np.bincount(rows, counts)[rows]).astype(np.float32)
-        sizes = np.bincount(rows)
-        return (Ragged.of_sizes(each, sizes).to_lists() for each in (cells.astype(np.int32), shares))
+        buckets, sizes = cells.astype(np.int32), np.bincount(rows)
+        return (Ragged.of_sizes(each, sizes).to_lists() for each in (buckets, shares))
 
     sample = labelled_sample(docs, labels, label, training.max_rows)
     sample = with_text_columns(sample, featurise, "buckets array<int>, shares array<float>")
@@ -147,9 +147,10 @@ def _descend(table: pa.Table, training: QualityTraining) -> np.ndarray:
     ]
     random = np.random.default_rng(0)
     vectors = np.zeros((training.subwords.buckets, training.dimensions), np.float32)
-    output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
+    output = random.standard_normal((training.dimensions, 2), np.float32) / training.dimensions**0.5
+    in_fixed_order = np.argsort(table["draw"].to_numpy())
 
-    for step, drawn in enumerate(random.choice(np.argsort(table["draw"].to_numpy()), training.steps)):
+    for step, drawn in enumerate(random.choice(in_fixed_order, training.steps)):
         buckets, shares, label = examples[drawn]
         used = vectors.take(buckets, axis=0)
         mean = shares @ used

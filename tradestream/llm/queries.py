@@ -70,7 +70,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_quality(docs, corpus_table(spark, data_dir, "labels").where(~held_out), "quality")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ _CACHE_SIZED_SLICE = 1 << 17
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 40_000) -> DataFrame:
-    """Cut from each ``text`` the bytes covered by a ``length``-byte string that starts elsewhere too.
+    """Cut from each ``text`` every string of ``length`` bytes that also starts somewhere else.
 
     Adds ``removed``, the maximal cut runs as ``(start, end)`` offsets into the UTF-8 bytes, and
     ``kept``, the remaining bytes; these replace columns of the same names. The result is exact.

@@ -2,7 +2,7 @@
 
 Known shapes are found by patterns. Others are found by their randomness: a window slides over each
 run of a character class, and its Shannon entropy is kept up to date from the counts of the one
-character that enters and the one that leaves. An allow-list suppresses harmless random-looking runs.
+character that enters and the one that leaves. An allow-list suppresses runs that are harmless.
 """
 
 import math
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestream.functions.arrays import let
+from tradestream.functions.arrays import array_scan, let
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is random if some ``window`` characters have ``bits`` of entropy each."""
+    """A run of ``alphabet`` is random if some ``window`` characters have ``bits`` of entropy."""
 
     kind: str
     alphabet: str
@@ -39,7 +39,8 @@ class CharacterClass:
 SHAPES = (
     Shape(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         required=r"""^[^:=]*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}""",
     ),
     Shape("access", "AKIA[A-Z0-9]{16,}"),
@@ -113,7 +114,7 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
         rest = F.substr(text, F.coalesce(F.array_max(reached), F.lit(0)) + 1)
         return F.concat(F.array_join(F.transform(secrets, up_to), ""), rest)
 
-    return let(_running(secrets["end"], F.greatest), masked)
+    return let(array_scan(secrets["end"], F.greatest), masked)
 
 
 def peak_entropy(run: Column, chars: CharacterClass) -> Column:
@@ -148,7 +149,8 @@ def peak_entropy(run: Column, chars: CharacterClass) -> Column:
 
         return F.transform(symbols, move)
 
-    symbols = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(chars.alphabet)) - 1)
+    alphabet = F.lit(chars.alphabet)
+    symbols = F.transform(F.split(run, ""), lambda char: F.position(char, alphabet) - 1)
     empty = as_state(F.array_repeat(F.lit(0), len(chars.alphabet)), F.lit(0.0), F.lit(terms[-1]))
     return math.log2(width) - F.aggregate(let(symbols, moves), empty, step)["least"] / width
 
@@ -169,10 +171,10 @@ def _spans(text: Column, pattern: str, order: int, keep: Callable[[Column], Colu
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
 
         def span(match: Column, end: Column) -> Column:
-            start = (end - F.length(match)).alias("start")
-            return F.when(keep(match), F.struct(start, F.lit(order).alias("order"), end.alias("end")))
+            start, rank = (end - F.length(match)).alias("start"), F.lit(order).alias("order")
+            return F.when(keep(match), F.struct(start, rank, end.alias("end")))
 
-        spans = F.array_compact(F.zip_with(matches, _running(steps, lambda a, b: a + b), span))
+        spans = F.array_compact(F.zip_with(matches, array_scan(steps, lambda a, b: a + b), span))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
@@ -188,21 +190,4 @@ def _without_inner(spans: Column, shapes: int) -> Column:
 
         return F.filter(spans, counts)
 
-    return let(_running(spans["end"], F.greatest), outer)
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of numbers from 0 up, by doubling: appending would be quadratic."""
-
-    def double(totals: Column, level: Column) -> Column:
-        def with_earlier(total: Column, index: Column) -> Column:
-            earlier = F.get(totals, index - F.pow(2, level).cast("int"))
-            return combine(total, F.coalesce(earlier, F.lit(0)))
-
-        return F.transform(totals, with_earlier)
-
-    def scan(values: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)
-        return F.aggregate(levels, values, double)
-
-    return let(values, scan)
+    return let(array_scan(spans["end"], F.greatest), outer)

@@ -96,7 +96,7 @@ class UnionFind:
 
 
 def group_similar(sets: Ragged, threshold: Fraction) -> np.ndarray:
-    """For each set, the first that it reaches by links of Jaccard similarity ``threshold`` or more."""
+    """For each set, the first that it reaches by Jaccard similarities from ``threshold`` up."""
     sizes, rows = sets.sizes, sets.rows()
     columns = pa.array(sets.values).dictionary_encode().indices.to_numpy()
     # Shingles of one set add to no intersection, and a set with too many of them has no link.

@@ -122,7 +122,7 @@ class SuffixArray:
 
 
 class Leads:
-    """For each stretch, the range of the windows marked so far, by their bytes before the anchor."""
+    """For each stretch, the range of its marked windows, by their bytes before the anchor."""
 
     def __init__(self, count: int):
         self.least, self.most = np.full(count, np.iinfo(np.int32).max), np.full(count, -1)

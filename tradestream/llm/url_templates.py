@@ -37,10 +37,11 @@ class UrlRule:
 class TreeSettings:
     """How templates are formed and judged.
 
-    Segments with fewer than ``min_pages`` pages are variable if a node has ``min_variants`` of them.
-    Branches with ``min_labels`` labels merge if they are within ``max_deviation`` standard errors of
-    their siblings. The segments from ``max_depth`` on are taken together as the last one. Purity is
-    the share of bad labels after adding ``smoothing`` bad and good ones; ``min_purity`` rejects.
+    Segments with under ``min_pages`` pages are variable if a node has ``min_variants`` of them.
+    Branches with ``min_labels`` labels merge if they are within ``max_deviation`` standard errors
+    of their siblings. The segments from ``max_depth`` on are taken together as the last one.
+    Purity is the share of bad labels after adding ``smoothing`` bad and good ones, and a template
+    with ``min_purity`` is rejected.
     """
 
     min_pages: int = 3
@@ -73,9 +74,9 @@ def judge_urls(
     )
     templates = _learn_templates(stack(seen, reviewed), settings)
 
-    rule = fitting_rule(url, rules)
+    fit = fitting_rule(url, rules).alias("fit")
     added = ("host", "path", "rule", "verdict", "template", "purity")
-    located = pages.drop(*added).select(F.struct("*").alias("page"), *_located(url), rule.alias("fit"))
+    located = pages.drop(*added).select(F.struct("*").alias("page"), *_located(url), fit)
     learned = F.when(F.col("rejected"), BLOCK).otherwise(ALLOW)
     return (
         located.join(templates, ["host", "shape"], "left")
@@ -90,7 +91,9 @@ def fitting_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
     fits = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
@@ -120,14 +123,15 @@ def _totals() -> list[Column]:
 
 
 def _learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The ``template``, ``purity`` and whether it is ``rejected`` for each ``host`` and ``shape``."""
+    """``(host, shape, template, purity, rejected)`` for each shape of path on each host."""
     segments = F.array_remove(F.split("shape", "/", settings.max_depth), "")
     leaves = urls.groupBy("host", "shape").agg(*_totals())
     leaves, _ = save_step(leaves.withColumns({"segments": segments, "template": F.lit("")}), "tree")
     for depth in range(leaves.agg(F.max(F.size("segments"))).first()[0] or 0):
         leaves, _ = save_step(_generalise(leaves, depth, settings), "tree")
 
-    purity = F.try_divide(F.col("bad") + settings.smoothing, F.col("labelled") + 2 * settings.smoothing)
+    prior = settings.smoothing
+    purity = F.try_divide(F.col("bad") + prior, F.col("labelled") + 2 * prior)
     rejected = (F.col("labelled") > 0) & (purity >= settings.min_purity)
     judged = leaves.groupBy("host", "template").agg(*_totals())
     judged = judged.select("host", "template", purity.alias("purity"), rejected.alias("rejected"))
