@@ -24,10 +24,8 @@ TEXTS = {
 
 
 def write_tables(spark, folder, docs):
-    labels = [(id_, int(id_ >= 40)) for id_ in range(50)]
-    spark.createDataFrame(
-        labels, "doc_id long, toxic int"
-    ).write.parquet(f"{folder}/labels.parquet")
+    labels = spark.range(50).selectExpr("id AS doc_id", "int(id >= 40) AS toxic")
+    labels.write.parquet(f"{folder}/labels.parquet")
     documents(spark, [ITEM]).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
     docs.write.parquet(f"{folder}/documents.parquet")
     return str(folder)

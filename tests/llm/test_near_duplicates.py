@@ -91,6 +91,5 @@ def test_an_empty_table(spark):
 
 def test_the_groups_of_the_sample(spark, data_root):
     rows = stored(f"{data_root}/sf0.001", "documents", "doc_id", "text")
-    assert tuples(
-        queries.near_duplicate_groups(spark, f"{data_root}/sf0.001")
-    ) == brute_force(rows, 2)
+    groups = queries.near_duplicate_groups(spark, f"{data_root}/sf0.001")
+    assert tuples(groups) == brute_force(rows, 2)

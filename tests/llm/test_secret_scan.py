@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.compare import tuples
 from tests.llm.corpus import by_id, documents, physical_plan, prose, stored
 from tradestream.llm import queries
+from tradestream.llm.__main__ import main
 from tradestream.llm.secret_scan import CLASSES, find_secrets, peak_entropy, redacted
+from tradestream.session import temporary_settings
 
 RANDOM = "q7Zp2LxV9mKc4RtY8bNw3HsD"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -48,9 +50,8 @@ def test_incremental_entropy_equals_counting_each_window_anew(spark, chars):
 
 def test_known_shapes_in_a_jumble_of_their_parts(spark):
     draw = random.Random(0)
-    parts = "Token|api_key|APIKEY|to\u212aen|=|=|:| |\"|'|\n|😀|é|AKIA|ABCDEFG8|abcde|0a1b2c3d4e5f".split(
-        "|"
-    )
+    parts = "Token api_key APIKEY to\N{KELVIN SIGN}en AKIA ABCDEFG8 abcde 0a1b2c3d4e5f".split()
+    parts += "==: \"'\n😀é"
     texts = ["".join(draw.choices(parts, k=80)) for _ in range(400)]
     expected = list(map(known_shapes, texts))
     assert {kind for some in expected for kind, _, _ in some} == {"assign", "access", "hex"}
@@ -101,3 +102,10 @@ def test_the_report_on_the_sample_needs_neither_python_nor_a_shuffle(spark, samp
         )
         assert row[:5] == (id_, *counts, hashlib.sha256(",".join(known).encode()).hexdigest())
         assert [span for span in row[5].split(",") if span and "entropy" not in span] == known
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["secret_findings", "--data", sample_dir, "--save", f"{tmp_path}/found"])
+    saved = spark.read.parquet(f"{tmp_path}/found")
+    assert tuples(saved, "doc_id") == stored(sample_dir, "documents", "doc_id")
