@@ -139,9 +139,8 @@ def test_the_statements_for_postgresql():
         'VALUES (s."ticker", s."at", s."close")',
     ]
     for replace in True, False:
-        (merge,) = DatabaseTable(
-            database, "gold.bars", schema, keys, replace
-        ).statements(exists=True)
+        target = DatabaseTable(database, "gold.bars", schema, keys, replace)
+        (merge,) = target.statements(exists=True)
         assert merge.splitlines() == [line for line in clauses if replace or "UPDATE" not in line]
 
 
