@@ -52,8 +52,7 @@ class BarFiles(KeyedTable):
     def newest_start(self, spark: SparkSession) -> int:
         """The start of the newest bar in epoch milliseconds, read from the last hour alone."""
         with self._turn:
-            last_hour = _hour_part(max(self.partitions(spark), default=""))
-            return newest_start(self._read_since(spark, last_hour))
+            return newest_start(self._read_since(spark, max(self.partitions(spark), default="")))
 
     @contextmanager
     def snapshot(self, spark: SparkSession, since: int) -> Iterator[DataFrame]:
@@ -61,23 +60,42 @@ class BarFiles(KeyedTable):
         with self._turn:
             yield self._read_since(spark, hour_of(since))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._read_since(spark, "")
+
     def read_partitions(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
-        stored = set(self.partitions(spark))
+        stored = self._stored(spark, names)
         minutes = [name for name in names if _hour_part(name) in stored]
         holders = {name if name in stored else _hour_part(name) for name in minutes}
         return self._read(spark, holders).where(self._is_in(minutes))
 
     def _read_since(self, spark: SparkSession, hour: str) -> DataFrame:
-        return self._read(spark, [name for name in self.partitions(spark) if name >= hour])
+        hours = [name for name in self.partitions(spark) if name >= hour]
+        return self._read(spark, self._with_minutes(spark, hours))
+
+    def _stored(self, spark: SparkSession, names: Collection[str]) -> set[str]:
+        return self._with_minutes(spark, super()._stored(spark, set(map(_hour_part, names))))
+
+    def _with_minutes(self, spark: SparkSession, hours: Collection[str]) -> set[str]:
+        changes = (SharedPath(spark, self._changes(hour)).partitions("part") for hour in hours)
+        return set(hours).union(*changes)
+
+    def _changes(self, hour: str) -> str:
+        """Each hour has a folder for its minutes, so that those of past hours are never listed."""
+        return f"{self.path}/changes/hour={hour}"
+
+    def _folder(self, name: str) -> str:
+        hour = _hour_part(name)
+        return super()._folder(name) if name == hour else f"{self._changes(hour)}/part={name}"
 
     def _read(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
         minutes = {name for name in names if name != _hour_part(name)}
         unchanged = super()._read(spark, set(names) - minutes).where(~self._is_in(minutes))
         return unchanged.unionByName(super()._read(spark, minutes))
 
-    def _destination(self, spark: SparkSession) -> Column:
-        hours = set(map(_hour_part, self.partitions(spark)))
-        return F.when(_hour().isin(hours), self.partition).otherwise(_hour())
+    def _destination(self, spark: SparkSession, names: Collection[str]) -> Column:
+        begun = super()._stored(spark, set(map(_hour_part, names)))
+        return F.when(_hour().isin(begun), self.partition).otherwise(_hour())
 
     @staticmethod
     def _is_in(minutes: Collection[str]) -> Column:

@@ -124,9 +124,8 @@ class AppendTable(FileSource):
                 now = int(time.time() * SECOND) if now is None else now
                 hour = max([hour_of(now), *self.hours(spark)])
                 self._entry(spark, batch).write_text(hour)
-                folder = f"{self.path}/hour={hour}"
-                SharedPath(spark, folder).make_folder()
-                SharedPath(spark, f"{staging}/rows").move_to(f"{folder}/batch={batch}")
+                target = f"{self.path}/hour={hour}/batch={batch}"
+                SharedPath(spark, f"{staging}/rows").move_to(target)
         return count
 
     def _entry(self, spark: SparkSession, batch: str) -> SharedPath:
@@ -157,7 +156,10 @@ class _Partitioned:
         return SharedPath(spark, self.path).partitions("part")
 
     def _read(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
-        return read_folders(spark, [f"{self.path}/part={name}" for name in names], self.schema)
+        return read_folders(spark, list(map(self._folder, names)), self.schema)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/part={name}"
 
 
 class PartitionedTable(_Partitioned):
@@ -166,11 +168,11 @@ class PartitionedTable(_Partitioned):
     def replace_partition(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one partition, even if there are none."""
         rows = conform(rows, self.schema).hint("rebalance")
-        rows.write.parquet(f"{self.path}/part={name}", mode="overwrite")
+        rows.write.parquet(self._folder(name), mode="overwrite")
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. Partitions that get none of them are left empty."""
-        before, filled = self.partitions(rows.sparkSession), Observation()
+    def replace_partitions(self, rows: DataFrame) -> set[str]:
+        """Replace and name the partitions that ``rows`` fall into, and leave the others alone."""
+        filled = Observation()
         (
             conform(rows, self.schema)
             .withColumn("part", self.partition)
@@ -179,7 +181,12 @@ class PartitionedTable(_Partitioned):
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy="part")
         )
-        for name in set(before) - set(filled.get["names"]):
+        return set(filled.get["names"])
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content. Partitions that get none of them are left empty."""
+        before = set(self.partitions(rows.sparkSession))
+        for name in before - self.replace_partitions(rows):
             self.replace_partition(name, rows.limit(0))
 
 
@@ -197,32 +204,36 @@ class KeyedTable(_Partitioned):
 
     def write(self, rows: DataFrame, batch: str) -> int:
         """Upsert ``rows``, which have distinct, non-null keys."""
+        spark = rows.sparkSession
         with cached(conform(rows, self.schema)) as changes:
             sizes = dict(changes.groupBy(self.partition).count().collect())
             if sizes:
-                stored = self.read_partitions(rows.sparkSession, sizes)
-                self._put(stored.join(changes, self.keys, "left_anti").unionByName(changes))
+                kept = self.read_partitions(spark, sizes).join(changes, self.keys, "left_anti")
+                self._put(kept.unionByName(changes), self._destination(spark, sizes))
         return sum(sizes.values())
 
     def read_partitions(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
         """The stored rows whose ``partition`` is one of ``names``."""
-        return self._read(spark, [name for name in self.partitions(spark) if name in names])
+        return self._read(spark, self._stored(spark, names))
+
+    def _stored(self, spark: SparkSession, names: Collection[str]) -> set[str]:
+        return set(self.partitions(spark)).intersection(names)
 
-    def _destination(self, spark: SparkSession) -> Column:
+    def _destination(self, spark: SparkSession, names: Collection[str]) -> Column:
         return self.partition
 
-    def _put(self, rows: DataFrame) -> None:
+    def _put(self, rows: DataFrame, destination: Column) -> None:
         spark = rows.sparkSession
-        rows = conform(rows, self.schema).withColumn("part", self._destination(spark))
+        rows = conform(rows, self.schema).withColumn("part", destination)
         writer = rows.repartition(shuffle_partitions(spark), "part").write.partitionBy("part")
         with SharedPath(spark, self.path).staging("_staging") as staging:
             writer.option("maxRecordsPerFile", 0).parquet(f"{staging}/rows")
-            stored = set(self.partitions(spark))
-            for name in SharedPath(spark, f"{staging}/rows").partitions("part"):
+            names = SharedPath(spark, f"{staging}/rows").partitions("part")
+            stored = self._stored(spark, names)
+            for name in names:
                 staged = SharedPath(spark, f"{staging}/rows/part={name}")
-                target = f"{self.path}/part={name}"
                 if name in stored:
-                    (file,) = SharedPath(spark, target).matching("*.parquet")
+                    (file,) = SharedPath(spark, self._folder(name)).matching("*.parquet")
                     SharedPath(spark, file).replace_with(*staged.matching("*.parquet"))
                 else:
-                    staged.move_to(target)
+                    staged.move_to(self._folder(name))

@@ -18,8 +18,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._as_path = self._hadoop_class("Path")
+        self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -32,7 +32,9 @@ class SharedPath:
         self._files.mkdirs(self._path)
 
     def move_to(self, target: str) -> None:
-        if not self._files.rename(self._path, self._hadoop.Path(target)):
+        destination = self._as_path(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path, destination):
             raise OSError(f"could not move {self._path} to {target}")
 
     def read_text(self) -> str:
@@ -41,20 +43,20 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Write a small file atomically: readers see the old content or the new, never a part."""
-        draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        draft = self._as_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft)) as stream:
             stream.write(text.encode())
         self.replace_with(draft.toString())
 
     def replace_with(self, file: str) -> None:
         """Move ``file`` here atomically, whether or not there is one already."""
-        rename = getattr(self._hadoop, "Options$Rename")
+        rename = self._hadoop_class("Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(
+        context = self._hadoop_class("FileContext").getFileContext(
             self._files.getUri(), self._files.getConf()
         )
-        context.rename(self._hadoop.Path(file), self._path, options)
+        context.rename(self._as_path(file), self._path, options)
 
     def remember(self, first_value: Callable[[], Any]) -> Any:
         """The JSON value in this file, for choices that must outlast restarts."""
@@ -65,20 +67,23 @@ class SharedPath:
     @contextmanager
     def staging(self, name: str) -> Iterator[str]:
         """Make a new folder below this one, and remove it if the block ends without an error."""
-        folder = self._hadoop.Path(self._path, f"{name}.{uuid.uuid4().hex}")
+        folder = self._as_path(self._path, f"{name}.{uuid.uuid4().hex}")
         self._files.mkdirs(folder)
         yield folder.toString()
         self._files.delete(folder, True)
 
     def matching(self, pattern: str) -> list[str]:
         """The paths below this one that match a glob pattern."""
-        found = self._files.globStatus(self._hadoop.Path(self._path, pattern)) or []
+        found = self._files.globStatus(self._as_path(self._path, pattern)) or []
         return [status.getPath().toString() for status in found]
 
     def partitions(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly below this one, in order."""
         return sorted(folder.rpartition("=")[2] for folder in self.matching(f"{column}=*"))
 
+    def _hadoop_class(self, name: str) -> Any:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 def new_folder(parent: str, name: str) -> str:
     """Name a folder below ``parent`` that no other run uses."""
