@@ -9,7 +9,7 @@ Groups with the same members are merged first, so a step costs no more than the
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tradestream.storage import materialize
+from tradestream.storage import materialize, release
 
 
 def shared_group_centrality(
@@ -69,6 +69,7 @@ def _page_rank(
     state = indexes.withColumns(
         {"centrality": F.lit(0.0), "residual": F.lit(teleport), "direction": F.lit(teleport)}
     )
+    previous = state
     while True:
         totals = Observation()
         measured = _with_image(state, links, damping).observe(
@@ -79,6 +80,8 @@ def _page_rank(
             product(image, image, "stretch"),
         )
         state, _ = materialize(measured, "ranks")
+        release(previous)
+        previous = state
         sums = totals.get
         # The centralities arise from the teleport just as their errors do from the residuals.
         if sums["worst"] <= tolerance * teleport:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestream.operators.combine import look_up
-from tradestream.storage import materialize
+from tradestream.storage import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge, _ = materialize(_pick_neighbours(edges, seed), "merges")
         merges.append(merge)
         contracted = _rename(_rename(edges, "a", merge), "b", merge)
-        edges, left = materialize(_simple(contracted), "edges")
+        contracted, left = materialize(_simple(contracted), "edges")
+        release(edges)
         seed = len(merges) if left > remaining / 2 else None
-        remaining = left
+        edges, remaining = contracted, left
 
     # Composing from the last and smallest pass backwards joins the largest table only once.
     labels = merges.pop()

@@ -5,13 +5,18 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradestream.session import is_local
 
+# The folder that `materialize` made for each of its results.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class SharedPath:
     """A path on any file system that Spark can reach."""
@@ -81,6 +86,9 @@ class SharedPath:
         """The values of the ``column=value`` folders directly below this one, in order."""
         return sorted(folder.rpartition("=")[2] for folder in self.matching(f"{column}=*"))
 
+    def _remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def _hadoop_class(self, name: str) -> Any:
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
 
@@ -96,11 +104,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if not root:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tradestream-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = _local_root()
     return new_folder(root, name)
 
 
+@cache
+def _local_root() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="tradestream-")
+
+
 def write_counted(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
     """Write ``rows`` to a new folder and count them in the same pass."""
     written = Observation()
@@ -116,7 +128,19 @@ def materialize(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     spark = rows.sparkSession
     path = work_folder(spark, name)
     count = write_counted(rows, path)
-    return spark.read.schema(rows.schema).parquet(path), count
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored, count
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the folders of results of `materialize` that nothing will read again.
+
+    Any other DataFrame is ignored, so only folders that this process made can go.
+    """
+    for result in results:
+        if folder := _FOLDERS.pop(result, None):
+            SharedPath(result.sparkSession, folder)._remove()
 
 
 @contextmanager
