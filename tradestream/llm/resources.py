@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradestream.llm.unigram import UnigramModel
+from tradestream.llm.unigram import UnigramModel, load_model
 
 KEY_SETTING = "spark.tradestream.pseudonym.secret"
 TOKENIZER_SETTING = "spark.tradestream.sentencepiece.model"
@@ -35,4 +35,4 @@ def tokenizer(spark: SparkSession, path: str | None = None) -> UnigramModel:
         path = f"file:{Path(os.environ['TOKENIZER_DIR'], 'piece_bpe_32k.model').absolute()}"
     if not path:
         raise ValueError(f"name a SentencePiece model in {TOKENIZER_SETTING}, or set TOKENIZER_DIR")
-    return UnigramModel.load(spark, path)
+    return load_model(spark, path)

@@ -49,23 +49,6 @@ class UnigramModel:
         for spelling in spelled.values():
             self._separable[[a << 8 | b for a, b in zip(spelling, spelling[1:])]] = False
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "UnigramModel":
-        """The pieces and scores of a ``.model`` file, from any store that Spark reads.
-
-        The model must have byte pieces, and leave text as it is but for a leading space.
-        """
-        content = spark.read.format("binaryFile").load(path).first()["content"]
-        source = sentencepiece.SentencePieceProcessor(model_proto=bytes(content))
-        ids = range(source.get_piece_size())
-        byte_ids = [source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(source.is_byte, byte_ids)) or source.normalize("ﬁ  A") != "▁ﬁ▁▁A":
-            raise ValueError(f"{path} has no byte fallback, or normalises its input")
-        kinds = source.is_byte, source.is_control, source.is_unknown, source.is_unused
-        ordinary = (id_ for id_ in ids if not any(is_kind(id_) for is_kind in kinds))
-        pieces = {id_: (source.id_to_piece(id_), source.get_score(id_)) for id_ in ordinary}
-        return cls(pieces, byte_ids, list(filter(source.is_control, ids)))
-
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, none for a null or empty one. Ties go to the longer last piece.
 
@@ -131,3 +114,20 @@ class UnigramModel:
             places = places - self._sizes[last[places]]
             places, limits = places[places >= limits], limits[places >= limits]
         return Ragged(last[on_path], np.searchsorted(np.flatnonzero(on_path), chunks.offsets))
+
+
+def load_model(spark: SparkSession, path: str) -> UnigramModel:
+    """The pieces and scores of a ``.model`` file, from any store that Spark reads.
+
+    The model must have byte pieces, and leave text as it is but for a leading space.
+    """
+    content = spark.read.format("binaryFile").load(path).first()["content"]
+    source = sentencepiece.SentencePieceProcessor(model_proto=bytes(content))
+    ids = range(source.get_piece_size())
+    byte_ids = [source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+    if not all(map(source.is_byte, byte_ids)) or source.normalize("ﬁ  A") != "▁ﬁ▁▁A":
+        raise ValueError(f"{path} has no byte fallback, or normalises its input")
+    kinds = source.is_byte, source.is_control, source.is_unknown, source.is_unused
+    ordinary = (id_ for id_ in ids if not any(is_kind(id_) for is_kind in kinds))
+    pieces = {id_: (source.id_to_piece(id_), source.get_score(id_)) for id_ in ordinary}
+    return UnigramModel(pieces, byte_ids, list(filter(source.is_control, ids)))
