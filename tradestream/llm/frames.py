@@ -19,7 +19,7 @@ Compute = Callable[[pa.Array], Sequence]
 SLICE_SIZE = 1 << 20
 ROW_KEY = ("doc_id", "text_hash")
 
-_SUM_CHUNK = 1 << 14
+_SUM_CHUNK = 1 << 10
 
 
 def row_key() -> list[Column]:
@@ -106,25 +106,25 @@ def sum_over_texts(
     array is collected however many tasks there are.
     """
     ddl = "start long, chunk binary"
+    schema = arrow_schema(ddl)
 
-    def as_rows(chunks):
-        for start, chunk in chunks:
-            yield pa.record_batch([[start], [chunk.tobytes()]], ["start", "chunk"])
+    def as_batch(chunks: dict[int, np.ndarray]) -> pa.RecordBatch:
+        filled = {start: chunk.tobytes() for start, chunk in chunks.items() if chunk.any()}
+        return pa.record_batch([list(filled), list(filled.values())], schema=schema)
 
     def sum_texts(batches):
         total = np.zeros(shape)
         for part in slices(batches):
             add(total, part["text"])
         flat = total.ravel()
-        chunks = ((at, flat[at : at + _SUM_CHUNK]) for at in range(0, flat.size, _SUM_CHUNK))
-        yield from as_rows((start, chunk) for start, chunk in chunks if chunk.any())
+        yield as_batch({at: flat[at : at + _SUM_CHUNK] for at in range(0, flat.size, _SUM_CHUNK)})
 
     def sum_chunks(batches):
         totals = {}
         for batch in batches:
             for start, chunk in zip(batch["start"].to_pylist(), batch["chunk"]):
                 totals[start] = totals.get(start, 0) + np.frombuffer(chunk.as_py())
-        yield from as_rows(totals.items())
+        yield as_batch(totals)
 
     parts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(sum_texts, ddl)
     result = np.zeros(shape)
