@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tradestream.llm.frames import labelled_sample, save_step, with_text_columns
 from tradestream.llm.texts import SPACE, Ragged, spaced_words
+from tradestream.storage import release
 
 _SCRAMBLE = np.uint32(0x9E3779B1)
 # Two vectors are set aside: for the end of a text, and for a word that repeats the one before.
@@ -119,9 +120,10 @@ def fit_quality(
 
     sizes = sample.select("draw", F.size("buckets").alias("size")).toArrow().sort_by("draw")
     draws = sizes["draw"].to_numpy()[np.cumsum(sizes["size"]) <= training.max_features]
-    if not len(draws):
+    examples = sample.where(F.col("draw") <= F.lit(max(draws.tolist(), default=None))).toArrow()
+    release(sample)
+    if not len(examples):
         return QualityModel(training.subwords, np.zeros((training.subwords.buckets, 2), np.float32))
-    examples = sample.where(F.col("draw") <= int(draws[-1])).toArrow()
     return QualityModel(training.subwords, _descend(examples, training))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tradestream.llm.frames import ROW_KEY, arrow_schema, attach, row_key, save_step, slices
 from tradestream.llm.suffix_sorting import compare_bucket, core_length, find_stretches
 from tradestream.llm.texts import Ragged, ranges
+from tradestream.storage import release
 
 _PLACE = "doc_id long, text_hash long, start int, size int, lead int, echo int"
 _CACHE_SIZED_SLICE = 1 << 17
@@ -78,13 +79,15 @@ def _shared_stretches(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
         .agg(F.collect_set(F.struct("start", "size", "lead", "echo")).alias("places")),
         "places",
     )
+    count = cores.agg(F.sum("count")).first()[0] or 0
+    release(listed, cores)
     stretches = (
         attach(texts, places)
         .select(*ROW_KEY, "text", F.inline("places"))
         .withColumn("bytes", F.col("text").substr(F.col("start") + 1, F.col("size")))
         .drop("text")
     )
-    return stretches, cores.agg(F.sum("count")).first()[0] or 0
+    return stretches, count
 
 
 def _sort_and_compare(stretches: DataFrame, buckets: int, length: int) -> DataFrame:

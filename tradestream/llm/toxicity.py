@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradestream.llm.frames import labelled_sample, save_step, with_text_columns
 from tradestream.llm.texts import Ragged, distinct_in_rows, plain_words
+from tradestream.storage import release
 
 _STEM_BYTES = 5
 _TYPICAL_WORDS = 300
@@ -72,6 +73,7 @@ def fit_severity(
 
     table = with_text_columns(sample, featurise, "columns array<int>, values array<float>")
     table = table.drop("text").toArrow().sort_by("doc_id")
+    release(sample)
     grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return SeverityModel(terms[:0], np.zeros(0), np.append(grades, 0)[:1], np.zeros(0))
