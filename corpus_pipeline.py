@@ -14,6 +14,7 @@ from tradestream.llm.near_duplicates import drop_near_duplicates
 from tradestream.llm.pseudonyms import pseudonymise
 from tradestream.llm.resources import corpus_table, pseudonym_key, tokenizer
 from tradestream.llm.toxicity import fit_severity, score_severity
+from tradestream.storage import release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written to shared storage and read again."""
+    """Apply all stages to ``documents``.
+
+    Each result is written to shared storage and read again. It is removed once the next is stored,
+    so no copy with personal data stays behind.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs, _ = save_step(stage(spark, docs, sf_dir), name)
+        result, _ = save_step(stage(spark, docs, sf_dir), name)
+        release(docs)
+        docs = result
     return docs
