@@ -23,7 +23,7 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 def known_shapes(text):
     searches = (ASSIGN, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)
     spans = sorted(
-        (match.start(), order, match.end())
+        (match.start(group), order, match.end())
         for order, (pattern, group, least) in enumerate(searches)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -69,8 +69,8 @@ def test_random_runs_are_added_unless_allowed_or_found_already(spark):
     assert spans(docs) == [
         [("entropy_base64", 2, 26)],
         [("entropy_hex", 0, 16)],
-        [("assign", 0, 30)],
-        [("assign", 0, 14)],
+        [("assign", 6, 30)],
+        [("assign", 6, 14)],
         [],
     ]
     assert spans(docs, allowed=["^q7Z"])[0] == []
@@ -80,7 +80,7 @@ def test_overlapping_spans_are_masked_once(spark):
     texts = [f"a token={'3f9c' * 6} b {RANDOM}", "nothing", None]
     found = find_secrets(documents(spark, texts))
     masked = found.withColumn("text", redacted(F.col("text"), F.col("secrets")))
-    assert by_id(masked, "text") == ["a [SECRET] b [SECRET]", "nothing", None]
+    assert by_id(masked, "text") == ["a token=[SECRET] b [SECRET]", "nothing", None]
 
 
 def test_odd_rows(spark):

@@ -19,11 +19,15 @@ from tradestream.functions.arrays import array_scan, let
 
 @dataclass(frozen=True)
 class Shape:
-    """Leftmost matches of ``pattern`` without overlap; those that lack ``required`` are dropped."""
+    """A secret is the ``group`` that ends a match of ``pattern``, if it has ``min_length``.
+
+    Matches are leftmost and do not overlap, also where one is then dropped as too short.
+    """
 
     kind: str
     pattern: str
-    required: str = ""
+    group: int = 0
+    min_length: int = 1
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,8 @@ SHAPES = (
         "assign",
         "(?i)(password|passwd|secret|token|api_?key)"
         r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        required=r"""^[^:=]*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}""",
+        group=2,
+        min_length=6,
     ),
     Shape("access", "AKIA[A-Z0-9]{16,}"),
     Shape("hex", "[0-9a-f]{24,}"),
@@ -71,22 +76,27 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``, the spans ``(kind, start, end)`` of ``text`` in code points, end excluded.
 
-    Spans are sorted by start, and then by kind in the order given. A shape's span is its whole
-    match and is never suppressed. A random run is reported whole, unless it matches one of the
-    ``allowed`` patterns or lies within a span of an earlier kind. A null text is empty and has no
-    spans. Rows are independent, and other columns pass through, except one named ``secrets``.
+    Spans are sorted by start, and then by kind in the order given. A known shape is never
+    suppressed. A random run is reported whole, unless it matches one of the ``allowed`` patterns
+    or lies within a span that sorts before it. A null text is empty and has no spans.
+    Rows are independent, and other columns pass through, except one named ``secrets``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     harmless = "|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)"
 
     def of_shape(order: int, shape: Shape) -> Column:
-        return _spans(text, shape.pattern, order, lambda match: match.rlike(shape.required))
+        def secret_length(match: Column) -> Column:
+            length = F.length(F.regexp_extract(match, shape.pattern, shape.group))
+            return F.when(length >= shape.min_length, length)
+
+        return _spans(text, shape.pattern, order, secret_length)
 
     def of_class(order: int, chars: CharacterClass) -> Column:
-        def is_secret(run: Column) -> Column:
-            return ~run.rlike(harmless) & (peak_entropy(run, chars) >= chars.bits - 1e-9)
+        def secret_length(run: Column) -> Column:
+            is_random = peak_entropy(run, chars) >= chars.bits - 1e-9
+            return F.when(~run.rlike(harmless) & is_random, F.length(run))
 
-        return _spans(text, f"[{_ranges(chars.alphabet)}]{{{chars.window},}}", order, is_secret)
+        return _spans(text, f"[{_ranges(chars.alphabet)}]{{{chars.window},}}", order, secret_length)
 
     spans = F.concat(
         *(of_shape(order, shape) for order, shape in enumerate(shapes)),
@@ -163,18 +173,22 @@ def _ranges(alphabet: str) -> str:
     return "".join(f"{re.escape(chr(a))}-{re.escape(chr(b))}" for a, b in zip(lows, highs))
 
 
-def _spans(text: Column, pattern: str, order: int, keep: Callable[[Column], Column]) -> Column:
-    """``(start, order, end)`` of the matches to ``keep``, from the lengths of them and the gaps."""
+def _spans(text: Column, pattern: str, order: int, measure: Callable[[Column], Column]) -> Column:
+    """``(start, order, end)`` of the last ``measure(match)`` characters of each match, if any.
+
+    Positions follow from the lengths of the matches and of the gaps between them.
+    """
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
 
         def span(match: Column, end: Column) -> Column:
-            start, rank = (end - F.length(match)).alias("start"), F.lit(order).alias("order")
-            return F.when(keep(match), F.struct(start, rank, end.alias("end")))
+            start = (end - measure(match)).alias("start")
+            return F.struct(start, F.lit(order).alias("order"), end.alias("end"))
 
-        spans = F.array_compact(F.zip_with(matches, array_scan(steps, lambda a, b: a + b), span))
+        spans = F.zip_with(matches, array_scan(steps, lambda a, b: a + b), span)
+        spans = F.filter(spans, lambda span: span["start"].isNotNull())
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
