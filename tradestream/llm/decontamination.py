@@ -80,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         if len(some):
             index = _ItemIndex(some.sort_by("item_id"), texts, idf, rule)
             found.append(save_step(_search(texts, index), "leaks")[0])
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _LEAKS)
+    return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], _LEAKS)])
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -135,7 +135,8 @@ class _ItemIndex:
         starts = words.offsets[owners] + ranges(0, counts) * words.sizes[owners] // counts[owners]
 
         self._vocabulary = Vocabulary.of(words, idf)
-        parts = UnitRows(Ragged(words.values, np.append(starts, len(words.values))), self._vocabulary)
+        offsets = np.append(starts, len(words.values))
+        parts = UnitRows(Ragged(words.values, offsets), self._vocabulary)
         basis = latent_basis(texts, parts, self._vocabulary, rule.stride, rule.rank)
         self._vectors = (basis * self._vocabulary.weights()).astype(np.float32)
         # Scaled so that a part has cosine 1 with itself, however much of it the space has lost.
@@ -157,7 +158,7 @@ class _ItemIndex:
     def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int, float]]:
         passages = Passages(words, self._rule.stride)
         points = project(self._vocabulary.columns[passages.blocks], self._vectors)
-        points *= passages.inverse_lengths(self._vocabulary.idf)[:, None]
+        points *= passages.inverse_lengths(self._vocabulary)[:, None]
         step = max(64, _COSINES_AT_ONCE // len(self._owners))
         for first in range(0, len(points), step):
             cosines = (points[first : first + step] @ self._points).ravel()

@@ -22,24 +22,28 @@ def terms_of(word_hashes: np.ndarray) -> np.ndarray:
 class Passages:
     """Texts as blocks of ``stride`` terms. Passage ``i`` is made of blocks ``i`` and ``i + 1``.
 
-    An empty block closes each text, so no passage spans two.
+    A block holds each of its terms once, so repeating a word neither drowns the others nor makes a
+    passage resemble everything that has this word. An empty block closes each text.
     """
 
     def __init__(self, words: Ragged, stride: int):
         counts = -(-words.sizes // stride) + 1
         self.first_blocks = np.cumsum(counts) - counts
         self.blocks = np.zeros((counts.sum(), stride), np.int32)
-        self.blocks.ravel()[ranges(self.first_blocks * stride, words.sizes)] = terms_of(words.values)
+        cells = ranges(self.first_blocks * stride, words.sizes)
+        self.blocks.ravel()[cells] = terms_of(words.values)
+        self.blocks.sort(axis=1)
+        self.blocks[:, 1:] *= self.blocks[:, 1:] != self.blocks[:, :-1]
 
-    def inverse_lengths(self, idf: np.ndarray) -> np.ndarray:
+    def inverse_lengths(self, vocabulary: "Vocabulary") -> np.ndarray:
         """One over the TF-IDF length of each passage, or 0 where none begins.
 
-        Each occurrence of a word counts apart. That can only raise a cosine, so a leak cannot be
-        drowned by repeating a word beside it.
+        The two blocks are measured apart, which can only raise a cosine. Two typical words are
+        added, or a passage of a few common words would be close to every item that has them.
         """
-        weights = idf[self.blocks]
+        weights = vocabulary.idf[self.blocks]
         squares = np.einsum("ij,ij->i", weights, weights)
-        lengths = np.sqrt(squares[:-1] + squares[1:])
+        lengths = np.sqrt(squares[:-1] + squares[1:] + 2 * vocabulary.typical_idf**2)
         return np.divide(1, lengths, out=np.zeros_like(lengths), where=squares[:-1] > 0)
 
 
@@ -49,13 +53,14 @@ class Vocabulary:
 
     idf: np.ndarray
     columns: np.ndarray
+    typical_idf: float
 
     @classmethod
     def of(cls, words: Ragged, idf: np.ndarray) -> "Vocabulary":
         terms = np.unique(terms_of(words.values))
         columns = np.zeros(TERMS, np.min_scalar_type(len(terms)))
         columns[terms] = np.arange(1, len(terms) + 1)
-        return cls(idf, columns)
+        return cls(idf, columns, float(np.median(idf[terms])))
 
     def weights(self) -> np.ndarray:
         """The idf of each column, as a column vector."""
@@ -85,10 +90,10 @@ def inverse_frequencies(docs: DataFrame, stride: int) -> np.ndarray:
     """The smoothed idf of each term over the blocks of all documents."""
 
     def count(totals: np.ndarray, texts: pa.Array) -> None:
-        blocks = np.sort(Passages(plain_words(texts), stride).blocks, axis=1)
-        fresh = np.diff(blocks, axis=1, prepend=0) > 0
-        totals += np.bincount(blocks[fresh], minlength=TERMS)
-        totals[0] += np.count_nonzero(blocks[:, -1])
+        words = plain_words(texts)
+        blocks = Passages(words, stride).blocks
+        totals[0] += len(blocks) - len(words)
+        totals[1:] += np.bincount(blocks.ravel(), minlength=TERMS)[1:]
 
     counts = sum_over_texts(docs, (TERMS,), count)
     idf = np.log1p((counts[0] + 1) / (counts + 1)).astype(np.float32)
@@ -120,7 +125,7 @@ def latent_basis(
 
     def add(sketch: np.ndarray, texts: pa.Array) -> None:
         passages = Passages(plain_words(texts), stride)
-        columns, scales = vocabulary.columns[passages.blocks], passages.inverse_lengths(vocabulary.idf)
+        columns, scales = vocabulary.columns[passages.blocks], passages.inverse_lengths(vocabulary)
         images = project(columns, vectors) * (scales**2)[:, None]
         by_block = np.zeros((len(columns), images.shape[1]), np.float32)
         by_block[:-1] = images
