@@ -5,7 +5,7 @@
    with the same least document, their *pivot*, form a *circle*.
 3. A task compares the full sets of a circle and unites the similar ones. It emits a link per
    document, never the pairs. A large circle is split into blocks that each get the pivot.
-4. In a split circle, the documents that are not connected to the pivot by then are compared with
+4. In a split circle, the documents that are outside its largest group by then are compared with
    all its blocks, unless too many of their shingles are theirs alone. So a huge family of copies,
    or a passage that many documents share, costs linear work, and no candidate is skipped.
 """
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestream.llm.frames import save_step, with_text_columns
+from tradestream.llm.frames import save_step, unsorted, with_text_columns
 from tradestream.llm.shingles import (
     band_keys,
     group_similar,
@@ -29,6 +29,7 @@ from tradestream.llm.shingles import (
 from tradestream.llm.texts import Ragged
 from tradestream.operators.combine import look_up, stack
 from tradestream.operators.components import connected_components
+from tradestream.storage import release
 
 _DIGEST = ("digest_high", "digest_low")
 # What a document weighs in a block besides its shingles; this bounds the documents in one.
@@ -67,17 +68,19 @@ def group_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> D
     is_first = F.col("doc_id") == F.col("first")
     copies = classed.where(~is_first).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
 
-    circles, _ = save_step(_circles(classed.where(is_first)), "circles")
-    sets, _ = save_step(_sets(texts.join(circles, "doc_id", "left_semi"), rule), "shingles")
-    members, _ = save_step(_with_blocks(circles, sets, rule), "members")
-    links, _ = save_step(_confirm(_blocks_with_pivot(members), sets, rule), "links")
+    members, _ = save_step(_circles(classed.where(is_first)), "circles")
+    sets, _ = save_step(_candidate_sets(texts, members, rule), "shingles")
+    links, _ = save_step(_confirm(_blocks_with_pivot(sets), rule), "links")
     labels, _ = save_step(connected_components(stack(links, copies)), "groups")
 
-    split = members.where(F.col("blocks") > 1)
+    split = sets.withColumn("circles", F.filter("circles", lambda circle: circle["blocks"] > 1))
+    split = split.where(F.size("circles") > 0)
     if not split.isEmpty():
-        more, count = save_step(_confirm(_stray_tiles(split, labels, sets, rule), sets, rule), "more")
+        links, count = save_step(_confirm(_stray_tiles(split, labels, rule), rule), "links")
         if count:
-            labels, _ = save_step(connected_components(stack(labels.toDF("a", "b"), more)), "groups")
+            links = stack(links, labels.toDF("a", "b"))
+            labels, _ = save_step(connected_components(links), "groups")
+    release(members, sets)
 
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
     least = look_up(labels, least, ["component"]).select(F.col("node").alias("doc_id"), "least")
@@ -112,27 +115,19 @@ def _sign(texts: DataFrame, rule: Similarity) -> DataFrame:
     return with_text_columns(texts, sign, ddl).drop("text")
 
 
-def _sets(texts: DataFrame, rule: Similarity) -> DataFrame:
-    def shingle(column: pa.Array):
-        sets = shingle_sets(column, rule.shingle_words)
-        return sets.sizes, Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
-
-    return with_text_columns(texts, shingle, "n_shingles long, shingles array<long>").drop("text")
-
-
 def _circles(signed: DataFrame) -> DataFrame:
-    """``(pivot, doc_id)`` for the documents that share a bucket with another."""
-    entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
+    """``(pivot, doc_id, n_shingles)`` for the documents that share a bucket with another."""
+    entries = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
         .where(F.col("pivot") < F.col("last"))
     )
-    return look_up(entries, shared, ["bucket"]).select("pivot", "doc_id").distinct()
+    return look_up(entries, shared, ["bucket"]).select("pivot", "doc_id", "n_shingles").distinct()
 
 
-def _block_count(weight: Column, rule: Similarity) -> Column:
-    return F.ceil(F.sum(weight) / rule.block_shingles)
+def _block_count(shingles: Column, rule: Similarity) -> Column:
+    return F.ceil(F.sum(shingles + _DOCUMENT_WEIGHT) / rule.block_shingles)
 
 
 def _own_block(count: str) -> Column:
@@ -143,41 +138,55 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _with_blocks(circles: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Add each member's ``weight`` and the number of ``blocks`` of its circle."""
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    members = circles.join(sets.groupBy("doc_id").agg(weight), "doc_id")
-    blocks = members.groupBy("pivot").agg(_block_count(F.col("weight"), rule).alias("blocks"))
-    return look_up(members, blocks, ["pivot"])
+def _candidate_sets(texts: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``shingles`` of each member, and its ``circles``: one per band at most."""
+
+    def shingle(column: pa.Array):
+        sets = shingle_sets(column, rule.shingle_words)
+        return sets.sizes, Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
+    sizes = members.groupBy("pivot").agg(_block_count(F.col("n_shingles"), rule).alias("blocks"))
+    wanted = (
+        look_up(members, sizes, ["pivot"])
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("pivot", "blocks")).alias("circles"))
+    )
+    found = texts.join(unsorted(wanted), "doc_id")
+    return with_text_columns(found, shingle, "n_shingles long, shingles array<long>").drop("text")
 
 
-def _blocks_with_pivot(members: DataFrame) -> DataFrame:
+def _blocks_with_pivot(sets: DataFrame) -> DataFrame:
     is_pivot = F.col("doc_id") == F.col("pivot")
     tiles = F.when(is_pivot, _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
-    return members.select("pivot", "doc_id", tiles.alias("tiles"))
+    return sets.select("doc_id", "shingles", F.inline("circles")).withColumn("tiles", tiles)
 
 
-def _stray_tiles(
-    members: DataFrame, labels: DataFrame, sets: DataFrame, rule: Similarity
-) -> DataFrame:
-    """Tiles in which each member that is not connected to its pivot meets all of its circle."""
-    hopeless = _mostly_unique(sets.join(members, "doc_id", "left_semi"), rule)
-    labelled = members.join(hopeless, "doc_id", "left_anti")
-    for node in ("doc_id", "pivot"):
-        labelled = labelled.join(labels.toDF(node, f"{node}_group"), node, "left")
-    stray = F.coalesce("doc_id_group", "doc_id") != F.coalesce("pivot_group", "pivot")
-    members, _ = save_step(labelled.select("pivot", "doc_id", "weight", stray.alias("stray")), "open")
+def _stray_tiles(sets: DataFrame, labels: DataFrame, rule: Similarity) -> DataFrame:
+    """Tiles in which each member outside its circle's largest group meets all of the circle."""
+    members = (
+        sets.select("doc_id", "n_shingles", F.inline("circles"))
+        .where(F.col("doc_id") != F.col("pivot"))
+        .join(_mostly_unique(sets, rule), "doc_id", "left_anti")
+        .join(labels.toDF("doc_id", "group"), "doc_id", "left")
+        .withColumn("group", F.coalesce("group", "doc_id"))
+    )
+    members, _ = save_step(members, "members")
+    sizes = members.groupBy("pivot", "group").count()
+    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
+    members = look_up(members, largest, ["pivot"])
+    members, _ = save_step(members.withColumn("stray", F.col("group") != F.col("main")), "strays")
 
     grid = members.groupBy("pivot").agg(
-        _block_count(F.when(F.col("stray"), F.col("weight")), rule).alias("height"),
-        _block_count(F.col("weight"), rule).alias("width"),
+        _block_count(F.when(F.col("stray"), F.col("n_shingles")), rule).alias("height"),
+        _block_count(F.col("n_shingles"), rule).alias("width"),
     )
     width = F.col("width")
     column = F.transform(_all_blocks("height"), lambda row: row * width + _own_block("width"))
     row = F.transform(_all_blocks("width"), lambda block: _own_block("height") * width + block)
     tiles = F.when(F.col("stray"), F.array_union(row, column)).otherwise(column)
-    members = look_up(members, grid.where(F.col("height") > 0), ["pivot"])
-    return members.select("pivot", "doc_id", tiles.alias("tiles"))
+    placed = look_up(members, grid.where(F.col("height") > 0), ["pivot"])
+    placed = placed.select("pivot", "doc_id", tiles.alias("tiles"))
+    return sets.join(unsorted(placed), "doc_id")
 
 
 def _mostly_unique(sets: DataFrame, rule: Similarity) -> DataFrame:
@@ -197,7 +206,7 @@ def _mostly_unique(sets: DataFrame, rule: Similarity) -> DataFrame:
     return unique.join(sizes, "doc_id").where(shared < F.col("smallest") * rule.threshold.numerator)
 
 
-def _confirm(placed: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def _confirm(placed: DataFrame, rule: Similarity) -> DataFrame:
     """Links ``(a, b)`` that span the groups of similar documents within each tile."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -207,8 +216,7 @@ def _confirm(placed: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
         return pa.table({"a": roots[roots != ids], "b": ids[roots != ids]})
 
     return (
-        placed.join(sets, "doc_id")
-        .select("pivot", F.explode("tiles").alias("tile"), "doc_id", "shingles")
+        placed.select("pivot", F.explode("tiles").alias("tile"), "doc_id", "shingles")
         .groupBy("pivot", "tile")
         .applyInArrow(link, "a long, b long")
     )
