@@ -5,7 +5,8 @@ above the k-th is the logistic function of that score less the k-th of a rising
 So all grades share the weights, and the chances can never contradict each other.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,14 @@ _TYPICAL_WORDS = 300
 _IS_STEM = np.uint64(1)
 
 
+class _Cells(NamedTuple):
+    """The cells of a sparse matrix."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class SeverityTraining:
     """A model is fitted on at most ``max_rows`` labelled documents, chosen by a hash of their ids.
@@ -77,8 +86,14 @@ def fit_severity(
     grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return SeverityModel(terms[:0], np.zeros(0), np.append(grades, 0)[:1], np.zeros(0))
-    columns, values = Ragged.of_lists(table["columns"]), Ragged.of_lists(table["values"]).values
-    weights, thresholds = _fit_cumulative_link(columns, values, len(terms), levels, training)
+    listed, values = Ragged.of_lists(table["columns"]), Ragged.of_lists(table["values"]).values
+    cells = _Cells(listed.rows(), listed.values.astype(np.intp), values)
+    # A short fit tells the few terms that get any weight, and the long one reads only those.
+    rough = replace(training, steps=training.steps // 6)
+    weights, _ = _fit_cumulative_link(cells, len(terms), levels, rough)
+    useful = weights[cells.columns] > 0
+    cells = _Cells(*(part[useful] for part in cells))
+    weights, thresholds = _fit_cumulative_link(cells, len(terms), levels, training)
     return SeverityModel(terms[weights > 0], weights[weights > 0], grades, thresholds)
 
 
@@ -108,8 +123,8 @@ def _terms(texts: pa.Array) -> Ragged:
     return Ragged(pairs.ravel(), 2 * words.offsets)
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of a sparse matrix of damped counts of ``terms``.
+def _features(texts: pa.Array, terms: np.ndarray) -> _Cells:
+    """The damped counts of ``terms`` in each text.
 
     Harmless words share stems with harmful ones, so a stem says less the longer the text is.
     """
@@ -120,7 +135,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     cells, counts = np.unique(rows << 32 | columns[found], return_counts=True)
     rows, columns = cells >> 32, cells.astype(np.int32)
     dilution = (terms[columns] & _IS_STEM) * present.sizes[rows] / (2 * _TYPICAL_WORDS)
-    return rows, columns, ((1 + np.log(counts)) / np.sqrt(1 + dilution)).astype(np.float32)
+    return _Cells(rows, columns, ((1 + np.log(counts)) / np.sqrt(1 + dilution)).astype(np.float32))
 
 
 def _telling_terms(sample: DataFrame, training: SeverityTraining) -> np.ndarray:
@@ -147,10 +162,10 @@ def _telling_terms(sample: DataFrame, training: SeverityTraining) -> np.ndarray:
 
 
 def _fit_cumulative_link(
-    columns: Ragged, values: np.ndarray, width: int, levels: np.ndarray, training: SeverityTraining
+    cells: _Cells, width: int, levels: np.ndarray, training: SeverityTraining
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of least penalised log-loss, by Adam with projection."""
-    rows, count = columns.rows(), levels.max() + 1
+    (rows, columns, values), count = cells, levels.max() + 1
     at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     parameters = np.append(np.zeros(width), np.log(at_most / (1 - at_most)))
     weights, thresholds = parameters[:width], parameters[width:]
@@ -158,12 +173,12 @@ def _fit_cumulative_link(
     least_gaps = 1e-3 * np.arange(count - 1)
 
     for step in range(1, training.steps + 1):
-        scores = np.bincount(rows, values * weights[columns.values], len(levels))
+        scores = np.bincount(rows, values * weights[columns], len(levels))
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         lower, upper = bounds[levels], bounds[levels + 1]
         too_low, too_high = _logistic(lower - scores), _logistic(scores - upper)
         narrow = 1 / np.expm1(upper - lower)
-        by_weight = np.bincount(columns.values, values * (too_high - too_low)[rows], width)
+        by_weight = np.bincount(columns, values * (too_high - too_low)[rows], width)
         by_lower = np.bincount(levels, too_low + narrow, count)[1:]
         by_upper = np.bincount(levels, too_high + narrow, count)[:-1]
         gradient = np.append(by_weight + training.sparsity, by_lower - by_upper)
