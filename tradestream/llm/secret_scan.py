@@ -96,7 +96,9 @@ def find_secrets(
             is_random = peak_entropy(run, chars) >= chars.bits - 1e-9
             return F.when(~run.rlike(harmless) & is_random, F.length(run))
 
-        return _spans(text, f"[{_ranges(chars.alphabet)}]{{{chars.window},}}", order, secret_length)
+        # Java tests listed characters faster than ranges, and a run is tried from its start only.
+        member = f"[{re.escape(chars.alphabet)}]"
+        return _spans(text, f"(?<!{member}){member}{{{chars.window},}}", order, secret_length)
 
     spans = F.concat(
         *(of_shape(order, shape) for order, shape in enumerate(shapes)),
@@ -165,14 +167,6 @@ def peak_entropy(run: Column, chars: CharacterClass) -> Column:
     return math.log2(width) - F.aggregate(let(symbols, moves), empty, step)["least"] / width
 
 
-def _ranges(alphabet: str) -> str:
-    """An alphabet as the ranges of a bracket expression, which match faster than a list."""
-    codes = set(map(ord, alphabet))
-    lows = sorted(code for code in codes if code - 1 not in codes)
-    highs = sorted(code for code in codes if code + 1 not in codes)
-    return "".join(f"{re.escape(chr(a))}-{re.escape(chr(b))}" for a, b in zip(lows, highs))
-
-
 def _spans(text: Column, pattern: str, order: int, measure: Callable[[Column], Column]) -> Column:
     """``(start, order, end)`` of the last ``measure(match)`` characters of each match, if any.
 
