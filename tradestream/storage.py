@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cache
 from typing import Any
@@ -113,21 +113,27 @@ def _local_root() -> str:
     return "file:" + tempfile.mkdtemp(prefix="tradestream-")
 
 
-def write_counted(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
+def write_counted(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> int:
     """Write ``rows`` to a new folder and count them in the same pass."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.format(file_format).save(path)
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.save(path, file_format, partitionBy=list(partition_by) or None)
     return written.get["rows"]
 
 
-def materialize(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+def materialize(
+    rows: DataFrame, name: str, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
     """Write ``rows`` to a work folder; return them as read from there, and their number.
 
-    This cuts the lineage of iterative jobs in a way that survives the loss of executors.
+    This cuts the lineage of iterative jobs in a way that survives the loss of executors. A filter
+    on the columns ``partition_by`` opens only the files that it needs.
     """
     spark = rows.sparkSession
     path = work_folder(spark, name)
-    count = write_counted(rows, path)
+    count = write_counted(rows, path, partition_by=partition_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     _FOLDERS[stored] = path
     return stored, count
