@@ -28,6 +28,7 @@ def shared_group_centrality(
     links, _ = materialize(
         shared.join(members, "member").select("group", "copies", "index", "total_weight"), "links"
     )
+    release(shared)
     ranks = _page_rank(members.select("index"), max(count, 1), links, damping, tolerance)
     return (
         members.join(_neighbour_counts(links), "index")

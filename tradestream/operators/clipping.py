@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradestream.functions.numbers import EPSILON
 from tradestream.operators.combine import look_up
-from tradestream.storage import materialize
+from tradestream.storage import materialize, release
 
 _RESULT = ("size", "kept", "mean", "deviation", "passes")
 
@@ -43,6 +43,7 @@ def sigma_clip(rows: DataFrame, key: str, column: str, sigmas: float = 3.0) -> D
         statistics, _ = materialize(statistics, "clipping")
         settled.append(statistics.where(~has_outliers).select(key, *_RESULT))
         if not unsettled.get["groups"]:
+            release(values)
             return reduce(DataFrame.unionByName, settled)
         bounds = statistics.where(has_outliers).select(
             key,

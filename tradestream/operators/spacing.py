@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestream.operators.running import LATEST, as_of
-from tradestream.storage import materialize
+from tradestream.storage import materialize, release
 
 
 def spaced_out(instants: DataFrame, keys: Sequence[str], at: str, gap: int) -> DataFrame:
@@ -24,12 +24,17 @@ def spaced_out(instants: DataFrame, keys: Sequence[str], at: str, gap: int) -> D
     links = links.where(F.col("_next").isNotNull()).select(*keys, at, "_next")
 
     kept, _ = materialize(instants.groupBy(*keys).agg(F.min(at).alias(at)), "kept")
+    links, _ = materialize(links, "links")
+    release(instants)
     while True:
-        links, _ = materialize(links, "links")
         landings = kept.join(links, [*keys, at]).select(*keys, F.col("_next").alias(at))
         landings, found = materialize(landings, "kept")
         if not found:
+            release(links, landings)
             return kept
         kept = kept.unionByName(landings)
         first_hops = links.withColumnRenamed("_next", "_via")
-        links = first_hops.join(links.withColumnRenamed(at, "_via"), [*keys, "_via"]).drop("_via")
+        doubled = first_hops.join(links.withColumnRenamed(at, "_via"), [*keys, "_via"])
+        doubled, _ = materialize(doubled.drop("_via"), "links")
+        release(links)
+        links = doubled
