@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import to_pandas, tuples, view
 from tradestream.functions.clock import floor_to
 from tradestream.operators.clipping import sigma_clip
+from tradestream.operators.combine import look_up_salted, salts_of
 from tradestream.operators.correlation_matrix import correlation_matrix
 from tradestream.operators.firsts import first_per_key
 from tradestream.operators.interval_join import Salt, interval_join
@@ -19,6 +20,7 @@ from tradestream.operators.running import EARLIEST, LATEST, MAX, SUM, as_of, lag
 from tradestream.operators.spacing import spaced_out
 from tradestream.operators.trailing import Trailing, trailing
 from tradestream.plans.anomalies import clipped_move_baseline
+from tradestream.session import temporary_settings
 
 COLUMNS = "id long, key string, at long, value long"
 
@@ -169,3 +171,16 @@ def test_first_per_key_keeps_the_first_row_whole(spark):
     rows = [(3, "h", 1, 7), (1, "h", 2, None), (2, "h", 3, 8), (4, None, 4, 9)]
     firsts = first_per_key(spark.createDataFrame(rows, COLUMNS), ["key"], ["id"], n=F.count("*"))
     assert tuples(firsts) == [("h", 1, 2, None, 3), (None, 4, 4, 9, 1)]
+
+
+def test_a_salted_look_up_splits_a_hot_key_and_keeps_every_row(spark):
+    key = F.when(F.col("id") % 3 > 0, F.floor(F.col("id") / 3))
+    rows = spark.range(6000).withColumn("key", key)
+    summary = rows.groupBy("key").agg(F.count("*").alias("size"), salts_of("id"))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = look_up_salted(rows, summary, ["key"], "id")
+        assert found.columns == ["id", "key", "size"]
+        assert tuples(found, "id", "size") == [(id_, 2 if id_ % 3 else 2000) for id_ in range(6000)]
+        placed = tuples(found.select("size", F.spark_partition_id().alias("task")))
+    hot_tasks = [task for size, task in placed if size == 2000]
+    assert max(map(hot_tasks.count, set(hot_tasks))) < 2000 / 3

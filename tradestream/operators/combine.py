@@ -1,10 +1,13 @@
-"""A join and a union that stay fast and right however their inputs are partitioned."""
+"""Joins and a union that stay fast and right however their inputs are partitioned."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALTS = "_salts"
+
+_SALT_BITS = 64
 _ANY_NUMBER = 2**31 - 1
 
 
@@ -22,6 +25,31 @@ def look_up(
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salts_of(column: str) -> Column:
+    """The aggregate `SALTS`: a bit for each salt that ``column`` gives to some row of the group."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(column))).alias(SALTS)
+
+
+def look_up_salted(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], column: str, how: str = "inner"
+) -> DataFrame:
+    """`look_up` that deals each key's rows into 64 parts, by a hash of ``column``.
+
+    ``summary`` has the `salts_of` that column, and each of its rows is copied only to the parts
+    that need it. So a hot key is split without adaptive execution, and a rare one costs no more.
+    The summary is never broadcast, as its size on disk says little about its copies.
+    """
+    every_salt = F.sequence(F.lit(0), F.lit(_SALT_BITS - 1))
+    copies = summary.withColumn("_salt", F.explode(every_salt))
+    copies = copies.where(F.getbit(SALTS, "_salt") == 1).drop(SALTS).hint("shuffle_hash")
+    salted = rows.withColumn("_salt", _salt(column))
+    return look_up(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), _SALT_BITS).cast("int")
+
+
 def stack(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows of both sides, with nulls in the columns that one of them lacks.
 

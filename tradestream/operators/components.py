@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestream.operators.combine import look_up
+from tradestream.operators.combine import SALTS, look_up, look_up_salted, salts_of
 from tradestream.storage import materialize, release
 
 
@@ -14,15 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     id, a star around its least node collapses at once, whatever its size. Whenever that fails to
     halve the graph, the next pass ranks by a hash, which shrinks any graph by a constant factor on
     average (Bögeholz, Brand and Todor, 2020). So even a long chain takes logarithmically many, ever
-    cheaper passes. No step lists the neighbours of a node, so a hub costs no more than its edges.
+    cheaper passes. No step lists the neighbours of a node, and the edges of a hub are salted.
     """
     merges, seed = [], None
     edges, remaining = materialize(_simple(edges), "edges")
     while remaining or not merges:
-        merge, _ = materialize(_pick_neighbours(edges, seed), "merges")
-        merges.append(merge)
-        contracted = _rename(_rename(edges, "a", merge), "b", merge)
-        contracted, left = materialize(_simple(contracted), "edges")
+        named = edges.withColumn("edge", F.xxhash64("a", "b"))
+        merge, _ = materialize(_pick_neighbours(named, seed), "merges")
+        merges.append(merge.drop(SALTS))
+        contracted, left = materialize(_contract(named, merge), "edges")
         release(edges)
         seed = len(merges) if left > remaining / 2 else None
         edges, remaining = contracted, left
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Composing from the last and smallest pass backwards joins the largest table only once.
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = _rename(merge, "component", labels)
+        labels = _compose(merge, labels)
     return labels
 
 
@@ -45,17 +45,23 @@ def _pick_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
         return F.col(end) if seed is None else F.xxhash64(F.lit(seed), end)
 
     offers = edges.select(
+        "edge",
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b")).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
+    lowest = F.min_by("offer", rank("offer")).alias("component")
+    return offers.groupBy("node").agg(lowest, salts_of("edge"))
 
 
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components, where ``labels`` has one."""
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return (
-        look_up(rows, labels, [column], "left")
-        .withColumn(column, F.coalesce("_label", column))
-        .select(*rows.columns)
-    )
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between the components that ``merge`` puts their ends in."""
+    for end in ("a", "b"):
+        edges = look_up_salted(edges, merge.withColumnRenamed("node", end), [end], "edge")
+        edges = edges.drop(end).withColumnRenamed("component", end)
+    return _simple(edges)
+
+
+def _compose(merge: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace the components of ``merge`` by those that they joined ``later``, if any."""
+    joined = look_up(merge, later.toDF("component", "joined"), ["component"], "left")
+    return joined.select("node", F.coalesce("joined", "component").alias("component"))
