@@ -17,7 +17,7 @@ from tests.llm.corpus import by_id, documents, prose, stored
 from tradestream.llm import queries, tokenization
 from tradestream.llm.double_array import ROOT, DoubleArrayTrie
 from tradestream.llm.resources import tokenizer
-from tradestream.llm.unigram import UnigramModel
+from tradestream.llm.unigram import UnigramModel, log_scores
 
 PIECES = st.dictionaries(st.text("abé▁", min_size=1, max_size=4), st.integers(-9, -1), min_size=1)
 
@@ -94,6 +94,22 @@ def test_the_library_decodes_the_ids_of_the_sample(spark, sample_dir, proto):
     assert not texts
 
 
+def test_ranks_become_probabilities_and_log_scores_stay():
+    assert np.exp(log_scores(np.array([-1e9, -2, -7]))) == pytest.approx([2 / 11, 6 / 11, 3 / 11])
+    assert log_scores(np.array([-3, -0.5])).tolist() == [-3, -0.5]
+
+
+def test_a_ranked_vocabulary_needs_about_as_many_tokens_as_merging(model, sample_dir, proto):
+    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    words = "the market closed higher after the announcement".split()
+    ids = model.encode(pa.array([" ".join(words)])).values.tolist()
+    assert library.id_to_piece(ids) == [f"▁{word}" for word in words]
+
+    texts = [text for _, text in stored(sample_dir, "documents", "doc_id", "text")]
+    merged = sum(map(len, library.encode(texts, num_threads=1)))
+    assert len(model.encode(pa.array(texts)).values) == pytest.approx(merged, rel=0.03)
+
+
 def test_a_model_that_rewrites_its_input_is_refused(spark, tmp_path, proto):
     proto.normalizer_spec.remove_extra_whitespaces = True
     (tmp_path / "tidy.model").write_bytes(proto.SerializeToString())

@@ -116,8 +116,20 @@ class UnigramModel:
         return Ragged(last[on_path], np.searchsorted(np.flatnonzero(on_path), chunks.offsets))
 
 
+def log_scores(scores: np.ndarray) -> np.ndarray:
+    """A model's scores as log probabilities. Those of a unigram model are returned as they are.
+
+    A BPE model has whole numbers, which only rank its pieces. Adding up ranks would favour many
+    early merges over one whole word, so each rank gets its probability by Zipf's law.
+    """
+    if (scores != np.round(scores)).any():
+        return scores
+    ranks = 1 + np.argsort(np.argsort(-scores, kind="stable"))
+    return -np.log(ranks * (1 / ranks).sum())
+
+
 def load_model(spark: SparkSession, path: str) -> UnigramModel:
-    """The pieces and scores of a ``.model`` file, from any store that Spark reads.
+    """The pieces and `log_scores` of a ``.model`` file, from any store that Spark reads.
 
     The model must have byte pieces, and leave text as it is but for a leading space.
     """
@@ -128,6 +140,7 @@ def load_model(spark: SparkSession, path: str) -> UnigramModel:
     if not all(map(source.is_byte, byte_ids)) or source.normalize("ﬁ  A") != "▁ﬁ▁▁A":
         raise ValueError(f"{path} has no byte fallback, or normalises its input")
     kinds = source.is_byte, source.is_control, source.is_unknown, source.is_unused
-    ordinary = (id_ for id_ in ids if not any(is_kind(id_) for is_kind in kinds))
-    pieces = {id_: (source.id_to_piece(id_), source.get_score(id_)) for id_ in ordinary}
+    ordinary = [id_ for id_ in ids if not any(is_kind(id_) for is_kind in kinds)]
+    scores = log_scores(np.array(source.get_score(ordinary)))
+    pieces = dict(zip(ordinary, zip(source.id_to_piece(ordinary), scores)))
     return UnigramModel(pieces, byte_ids, list(filter(source.is_control, ids)))
