@@ -8,8 +8,11 @@
 4. In a split circle, the documents that are outside its largest group by then are compared with
    all its blocks, unless too many of their shingles are theirs alone. So a huge family of copies,
    or a passage that many documents share, costs linear work, and no candidate is skipped.
+
+Wherever documents are joined to a total of their set, bucket, circle or group, the join is salted.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestream.llm.frames import save_step, unsorted, with_text_columns
+from tradestream.llm.frames import ROW_KEY, row_key, save_step, unsorted, with_text_columns
 from tradestream.llm.shingles import (
     band_keys,
     group_similar,
@@ -27,7 +30,7 @@ from tradestream.llm.shingles import (
     super_minhash,
 )
 from tradestream.llm.texts import Ragged
-from tradestream.operators.combine import look_up, stack
+from tradestream.operators.combine import SALTS, look_up_salted, salts_of, stack
 from tradestream.operators.components import connected_components
 from tradestream.storage import release
 
@@ -60,48 +63,61 @@ def group_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> D
     nothing, and kept. Rows with one id are one document, with the links of all their texts. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _groups(docs, rule).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """The rows that `group_near_duplicates` keeps, whole; of rows equal in id and text, one.
+
+    The texts are shuffled once, by id and text, so rows that lack or share an id spread out too.
+    """
+    dropped = _groups(docs, rule).where(~F.col("kept")).select(*ROW_KEY)
+    return (
+        docs.select(*row_key(), F.struct("*").alias("row"))
+        .join(unsorted(dropped), list(ROW_KEY), "left_anti")
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("doc_id")))
+        .where(F.col("copy") == 1)
+        .select("row.*")
+    )
+
+
+def _groups(docs: DataFrame, rule: Similarity) -> DataFrame:
+    texts = docs.select(*row_key(), "text")
     signed, _ = save_step(_sign(texts, rule), "signatures")
     linkable = signed.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("first"))
-    classed = look_up(linkable, firsts, _DIGEST)
+    classed = _with_totals(linkable, _DIGEST, F.min("doc_id").alias("first"))
     is_first = F.col("doc_id") == F.col("first")
     copies = classed.where(~is_first).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
 
     members, _ = save_step(_circles(classed.where(is_first)), "circles")
-    sets, _ = save_step(_candidate_sets(texts, members, rule), "shingles")
+    sets, _ = save_step(_candidate_sets(texts.drop("text_hash"), members, rule), "shingles")
     links, _ = save_step(_confirm(_blocks_with_pivot(sets), rule), "links")
     labels, _ = save_step(connected_components(stack(links, copies)), "groups")
+    release(members, links)
 
     split = sets.withColumn("circles", F.filter("circles", lambda circle: circle["blocks"] > 1))
     split = split.where(F.size("circles") > 0)
     if not split.isEmpty():
         links, count = save_step(_confirm(_stray_tiles(split, labels, rule), rule), "links")
         if count:
-            links = stack(links, labels.toDF("a", "b"))
-            labels, _ = save_step(connected_components(links), "groups")
-    release(members, sets)
+            all_links = stack(links, labels.toDF("a", "b"))
+            labels, _ = save_step(connected_components(all_links), "groups")
+    release(sets, links)
 
-    least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    least = look_up(labels, least, ["component"]).select(F.col("node").alias("doc_id"), "least")
+    least = _with_totals(labels.toDF("doc_id", "group"), ["group"], F.min("doc_id").alias("least"))
     return (
-        signed.join(least, "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+        signed.join(unsorted(least), "doc_id", "left")
+        .select(*ROW_KEY, "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
-def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps, whole; of rows equal in id and text, one."""
-    dropped = group_near_duplicates(docs, rule).where(~F.col("kept")).select("doc_id")
-    same_row = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id")
-    return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(dropped, "doc_id", "left_anti")
-        .withColumn("copy", F.row_number().over(same_row))
-        .where(F.col("copy") == 1)
-        .select("row.*")
-    )
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, having: str = "true"
+) -> DataFrame:
+    """Add the ``totals`` of each row's group, and keep the groups ``having`` a condition."""
+    summary = rows.groupBy(*keys).agg(*totals, salts_of("doc_id")).where(having)
+    return look_up_salted(rows, summary, keys, "doc_id")
 
 
 def _sign(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -118,12 +134,9 @@ def _sign(texts: DataFrame, rule: Similarity) -> DataFrame:
 def _circles(signed: DataFrame) -> DataFrame:
     """``(pivot, doc_id, n_shingles)`` for the documents that share a bucket with another."""
     entries = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-        .where(F.col("pivot") < F.col("last"))
-    )
-    return look_up(entries, shared, ["bucket"]).select("pivot", "doc_id", "n_shingles").distinct()
+    ends = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("greatest")
+    shared = _with_totals(entries, ["bucket"], *ends, having="pivot < greatest")
+    return shared.select("pivot", "doc_id", "n_shingles").distinct()
 
 
 def _block_count(shingles: Column, rule: Similarity) -> Column:
@@ -145,9 +158,8 @@ def _candidate_sets(texts: DataFrame, members: DataFrame, rule: Similarity) -> D
         sets = shingle_sets(column, rule.shingle_words)
         return sets.sizes, Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
 
-    sizes = members.groupBy("pivot").agg(_block_count(F.col("n_shingles"), rule).alias("blocks"))
     wanted = (
-        look_up(members, sizes, ["pivot"])
+        _with_totals(members, ["pivot"], _block_count(F.col("n_shingles"), rule).alias("blocks"))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("pivot", "blocks")).alias("circles"))
     )
@@ -166,17 +178,19 @@ def _stray_tiles(sets: DataFrame, labels: DataFrame, rule: Similarity) -> DataFr
     members = (
         sets.select("doc_id", "n_shingles", F.inline("circles"))
         .where(F.col("doc_id") != F.col("pivot"))
-        .join(_mostly_unique(sets, rule), "doc_id", "left_anti")
-        .join(labels.toDF("doc_id", "group"), "doc_id", "left")
+        .join(unsorted(_mostly_unique(sets, rule)), "doc_id", "left_anti")
+        .join(unsorted(labels.toDF("doc_id", "group")), "doc_id", "left")
         .withColumn("group", F.coalesce("group", "doc_id"))
     )
     members, _ = save_step(members, "members")
-    sizes = members.groupBy("pivot", "group").count()
-    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
-    members = look_up(members, largest, ["pivot"])
+    sizes = members.groupBy("pivot", "group").agg(F.count("*").alias("size"), salts_of("doc_id"))
+    largest = sizes.groupBy("pivot").agg(
+        F.max(F.struct("size", "group"))["group"].alias("main"), F.bit_or(SALTS).alias(SALTS)
+    )
+    members = look_up_salted(members, largest, ["pivot"], "doc_id")
     members, _ = save_step(members.withColumn("stray", F.col("group") != F.col("main")), "strays")
 
-    grid = members.groupBy("pivot").agg(
+    grid = (
         _block_count(F.when(F.col("stray"), F.col("n_shingles")), rule).alias("height"),
         _block_count(F.col("n_shingles"), rule).alias("width"),
     )
@@ -184,7 +198,7 @@ def _stray_tiles(sets: DataFrame, labels: DataFrame, rule: Similarity) -> DataFr
     column = F.transform(_all_blocks("height"), lambda row: row * width + _own_block("width"))
     row = F.transform(_all_blocks("width"), lambda block: _own_block("height") * width + block)
     tiles = F.when(F.col("stray"), F.array_union(row, column)).otherwise(column)
-    placed = look_up(members, grid.where(F.col("height") > 0), ["pivot"])
+    placed = _with_totals(members, ["pivot"], *grid, having="height > 0")
     placed = placed.select("pivot", "doc_id", tiles.alias("tiles"))
     return sets.join(unsorted(placed), "doc_id")
 
