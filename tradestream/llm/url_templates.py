@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tradestream.llm.frames import save_step
 from tradestream.operators.combine import look_up, stack
+from tradestream.storage import release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -128,7 +129,9 @@ def _learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     leaves = urls.groupBy("host", "shape").agg(*_totals())
     leaves, _ = save_step(leaves.withColumns({"segments": segments, "template": F.lit("")}), "tree")
     for depth in range(leaves.agg(F.max(F.size("segments"))).first()[0] or 0):
-        leaves, _ = save_step(_generalise(leaves, depth, settings), "tree")
+        deeper, _ = save_step(_generalise(leaves, depth, settings), "tree")
+        release(leaves)
+        leaves = deeper
 
     prior = settings.smoothing
     purity = F.try_divide(F.col("bad") + prior, F.col("labelled") + 2 * prior)
@@ -136,7 +139,9 @@ def _learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     judged = leaves.groupBy("host", "template").agg(*_totals())
     judged = judged.select("host", "template", purity.alias("purity"), rejected.alias("rejected"))
     shapes = leaves.select("host", "shape", "template")
-    return save_step(look_up(shapes, judged, ["host", "template"]), "templates")[0]
+    templates, _ = save_step(look_up(shapes, judged, ["host", "template"]), "templates")
+    release(leaves)
+    return templates
 
 
 def _generalise(leaves: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
