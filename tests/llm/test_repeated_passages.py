@@ -32,8 +32,8 @@ def brute_force(texts, length):
         yield runs, np.frombuffer(text, np.uint8)[~covered].tobytes()
 
 
-def assert_exact(spark, texts, length, bucket_rows):
-    rows = sorted(remove_repeats(documents(spark, texts), length, bucket_rows).collect())
+def assert_exact(spark, texts, length, **sizes):
+    rows = sorted(remove_repeats(documents(spark, texts), length, **sizes).collect())
     found = [(list(map(tuple, row.removed)), bytes(row.kept)) for row in rows]
     assert found == list(brute_force(texts, length))
 
@@ -74,6 +74,17 @@ def test_a_passage_in_most_documents_with_like_beginnings(spark):
     assert_exact(spark, texts + [prose(2, 150)] * 100, len(passage.encode()) + 17, bucket_rows=90)
 
 
+def test_shares_that_are_sorted_apart_lose_no_repeat(spark):
+    texts = [edited(prose(seed % 3, 300), seed, 4) for seed in range(24)]
+    assert_exact(spark, texts, 120, bucket_rows=150, share_buckets=2)
+
+
+def test_the_halves_of_split_characters_are_kept_as_they_are(spark):
+    # The letters before the passage end in the same byte, and those after it begin with the same.
+    passage = prose(0, 30)
+    assert_exact(spark, [f"é{passage}ü", f"©{passage}ö"], 40)
+
+
 def test_odd_rows(spark):
     twice, long = prose(1, 120), prose(2, 300_000)
     texts = [None, "", "short", "short", twice, twice, prose(3, 120), long + "x" * 100_000]

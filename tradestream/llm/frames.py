@@ -52,11 +52,13 @@ def without_marked(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], flag
     return mark(packed).where(~F.col(flag)).select("rest.*", "text").to(docs.schema)
 
 
-def save_step(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+def save_step(
+    rows: DataFrame, name: str, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
     """Write a step to shared storage and free its shuffle files; return it and its row count."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with temporary_settings(rows.sparkSession, cleanup):
-        return materialize(rows, name)
+        return materialize(rows, name, partition_by)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

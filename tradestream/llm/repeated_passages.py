@@ -1,7 +1,8 @@
 """Removing every long passage that occurs more than once in a corpus, by sorting suffixes.
 
 1. Only the suffixes at content-defined anchors are sorted (see `suffix_sorting`), and of these only
-   the ones whose first bytes occur twice. Neither choice can lose a repeat.
+   the ones whose first bytes occur twice. Neither choice can lose a repeat. A hash of those bytes
+   deals them into *shares* that are sorted one by one, so no sample grows with the corpus.
 2. Splitters drawn from a sample deal the suffixes into buckets by their leading bytes. Equal
    suffixes are told apart by position, so a passage in a third of all documents fills many buckets.
 3. Each bucket is sorted by multikey quicksort, and neighbours are compared byte by byte.
@@ -12,46 +13,52 @@
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradestream.functions.arrays import let
 from tradestream.llm.frames import ROW_KEY, arrow_schema, attach, row_key, save_step, slices
 from tradestream.llm.suffix_sorting import compare_bucket, core_length, find_stretches
 from tradestream.llm.texts import Ragged, ranges
+from tradestream.session import temporary_settings
 from tradestream.storage import release
 
 _PLACE = "doc_id long, text_hash long, start int, size int, lead int, echo int"
 _CACHE_SIZED_SLICE = 1 << 17
+# Spark draws three times as many, which leaves the buckets' sizes a deviation of 13%.
+_SMALL_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "20"}
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 40_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, bucket_rows: int = 40_000, share_buckets: int = 4096
+) -> DataFrame:
     """Cut from each ``text`` every string of ``length`` bytes that also starts somewhere else.
 
     Adds ``removed``, the maximal cut runs as ``(start, end)`` offsets into the UTF-8 bytes, and
     ``kept``, the remaining bytes; these replace columns of the same names. The result is exact.
     Every occurrence goes, also overlapping ones in one document, and no match crosses documents.
     A null text is empty. Each row is a document whatever its ``doc_id``, so repeated rows remove
-    each other. A task sorts about ``bucket_rows`` suffixes, at some 3 kB of memory each.
+    each other. An empty table gives an empty result.
+
+    A task sorts about ``bucket_rows`` suffixes, at some 3 kB of memory each. A share has about
+    ``share_buckets`` buckets, or more if one passage alone needs them, and the splitters are chosen
+    from 60 sampled suffixes per bucket. Neither number has any effect on the result.
     """
-    if length < 1:
-        raise ValueError("length must be at least 1")
+    if min(length, bucket_rows, share_buckets) < 1:
+        raise ValueError("length, bucket_rows and share_buckets must be at least 1")
     texts = docs.select(*row_key(), _utf8().alias("text"))
-    stretches, count = _shared_stretches(texts, length)
-
-    spans = []
-    for direction in ("onwards", "backwards"):
-        buckets = max(1, math.ceil(count / bucket_rows))
-        compared, _ = save_step(_sort_and_compare(stretches, buckets, length), f"sort-{direction}")
-        spans.append(compared.where(F.isnull("bytes")).select(*ROW_KEY, "start", "size"))
-        stretches = compared.where(F.isnotnull("bytes"))
-        count = stretches.count()
-    unmirrored = spans[1].withColumn("start", -F.col("start") - F.col("size"))
-    found = spans[0].unionByName(unmirrored).unionByName(_equal_windows(stretches, length))
-
-    marked = attach(docs.drop("kept"), _merge_spans(found))
+    stretches, shares = _shared_stretches(texts, length, bucket_rows * share_buckets)
+    spans = [
+        _repeated_spans(stretches.where(F.col("share") == share).drop("share"), length, bucket_rows)
+        for share in range(shares)
+    ]
+    release(stretches)
+
+    marked = attach(docs.drop("kept"), _merge_spans(reduce(DataFrame.union, spans)))
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept", _without(_utf8(), F.col("removed")))
 
@@ -60,8 +67,8 @@ def _utf8() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
-def _shared_stretches(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
-    """The stretches whose core occurs more than once, with their ``bytes``, and their number."""
+def _shared_stretches(texts: DataFrame, length: int, share_rows: int) -> tuple[DataFrame, int]:
+    """The stretches whose core repeats, with ``bytes`` and ``share``; and the number of shares."""
     ddl = f"{_PLACE}, core long"
     schema = arrow_schema(ddl)
 
@@ -79,15 +86,33 @@ def _shared_stretches(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
         .agg(F.collect_set(F.struct("start", "size", "lead", "echo")).alias("places")),
         "places",
     )
-    count = cores.agg(F.sum("count")).first()[0] or 0
+    shares = math.ceil((cores.agg(F.sum("count")).first()[0] or 1) / share_rows)
     release(listed, cores)
+    core = F.col("bytes").substr(F.col("lead") + 1, F.lit(core_length(length)))
     stretches = (
         attach(texts, places)
         .select(*ROW_KEY, "text", F.inline("places"))
         .withColumn("bytes", F.col("text").substr(F.col("start") + 1, F.col("size")))
+        .withColumn("share", F.pmod(F.xxhash64(core), shares))
         .drop("text")
     )
-    return stretches, count
+    stretches, _ = save_step(stretches, "shares", ["share"])
+    release(places)
+    return stretches, shares
+
+
+def _repeated_spans(stretches: DataFrame, length: int, bucket_rows: int) -> DataFrame:
+    """The ``start`` and ``size`` of the runs of windows that repeat within one share."""
+    sorts = []
+    for direction in ("onwards", "backwards"):
+        buckets = max(1, math.ceil(stretches.count() / bucket_rows))
+        with temporary_settings(stretches.sparkSession, _SMALL_SAMPLE):
+            compared, _ = save_step(_sort_and_compare(stretches, buckets, length), direction)
+        sorts.append(compared.where(F.isnull("bytes")).select(*ROW_KEY, "start", "size"))
+        stretches = compared.where(F.isnotnull("bytes"))
+    onwards, mirrored = sorts
+    backwards = mirrored.withColumn("start", -F.col("start") - F.col("size"))
+    return onwards.unionByName(backwards).unionByName(_equal_windows(stretches, length))
 
 
 def _sort_and_compare(stretches: DataFrame, buckets: int, length: int) -> DataFrame:
@@ -163,5 +188,9 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 def _without(data: Column, runs: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), runs["end"])
     ends = F.concat(runs["start"], F.array(F.length(data)))
-    pieces = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
-    return F.aggregate(pieces, F.lit(b""), lambda joined, piece: F.concat(joined, piece))
+
+    def pieces(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
+
+    # Only strings are joined in linear time. The casts keep the bytes of split characters.
+    return F.array_join(let(data, pieces).cast("array<string>"), "").cast("binary")
