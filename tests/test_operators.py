@@ -90,6 +90,14 @@ def test_lagged_also_takes_rows_that_are_partitioned_by_their_key(spark):
     assert tuples(lagged(rows, ["key"], F.col("at"), 5, folds, block=7)) == expected
 
 
+def test_running_by_id_carries_totals_over_the_edges_of_blocks_and_spans(spark):
+    edges = [sign * 2**bits for sign in (-1, 1) for bits in (20, 21, 42, 43, 62)]
+    ids = sorted({-(2**63), 2**63 - 1, *(edge + step for edge in edges for step in (-1, 0, 1))})
+    rows = spark.createDataFrame([(id_, 1, id_) for id_ in ids], "id long, place long, first long")
+    scanned = running_by_id(rows, "id", {"place": SUM, "first": EARLIEST})
+    assert tuples(scanned) == [(id_, place, ids[0]) for place, id_ in enumerate(ids, 1)]
+
+
 def test_running_by_id_orders_ids_that_doubles_cannot_tell_apart(spark):
     ids = sorted([-(2**63), *range(40), *range(2**62, 2**62 + 40)])
     rows = spark.createDataFrame([(id_, 1) for id_ in reversed(ids)], "id long, place long")

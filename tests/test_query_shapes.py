@@ -83,6 +83,15 @@ def test_lexicon_scoring_needs_neither_python_nor_a_shuffle(explain, name):
     assert not re.search("Python|Exchange", explain(name))
 
 
+def test_the_lateness_audit_reads_a_feed_once_for_its_blocks_and_once_for_its_rows(
+    spark, sample_dir, explain
+):
+    trades = read_table(spark, sample_dir, "trades")
+    audit = quality.lateness(trades, "trade_id", F.col("trade_timestamp"))
+    audit.collect()
+    assert explain(audit).partition("== Initial Plan ==")[0].count("FileScan") == 2
+
+
 def test_the_anomaly_check_scans_only_recent_bars(explain):
     assert "GreaterThanOrEqual(window_start," in explain("latest_zscores")
 

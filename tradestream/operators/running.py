@@ -5,17 +5,18 @@ summaries finds what every block inherits from those before it, and the blocks a
 independently.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradestream.functions.clock import HOUR, floor_to
 from tradestream.operators.combine import stack
-from tradestream.session import shuffle_partitions
+
+# An id's 64 bits are cut in three: its place in a block, the block's in a span, and the span.
+_BLOCK_BITS = 20
+_SPAN_BITS = 22
 
 
 class Fold(NamedTuple):
@@ -45,24 +46,10 @@ def running(
     ``order`` is never null, and ``block`` never falls as it rises. Rows of equal ``order`` see
     each other. Folds skip nulls.
     """
-    rows = rows.withColumn("_block", block)
-    summaries = rows.groupBy(*keys, "_block").agg(
-        *(fold.unordered(F.col(name), F.col(order)).alias(name) for name, fold in folds.items())
-    )
-
-    def along(window: Window) -> dict[str, Column]:
-        return {name: fold.ordered(F.col(name)).over(window) for name, fold in folds.items()}
-
+    rows, block_key = rows.withColumn("_block", block), [*keys, "_block"]
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = summaries.withColumns(along(earlier))
-    # An inherited row has no position, and so comes first in its block.
-    within = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(order))
-    return (
-        stack(rows, inherited)
-        .withColumns(along(within))
-        .where(F.col(order).isNotNull())
-        .drop("_block")
-    )
+    inherited = _summaries(rows, block_key, order, folds).withColumns(_along(earlier, folds))
+    return _scan_blocks(rows, inherited, block_key, order, folds).drop("_block")
 
 
 def as_of(
@@ -109,13 +96,34 @@ def lagged(
 def running_by_id(rows: DataFrame, id_column: str, folds: Mapping[str, Fold]) -> DataFrame:
     """`running` over a whole table in the order of a unique id, however its values are spread.
 
-    One pass over the ids finds a few blocks of even size for each shuffle partition.
+    Blocks follow from the bits of the id, so no pass is needed to find them. A block has at most a
+    million ids. Far-flung ids make many blocks, so their summaries are scanned in blocks as well.
     """
-    blocks = 4 * shuffle_partitions(rows.sparkSession)
-    shares = [place / blocks for place in range(1, blocks)]
-    cuts = rows.approxQuantile(id_column, shares, 0.25 / blocks) or [0.0]
-    ranges = Bucketizer(
-        splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol=id_column, outputCol="_range"
+    rows = rows.withColumn("_range", F.shiftright(F.col(id_column).cast("long"), _BLOCK_BITS))
+    summaries = _summaries(rows, ["_range"], id_column, folds)
+    inherited = lagged(summaries, [], F.col("_range"), 1, folds, block=1 << _SPAN_BITS)
+    return _scan_blocks(rows, inherited, ["_range"], id_column, folds).drop("_range")
+
+
+def _summaries(
+    rows: DataFrame, block_key: Sequence[str], order: str, folds: Mapping[str, Fold]
+) -> DataFrame:
+    return rows.groupBy(*block_key).agg(
+        *(fold.unordered(F.col(name), F.col(order)).alias(name) for name, fold in folds.items())
     )
-    blocked = ranges.transform(rows)
-    return running(blocked, [], id_column, F.col("_range").cast("int"), folds).drop("_range")
+
+
+def _along(window: WindowSpec, folds: Mapping[str, Fold]) -> dict[str, Column]:
+    return {name: fold.ordered(F.col(name)).over(window) for name, fold in folds.items()}
+
+
+def _scan_blocks(
+    rows: DataFrame,
+    inherited: DataFrame,
+    block_key: Sequence[str],
+    order: str,
+    folds: Mapping[str, Fold],
+) -> DataFrame:
+    # An inherited row has no position, and so comes first in its block.
+    within = Window.partitionBy(*block_key).orderBy(F.asc_nulls_first(order))
+    return stack(rows, inherited).withColumns(_along(within, folds)).where(F.isnotnull(order))
