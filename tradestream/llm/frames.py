@@ -85,13 +85,16 @@ def with_columns(rows: DataFrame, source: str, compute: Compute, ddl: str) -> Da
     added = StructType.fromDDL(ddl)
     types = to_arrow_schema(added)
     rows = rows.drop(*added.names)
+    # `mapInArrow` reads a dot in a name as a path, so the other columns travel under plain names.
+    plain = rows.toDF(*(name if name == source else f"_{n}" for n, name in enumerate(rows.columns)))
 
     def extend(batches):
         for part in slices(batches, source):
             made = pa.record_batch(list(compute(part[source])), schema=types)
             yield pa.record_batch(part.columns + made.columns, part.schema.names + types.names)
 
-    return rows.mapInArrow(extend, StructType(rows.schema.fields + added.fields))
+    extended = plain.mapInArrow(extend, StructType(plain.schema.fields + added.fields))
+    return extended.toDF(*rows.columns, *added.names)
 
 
 def with_text_columns(docs: DataFrame, compute: Compute, ddl: str) -> DataFrame:
