@@ -33,6 +33,13 @@ def test_unseen_texts_get_their_grades_from_shared_weights(spark, model):
     assert (np.diff(model.exceedance(pa.array(texts))) <= 0).all()
 
 
+def test_a_new_form_of_an_insult_is_told_from_harmless_words_that_begin_alike(spark):
+    roots = "snarlnet", "snarlwit"
+    texts = [f"{prose(seed, 40)} {roots[seed % 2]}{seed}" for seed in range(120)]
+    model = fit_severity(documents(spark, texts[:100]), graded(spark, [0, 1] * 50), "harm")
+    assert by_id(score_severity(documents(spark, texts[100:]), model), "grade") == [0, 1] * 10
+
+
 def test_the_fit_has_the_frequencies_of_the_grades(spark):
     grades = [0] * 50 + [1] * 30 + [2] * 20
     model = fit_severity(documents(spark, ["same"] * 100), graded(spark, grades), "harm")

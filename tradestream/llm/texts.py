@@ -126,8 +126,21 @@ def spaced_words(column: pa.Array, lower_ascii: bool) -> Ragged:
     return _hash_words(np.frombuffer(texts.values.tobytes().translate(table), np.uint8), texts)
 
 
-def plain_words(column: pa.Array, stem_bytes: int | None = None) -> Ragged:
-    """Hashes of the runs of letters and digits, or of their stems, without regard to case."""
+def plain_words(column: pa.Array) -> Ragged:
+    """Hashes of the runs of letters and digits, without regard to case."""
+    return _hash_words(*_plain_bytes(column))
+
+
+def words_and_stems(column: pa.Array, widths: tuple[int, ...]) -> tuple[Ragged, Ragged]:
+    """`plain_words`, and hashes of their first bytes for each of ``widths`` that they reach."""
+    data, texts = _plain_bytes(column)
+    starts, sizes = _word_bounds(data)
+    words, reached = np.nonzero(sizes[:, None] >= widths)
+    stems = _hash_runs(data, texts, starts[words], np.take(widths, reached))
+    return _hash_runs(data, texts, starts, sizes), stems
+
+
+def _plain_bytes(column: pa.Array) -> tuple[np.ndarray, Ragged]:
     texts = _between_spaces(pc.utf8_lower(column))
     data = bytearray(texts.values).translate(_MARKS_TO_SPACES)
     data = np.frombuffer(data, np.uint8)
@@ -141,7 +154,7 @@ def plain_words(column: pa.Array, stem_bytes: int | None = None) -> Ragged:
         ((pairs == 0xE280) | (pairs == 0xE380), b"   "),
     ):
         data[leads[found, None] + np.arange(len(replacement))] = list(replacement)
-    return _hash_words(data, texts, stem_bytes)
+    return data, texts
 
 
 def _between_spaces(column: pa.Array) -> Ragged:
@@ -150,9 +163,15 @@ def _between_spaces(column: pa.Array) -> Ragged:
     return Ragged.of_texts(pc.binary_join_element_wise(nothing, column, nothing, space))
 
 
-def _hash_words(data: np.ndarray, texts: Ragged, stem_bytes: int | None = None) -> Ragged:
+def _hash_words(data: np.ndarray, texts: Ragged) -> Ragged:
+    return _hash_runs(data, texts, *_word_bounds(data))
+
+
+def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = data != SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2].copy(), edges[1::2]
-    hashes = hash_slices(data, starts, np.clip(ends - starts, None, stem_bytes))
-    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
+    return edges[::2].copy(), edges[1::2] - edges[::2]
+
+
+def _hash_runs(data: np.ndarray, texts: Ragged, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
+    return Ragged(hash_slices(data, starts, sizes), np.searchsorted(starts, texts.offsets))

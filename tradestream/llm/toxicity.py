@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestream.llm.frames import labelled_sample, save_step, with_text_columns
-from tradestream.llm.texts import Ragged, distinct_in_rows, plain_words
+from tradestream.llm.texts import Ragged, distinct_in_rows, words_and_stems
 from tradestream.storage import release
 
-_STEM_BYTES = 5
+# Roots differ in length, so the fit chooses among several stems of each word.
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _TYPICAL_WORDS = 300
 _IS_STEM = np.uint64(1)
 
@@ -116,11 +117,13 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _terms(texts: pa.Array) -> Ragged:
-    """A hash of each word and one of its stem, told apart by the lowest bit."""
-    words, stems = plain_words(texts), plain_words(texts, _STEM_BYTES)
-    pairs = np.stack([words.values & ~_IS_STEM, stems.values | _IS_STEM], axis=1)
-    return Ragged(pairs.ravel(), 2 * words.offsets)
+def _terms(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """Hashes of the words and of their stems, told apart by the lowest bit."""
+    words, stems = words_and_stems(texts, _STEM_BYTES)
+    return (
+        Ragged(words.values & ~_IS_STEM, words.offsets),
+        Ragged(stems.values | _IS_STEM, stems.offsets),
+    )
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> _Cells:
@@ -128,20 +131,23 @@ def _features(texts: pa.Array, terms: np.ndarray) -> _Cells:
 
     Harmless words share stems with harmful ones, so a stem says less the longer the text is.
     """
-    present = _terms(texts)
-    columns = pc.index_in(present.values, pa.array(terms)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(columns >= 0)
-    rows = np.searchsorted(present.offsets, found, "right") - 1
-    cells, counts = np.unique(rows << 32 | columns[found], return_counts=True)
+
+    def cells_of(present: Ragged) -> np.ndarray:
+        columns = pc.index_in(present.values, pa.array(terms)).fill_null(-1).to_numpy()
+        found = np.flatnonzero(columns >= 0)
+        return (np.searchsorted(present.offsets, found, "right") - 1) << 32 | columns[found]
+
+    words, stems = _terms(texts)
+    cells, counts = np.unique(np.append(cells_of(words), cells_of(stems)), return_counts=True)
     rows, columns = cells >> 32, cells.astype(np.int32)
-    dilution = (terms[columns] & _IS_STEM) * present.sizes[rows] / (2 * _TYPICAL_WORDS)
+    dilution = (terms[columns] & _IS_STEM) * words.sizes[rows] / _TYPICAL_WORDS
     return _Cells(rows, columns, ((1 + np.log(counts)) / np.sqrt(1 + dilution)).astype(np.float32))
 
 
 def _telling_terms(sample: DataFrame, training: SeverityTraining) -> np.ndarray:
     def distinct_terms(texts: pa.Array):
-        terms = distinct_in_rows(_terms(texts))
-        return [Ragged(terms.values.view(np.int64), terms.offsets).to_lists()]
+        kinds = map(distinct_in_rows, _terms(texts))
+        return [Ragged(terms.values.view(np.int64), terms.offsets).to_lists() for terms in kinds]
 
     measures = F.col("label"), F.signum("label")
     overall = sample.agg(*(F.struct(F.avg(each), F.var_pop(each)) for each in measures)).first()
@@ -150,8 +156,8 @@ def _telling_terms(sample: DataFrame, training: SeverityTraining) -> np.ndarray:
         for measure, (mean, variance) in zip(measures, overall)
     ]
     chosen = (
-        with_text_columns(sample, distinct_terms, "terms array<long>")
-        .select("label", F.explode("terms").alias("term"))
+        with_text_columns(sample, distinct_terms, "words array<long>, stems array<long>")
+        .select("label", F.explode(F.concat("words", "stems")).alias("term"))
         .groupBy("term")
         .agg(F.greatest(*evidence).alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
