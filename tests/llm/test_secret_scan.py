@@ -20,10 +20,10 @@ RANDOM = "q7Zp2LxV9mKc4RtY8bNw3HsD"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def known_shapes(text):
+def known_shapes(text, whole_matches=False):
     searches = (ASSIGN, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)
     spans = sorted(
-        (match.start(group), order, match.end())
+        (match.start(0 if whole_matches else group), order, match.end())
         for order, (pattern, group, least) in enumerate(searches)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -96,7 +96,7 @@ def test_the_report_on_the_sample_needs_neither_python_nor_a_shuffle(spark, samp
     report = queries.secret_findings(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(report))
     for row, (id_, text) in zip(tuples(report), stored(sample_dir, "documents", "doc_id", "text")):
-        known = [":".join(map(str, span)) for span in known_shapes(text)]
+        known = [":".join(map(str, span)) for span in known_shapes(text, whole_matches=True)]
         counts = (
             sum(span.startswith(kind) for span in known) for kind in ("assign", "access", "hex")
         )
@@ -104,6 +104,20 @@ def test_the_report_on_the_sample_needs_neither_python_nor_a_shuffle(spark, samp
         assert [span for span in row[5].split(",") if span and "entropy" not in span] == known
 
 
+def test_the_report_gives_an_assignment_from_its_keyword_on(spark, tmp_path):
+    expected = {
+        '😀 Password = "abcdef"': (1, 0, 0, "assign:2:20"),
+        "password = short": (0, 0, 0, ""),
+        f"token={'3f9c' * 6}": (1, 0, 1, "assign:0:30,hex:6:30"),
+        f"api_key': AKIA{'Q7' * 8}": (1, 1, 0, "assign:0:30,access:10:30"),
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(queries.secret_findings(spark, str(tmp_path))) == [
+        (id_, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for id_, (*counts, listed) in enumerate(expected.values())
+    ]
+
+
 def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
     with temporary_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
         main(["secret_findings", "--data", sample_dir, "--save", f"{tmp_path}/found"])

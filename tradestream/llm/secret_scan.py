@@ -73,6 +73,7 @@ def find_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CLASSES,
     allowed: Sequence[str] = ALLOWED,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the spans ``(kind, start, end)`` of ``text`` in code points, end excluded.
 
@@ -80,6 +81,9 @@ def find_secrets(
     suppressed. A random run is reported whole, unless it matches one of the ``allowed`` patterns
     or lies within a span that sorts before it. A null text is empty and has no spans.
     Rows are independent, and other columns pass through, except one named ``secrets``.
+
+    A known shape's span is the secret alone, which suits masking. With ``whole_matches`` it is all
+    that the pattern matched, so that of an assignment begins at its keyword.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     harmless = "|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)"
@@ -87,7 +91,7 @@ def find_secrets(
     def of_shape(order: int, shape: Shape) -> Column:
         def secret_length(match: Column) -> Column:
             length = F.length(F.regexp_extract(match, shape.pattern, shape.group))
-            return F.when(length >= shape.min_length, length)
+            return F.when(length >= shape.min_length, F.length(match) if whole_matches else length)
 
         return _spans(text, shape.pattern, order, secret_length)
 
