@@ -94,6 +94,42 @@ def test_every_alert_reaches_the_notifier_once_however_many_or_old(spark, stores
     assert poll("nothing") == []
 
 
+def test_a_backlog_is_not_read_again_for_each_page(spark, stores):
+    stores.alerts.restore(alerts(spark, *(alert(id_, 0) for id_ in range(60))))
+    context = spark.sparkContext
+
+    def jobs_to_send(page_size):
+        sent, cursor = [], stores.cursor(f"pages-of-{page_size}")
+        cursor.save(spark, alert_id=None)
+        context.setLocalProperty("spark.jobGroup.id", cursor.path)
+        try:
+            alerting.notify_new_alerts(spark, stores.alerts, cursor, sent.append, page_size)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(sent) == 60
+        return len(context.statusTracker().getJobIdsForGroup(cursor.path))
+
+    assert 0 < jobs_to_send(page_size=2) <= 2 * jobs_to_send(page_size=60)
+
+
+def test_a_backlog_keeps_its_order_over_fetches_and_a_crash(spark, stores, monkeypatch):
+    monkeypatch.setattr(alerting, "_MESSAGES_PER_FETCH", 20)
+    ids = [number**5 for number in range(-40, 60)]
+    stores.alerts.restore(alerts(spark, *(alert(id_, 0) for id_ in ids)).repartition(4))
+    sent, cursor = [], stores.cursor("all")
+    cursor.save(spark, alert_id=ids[9])
+
+    def crashes_once(message):
+        sent.append(int(message.split('"')[1].split()[1]))
+        if len(sent) == 37:
+            raise SystemExit("made-up crash")
+
+    with pytest.raises(SystemExit):
+        alerting.notify_new_alerts(spark, stores.alerts, cursor, crashes_once, 15)
+    alerting.notify_new_alerts(spark, stores.alerts, cursor, crashes_once, 15)
+    assert sent == ids[10:47] + ids[40:]
+
+
 def test_a_poll_and_a_check_open_only_recent_partitions(spark, stores):
     history = AppendTable(f"{stores.root}/tables/alerts", schemas.STORED_ALERTS)
     ledger = AppendTable(f"{stores.root}/tables/alerted_bars", schemas.BAR_ALERTS)

@@ -209,3 +209,11 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     rows, count = storage.materialize(spark.range(5), "numbers")
     assert count == 5
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
+
+
+def test_a_replaced_file_is_not_held_against_its_old_checksum(spark, tmp_path):
+    file = storage.SharedPath(spark, f"{tmp_path}/note")
+    for text in "first", "other":
+        file.write_text(text)
+        assert file.read_text() == text
+    assert {path.name for path in tmp_path.iterdir()} == {"note", ".note.crc"}

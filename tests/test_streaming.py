@@ -1,6 +1,7 @@
 """Streams over several batches and restarts: late rows, saved state and its release."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,6 +126,18 @@ def test_waiting_rows_meet_later_partners_once_and_are_then_released(
     assert state_rows(run()) == 1 + copies_of_an_article
 
 
+def test_partitions_beyond_the_cores_add_no_copies_of_articles(spark, stores):
+    def salt_ways(partitions):
+        checkpoint = stores.checkpoint(f"over-{partitions}")
+        topics = stores.trade_topic, stores.news_topic
+        with patch.object(correlate, "state_partitions", return_value=partitions):
+            correlate.news_alert_job(spark, *topics, stores.pair_alerts, checkpoint)
+        return int(Path(checkpoint, "salt-ways").read_text())
+
+    cores = spark.sparkContext.defaultParallelism
+    assert salt_ways(100 * cores) == salt_ways(cores)
+
+
 def test_quotes_do_not_depend_on_the_order_of_batches_or_on_a_replay(
     spark, stores, checkpoint, awkward_dir
 ):

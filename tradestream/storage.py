@@ -9,6 +9,7 @@ from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,8 @@ class SharedPath:
 
     def replace_with(self, file: str) -> None:
         """Move ``file`` here atomically, whether or not there is one already."""
+        if self._replaced_on_disk(self._as_path(file)):
+            return
         rename = self._hadoop_class("Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
@@ -86,6 +89,18 @@ class SharedPath:
         """The values of the ``column=value`` folders directly below this one, in order."""
         return sorted(folder.rpartition("=")[2] for folder in self.matching(f"{column}=*"))
 
+    def _replaced_on_disk(self, file: JavaObject) -> bool:
+        """Try a plain rename. On a local disk, the general way starts several processes instead."""
+        gateway = self._spark.sparkContext._gateway
+        if not is_instance_of(gateway, self._files, self._hadoop_class("LocalFileSystem")):
+            return False
+        disk, checksum = self._files.getRawFileSystem(), self._files.getChecksumFile
+        if not (disk.exists(checksum(file)) and disk.rename(file, self._path)):
+            return False
+        if not disk.rename(checksum(file), checksum(self._path)):
+            raise OSError(f"could not replace the checksum of {self._path}")
+        return True
+
     def _remove(self) -> None:
         self._files.delete(self._path, True)
 

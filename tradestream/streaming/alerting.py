@@ -4,7 +4,10 @@ Each call is one turn. `jobs.periodically` repeats it, as the system does at the
 """
 
 import logging
+import math
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ log = logging.getLogger(__name__)
 CHECK_PERIOD = 60 * SECOND
 POLL_PERIOD = 30 * SECOND
 
+# About how many messages of a backlog are fetched at once, and how many travel in one row.
+_MESSAGES_PER_FETCH = 100_000
+_MESSAGES_PER_ROW = 1000
+
 
 def check_anomalies(
     bars: DataFrame,
@@ -108,14 +115,37 @@ def notify_new_alerts(
     if position is None:
         position = {"alert_id": alerts.agg(F.max("alert_id")).first()[0]}
     else:
-        messages = alert_views.as_messages(alerts).select("alert_id", "message").orderBy("alert_id")
-        while page := alert_views.after_id(messages, position["alert_id"]).take(page_size):
-            notify((row.message for row in page), notifier)
-            position["alert_id"] = page[-1].alert_id
+        messages = _messages_in_order(alert_views.after_id(alerts, position["alert_id"]))
+        while page := list(islice(messages, page_size)):
+            notify((message for _, message in page), notifier)
+            position["alert_id"], _ = page[-1]
             cursor.save(spark, **position)
     cursor.save(spark, **position | {"bookmark": bookmark})
 
 
+def _messages_in_order(alerts: DataFrame) -> Iterator[tuple[int, str]]:
+    """Each alert's id and message, by rising id.
+
+    One shuffle deals the messages into ranges of ids, which are fetched one after another. So the
+    work follows the number of alerts, and the memory needed here does not. Neighbours share a row,
+    as Python takes far longer over a row than over an element of an array.
+    """
+    fetches = math.ceil(alerts.count() / _MESSAGES_PER_FETCH)
+    if not fetches:
+        return
+    bundles = (
+        alert_views.as_messages(alerts)
+        .withColumn("bundle", F.expr(f"alert_id DIV {_MESSAGES_PER_ROW}"))
+        .repartitionByRange(fetches, "bundle")
+        .groupBy("bundle")
+        .agg(F.sort_array(F.collect_list(F.struct("alert_id", "message"))).alias("alerts"))
+        .sortWithinPartitions("bundle")
+        .select("alerts.alert_id", "alerts.message")
+    )
+    for ids, messages in bundles.toLocalIterator(prefetchPartitions=True):
+        yield from zip(ids, messages)
+
+
 def deliver_new_alerts(alerts: DataFrame, cursor: Cursor, deliveries: Sink) -> DataFrame:
     """Write all alerts stored after the cursor to ``deliveries``, then advance it. Returns them.
 

@@ -50,11 +50,12 @@ def news_alert_job(
     News has its own starting position, as the first trades need the articles before them.
 
     One ticker's current trades are spread over ``salt_ways`` tasks, and each article is held that
-    often. The default balances the two for the session's number of partitions. The state depends
-    on the choice, so a checkpoint keeps its first one.
+    often. The default balances the two for the number of tasks that can run at once. The state
+    depends on the choice, so a checkpoint keeps its first one.
     """
+    side_by_side = min(state_partitions(spark), spark.sparkContext.defaultParallelism)
     ways = SharedPath(spark, f"{checkpoint}/salt-ways").remember(
-        lambda: salt_ways or math.isqrt(2 * state_partitions(spark))
+        lambda: salt_ways or math.isqrt(2 * side_by_side)
     )
     traded = placed_trades(follow_trades(spark, trades, starting, checkpoint)).select(
         *position_as("trade"), "ticker", "price", "event_time"

@@ -24,7 +24,11 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor's stores share one allowance of memory. Changelog checkpoints stay off, as with
+    # them every idle store keeps its write buffers, and a backlog is logged row by row.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise each of the many stores reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # On a local disk, the default way of writing checkpoint files starts several processes for each,
 # and adds a checksum to the one that the file system keeps anyway.
