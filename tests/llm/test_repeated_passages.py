@@ -68,6 +68,12 @@ def test_repeats_of_every_length_around_the_limit_and_periodic_texts(spark):
     assert_exact(spark, texts, 400, bucket_rows=40)
 
 
+def test_a_periodic_run_goes_even_if_no_other_text_shares_it(spark):
+    # Made up for the test: each text repeats a word of its own, and breaks off at any letter.
+    texts = [(f" w{number:05}" * 70)[: 400 + number % 49] for number in range(490)]
+    assert_exact(spark, [*texts, " ederou" * 201], 400)
+
+
 def test_a_passage_in_most_documents_with_like_beginnings(spark):
     draw, passage = random.Random(1), prose(1, 200)[:330]
     texts = [passage.join("".join(draw.choices("ab", k=n)) for n in (60, 9)) for _ in range(300)]

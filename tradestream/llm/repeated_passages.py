@@ -79,7 +79,9 @@ def _shared_stretches(texts: DataFrame, length: int, share_rows: int) -> tuple[D
             yield pa.record_batch(keys | columns, schema=schema)
 
     listed, _ = save_step(texts.mapInArrow(list_stretches, ddl), "stretches")
-    cores, _ = save_step(listed.groupBy("core").count().where(F.col("count") > 1), "cores")
+    cores = listed.groupBy("core").agg(F.count("*").alias("count"), F.max("echo").alias("echo"))
+    # A stretch with an echo repeats even if its core is listed only once.
+    cores, _ = save_step(cores.where((F.col("count") > 1) | (F.col("echo") > 0)), "cores")
     places, _ = save_step(
         listed.join(cores, "core", "left_semi")
         .groupBy(*ROW_KEY)
