@@ -13,7 +13,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from tests.compare import tuples
-from tests.llm.corpus import documents, edited, prose, stored
+from tests.llm.corpus import by_id, documents, edited, prose, stored
 from tradestream.llm import queries
 from tradestream.llm.repeated_passages import remove_repeats
 from tradestream.llm.suffix_sorting import multikey_quicksort
@@ -32,6 +32,17 @@ def brute_force(texts, length):
         yield runs, np.frombuffer(text, np.uint8)[~covered].tobytes()
 
 
+def brute_force_marks(texts, length, words):
+    """Whether each text loses bytes, or has ``words`` consecutive words of another."""
+    split = [(text or "").encode().split() for text in texts]
+    windows = [{tuple(t[at : at + words]) for at in range(len(t) - words + 1)} for t in split]
+    counts = Counter(window for some in windows for window in some)
+    return [
+        bool(runs) or any(counts[window] > 1 for window in some)
+        for some, (runs, _) in zip(windows, brute_force(texts, length))
+    ]
+
+
 def assert_exact(spark, texts, length, **sizes):
     rows = sorted(remove_repeats(documents(spark, texts), length, **sizes).collect())
     found = [(list(map(tuple, row.removed)), bytes(row.kept)) for row in rows]
@@ -106,11 +117,41 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("words", [1, 11])
+def test_marks_of_shared_words_in_a_tiny_vocabulary(spark, words):
+    draw = random.Random(words)
+    texts = [" ".join(draw.choices("aé", k=draw.randrange(24))) for _ in range(120)]
+    texts += ["only here", "b " * 15, "c " * 40]
+    marked = remove_repeats(documents(spark, texts), 40, words=words)
+    assert by_id(marked, "repeated") == brute_force_marks(texts, 40, words)
+
+
+def test_marks_of_odd_rows(spark):
+    twice, cut = prose(1, 9), prose(2, 200)
+    quote = "\n\t".join(cut.split()[50:59])
+    texts = [None, "", twice, twice, prose(3, 9), cut, cut, quote, quote.upper()]
+    docs = documents(spark, texts, [0, 1, 2, 2, 2, None, 3, None, None])
+    result = remove_repeats(docs.withColumn("repeated", F.lit("mine")), words=9).collect()
+    expected = Counter((text, text in (twice, cut, quote)) for text in texts)
+    assert Counter((row.text, row.repeated) for row in result) == expected
+    assert remove_repeats(documents(spark, []), words=9).collect() == []
+
+
+def test_the_report_marks_over_50_shared_words_that_are_too_short_to_cut(spark, tmp_path):
+    passages = [prose(1, 51), prose(1, 51), prose(2, 50), prose(2, 50), prose(3, 51)]
+    texts = [f"{prose(n + 9, 70)} {n} {passage} {n}" for n, passage in enumerate(passages)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passage_removal(spark, str(tmp_path))
+    assert by_id(report, "n_removed") == [0] * 5
+    assert by_id(report, "repeated") == [True, True, False, False, False]
+
+
 def test_the_report_on_the_sample(spark, data_root):
     ids, texts = zip(*stored(f"{data_root}/sf0.001", "documents", "doc_id", "text"))
     sizes = [len(text.encode()) for text in texts]
+    marks = brute_force_marks(texts, 400, 51)
     expected = [
-        (id_, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for id_, size, (runs, kept) in zip(ids, sizes, brute_force(texts, 400))
+        (id_, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), mark)
+        for id_, size, (runs, kept), mark in zip(ids, sizes, brute_force(texts, 400), marks)
     ]
     assert tuples(queries.repeated_passage_removal(spark, f"{data_root}/sf0.001")) == expected

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tradestream.functions.arrays import let
 from tradestream.llm.frames import ROW_KEY, arrow_schema, attach, row_key, save_step, slices
+from tradestream.llm.shared_words import add_sharing_documents
 from tradestream.llm.suffix_sorting import compare_bucket, core_length, find_stretches
 from tradestream.llm.texts import Ragged, ranges
 from tradestream.session import temporary_settings
@@ -34,7 +35,11 @@ _SMALL_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "20
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, bucket_rows: int = 40_000, share_buckets: int = 4096
+    docs: DataFrame,
+    length: int = 400,
+    bucket_rows: int = 40_000,
+    share_buckets: int = 4096,
+    words: int | None = None,
 ) -> DataFrame:
     """Cut from each ``text`` every string of ``length`` bytes that also starts somewhere else.
 
@@ -44,12 +49,19 @@ def remove_repeats(
     A null text is empty. Each row is a document whatever its ``doc_id``, so repeated rows remove
     each other. An empty table gives an empty result.
 
+    With ``words``, also adds ``repeated``: whether the document loses bytes, or has that many
+    consecutive words of another one. This shows copied passages that are too short to be cut; they
+    stay in ``kept``. Words lie between ASCII white space, and runs of them are compared by 64-bit
+    hashes. It takes two more passes over the texts.
+
     A task sorts about ``bucket_rows`` suffixes, at some 3 kB of memory each. A share has about
     ``share_buckets`` buckets, or more if one passage alone needs them, and the splitters are chosen
     from 60 sampled suffixes per bucket. Neither number has any effect on the result.
     """
     if min(length, bucket_rows, share_buckets) < 1:
         raise ValueError("length, bucket_rows and share_buckets must be at least 1")
+    if words is not None and words < 1:
+        raise ValueError("words must be at least 1")
     texts = docs.select(*row_key(), _utf8().alias("text"))
     stretches, shares = _shared_stretches(texts, length, bucket_rows * share_buckets)
     spans = [
@@ -58,7 +70,13 @@ def remove_repeats(
     ]
     release(stretches)
 
-    marked = attach(docs.drop("kept"), _merge_spans(reduce(DataFrame.union, spans)))
+    cuts = _merge_spans(reduce(DataFrame.union, spans))
+    if words:
+        cuts, _ = save_step(cuts, "cuts")
+        found = add_sharing_documents(texts, cuts, words).withColumn("repeated", F.lit(True))
+        marked = attach(docs.drop("kept"), found).withColumn("repeated", F.isnotnull("repeated"))
+    else:
+        marked = attach(docs.drop("kept"), cuts)
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept", _without(_utf8(), F.col("removed")))
 
